@@ -1,0 +1,87 @@
+"""A partitioned Parquet table whose partitions can be rewritten without risk to the stored rows."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from stayledger.sources.storage import Location
+from stayledger.sources.tables import conform, empty_table
+
+_READY = ".ready"
+_PUBLISHED = ".published"
+
+
+class PartitionedTable:
+    """A plain Parquet folder with one writer at a time.
+
+    New contents are first written beside the table and only then copied over the partitions they replace. If the
+    first step fails the table is untouched. If the second fails the staged copy is complete, and the next writer
+    finishes the job from it.
+
+    The partition column must have few values, such as months, because their list is collected.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: str):
+        self.spark = spark
+        self.schema = schema
+        self.partition = partition
+        self.folder = Location(spark, path)
+        self._staging = Location(spark, f"{self.folder.path}.staging")
+
+    def open(self) -> None:
+        """Create the table if it is absent and finish any rewrite that was interrupted."""
+        self.folder.make_folder()
+        markers = self._staging.names()
+        for stage in (name.removesuffix(_READY) for name in markers if name.endswith(_READY)):
+            if stage + _PUBLISHED not in markers:
+                self._publish(self._staging / stage)
+                (self._staging / (stage + _PUBLISHED)).touch()
+
+    def read(self) -> DataFrame:
+        if not self.folder.exists():
+            return empty_table(self.spark, self.schema)
+        return self._scan(self.folder, [self.folder.path])
+
+    def merge(self, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the partitions that ``incoming`` has rows in, and no others.
+
+        ``combine`` gets their stored rows and returns their new contents. It is not needed for a first fill.
+        """
+        self.open()
+        stored = {name for name in self.folder.names() if name.startswith(f"{self.partition}=")}
+        touched = sorted(stored & self._partitions_of(incoming)) if stored else []
+        if not touched:
+            self._overwrite(self._arranged(incoming))
+            return
+        merged = combine(self._scan(self.folder, [f"{self.folder.path}/{name}" for name in touched]))
+        stage = self._staging / uuid4().hex
+        ready = Location(self.spark, stage.path + _READY)
+        self._arranged(merged).write.partitionBy(self.partition).parquet(stage.path)
+        ready.touch()
+        self._publish(stage)
+        ready.remove()
+        stage.remove()
+
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        values = rows.select(self.partition).distinct().select(F.col(self.partition).cast("string"))
+        return {f"{self.partition}={value}" for (value,) in values.collect()}
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Gather a small partition into one file and spread a large one over many tasks."""
+        return conform(rows, self.schema).hint("rebalance", self.partition)
+
+    def _scan(self, root: Location, paths: list[str]) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).option("basePath", root.path).parquet(*paths)
+        return rows.select(*self.schema.names)
+
+    def _publish(self, stage: Location) -> None:
+        self._overwrite(self._scan(stage, [stage.path]))
+
+    def _overwrite(self, rows: DataFrame) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(self.partition).parquet(self.folder.path)
