@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from stayledger.concurrency import concurrently
 from stayledger.operators.close import STANDING_REGION, monthly_close, negative_margin, render_complaints
 from stayledger.operators.report import monthly_report
 from stayledger.sources.close_exports import (
@@ -22,8 +23,11 @@ from stayledger.workspace import materialize
 def run_close(portfolio: Portfolio, output_dir: str, generated_at: datetime, month: str | None = None) -> DataFrame:
     """Close one month, or all, and write both exports and the report of each. Returns the close."""
     portfolio = portfolio.for_month(month or portfolio.month)
-    close = publish_close(portfolio.close(), output_dir, generated_at)
-    export_feedbacks(portfolio.feedbacks(), output_dir)
+    close, _ = concurrently(
+        portfolio.spark,
+        lambda: publish_close(portfolio.close(), output_dir, generated_at),
+        lambda: export_feedbacks(portfolio.feedbacks(), output_dir),
+    )
     return close
 
 
@@ -38,8 +42,11 @@ def run_workflow(
 def publish_close(close: DataFrame, output_dir: str, generated_at: datetime) -> DataFrame:
     """Compute a close once, so that its export, its report and the returned rows cannot disagree."""
     close = materialize(close)
-    write_consolidated_csv(close, output_dir)
-    write_reports(monthly_report(close, generated_at), output_dir)
+    concurrently(
+        close.sparkSession,
+        lambda: write_consolidated_csv(close, output_dir),
+        lambda: write_reports(monthly_report(close, generated_at), output_dir),
+    )
     return close
 
 

@@ -7,33 +7,37 @@ load that stops anywhere leaves no fact without its property and is completed by
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayledger.concurrency import concurrently
 from stayledger.functions.money import margin_pct, reconcile_gross, total
 from stayledger.functions.months import timestamp_literal
 from stayledger.operators.exports import (
-    accepted_records,
+    UNKNOWN_PROPERTY,
     apply_load_defaults,
+    files_naming_strangers,
     known_properties,
+    refuse_unknown_properties,
     rows_by_table,
-    validate_files,
+    stage_exports,
+    without_files,
 )
 from stayledger.operators.integrity import count_unstored_rows
-from stayledger.schemas import CONSOLIDATED, FACT_KEY, FEEDBACKS
+from stayledger.schemas import CONSOLIDATED, FACT_KEY, FACT_TABLES, FEEDBACKS, Dataset
 from stayledger.sources.close_exports import read_close_export
 from stayledger.sources.dropped_files import Drop, select_month_batch
 from stayledger.sources.portfolio import Portfolio
 from stayledger.sources.store import PROPERTIES, STORED_TABLES, Store
 from stayledger.workspace import materialize, scratch_folder
 
-LOAD_ORDER = tuple(STORED_TABLES)
 LOAD_LOG = "load_log"
-FILE_REPORT_COLUMNS = ["file_id", "folder", "file_name", "modified_at", "verdict", "record_count"]
+VERDICT_COLUMNS = ["file_id", "folder", "file_name", "modified_at", "verdict", "record_count"]
 
 _CONTROL_FIGURES = {"bookings": "gross_revenue", "financials": "net_revenue", "feedbacks": "avg_rating"}
 
@@ -51,8 +55,8 @@ def fill_store(store: Store, portfolio: Portfolio) -> None:
         "feedbacks": portfolio.feedbacks(),
     }
     known = portfolio.properties().select("property_id")
-    for name, rows in facts.items():
-        store.put_deliveries(name, rows.join(known, "property_id"))
+    writes = (partial(store.put_deliveries, name, rows.join(known, "property_id")) for name, rows in facts.items())
+    concurrently(store.spark, *writes)
 
 
 def fill_summary(store: Store, portfolio: Portfolio) -> DataFrame:
@@ -83,25 +87,22 @@ def log_verdicts(report: DataFrame) -> None:
 def load_month(store: Store, drop: Drop, month: str, now: datetime) -> DataFrame:
     """Load each folder's exports for ``month``, or its latest if it has none for it. Returns their verdicts."""
     picks = select_month_batch(drop.files, month).select(*drop.files.columns)
-    return load_exports(store, Drop(picks, drop.lines), now)
+    with _validated(store, Drop(picks, drop.lines), now) as (verdicts, rows):
+        upsert_tables(store, rows, now)
+    return verdicts
 
 
-def load_exports(store: Store, drop: Drop, now: datetime, stop_after: str = LOAD_ORDER[-1]) -> DataFrame:
-    """Validate all files and then load the accepted ones, table by table up to ``stop_after``.
+def backfill(store: Store, drop: Drop, now: datetime, stop_after: str | None = None) -> DataFrame:
+    """Load every export and return every file's verdict.
 
-    Returns every file's verdict. A load that ran to its end also appends them to the store's ``load_log``.
+    A backfill is large, so it writes one table at a time and can be told to stop after one of them.
     """
-    store.create_tables()
-    tables = LOAD_ORDER[: LOAD_ORDER.index(stop_after) + 1]
-    with scratch_folder(store.spark) as scratch:
-        judged = materialize(validate_files(drop, store.read(PROPERTIES), scratch))
-        close_records = materialize(apply_load_defaults(accepted_records(judged, drop.lines, CONSOLIDATED)), scratch)
-        upsert_records(store, close_records, accepted_records(judged, drop.lines, FEEDBACKS), now, tables)
-    report = judged.select(*FILE_REPORT_COLUMNS)
-    if tables == LOAD_ORDER:
-        report.withColumn("loaded_at", timestamp_literal(now)).write.parquet(f"{store.location}/{LOAD_LOG}", "append")
-        log_verdicts(report)
-    return report
+    with _validated(store, drop, now) as (verdicts, rows):
+        for name in STORED_TABLES:
+            store.upsert(name, rows[name], now)
+            if name == stop_after:
+                break
+    return verdicts
 
 
 def load_close_exports(store: Store, output_dir: str, now: datetime, month: str | None = None) -> DataFrame:
@@ -111,33 +112,48 @@ def load_close_exports(store: Store, output_dir: str, now: datetime, month: str
     set aside and returned.
     """
     store.create_tables()
+    read = partial(read_close_export, store.spark, output_dir, month=month)
+    with scratch_folder(store.spark) as scratch:
+        closed, voiced = concurrently(
+            store.spark,
+            lambda: materialize(apply_load_defaults(read(CONSOLIDATED)), scratch),
+            lambda: materialize(read(FEEDBACKS).drop("header"), scratch),
+        )
+        is_keyed = F.col("property_id").isNotNull() & F.col("month").isNotNull()
+        known = known_properties(store.read(PROPERTIES), closed.where(is_keyed))
+        strangers = voiced.where(is_keyed).join(known, "property_id", "left_anti")
+        set_aside = materialize(
+            _keys(closed.where(~is_keyed), CONSOLIDATED)
+            .union(_keys(voiced.where(~is_keyed), FEEDBACKS))
+            .union(_keys(strangers, FEEDBACKS))
+        )
+        accepted_feedback = voiced.where(is_keyed).join(set_aside, FACT_KEY, "left_anti")
+        upsert_tables(store, rows_by_table(closed.where(is_keyed), accepted_feedback), now)
+    return set_aside
+
+
+def upsert_tables(store: Store, rows: Mapping[str, DataFrame], now: datetime) -> None:
+    """Merge rows into all four tables: the properties, and then the facts side by side."""
+    store.upsert(PROPERTIES, rows[PROPERTIES], now)
+    concurrently(store.spark, *(partial(store.upsert, name, rows[name], now) for name in FACT_TABLES))
+
+
+@contextmanager
+def _validated(store: Store, drop: Drop, now: datetime) -> Iterator[tuple[DataFrame, dict[str, DataFrame]]]:
+    """Judge all files before any write, add the verdicts to the store's log, and offer the accepted rows by table."""
+    store.create_tables()
     with scratch_folder(store.spark) as scratch:
-        closed = read_close_export(store.spark, output_dir, CONSOLIDATED, month)
-        closed = materialize(apply_load_defaults(closed), scratch)
-        close_records = closed.dropna(subset=FACT_KEY)
-
-        known = known_properties(store.read(PROPERTIES), close_records).withColumn("is_known", F.lit(True))
-        voiced = read_close_export(store.spark, output_dir, FEEDBACKS, month).drop("header")
-        voiced = materialize(voiced.join(known, "property_id", "left"), scratch)
-        upsert_records(store, close_records, voiced.dropna(subset=[*FACT_KEY, "is_known"]), now)
-
-        lacks_key = F.col("property_id").isNull() | F.col("month").isNull()
-        unplaced = voiced.where(lacks_key | F.col("is_known").isNull())
-        set_aside = closed.where(lacks_key).select(F.lit(CONSOLIDATED.name).alias("dataset"), *FACT_KEY)
-        return materialize(set_aside.union(unplaced.select(F.lit(FEEDBACKS.name), *FACT_KEY)))
-
-
-def upsert_records(
-    store: Store,
-    close_records: DataFrame,
-    feedback_records: DataFrame,
-    now: datetime,
-    tables: Sequence[str] = LOAD_ORDER,
-) -> None:
-    """Merge accepted records into the stored ``tables``, one after the other."""
-    rows = rows_by_table(close_records, feedback_records)
-    for name in tables:
-        store.upsert(name, rows[name], now)
+        judged, close_records, feedback_records = stage_exports(drop, scratch)
+        offending = files_naming_strangers(feedback_records, known_properties(store.read(PROPERTIES), close_records))
+        report = refuse_unknown_properties(judged, offending).select(*VERDICT_COLUMNS)
+        verdicts = materialize(report.withColumn("judged_at", timestamp_literal(now)), f"{store.location}/{LOAD_LOG}")
+        log_verdicts(verdicts)
+        refused = verdicts.where(F.col("verdict") == UNKNOWN_PROPERTY).select("file_id")
+        yield verdicts, rows_by_table(close_records, without_files(feedback_records, refused))
+
+
+def _keys(records: DataFrame, dataset: Dataset) -> DataFrame:
+    return records.select(F.lit(dataset.name).alias("dataset"), *FACT_KEY)
 
 
 def _with_margin(financials: DataFrame, bookings: DataFrame) -> DataFrame:

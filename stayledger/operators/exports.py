@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayledger.concurrency import concurrently
 from stayledger.functions.money import or_zero
 from stayledger.operators.current import has_key, latest_rows
 from stayledger.operators.skew import salted_join
@@ -28,6 +31,12 @@ OK = "ok"
 UNKNOWN_PROPERTY = "unknown_property"
 
 
+class StagedExports(NamedTuple):
+    judged: DataFrame
+    close_records: DataFrame
+    feedback_records: DataFrame
+
+
 def judge_files(drop: Drop) -> DataFrame:
     """Describe every file and give it the ``verdict`` that follows from its own name and content.
 
@@ -64,11 +73,15 @@ def sound_records(drop: Drop, dataset: Dataset) -> DataFrame:
     return accepted_records(materialize(judge_files(Drop(exports, drop.lines))), drop.lines, dataset)
 
 
-def files_naming_strangers(feedback_records: DataFrame, known: DataFrame) -> DataFrame:
-    """The ``file_id`` of every feedback file that names a property which is not among the ``known`` ids."""
-    named = feedback_records.select("file_id", "property_id")
-    strangers = salted_join(named, known, "property_id", spread_by="file_id", how="left_anti")
-    return strangers.select("file_id").distinct()
+def stage_exports(drop: Drop, scratch: str) -> StagedExports:
+    """Judge the files and parse the sound ones once, for the several writes of a load."""
+    judged = materialize(judge_files(drop), scratch)
+    records = concurrently(
+        judged.sparkSession,
+        lambda: materialize(apply_load_defaults(accepted_records(judged, drop.lines, CONSOLIDATED)), scratch),
+        lambda: materialize(accepted_records(judged, drop.lines, FEEDBACKS).drop("header"), scratch),
+    )
+    return StagedExports(judged, *records)
 
 
 def known_properties(properties: DataFrame, close_records: DataFrame) -> DataFrame:
@@ -76,18 +89,34 @@ def known_properties(properties: DataFrame, close_records: DataFrame) -> DataFra
     return properties.select("property_id").union(close_records.select("property_id")).distinct()
 
 
+def files_naming_strangers(feedback_records: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``file_id`` of every feedback file that names a property which is not among the ``known`` ids."""
+    return unmatched_rows(feedback_records, known, "property_id", spread_by="file_id").select("file_id").distinct()
+
+
+def only_files(records: DataFrame, files: DataFrame) -> DataFrame:
+    return salted_join(records, files, "file_id", spread_by="line_no", how="left_semi")
+
+
+def without_files(records: DataFrame, files: DataFrame) -> DataFrame:
+    return salted_join(records, files, "file_id", spread_by="line_no", how="left_anti")
+
+
 def refuse_unknown_properties(judged: DataFrame, offending_files: DataFrame) -> DataFrame:
     """Withdraw the ok of the files that :func:`files_naming_strangers` found."""
     flagged = judged.join(offending_files.withColumn("objection", F.lit(UNKNOWN_PROPERTY)), "file_id", "left")
     return flagged.withColumn("verdict", F.coalesce("objection", "verdict")).drop("objection")
 
 
-def validate_files(drop: Drop, properties: DataFrame, scratch: str | None = None) -> DataFrame:
-    """Every file with its full verdict: judged on its own first, then against the known properties."""
-    judged = materialize(judge_files(drop), scratch)
-    known = known_properties(properties, accepted_records(judged, drop.lines, CONSOLIDATED))
-    offending_files = files_naming_strangers(accepted_records(judged, drop.lines, FEEDBACKS), known)
-    return refuse_unknown_properties(judged, offending_files)
+def validate_files(drop: Drop, properties: DataFrame) -> DataFrame:
+    """Every file with the verdict that a load into a store of ``properties`` would give it. Only keys are parsed."""
+    judged = materialize(judge_files(drop))
+    sound = judged.where(F.col("verdict") == OK)
+    closed, voiced = (
+        scan_cells(sound.where(F.col("dataset") == dataset.name), drop.lines, ["property_id"])
+        for dataset in (CONSOLIDATED, FEEDBACKS)
+    )
+    return refuse_unknown_properties(judged, files_naming_strangers(voiced, known_properties(properties, closed)))
 
 
 def apply_load_defaults(records: DataFrame) -> DataFrame:

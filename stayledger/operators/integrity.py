@@ -12,7 +12,7 @@ from stayledger.functions.money import FEE_TIERS, FeeTiers, percentage
 from stayledger.functions.months import is_month_label, month_key, month_number, month_to_date
 from stayledger.functions.text import fold_spelling
 from stayledger.operators.current import has_key, keyed_rows
-from stayledger.operators.skew import salted_join
+from stayledger.operators.skew import salted_join, unmatched_rows
 from stayledger.schemas import FACT_KEY
 
 LOWEST_RATING, HIGHEST_RATING = 1, 5
@@ -28,8 +28,7 @@ def stack_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def orphan_facts(facts: DataFrame, properties: DataFrame) -> DataFrame:
     """The delivered rows whose ``property_id`` is no property's. A null id breaks no reference."""
-    named = facts.where(F.col("property_id").isNotNull())
-    return salted_join(named, properties.select("property_id"), "property_id", spread_by="id", how="left_anti")
+    return unmatched_rows(facts, properties, "property_id", spread_by="id")
 
 
 def key_violations(facts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stayledger.functions.money import percent_of, to_amount, total
 from stayledger.operators.components import connected_components
 from stayledger.operators.report import total_gross, total_net
-from stayledger.operators.skew import salted_join
+from stayledger.operators.skew import with_group_aggregates
 from stayledger.schemas import TOTAL
 from stayledger.workspace import materialize
 
@@ -55,17 +55,20 @@ def owner_groups(ownerships: DataFrame) -> DataFrame:
     """Group the names in ``(property_id, owner_name)`` pairs that any chain of shared properties ties together."""
     pairs = materialize(ownerships.where(F.col("owner_name") != "").select("property_id", "owner_name").distinct())
     # Tying each name to its property's first name connects the same names as tying all of them to each other.
-    anchors = pairs.groupBy("property_id").agg(F.min("owner_name").alias("anchor"))
-    anchored = materialize(salted_join(pairs, anchors, "property_id", spread_by="owner_name"))
+    anchor = F.min("owner_name").alias("anchor")
+    anchored = materialize(with_group_aggregates(pairs, "property_id", "owner_name", anchor))
     components = connected_components(anchored.select("owner_name", "anchor")).toDF("owner_name", "component")
 
     # Each property has exactly one anchor, so counting anchors counts every property once.
     names = anchored.groupBy("owner_name").agg(F.count_if(F.col("owner_name") == F.col("anchor")).alias("anchored"))
     labelled = names.join(components, "owner_name", "left")
     members = labelled.withColumn("component", F.coalesce("component", "owner_name"))
-    groups = members.groupBy("component").agg(
+    grouped = with_group_aggregates(
+        members,
+        "component",
+        "owner_name",
         F.min("owner_name").alias("group_name"),
         F.count("*").alias("group_size"),
         F.sum("anchored").alias("group_properties"),
     )
-    return salted_join(members, groups, "component", spread_by="owner_name").drop("component", "anchored")
+    return grouped.drop("component", "anchored")

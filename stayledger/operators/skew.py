@@ -17,7 +17,8 @@ from stayledger.workspace import materialize
 SLICE = "slice"
 
 _SERIAL_BITS = 16
-_SALTS = 256
+_LOOKUP_COPIES = 32
+_GROUP_SALTS = 1024
 
 
 def slice_by_serial(rows: DataFrame, serial: str, bits: int = _SERIAL_BITS) -> DataFrame:
@@ -133,11 +134,30 @@ def fold_versions(sliced: DataFrame, group: Sequence[str], order: Sequence[str],
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join ``rows``, in which one ``key`` may be very frequent, to a ``lookup`` with one row per key.
+    """Join ``rows``, in which one ``key`` may be very frequent, to a much smaller ``lookup`` of any size.
 
-    The rows of a key are spread over many tasks by the hash of ``spread_by``. A lookup row is repeated only for the
-    salts that its key really has, so the lookup never grows beyond the rows. ``how`` is a left or inner join.
+    The rows of a key are spread over several tasks by the hash of ``spread_by``, and each of those gets a copy of
+    the key's lookup row. ``how`` is an inner or a left join of any kind.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
-    spread_lookup = salted.select(key, "salt").distinct().join(lookup, key)
-    return salted.join(spread_lookup, [key, "salt"], how).drop("salt")
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_LOOKUP_COPIES - 1))))
+    return rows.withColumn("salt", _salt(spread_by, _LOOKUP_COPIES)).join(copies, [key, "salt"], how).drop("salt")
+
+
+def unmatched_rows(rows: DataFrame, known: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """The rows whose ``key`` is not null and not in ``known``. Only distinct keys are compared with ``known``."""
+    unknown = rows.select(key).dropna().distinct().join(known.select(key, F.lit(True).alias("is_known")), key, "left")
+    return salted_join(rows, unknown.where(F.col("is_known").isNull()), key, spread_by, "left_semi")
+
+
+def with_group_aggregates(rows: DataFrame, key: str, spread_by: str, *aggregates: Column) -> DataFrame:
+    """Give every row its group's ``aggregates``, as an unordered window would, but without gathering the group.
+
+    A group's result is copied only for the salts that its rows really have, so it never outgrows the rows.
+    """
+    salted = rows.withColumn("salt", _salt(spread_by, _GROUP_SALTS))
+    groups = salted.groupBy(key).agg(*aggregates, F.collect_set("salt").alias("salt"))
+    return salted.join(groups.withColumn("salt", F.explode("salt")), [key, "salt"]).drop("salt")
+
+
+def _salt(spread_by: str, salts: int) -> Column:
+    return F.pmod(F.hash(spread_by), F.lit(salts))

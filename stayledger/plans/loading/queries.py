@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayledger.concurrency import concurrently
 from stayledger.jobs import load
 from stayledger.jobs.close import export_feedbacks
 from stayledger.jobs.publish import publish_portfolio, published_financials
@@ -106,14 +107,14 @@ def upsert_feedbacks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def create_and_fill_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the store, fill it from the deliveries, and account for every delivered row."""
-    store, portfolio = new_store(spark), Portfolio(spark, data_dir)
+    store, portfolio = _new_store(spark), Portfolio(spark, data_dir)
     load.fill_store(store, portfolio)
     return load.fill_summary(store, portfolio)
 
 
 def load_month(spark: SparkSession, data_dir: str, month: str = CLOSED_MONTH) -> DataFrame:
     """Load one month's exports into a filled store and return the store's control totals."""
-    store = new_store(spark)
+    store = _new_store(spark)
     load.fill_store(store, Portfolio(spark, data_dir))
     load.load_month(store, Drop.read(spark, data_dir), month, LOAD_TIME)
     return load.control_totals(store)
@@ -121,20 +122,23 @@ def load_month(spark: SparkSession, data_dir: str, month: str = CLOSED_MONTH) ->
 
 def load_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a store from every export, stopping after the bookings and starting again, and return its view."""
-    first_run, drop = new_store(spark), Drop.read(spark, data_dir)
+    first_run, drop = _new_store(spark), Drop.read(spark, data_dir)
     first_run.put_deliveries(PROPERTIES, Portfolio(spark, data_dir).properties())
-    load.load_exports(first_run, drop, LOAD_TIME, stop_after="bookings")
+    load.backfill(first_run, drop, LOAD_TIME, stop_after="bookings")
 
     restarted = Store(spark, first_run.location)
-    load.load_exports(restarted, drop, LOAD_TIME)
+    load.backfill(restarted, drop, LOAD_TIME)
     return restarted.view()
 
 
 def close_load_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the close and the feedback as CSV, load those files into an empty store, and return its view."""
-    portfolio, output_dir, store = Portfolio(spark, data_dir), new_folder(spark, "close"), new_store(spark)
-    write_consolidated_csv(portfolio.close(), output_dir)
-    export_feedbacks(portfolio.feedbacks(), output_dir)
+    portfolio, output_dir, store = Portfolio(spark, data_dir), new_folder(spark, "close"), _new_store(spark)
+    concurrently(
+        spark,
+        lambda: write_consolidated_csv(portfolio.close(), output_dir),
+        lambda: export_feedbacks(portfolio.feedbacks(), output_dir),
+    )
     load.load_close_exports(store, output_dir, LOAD_TIME)
     return store.view()
 
@@ -145,7 +149,7 @@ def publish_to_database(
     """Publish properties and financials as of the first run, then with all corrections, and read them back."""
     portfolio, database = Portfolio(spark, data_dir), database or Database.embedded(spark)
     publish_portfolio(portfolio.as_of(first_run), database)
-    publish_portfolio(portfolio, database)
+    publish_portfolio(portfolio, database, since=first_run)
     return published_financials(database)
 
 
@@ -158,7 +162,7 @@ def scan_database(
     return scan_jdbc(database, query=query, split_by="id")
 
 
-def new_store(spark: SparkSession) -> Store:
+def _new_store(spark: SparkSession) -> Store:
     return Store(spark, new_folder(spark, "store"))
 
 
@@ -168,7 +172,7 @@ def _incoming_close_rows(spark: SparkSession, data_dir: str) -> dict[str, DataFr
 
 
 def _store_and_upsert(table: str, delivered: DataFrame, incoming: DataFrame) -> DataFrame:
-    store = new_store(delivered.sparkSession)
+    store = _new_store(delivered.sparkSession)
     store.put_deliveries(table, delivered)
     store.upsert(table, incoming, LOAD_TIME)
     return store.read(table)

@@ -8,22 +8,22 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stayledger.jobs.load import upsert_records
+from stayledger.jobs.load import upsert_tables
 from stayledger.operators.exports import (
-    accepted_records,
-    apply_load_defaults,
     files_naming_strangers,
-    judge_files,
     known_properties,
+    only_files,
     refuse_unknown_properties,
+    rows_by_table,
+    stage_exports,
+    without_files,
 )
-from stayledger.operators.skew import salted_join
-from stayledger.schemas import CONSOLIDATED, COUNT, FEEDBACKS, INPUT_TABLES, SERIAL, TEXT, TIMESTAMP, schema_of
+from stayledger.schemas import COUNT, FEEDBACKS, INPUT_TABLES, SERIAL, TEXT, TIMESTAMP, schema_of
 from stayledger.sources.dropped_files import Drop, listed_files, read_lines
 from stayledger.sources.store import PROPERTIES, Store
 from stayledger.streaming.batch_log import BatchLog
 from stayledger.streaming.job import FILES_PER_BATCH, StreamJob
-from stayledger.workspace import materialize, scratch_folder
+from stayledger.workspace import scratch_folder
 
 _VERDICTS = StructType([*INPUT_TABLES["export_files"], *schema_of(verdict=TEXT, record_count=SERIAL)])
 _WAITING = StructType([*schema_of(file_id=SERIAL, modified_at=TIMESTAMP, line_no=COUNT), *FEEDBACKS.schema])
@@ -62,17 +62,14 @@ class IncrementalLoad(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_folder(self.spark) as scratch:
             files = batch.dropDuplicates(["file_id"]).join(self._verdicts.read(before=batch_id), "file_id", "left_anti")
-            lines = self._lines_of(files, scratch)
-            judged = materialize(judge_files(Drop(files, lines)), scratch)
-            close_records = materialize(apply_load_defaults(accepted_records(judged, lines, CONSOLIDATED)), scratch)
+            judged, close_records, arrived = stage_exports(Drop(files, self._lines_of(files, scratch)), scratch)
 
-            arrived = accepted_records(judged, lines, FEEDBACKS).drop("header")
-            offered = materialize(arrived.unionByName(self._waiting.last(before=batch_id)), scratch)
+            offered = arrived.unionByName(self._waiting.last(before=batch_id))
             held = files_naming_strangers(offered, known_properties(self._store.read(PROPERTIES), close_records))
-            waiting = self._waiting.write(batch_id, salted_join(offered, held, "file_id", "line_no", "left_semi"))
-            ready = salted_join(offered, waiting.select("file_id").distinct(), "file_id", "line_no", "left_anti")
+            waiting = self._waiting.write(batch_id, only_files(offered, held))
+            ready = without_files(offered, waiting.select("file_id").distinct())
 
-            upsert_records(self._store, close_records, ready, self._clock())
+            upsert_tables(self._store, rows_by_table(close_records, ready), self._clock())
             self._verdicts.write(batch_id, judged)
 
     def result(self) -> DataFrame:

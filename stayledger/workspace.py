@@ -46,9 +46,9 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, scratch: str | None = None) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage. They live as long as ``scratch`` does, if one is given."""
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage, in a new table below ``folder`` or else in the shared folder."""
     spark = rows.sparkSession
-    path = f"{scratch}/{uuid4().hex}" if scratch else new_folder(spark, "rows")
+    path = f"{folder}/{uuid4().hex}" if folder else new_folder(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
