@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.functions.months import is_month_label
+from stayledger.functions.months import is_month_label, month_key
 from stayledger.schemas import DATE, FACT_KEY
 
 
@@ -22,6 +22,17 @@ def keyed_rows(deliveries: DataFrame) -> DataFrame:
     return deliveries.where(has_key()).withColumn("month", F.col("month").try_cast(DATE))
 
 
+def months_of(rows: DataFrame) -> list[str]:
+    """The ``yyyy-MM`` labels of the months that keyed rows fall in. The calendar bounds their number."""
+    labels = rows.select("month").distinct().select(month_key(F.col("month")))
+    return sorted(label for (label,) in labels.collect())
+
+
+def in_months_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The keyed ``rows`` of the months that ``others`` have, by a filter that reaches the scan."""
+    return rows.where(F.col("month").isin([F.lit(label).cast(DATE) for label in months_of(others)]))
+
+
 def current_rows(deliveries: DataFrame) -> DataFrame:
     """The delivered row with the highest ``id`` per property and month. It counts whole, nulls included."""
     return highest_id_rows(keyed_rows(deliveries))

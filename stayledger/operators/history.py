@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.operators.current import keyed_rows, latest_rows
-from stayledger.operators.skew import fold_versions, slice_by_range, slice_by_serial
+from stayledger.operators.versions import fold_versions
 from stayledger.schemas import BOOKING_FIGURES, FACT_KEY, PROPERTY_ATTRIBUTES
 from stayledger.sources.dropped_files import FILE_ORDER
 from stayledger.workspace import materialize
@@ -14,7 +14,7 @@ from stayledger.workspace import materialize
 
 def booking_version_history(bookings: DataFrame) -> DataFrame:
     """Every restatement of a property's month. Rows that merely repeat the figures before them are folded in."""
-    versions = fold_versions(slice_by_serial(keyed_rows(bookings), "id"), FACT_KEY, ["id"], BOOKING_FIGURES)
+    versions = fold_versions(keyed_rows(bookings), FACT_KEY, ["id"], BOOKING_FIGURES)
     return versions.select(
         *FACT_KEY,
         "version_no",
@@ -22,7 +22,7 @@ def booking_version_history(bookings: DataFrame) -> DataFrame:
         F.col("created_at").alias("first_seen_at"),
         "row_count",
         *BOOKING_FIGURES,
-        (F.col("version_no") == F.col("version_count")).alias("is_current"),
+        "is_current",
     )
 
 
@@ -30,8 +30,7 @@ def property_history(close_records: DataFrame) -> DataFrame:
     """The versions of each property's attributes over the series of exports, with the time each was valid."""
     named = close_records.select("property_id", *FILE_ORDER, "line_no", *PROPERTY_ATTRIBUTES)
     observations = latest_rows(named, ["property_id", "file_id"], [-F.col("line_no").cast("long")]).drop("line_no")
-    sliced = slice_by_range(observations, ["property_id"], FILE_ORDER)
-    versions = materialize(fold_versions(sliced, ["property_id"], FILE_ORDER, PROPERTY_ATTRIBUTES))
+    versions = materialize(fold_versions(materialize(observations), ["property_id"], FILE_ORDER, PROPERTY_ATTRIBUTES))
     # A join finds each version's successor without bringing all versions of a property to one task.
     successors = versions.select(
         "property_id", (F.col("version_no") - 1).alias("version_no"), F.col("modified_at").alias("valid_to")

@@ -78,20 +78,23 @@ def region_lookup(properties: DataFrame, cities: DataFrame) -> DataFrame:
         .when(F.col("stored_region") == F.col("region"), "agrees")
         .otherwise("corrected")
     )
-    located = stored.join(cities, "city", "left")
+    located = salted_join(stored, cities, "city", spread_by="property_id", how="left")
     return located.select("property_id", "city", "stored_region", "region", outcome.alias("outcome"))
 
 
 def match_misspelled_cities(properties: DataFrame, cities: DataFrame, tiers: FeeTiers = FEE_TIERS) -> DataFrame:
     """For properties in an unlisted city, the listed city that differs only in padding, accents or case."""
-    unlisted = properties.select("property_id", "city").dropna().join(cities, "city", "left_anti")
+    placed = properties.select("property_id", "city").dropna()
     spelling = fold_spelling(F.col("city")).alias("spelling")
     listed = cities.groupBy(spelling).agg(
-        F.min("city").alias("matched_city"), F.min_by("region", "city").alias("matched_region")
+        F.min("city").alias("matched_city"),
+        F.min_by("region", "city").alias("matched_region"),
+        F.collect_list("city").alias("listed_forms"),
     )
-    matches = unlisted.select("city").distinct().select("city", spelling).join(listed, "spelling", "left")
+    matches = placed.select("city").distinct().select("city", spelling).join(listed, "spelling", "left")
+    unlisted = matches.where(~F.array_contains("listed_forms", F.col("city")).eqNullSafe(True))
     changes_fee = F.coalesce(F.col("matched_city").isin(list(tiers)), F.lit(False))
-    return salted_join(unlisted, matches, "city", spread_by="property_id").select(
+    return salted_join(placed, unlisted, "city", spread_by="property_id").select(
         "property_id", "city", "matched_city", "matched_region", changes_fee.alias("changes_fee")
     )
 

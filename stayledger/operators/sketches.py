@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.operators.close import join_bookings
+from stayledger.operators.skew import frequent_values
 
 QUANTILES_PCT = (10, 25, 50, 90, 99)
 
@@ -15,10 +16,6 @@ QUANTILES_PCT = (10, 25, 50, 90, 99)
 _QUANTILE_ACCURACY = 1000
 # 2 ** 14 registers count distinct values with a standard error of 0.8 percent.
 _HLL_BITS = 14
-# Tracking this many ids keeps every frequency within 0.1 percent of all rows.
-_TRACKED_IDS = 4096
-# The tasks' frequency sketches are merged in this many groups first, so that no task merges them all.
-_MERGE_GROUPS = 512
 
 
 def revenue_quantiles(close: DataFrame, quantiles_pct: Sequence[int] = QUANTILES_PCT) -> DataFrame:
@@ -67,19 +64,5 @@ def flooding_properties(deliveries: DataFrame, share: float = 0.01) -> DataFrame
     The cut lies at three quarters of ``share``. For shares of half a percent or more, the sketch's error can
     neither hide an id that reaches ``share`` nor admit one below half of it.
     """
-    cut = 0.75 * share
-    partial = (
-        deliveries.where(F.col("property_id").isNotNull())
-        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("property_id"), F.lit(_TRACKED_IDS)).alias("sketch"),
-            F.count("*").alias("rows"),
-        )
-    )
-    merged = partial.agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(_TRACKED_IDS)).alias("sketch"),
-        F.sum("rows").alias("total_rows"),
-    )
-    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(_TRACKED_IDS))
-    estimates = merged.select(F.inline(frequent).alias("property_id", "row_estimate"), "total_rows")
-    return estimates.where(F.col("row_estimate") >= F.col("total_rows") * cut)
+    estimates = frequent_values(deliveries, F.col("property_id")).withColumnRenamed("value", "property_id")
+    return estimates.where(F.col("row_estimate") >= F.col("total_rows") * (0.75 * share))

@@ -2,7 +2,9 @@
 
 An ordered group is cut into *slices*: bounded stretches of its order, numbered in the ``slice`` column. Windows run
 inside a slice. What one slice needs to know about those before it comes from a summary with one row per slice,
-which is joined back by group and slice. Group columns must not be null.
+which is joined back by group and slice. An unordered group is spread over tasks by a *salt*.
+
+Group columns must not be null.
 """
 
 from __future__ import annotations
@@ -16,22 +18,42 @@ from stayledger.workspace import materialize
 
 SLICE = "slice"
 
-_SERIAL_BITS = 16
 _LOOKUP_COPIES = 32
 _GROUP_SALTS = 1024
+# Tracking this many values keeps every estimated frequency within 0.1 percent of all rows.
+_TRACKED_VALUES = 4096
+# The tasks' frequency sketches are merged in this many groups first, so that no task merges them all.
+_MERGE_GROUPS = 512
+
 
+def frequent_values(rows: DataFrame, value: Column) -> DataFrame:
+    """``(value, row_estimate, total_rows)`` for the few thousand most frequent non-null values.
 
-def slice_by_serial(rows: DataFrame, serial: str, bits: int = _SERIAL_BITS) -> DataFrame:
-    """Slice rows that are ordered by a unique serial number, at no cost. A slice has at most ``2 ** bits`` rows."""
-    return rows.withColumn(SLICE, F.shiftright(serial, bits))
+    It takes one pass and shuffles only sketches. Any value with 0.1 percent of the rows is among them.
+    """
+    tracked = F.lit(_TRACKED_VALUES)
+    partial = (
+        rows.where(value.isNotNull())
+        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(F.call_function("approx_top_k_accumulate", value, tracked).alias("sketch"), F.count("*").alias("rows"))
+    )
+    # Spark cannot combine zero sketches. Under a grouping key, even a constant one, it never has to.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
+        F.sum("rows").alias("total_rows"),
+    )
+    estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)
+    return merged.select(F.inline(estimates).alias("value", "row_estimate"), "total_rows")
 
 
-def slice_by_range(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def slice_by_range(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], scratch: str | None = None
+) -> DataFrame:
     """Slice rows in any order into parts of about equal size.
 
     The bounds come from a sample, so the result is written down to keep them the same for every later use.
     """
-    return materialize(rows.repartitionByRange(*group, *order).withColumn(SLICE, F.spark_partition_id()))
+    return materialize(rows.repartitionByRange(*group, *order).withColumn(SLICE, F.spark_partition_id()), scratch)
 
 
 def with_running_sums(
@@ -89,50 +111,6 @@ def with_descending_rank(sliced: DataFrame, group: Sequence[str], value: str) ->
     return ranked.drop("offset", "value_before", "rank_before")
 
 
-def fold_versions(sliced: DataFrame, group: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Fold consecutive rows with equal ``values`` (null equals null) into versions.
-
-    The result has each version's first row, with ``version_no`` from 1, its ``row_count`` and the group's
-    ``version_count``.
-    """
-    state = F.struct(*values)
-    in_slice = Window.partitionBy(*group, SLICE).orderBy(*order)
-    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    marked = sliced.withColumns(
-        {
-            "position": F.row_number().over(in_slice),
-            "slice_end": F.count("*").over(whole_slice) + 1,
-            "is_change": ~state.eqNullSafe(F.lag(state).over(in_slice)),
-        }
-    )
-    runs = marked.where("is_change").withColumns(
-        {
-            "run_no": F.row_number().over(in_slice),
-            "row_count": F.coalesce(F.lead("position").over(in_slice), "slice_end") - F.col("position"),
-        }
-    )
-
-    in_order = Window.partitionBy(*group).orderBy(SLICE)
-    slices = runs.groupBy(*group, SLICE).agg(
-        F.count("*").alias("runs"), F.min_by(state, "run_no").alias("first"), F.max_by(state, "run_no").alias("last")
-    )
-    continues = F.col("first").eqNullSafe(F.lag("last").over(in_order))
-    offsets = slices.withColumn("started", F.col("runs") - continues.cast("int")).select(
-        *group,
-        SLICE,
-        (F.sum("started").over(in_order) - F.col("runs")).alias("offset"),
-        F.sum("started").over(Window.partitionBy(*group)).alias("version_count"),
-    )
-
-    carried = [name for name in sliced.columns if name not in (*group, SLICE)]
-    return (
-        runs.join(offsets, [*group, SLICE])
-        .groupBy(*group, (F.col("offset") + F.col("run_no")).alias("version_no"), "version_count")
-        .agg(F.min_by(F.struct(*carried), SLICE).alias("first"), F.sum("row_count").alias("row_count"))
-        .select(*group, "version_no", "version_count", "row_count", "first.*")
-    )
-
-
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, in which one ``key`` may be very frequent, to a much smaller ``lookup`` of any size.
 

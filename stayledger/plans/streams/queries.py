@@ -25,7 +25,7 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     fill_store(store, Portfolio(spark, data_dir))
     lines = read_table(spark, data_dir, "export_lines")
     job = IncrementalLoad(store, new_folder(spark, "stream"), lines, clock=lambda: LOAD_TIME)
-    log_verdicts(replay(job, data_dir, ["export_files"]))
+    log_verdicts(replay(job, data_dir))
     return (
         store.read("bookings")
         .join(store.read("financials").select(*FACT_KEY, "net_revenue"), FACT_KEY, "left")
@@ -38,29 +38,29 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """A running close per month and region, while bookings and financials arrive separately."""
     job = RunningClose(spark, new_folder(spark, "stream"), Portfolio(spark, data_dir).properties())
-    return replay(job, data_dir, ["bookings", "financials"])
+    return replay(job, data_dir)
 
 
 def stream_booking_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live monthly totals of reservations, occupied days and booked gross that absorb corrections."""
-    return replay(BookingTotals(spark, new_folder(spark, "stream")), data_dir, ["bookings"])
+    return replay(BookingTotals(spark, new_folder(spark, "stream")), data_dir)
 
 
 def stream_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A bookings table kept current from feed responses that repeat, fail and arrive out of order."""
-    return replay(FeedUpsert(spark, new_folder(spark, "stream")), data_dir, ["feed_payloads"])
+    return replay(FeedUpsert(spark, new_folder(spark, "stream")), data_dir)
 
 
 def stream_loss_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert whenever a property's month turns to a loss, and another when a correction clears it."""
-    return replay(LossAlerts(spark, new_folder(spark, "stream")), data_dir, ["financials"], in_order_of="id")
+    return replay(LossAlerts(spark, new_folder(spark, "stream")), data_dir, in_order_of="id")
 
 
 def stream_guard_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of passed and refused statements, to spot attempts to write through the chat."""
-    return replay(HourlyGuardCounts(spark, new_folder(spark, "stream")), data_dir, ["sql_statements"])
+    return replay(HourlyGuardCounts(spark, new_folder(spark, "stream")), data_dir)
 
 
 def stream_chat_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's chat sessions, which show how many tries an answer takes."""
-    return replay(ChatSessions(spark, new_folder(spark, "stream")), data_dir, ["completions"])
+    return replay(ChatSessions(spark, new_folder(spark, "stream")), data_dir)

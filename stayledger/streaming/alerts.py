@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayledger.operators.current import highest_id_rows, keyed_rows
-from stayledger.operators.skew import fold_versions, slice_by_serial
+from stayledger.operators.current import highest_id_rows, in_months_of, keyed_rows
+from stayledger.operators.versions import fold_versions
 from stayledger.schemas import AMOUNT, DATE, FACT_KEY, SERIAL, TEXT, schema_of
 from stayledger.streaming.batch_log import BatchLog
 from stayledger.streaming.job import StreamJob
+from stayledger.workspace import scratch_folder
 
 _ALERTS = schema_of(id=SERIAL, property_id=TEXT, month=DATE, alert=TEXT, net_revenue=AMOUNT)
 
@@ -21,21 +22,26 @@ class LossAlerts(StreamJob):
     alert says so. Nothing is kept for the many months that never made a loss.
     """
 
+    tables = ("financials",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._alerts = BatchLog(spark, f"{folder}/alerts", _ALERTS)
+        self._alerts = BatchLog(spark, f"{folder}/alerts", _ALERTS, lambda rows: rows.hint("rebalance", "month"))
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         [financials] = streams
         return keyed_rows(financials).where(F.col("net_revenue").isNotNull()).select("id", *FACT_KEY, "net_revenue")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        open_losses = highest_id_rows(self._alerts.read(before=batch_id)).where(F.col("alert") == "loss")
-        rows = batch.unionByName(open_losses, allowMissingColumns=True).withColumn("is_loss", F.col("net_revenue") < 0)
-        spells = fold_versions(slice_by_serial(rows, "id"), FACT_KEY, ["id"], ["is_loss"])
+        last_alerts = highest_id_rows(in_months_of(self._alerts.read(before=batch_id), batch))
+        # An open loss goes in front of its key's new rows, so that a loss sent again starts no new spell.
+        rows = batch.unionByName(last_alerts.where(F.col("alert") == "loss"), allowMissingColumns=True)
+        signs = rows.withColumn("is_loss", F.col("net_revenue") < 0)
         is_news = F.col("alert").isNull() & (F.col("is_loss") | (F.col("version_no") > 1))
         alert = F.when(F.col("is_loss"), "loss").otherwise("cleared")
-        self._alerts.write(batch_id, spells.where(is_news).withColumn("alert", alert))
+        with scratch_folder(self.spark) as scratch:
+            spells = fold_versions(signs, FACT_KEY, ["id"], ["is_loss"], scratch)
+            self._alerts.write(batch_id, spells.where(is_news).withColumn("alert", alert))
 
     def result(self) -> DataFrame:
         return self._alerts.read()

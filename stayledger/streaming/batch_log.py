@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,40 +11,97 @@ from pyspark.sql.types import StructType
 from stayledger.sources.storage import Location
 from stayledger.sources.tables import conform, empty_table
 
+COMPACT_EVERY = 16
+
+_DONE = ".done"
+
 
 class BatchLog:
     """One Parquet folder per batch, which counts only once its marker exists.
 
     A failed attempt is never read and a replayed batch is never written again. Reading only the batches ``before``
     the current one gives a job the same state on a replay as it had the first time.
+
+    With ``compact``, every 16 batches are also passed through that function into one folder, every 16 of those
+    again, and so on. A stream of a million batches then still reads fewer than a hundred folders.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self._markers = Location(spark, f"{path}/_done")
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        compact: Callable[[DataFrame], DataFrame] | None = None,
+    ):
+        self._spark = spark
+        self._root = Location(spark, path)
+        self._schema = schema
+        self._compact = compact
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Append the batch's rows unless that was already done, and return them as stored."""
-        if batch_id not in self._folders():
-            name = f"{batch_id}-{uuid4().hex}"
-            conform(rows, self.schema).write.parquet(f"{self.path}/{name}")
-            (self._markers / name).touch()
-        return self._scan([self._folders()[batch_id]])
+        folder = self._write_once(batch_id, batch_id, rows)
+        first = _first_compacted_with(batch_id)
+        if self._compact and first < batch_id:
+            self._write_once(first, batch_id, self._compact(self._scan(self._folders(first, batch_id))))
+        return self._scan([folder])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before the given one."""
-        return self._scan(list(self._folders(before).values()))
+        return self._scan(self._folders(0, self._last_batch(before)))
 
     def last(self, before: int | None = None) -> DataFrame:
         """The rows of the latest of those batches, for logs in which every batch writes a whole snapshot."""
-        folders = self._folders(before)
-        return self._scan([folders[max(folders)]] if folders else [])
+        batch_id = self._last_batch(before)
+        return self._scan(self._folders(max(batch_id, 0), batch_id))
+
+    def _write_once(self, first: int, last: int, rows: DataFrame) -> str:
+        if folder := self._finished(first, last):
+            return folder
+        attempt = f"{first}-{last}/{uuid4().hex}"
+        conform(rows, self._schema).write.parquet(f"{self._root.path}/{attempt}")
+        (self._root / (attempt + _DONE)).touch()
+        return f"{self._root.path}/{attempt}"
+
+    def _finished(self, first: int, last: int) -> str | None:
+        attempts = self._root / f"{first}-{last}"
+        markers = (name for name in attempts.names() if name.endswith(_DONE))
+        return next((f"{attempts.path}/{name.removesuffix(_DONE)}" for name in markers), None)
 
-    def _folders(self, before: int | None = None) -> dict[int, str]:
-        done = {int(name.partition("-")[0]): f"{self.path}/{name}" for name in self._markers.names()}
-        return {batch_id: path for batch_id, path in done.items() if before is None or batch_id < before}
+    def _folders(self, first: int, last: int) -> list[str]:
+        """The fewest folders that hold the batches from ``first`` through ``last``."""
+        folders = []
+        while last >= first:
+            start = _first_compacted_with(last)
+            if not (first <= start < last and self._finished(start, last)):
+                start = last
+            folder = self._finished(start, last)
+            if folder is None:
+                raise FileNotFoundError(f"Batch {last} is missing from {self._root.path}")
+            folders.append(folder)
+            last = start - 1
+        return folders
+
+    def _last_batch(self, before: int | None) -> int:
+        if before is not None:
+            return before - 1
+        begun = sorted((int(name.partition("-")[2]) for name in self._root.names()), reverse=True)
+        return next((batch_id for batch_id in begun if self._finished(batch_id, batch_id)), -1)
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
+        if not paths:
+            return empty_table(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+
+def into_large_files(rows: DataFrame) -> DataFrame:
+    """The compaction for a log whose rows must all stay."""
+    return rows.hint("rebalance")
+
+
+def _first_compacted_with(batch_id: int) -> int:
+    """Where the longest full run of 1, 16, 256... batches begins that ends with this one."""
+    length = 1
+    while (batch_id + 1) % (length * COMPACT_EVERY) == 0:
+        length *= COMPACT_EVERY
+    return batch_id + 1 - length

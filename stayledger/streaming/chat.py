@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayledger.operators.guard import screen_statements
-from stayledger.operators.merge import merge_by_key
-from stayledger.schemas import DATE, SERIAL, TIMESTAMP, schema_of
-from stayledger.sources.partitioned_table import PartitionedTable
+from stayledger.schemas import SERIAL, TIMESTAMP, schema_of
 from stayledger.streaming.batch_log import BatchLog
 from stayledger.streaming.job import StreamJob
 from stayledger.workspace import materialize, scratch_folder
@@ -23,7 +21,8 @@ _COUNTED_VERDICTS = {
     "commented": "comment",
     "passed": "ok",
 }
-_HOURS = schema_of(hour_start=TIMESTAMP, statements=SERIAL, **dict.fromkeys(_COUNTED_VERDICTS, SERIAL), month=DATE)
+_HOURS = schema_of(hour_start=TIMESTAMP, statements=SERIAL, **dict.fromkeys(_COUNTED_VERDICTS, SERIAL))
+_QUESTIONS = schema_of(completion_id=SERIAL, user_id=SERIAL, asked_at=TIMESTAMP)
 _SESSION = ["user_id", "first_asked_at", "last_asked_at", "questions"]
 _SESSION_CHANGES = schema_of(
     user_id=SERIAL, first_asked_at=TIMESTAMP, last_asked_at=TIMESTAMP, questions=SERIAL, change=SERIAL
@@ -31,32 +30,31 @@ _SESSION_CHANGES = schema_of(
 
 
 class HourlyGuardCounts(StreamJob):
-    """Screen statements as they are submitted and count the verdicts per clock hour. No statement is run."""
+    """Screen statements as they are submitted and count the verdicts per clock hour. No statement is run.
 
+    Spark's state holds one row per hour. Each batch logs the new counts of the hours that it changed.
+    """
+
+    tables = ("sql_statements",)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._hours = PartitionedTable(spark, f"{folder}/hours", _HOURS, "month")
+        self._hours = BatchLog(spark, f"{folder}/hours", _HOURS, _latest_counts)
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         [statements] = streams
         counts = (F.count_if(F.col("verdict") == verdict).alias(name) for name, verdict in _COUNTED_VERDICTS.items())
         hours = screen_statements(statements).groupBy(F.window("submitted_at", "1 hour"))
-        start = F.col("window.start")
-        return (
-            hours.agg(F.count("*").alias("statements"), *counts)
-            .withColumns({"hour_start": start, "month": F.trunc(start.cast(DATE), "month")})
-            .drop("window")
-        )
+        return hours.agg(F.count("*").alias("statements"), *counts).withColumn("hour_start", F.col("window.start"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # Spark commits its state only if the batch is computed, also on a replay that the log will not store.
         with scratch_folder(self.spark) as scratch:
-            changed = materialize(batch, scratch)
-            self._hours.merge(changed, lambda stored: merge_by_key(stored, changed, ["hour_start"], ["statements"]))
+            self._hours.write(batch_id, materialize(batch, scratch))
 
     def result(self) -> DataFrame:
-        return self._hours.read().drop("month")
+        return _latest_counts(self._hours.read())
 
 
 class ChatSessions(StreamJob):
@@ -64,32 +62,43 @@ class ChatSessions(StreamJob):
 
     Spark's session windows need a watermark or rewrite every session in each batch. Here a batch logs only its
     changes: +1 for a session that it starts, extends or joins together, and -1 for each one that this replaces.
+    Of the earlier questions and sessions it reads those near its own span of time.
     """
 
+    tables = ("completions",)
+
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP):
         super().__init__(spark, folder)
         self._gap = gap
-        self._changes = BatchLog(spark, f"{folder}/sessions", _SESSION_CHANGES)
+        self._asked = BatchLog(spark, f"{folder}/questions", _QUESTIONS, lambda rows: rows.orderBy("asked_at"))
+        self._changes = BatchLog(
+            spark, f"{folder}/sessions", _SESSION_CHANGES, lambda rows: _net(rows).orderBy("last_asked_at")
+        )
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         [completions] = streams
-        return completions.select("completion_id", "user_id", "asked_at").dropna().dropDuplicates(["completion_id"])
+        return completions.select(*_QUESTIONS.names).dropna()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch_folder(self.spark) as scratch:
-            fresh = materialize(self._spans(batch), scratch)
-            within_reach = (F.col("last_asked_at") >= fresh.select(F.min("first_asked_at") - self._gap).scalar()) & (
-                F.col("first_asked_at") <= fresh.select(F.max("last_asked_at") + self._gap).scalar()
-            )
-            nearby = self._changes.read(before=batch_id).where(within_reach).join(fresh, "user_id", "left_semi")
-            before = _net(nearby).drop("change")
-            after = self._joined(before.unionByName(fresh))
-            changes = after.withColumn("change", F.lit(1)).unionByName(before.withColumn("change", F.lit(-1)))
-            self._changes.write(batch_id, _net(changes))
+        # Unlike a stream's own deduplication, a batch's merges the copies of a row before it shuffles them.
+        arrived = self._asked.write(batch_id, batch.distinct())
+        seen = self._asked.read(before=batch_id).where(self._is_near(arrived, "asked_at", "asked_at"))
+        fresh = self._spans(arrived.join(seen, "completion_id", "left_anti"))
+
+        nearby = self._changes.read(before=batch_id).where(self._is_near(arrived, "first_asked_at", "last_asked_at"))
+        before = _net(nearby.join(arrived.select("user_id").distinct(), "user_id")).drop("change")
+        after = self._joined(before.unionByName(fresh))
+        changes = after.withColumn("change", F.lit(1)).unionByName(before.withColumn("change", F.lit(-1)))
+        self._changes.write(batch_id, _net(changes))
 
     def result(self) -> DataFrame:
         return _net(self._changes.read()).drop("change")
 
+    def _is_near(self, questions: DataFrame, start: str, end: str) -> Column:
+        earliest = questions.select(F.min("asked_at") - self._gap).scalar()
+        latest = questions.select(F.max("asked_at") + self._gap).scalar()
+        return (F.col(end) >= earliest) & (F.col(start) <= latest)
+
     def _spans(self, questions: DataFrame) -> DataFrame:
         """Questions in one slot of the gap's length share a session, so even the busiest user has few spans."""
         slot = F.window("asked_at", f"{self._gap.total_seconds()} seconds")
@@ -109,5 +118,10 @@ class ChatSessions(StreamJob):
         )
 
 
+def _latest_counts(logged: DataFrame) -> DataFrame:
+    """Counts only grow, so an hour's greatest are its latest."""
+    return logged.groupBy("hour_start").agg(*(F.max(name).alias(name) for name in _HOURS.names[1:]))
+
+
 def _net(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*_SESSION).agg(F.sum("change").alias("change")).where(F.col("change") != 0)

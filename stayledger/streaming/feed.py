@@ -28,6 +28,8 @@ _UNUSABLE = schema_of(payload_id=SERIAL, fetched_at=TIMESTAMP, problem=TEXT, bod
 class FeedUpsert(StreamJob):
     """Upsert the newest record per property and month. An older response arriving later overwrites nothing."""
 
+    tables = ("feed_payloads",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._bookings = PartitionedTable(spark, f"{folder}/bookings", _BOOKINGS, "month")

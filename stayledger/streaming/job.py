@@ -27,6 +27,9 @@ class StreamJob(ABC):
     the last batch to :meth:`apply` again, which must then change nothing.
     """
 
+    # The input tables that :meth:`start` takes as streams, and those that the constructor takes whole.
+    tables: tuple[str, ...]
+    static_tables: tuple[str, ...] = ()
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -21,7 +21,7 @@ from stayledger.operators.exports import (
 from stayledger.schemas import COUNT, FEEDBACKS, INPUT_TABLES, SERIAL, TEXT, TIMESTAMP, schema_of
 from stayledger.sources.dropped_files import Drop, listed_files, read_lines
 from stayledger.sources.store import PROPERTIES, Store
-from stayledger.streaming.batch_log import BatchLog
+from stayledger.streaming.batch_log import BatchLog, into_large_files
 from stayledger.streaming.job import FILES_PER_BATCH, StreamJob
 from stayledger.workspace import scratch_folder
 
@@ -45,6 +45,8 @@ class IncrementalLoad(StreamJob):
     A sound feedback file that names a property not yet stored waits, and is tried again with every batch.
     """
 
+    tables = ("export_files",)
+
     def __init__(
         self,
         store: Store,
@@ -56,7 +58,7 @@ class IncrementalLoad(StreamJob):
         self._store = store.create_tables()
         self._lines = lines
         self._clock = clock
-        self._verdicts = BatchLog(self.spark, f"{folder}/verdicts", _VERDICTS)
+        self._verdicts = BatchLog(self.spark, f"{folder}/verdicts", _VERDICTS, into_large_files)
         self._waiting = BatchLog(self.spark, f"{folder}/waiting", _WAITING)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

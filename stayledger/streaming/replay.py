@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,15 +11,13 @@ from stayledger.streaming.job import StreamJob, read_stream
 from stayledger.workspace import scratch_folder
 
 
-def replay(
-    job: StreamJob, data_dir: str, tables: Sequence[str], in_order_of: str | None = None, deliveries: int = 3
-) -> DataFrame:
-    """Deliver every row of ``tables`` unchanged to a new ``job`` and return its result.
+def replay(job: StreamJob, data_dir: str, in_order_of: str | None = None, deliveries: int = 3) -> DataFrame:
+    """Deliver every row of its input tables unchanged to a new ``job`` and return its result.
 
     Rows come in no particular order, unless a numeric column is given as ``in_order_of``. Each delivery is one
     batch, after which the job stops; it resumes from its saved progress for the next.
     """
-    spark = job.spark
+    spark, tables = job.spark, job.tables
     with scratch_folder(spark) as scratch:
         outbox, inbox = Location(spark, f"{scratch}/outbox"), Location(spark, f"{scratch}/inbox")
         for table in tables:

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayledger.functions.money import or_zero, reconcile_gross
-from stayledger.functions.months import date_literal
-from stayledger.operators.current import keyed_rows
+from stayledger.operators.current import in_months_of, keyed_rows
 from stayledger.schemas import AMOUNT, BOOKING_FIGURES, COUNT, DATE, FACT_KEY, SERIAL, TEXT, TOTAL, schema_of
 from stayledger.sources.tables import conform
 from stayledger.streaming.batch_log import BatchLog
@@ -32,7 +31,7 @@ class RunningTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._arrivals = BatchLog(spark, f"{folder}/arrivals", self.state_schema)
+        self._arrivals = BatchLog(spark, f"{folder}/arrivals", self.state_schema, self._compact)
         self._totals = BatchLog(spark, f"{folder}/totals", self.totals_schema)
 
     @abstractmethod
@@ -49,9 +48,7 @@ class RunningTotals(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._arrivals.write(batch_id, self.enrich(self.reduce(batch)).sortWithinPartitions("month"))
-        months = [date_literal(month) for (month,) in arrived.select("month").distinct().collect()]
-        history = self._arrivals.read(before=batch_id).where(F.col("month").isin(months))
-        earlier = history.join(arrived, FACT_KEY, "left_semi")
+        earlier = in_months_of(self._arrivals.read(before=batch_id), arrived).join(arrived, FACT_KEY, "left_semi")
         entries = (
             self._totals.last(before=batch_id)
             .unionByName(self._signed_shares(earlier, -1))
@@ -63,6 +60,9 @@ class RunningTotals(StreamJob):
     def result(self) -> DataFrame:
         return self._totals.last()
 
+    def _compact(self, arrivals: DataFrame) -> DataFrame:
+        return self.reduce(arrivals).sortWithinPartitions("month")
+
     def _signed_shares(self, rows: DataFrame, sign: int) -> DataFrame:
         signed = ((share * sign).alias(name) for name, share in self.shares().items())
         return self.reduce(rows).select(*self.groups, *signed)
@@ -71,6 +71,7 @@ class RunningTotals(StreamJob):
 class BookingTotals(RunningTotals):
     """Monthly reservations, occupied days and booked gross from a stream of booking deliveries."""
 
+    tables = ("bookings",)
     groups = ["month"]
     state_schema = schema_of(
         property_id=TEXT,
@@ -111,6 +112,8 @@ class BookingTotals(RunningTotals):
 class RunningClose(RunningTotals):
     """The close per month and region, from a stream of bookings and a stream of financials in any order."""
 
+    tables = ("bookings", "financials")
+    static_tables = ("rental_properties",)
     groups = ["month", "region"]
     state_schema = schema_of(
         property_id=TEXT,
