@@ -18,8 +18,8 @@ DEFAULT_FEE = 18
 # Occupancy is measured against this many days, whatever the length of the month.
 OCCUPANCY_BASIS_DAYS = 30
 
-# Beyond this a quotient's thousandths no longer fit in 64 bits.
-_LARGEST_QUOTIENT = 9e15
+# No larger quotient is an amount, and the half cents of no smaller one overflow 64 bits.
+_QUOTIENT_BOUND = 2e16
 
 
 def to_amount(exact: Column) -> Column:
@@ -31,11 +31,11 @@ def quotient(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator`` as an amount, null unless the denominator is positive.
 
     Decimal division rounds at as few as six places, and rounding that again can move a cent. Integer division
-    cuts instead, so the one rounding of its third place is that of the exact value.
+    into half cents cuts instead, so the one rounding that follows is that of the exact value.
     """
-    thousandths = F.call_function("div", numerator * F.lit(Decimal(1000)), denominator)
-    fits = F.abs(numerator.cast("double")) < denominator.cast("double") * _LARGEST_QUOTIENT
-    return F.when(fits, to_amount(thousandths * F.lit(Decimal("0.001"))))
+    half_cents = F.call_function("div", numerator * F.lit(Decimal(200)), denominator)
+    fits = F.abs(numerator.cast("double")) < denominator.cast("double") * _QUOTIENT_BOUND
+    return F.when(fits, to_amount(half_cents * F.lit(Decimal("0.005"))))
 
 
 def percentage(part: Column, whole: Column) -> Column:

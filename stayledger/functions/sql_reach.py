@@ -15,10 +15,10 @@ VIEW_NAMES = (VIEW_NAME, f"{DEFAULT_SCHEMA}.{VIEW_NAME}")
 SAFE_FUNCTIONS = frozenset(
     """
     abs add_months avg between cast ceil ceiling char_length coalesce concat count current_date current_timestamp
-    date date_add date_format date_part date_sub date_trunc datediff day dense_rank element_at extract floor greatest
-    lag lead least left length lower ltrim max median min mod month months_between now nullif percentile position
-    power quarter rank replace right round row_number rtrim size sqrt stddev substr substring sum to_char to_date
-    trim trunc upper variance year
+    date date_add date_format date_part date_sub date_trunc datediff day dense_rank element_at extract floor
+    get_json_object greatest lag lead least left length lower ltrim max median min mod month months_between now
+    nullif percentile position power quarter rank replace right round row_number rtrim size sqrt stddev substr
+    substring sum to_char to_date trim trunc upper variance year
     """.split()
 )
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Sequence
 
 from py4j.protocol import Py4JJavaError
@@ -10,8 +9,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.functions.sql_reach import DEFAULT_SCHEMA, STRING_LITERAL
 from stayledger.jobs.confinement import StatementRefused, require_confined
+from stayledger.jobs.dialect import to_spark_sql
 from stayledger.operators.digest import format_row, result_digest
 from stayledger.operators.guard import check_allowlist
 from stayledger.schemas import COUNT, TEXT, VIEW_NAME, schema_of
@@ -31,20 +30,18 @@ REFUSAL_REPLIES = {
     "construct": "Consulta não permitida: construção não autorizada.",
 }
 
-_SCHEMA_OUTSIDE_LITERALS = re.compile(rf"({STRING_LITERAL})|(?<![\w.]){DEFAULT_SCHEMA}\.(?={VIEW_NAME}\b)", re.I)
-
 
 def run_select(view: DataFrame, statement: str, max_rows: int = RESULT_ROWS) -> DataFrame:
     """The first rows of a read-only statement on ``view``, in its own order and numbered in ``row_no``.
 
     Raises :class:`StatementRefused`, before anything runs, if the guard objects or the statement reaches beyond
-    the view. The dialect is Spark SQL.
+    the view. The dialect is Spark SQL, plus the spellings in :mod:`stayledger.jobs.dialect`.
     """
     spark = view.sparkSession
     [checked] = check_allowlist(small_table(spark, [{"sql_text": statement}], schema_of(sql_text=TEXT))).collect()
     if checked.verdict != "ok":
         raise StatementRefused(checked.verdict, checked.offender)
-    sql = _SCHEMA_OUTSIDE_LITERALS.sub(r"\1", checked.clean_sql)
+    sql = to_spark_sql(checked.clean_sql)
     require_confined(spark, sql)
     view.createOrReplaceTempView(VIEW_NAME)
     return limit_result(spark.sql(sql), max_rows)

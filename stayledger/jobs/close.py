@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from stayledger.concurrency import concurrently
 from stayledger.operators.close import STANDING_REGION, monthly_close, negative_margin, render_complaints
+from stayledger.operators.current import months_of
 from stayledger.operators.report import monthly_report
 from stayledger.sources.close_exports import (
     FEEDBACK_EXPORT_COLUMNS,
@@ -22,7 +23,7 @@ from stayledger.workspace import materialize
 
 def run_close(portfolio: Portfolio, output_dir: str, generated_at: datetime, month: str | None = None) -> DataFrame:
     """Close one month, or all, and write both exports and the report of each. Returns the close."""
-    portfolio = portfolio.for_month(month or portfolio.month)
+    portfolio = portfolio.for_month(month)
     close, _ = concurrently(
         portfolio.spark,
         lambda: publish_close(portfolio.close(), output_dir, generated_at),
@@ -35,7 +36,9 @@ def run_workflow(
     portfolio: Portfolio, payloads: DataFrame, output_dir: str, generated_at: datetime, region: str = STANDING_REGION
 ) -> DataFrame:
     """Close the months that the bookings feed names, publish them, and then list the region's negative margins."""
-    close = monthly_close(portfolio.properties(), feed_bookings(payloads), portfolio.financials())
+    bookings = materialize(feed_bookings(payloads))
+    financials = portfolio.for_months(months_of(bookings)).financials()
+    close = monthly_close(portfolio.properties(), bookings, financials)
     return negative_margin(publish_close(close, output_dir, generated_at), region)
 
 

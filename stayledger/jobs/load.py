@@ -18,18 +18,30 @@ from pyspark.sql import functions as F
 from stayledger.concurrency import concurrently
 from stayledger.functions.money import margin_pct, reconcile_gross, total
 from stayledger.functions.months import timestamp_literal
+from stayledger.operators.current import months_of
 from stayledger.operators.exports import (
     UNKNOWN_PROPERTY,
     apply_load_defaults,
     files_naming_strangers,
     known_properties,
+    newest_facts,
     refuse_unknown_properties,
     rows_by_table,
+    sound_records,
     stage_exports,
     without_files,
 )
 from stayledger.operators.integrity import count_unstored_rows
-from stayledger.schemas import CONSOLIDATED, FACT_KEY, FACT_TABLES, FEEDBACKS, Dataset
+from stayledger.operators.reconciliation import change_preview
+from stayledger.schemas import (
+    BOOKING_FIGURES,
+    CONSOLIDATED,
+    FACT_KEY,
+    FACT_TABLES,
+    FEEDBACKS,
+    FINANCIAL_FIGURES,
+    Dataset,
+)
 from stayledger.sources.close_exports import read_close_export
 from stayledger.sources.dropped_files import Drop, select_month_batch
 from stayledger.sources.portfolio import Portfolio
@@ -84,6 +96,22 @@ def log_verdicts(report: DataFrame) -> None:
         log.info("%s: %d files", verdict, files)
 
 
+def preview_changes(portfolio: Portfolio, drop: Drop) -> DataFrame:
+    """Per table and month, what loading the sound close exports would do to the current deliveries.
+
+    Only the months that the exports name are read from the deliveries.
+    """
+    figures = list(dict.fromkeys(BOOKING_FIGURES + FINANCIAL_FIGURES))
+    incoming = materialize(newest_facts(apply_load_defaults(sound_records(drop, CONSOLIDATED)), figures))
+    stored = portfolio.for_months(months_of(incoming))
+    previews = {
+        "bookings": change_preview(stored.bookings(), incoming, BOOKING_FIGURES),
+        "financials": change_preview(stored.financials(), incoming, FINANCIAL_FIGURES),
+    }
+    labelled = (preview.select(F.lit(name).alias("table_name"), "*") for name, preview in previews.items())
+    return reduce(DataFrame.unionByName, labelled)
+
+
 def load_month(store: Store, drop: Drop, month: str, now: datetime) -> DataFrame:
     """Load each folder's exports for ``month``, or its latest if it has none for it. Returns their verdicts."""
     picks = select_month_batch(drop.files, month).select(*drop.files.columns)

@@ -16,10 +16,12 @@ MEASURES = ["nightly_rate", "mean_days", "stay_length"]
 def property_segments(properties: DataFrame, bookings: DataFrame, segments: int = 4, starts: int = 3) -> DataFrame:
     """Sort properties into segments by the standardised logarithms of their three measures.
 
-    k-means can settle on a poor split, so the tightest of several seeded ``starts`` is kept.
+    k-means can settle on a poor split, so the tightest of several seeded ``starts`` is kept. There are never more
+    segments than different profiles.
     """
     profiles = materialize(_profiles(bookings).join(properties, "property_id", "left_semi"))
-    if profiles.isEmpty():
+    segments = profiles.select(*MEASURES).distinct().limit(segments).count()
+    if segments < 2:
         return profiles.withColumn("segment", F.lit(0))
     logs = profiles.withColumn("logs", array_to_vector(F.array(*map(F.log, MEASURES))))
     points = StandardScaler(withMean=True, inputCol="logs", outputCol="features").fit(logs).transform(logs)

@@ -6,11 +6,14 @@ found their current rows. Properties come last, when no property has more rows t
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.complaints import complaints_from_text, complaints_to_text
 from stayledger.functions.money import margin_pct, occupancy_pct, reconcile_gross
+from stayledger.functions.months import month_before, month_to_date
 from stayledger.schemas import AMOUNT, CONSOLIDATED, FACT_KEY, FEEDBACK_FIGURES, PROPERTY_ATTRIBUTES, VIEW_COLUMNS
 
 # The region that the standing monthly question asks about.
@@ -103,6 +106,12 @@ def mask_inactive_months(rows: DataFrame) -> DataFrame:
     )
 
 
+def last_month(rows: DataFrame, run_date: date | None = None) -> DataFrame:
+    """The rows of the greatest month among them or, given a ``run_date``, of the calendar month before it."""
+    month = month_to_date(F.lit(month_before(run_date))) if run_date else rows.select(F.max("month")).scalar()
+    return rows.where(F.col("month") == month)
+
+
 def negative_margin(rows: DataFrame, region: str = STANDING_REGION) -> DataFrame:
     """The rows of one region with a margin below zero. A loss without revenue has no margin and is not listed."""
     return rows.where((F.col("region") == region) & (F.col("margin_pct") < 0))

@@ -7,9 +7,9 @@ Queries that need a store or a database start with a new one of their own, so th
 from __future__ import annotations
 
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stayledger.concurrency import concurrently
 from stayledger.jobs import load
@@ -17,7 +17,6 @@ from stayledger.jobs.close import export_feedbacks
 from stayledger.jobs.publish import publish_portfolio, published_financials
 from stayledger.operators import exports
 from stayledger.operators.close import render_complaints
-from stayledger.operators.reconciliation import change_preview
 from stayledger.plans.schedule import CLOSE_TIME, CLOSED_MONTH, LOAD_TIME
 from stayledger.schemas import (
     BOOKING_FIGURES,
@@ -70,11 +69,7 @@ def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many booking and financial rows the sound exports would insert, update or leave equal. Nothing is written."""
-    portfolio, incoming = Portfolio(spark, data_dir), _incoming_close_rows(spark, data_dir)
-    bookings = change_preview(portfolio.bookings(), incoming["bookings"], BOOKING_FIGURES)
-    financials = change_preview(portfolio.financials(), incoming["financials"], FINANCIAL_FIGURES)
-    labelled = bookings.select(F.lit("bookings").alias("table_name"), "*")
-    return labelled.union(financials.select(F.lit("financials"), "*"))
+    return load.preview_changes(Portfolio(spark, data_dir), Drop.read(spark, data_dir))
 
 
 def upsert_properties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +101,8 @@ def upsert_feedbacks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_and_fill_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the store, fill it from the deliveries, and account for every delivered row."""
-    store, portfolio = _new_store(spark), Portfolio(spark, data_dir)
+    """Create the store in a database of its own, fill it from the deliveries, and account for every delivered row."""
+    store, portfolio = _new_store(spark, database=f"rentals_{uuid4().hex}"), Portfolio(spark, data_dir)
     load.fill_store(store, portfolio)
     return load.fill_summary(store, portfolio)
 
@@ -162,8 +157,8 @@ def scan_database(
     return scan_jdbc(database, query=query, split_by="id")
 
 
-def _new_store(spark: SparkSession) -> Store:
-    return Store(spark, new_folder(spark, "store"))
+def _new_store(spark: SparkSession, database: str | None = None) -> Store:
+    return Store(spark, new_folder(spark, "store"), database)
 
 
 def _incoming_close_rows(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -6,6 +6,7 @@ file's header. That join is keyed by file and block of lines, so even one giant
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -38,14 +39,20 @@ class Drop:
     def read(cls, spark: SparkSession, folder: str) -> Drop:
         """Read the two tables if ``folder`` holds them, and otherwise the CSV files that lie below it.
 
-        Files are copied into a snapshot, so that an office overwriting one cannot disturb a running load.
+        Files are copied into a snapshot, so that an office overwriting one cannot disturb a running load. Spark does
+        not list files of zero bytes, so those count as not dropped yet.
         """
         if Location(spark, table_path(folder, "export_files")).exists():
             return cls(read_table(spark, folder, "export_files"), read_table(spark, folder, "export_lines"))
-        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(folder))
         return cls(materialize(listed_files(listing).drop("path")), read_lines(spark, [folder]))
 
 
+def literal_path(path: str) -> str:
+    """Keep Spark's readers from taking brackets or stars in an office's folder name for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def listed_files(listing: DataFrame) -> DataFrame:
     """Shape a batch or streaming ``binaryFile`` listing like ``export_files``, plus ``path``. No content is read."""
     return listing.select(
@@ -63,7 +70,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str], scratch: str | None =
     Large files are read in splits. Lines are numbered within each split and then shifted by the sizes of the
     splits before it.
     """
-    text = spark.read.option("recursiveFileLookup", True).text(list(paths))
+    text = spark.read.option("recursiveFileLookup", True).text([literal_path(path) for path in paths])
     split = ["file_id", "split_start"]
     lines = materialize(
         text.select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,8 +20,8 @@ class PartitionedTable:
     """A plain Parquet folder with one writer at a time.
 
     New contents are first written beside the table and only then copied over the partitions they replace. If the
-    first step fails the table is untouched. If the second fails the staged copy is complete, and the next writer
-    finishes the job from it.
+    first step fails the table is untouched. If the second fails the staged copy is complete: :meth:`read` takes
+    those partitions from there, and the next writer finishes the job.
 
     The partition column must have few values, such as months, because their list is collected.
     """
@@ -36,16 +36,18 @@ class PartitionedTable:
     def open(self) -> None:
         """Create the table if it is absent and finish any rewrite that was interrupted."""
         self.folder.make_folder()
-        markers = self._staging.names()
-        for stage in (name.removesuffix(_READY) for name in markers if name.endswith(_READY)):
-            if stage + _PUBLISHED not in markers:
-                self._publish(self._staging / stage)
-                (self._staging / (stage + _PUBLISHED)).touch()
+        for stage in self._interrupted_rewrites():
+            self._publish(stage)
+            Location(self.spark, stage.path + _PUBLISHED).touch()
 
     def read(self) -> DataFrame:
         if not self.folder.exists():
             return empty_table(self.spark, self.schema)
-        return self._scan(self.folder, [self.folder.path])
+        rows = self._scan(self.folder, [self.folder.path])
+        for stage in self._interrupted_rewrites():
+            is_replaced = self._folder_name().isin(sorted(self._partitions_in(stage)))
+            rows = rows.where(~is_replaced).union(self._scan(stage, [stage.path]))
+        return rows
 
     def merge(self, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``incoming`` has rows in, and no others.
@@ -53,7 +55,7 @@ class PartitionedTable:
         ``combine`` gets their stored rows and returns their new contents. It is not needed for a first fill.
         """
         self.open()
-        stored = {name for name in self.folder.names() if name.startswith(f"{self.partition}=")}
+        stored = self._partitions_in(self.folder)
         touched = sorted(stored & self._partitions_of(incoming)) if stored else []
         if not touched:
             self._overwrite(self._arranged(incoming))
@@ -67,9 +69,19 @@ class PartitionedTable:
         ready.remove()
         stage.remove()
 
+    def _interrupted_rewrites(self) -> list[Location]:
+        markers = self._staging.names()
+        staged = (name.removesuffix(_READY) for name in markers if name.endswith(_READY))
+        return [self._staging / name for name in staged if name + _PUBLISHED not in markers]
+
+    def _partitions_in(self, folder: Location) -> set[str]:
+        return {name for name in folder.names() if name.startswith(f"{self.partition}=")}
+
     def _partitions_of(self, rows: DataFrame) -> set[str]:
-        values = rows.select(self.partition).distinct().select(F.col(self.partition).cast("string"))
-        return {f"{self.partition}={value}" for (value,) in values.collect()}
+        return {name for (name,) in rows.select(self.partition).distinct().select(self._folder_name()).collect()}
+
+    def _folder_name(self) -> Column:
+        return F.concat(F.lit(f"{self.partition}="), F.col(self.partition).cast("string"))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gather a small partition into one file and spread a large one over many tasks."""

@@ -63,14 +63,16 @@ def feed_bookings(payloads: DataFrame) -> DataFrame:
 
 
 def completion_statements(completions: DataFrame) -> DataFrame:
-    """One row per completion, with the generated statement in ``sql_text`` and the ``outcome`` of finding it."""
-    document = F.col("document")
-    opened = (
-        completions.distinct()
-        .withColumn("document", parse_document(F.col("body")))
+    """One row per completion, with the generated statement in ``sql_text`` and the ``outcome`` of finding it.
+
+    Copies are merged last, so that the statement is shuffled and not the much longer response.
+    """
+    document, statement = F.col("document"), F.col("sql_text")
+    outcome = F.when(statement.isNotNull(), "ok").when(is_object(document), "no_content").otherwise("bad_body")
+    return (
+        completions.withColumn("document", parse_document(F.col("body")))
         .withColumn("sql_text", strip(string_at(document, "$.choices[0].message.content")))
+        .withColumn("outcome", outcome)
+        .drop("document", "body")
+        .dropDuplicates(["completion_id"])
     )
-    outcome = (
-        F.when(F.col("sql_text").isNotNull(), "ok").when(is_object(document), "no_content").otherwise("bad_body")
-    )
-    return opened.withColumn("outcome", outcome).drop("document", "body")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -20,17 +21,21 @@ from stayledger.sources.tables import read_table
 class Portfolio:
     """The usual starting point of a job. Tables are read only when asked for.
 
-    ``month`` and ``cutoff`` narrow the deliveries. Both filters apply to the raw columns and so reach the scan.
+    ``months`` and ``cutoff`` narrow the deliveries. Both filters apply to the raw columns and so reach the scan.
     """
 
     spark: SparkSession
     data_dir: str
-    month: str | None = None
+    months: tuple[str, ...] | None = None
     cutoff: datetime | None = None
 
+    def for_months(self, months: Iterable[str]) -> Portfolio:
+        """Only the deliveries for the given ``yyyy-MM`` months."""
+        return replace(self, months=tuple(map(checked_month, months)))
+
     def for_month(self, month: str | None) -> Portfolio:
-        """Only the deliveries for one ``yyyy-MM`` month, or for all if it is ``None``."""
-        return replace(self, month=None if month is None else checked_month(month))
+        """Only the deliveries for one month. ``None`` narrows nothing."""
+        return self if month is None else self.for_months([month])
 
     def as_of(self, cutoff: datetime | None) -> Portfolio:
         """Only the deliveries that had arrived before ``cutoff``."""
@@ -42,8 +47,8 @@ class Portfolio:
     def deliveries(self, name: str) -> DataFrame:
         """A fact table as delivered, with its drafts, repeats and bad keys."""
         rows = read_table(self.spark, self.data_dir, name)
-        if self.month is not None:
-            rows = rows.where(F.col("month") == self.month)
+        if self.months is not None:
+            rows = rows.where(F.col("month").isin(list(self.months)))
         if self.cutoff is not None:
             rows = rows.where(F.col("created_at") < timestamp_literal(self.cutoff))
         return rows

@@ -17,6 +17,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The absolute path with its file system, which means the same to the catalog and to other applications."""
+        return self._files.makeQualified(self._handle).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 

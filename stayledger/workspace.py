@@ -18,6 +18,8 @@ from stayledger.sources.storage import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RUN_FOLDER = f"stayledger-{uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by the cluster. Only a local session may fall back to a temporary one."""
@@ -31,8 +33,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's part of the shared folder."""
-    return f"{shared_folder(spark)}/stayledger-{spark.sparkContext.applicationId}/{label}-{uuid4().hex}"
+    """An unused path in this run's own part of the shared folder."""
+    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{label}-{uuid4().hex}"
+
+
+def discard_working_files(spark: SparkSession) -> None:
+    """Remove the part of the shared folder that this run made. Results not yet written elsewhere are then gone."""
+    Location(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}").remove()
 
 
 @contextmanager
