@@ -11,25 +11,13 @@ from pyspark.sql import functions as F
 
 from stayledger.jobs.confinement import StatementRefused, require_confined
 from stayledger.jobs.dialect import to_spark_sql
-from stayledger.operators.digest import format_row, result_digest
+from stayledger.operators.digest import ERROR_REPLY, REFUSAL_REPLIES, format_row, result_digest
 from stayledger.operators.guard import check_allowlist
 from stayledger.schemas import COUNT, TEXT, VIEW_NAME, schema_of
 from stayledger.sources.tables import small_table
 
 RESULT_ROWS = 20
 
-# What the chat answers when a statement fails or is refused.
-ERROR_REPLY = "Erro ao processar a consulta: {}"
-REFUSAL_REPLIES = {
-    "not_select": ERROR_REPLY.format("Only SELECT queries are allowed."),
-    "forbidden_word": ERROR_REPLY.format("Forbidden SQL operation detected."),
-    "comment": ERROR_REPLY.format("Comments in SQL are not allowed."),
-    "table": "Consulta não permitida: tabela não autorizada.",
-    "column": "Consulta não permitida: coluna não autorizada.",
-    "function": "Consulta não permitida: função não autorizada.",
-    "construct": "Consulta não permitida: construção não autorizada.",
-}
-
 
 def run_select(view: DataFrame, statement: str, max_rows: int = RESULT_ROWS) -> DataFrame:
     """The first rows of a read-only statement on ``view``, in its own order and numbered in ``row_no``.

@@ -38,14 +38,14 @@ class StagedExports(NamedTuple):
 
 
 def judge_files(drop: Drop) -> DataFrame:
-    """Describe every file and give it the ``verdict`` that follows from its own name and content.
+    """Describe every file and add its ``record_count`` and the ``verdict`` that follows from its name and content.
 
     A file is refused whole, for the first reason that fits. Unreadable numbers and complaints refuse nothing.
     """
     files = describe_files(drop)
-    exports = files.where(F.col("dataset").isNotNull())
-    keys = scan_cells(exports, drop.lines, FACT_KEY).groupBy("file_id", "is_broken", *FACT_KEY).count()
-    faults = keys.groupBy("file_id").agg(
+    keys = scan_cells(files, drop.lines, FACT_KEY).groupBy("file_id", "is_broken", *FACT_KEY).count()
+    findings = keys.groupBy("file_id").agg(
+        F.sum("count").alias("record_count"),
         F.bool_or("is_broken").alias("broken_record"),
         F.bool_or(~has_key()).alias("bad_key"),
         F.bool_or(F.col("count") > 1).alias("repeated_key"),
@@ -59,7 +59,8 @@ def judge_files(drop: Drop) -> DataFrame:
         .when(F.col("repeated_key"), "repeated_key")
         .otherwise(OK)
     )
-    return files.join(faults, "file_id", "left").select(*files.columns, verdict.alias("verdict"))
+    record_count = or_zero(F.col("record_count")).alias("record_count")
+    return files.join(findings, "file_id", "left").select(*files.columns, record_count, verdict.alias("verdict"))
 
 
 def accepted_records(judged: DataFrame, lines: DataFrame, dataset: Dataset) -> DataFrame:
@@ -86,7 +87,7 @@ def stage_exports(drop: Drop, scratch: str) -> StagedExports:
 
 def known_properties(properties: DataFrame, close_records: DataFrame) -> DataFrame:
     """The ids that feedback may refer to: those stored, and those that accepted close records will store."""
-    return properties.select("property_id").union(close_records.select("property_id")).distinct()
+    return properties.select("property_id").union(close_records.select("property_id"))
 
 
 def files_naming_strangers(feedback_records: DataFrame, known: DataFrame) -> DataFrame:

@@ -42,3 +42,21 @@ def property_history(close_records: DataFrame) -> DataFrame:
         F.col("modified_at").alias("valid_from"),
         "valid_to",
     )
+
+
+def export_restatements(close_records: DataFrame) -> DataFrame:
+    """The property months whose gross or net is not the same in their newest export as in their oldest."""
+    statement = F.struct(*FILE_ORDER, F.struct("gross_revenue", "net_revenue").alias("figures"))
+    first, last = F.col("first"), F.col("last")
+    ends = close_records.groupBy(*FACT_KEY).agg(
+        F.count("*").alias("exports"), F.min(statement).alias("first"), F.max(statement).alias("last")
+    )
+    return ends.where(first["figures"] != last["figures"]).select(
+        *FACT_KEY,
+        "exports",
+        last["file_id"].alias("last_file_id"),
+        first["figures"]["gross_revenue"].alias("first_gross"),
+        last["figures"]["gross_revenue"].alias("last_gross"),
+        first["figures"]["net_revenue"].alias("first_net"),
+        last["figures"]["net_revenue"].alias("last_net"),
+    )

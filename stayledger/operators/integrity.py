@@ -13,7 +13,7 @@ from stayledger.functions.months import is_month_label, month_key, month_number,
 from stayledger.functions.text import fold_spelling
 from stayledger.operators.current import has_key, keyed_rows
 from stayledger.operators.skew import salted_join, unmatched_rows
-from stayledger.schemas import FACT_KEY
+from stayledger.schemas import DATASETS, FACT_KEY
 
 LOWEST_RATING, HIGHEST_RATING = 1, 5
 
@@ -116,6 +116,24 @@ def missing_months(properties: DataFrame, bookings: DataFrame) -> DataFrame:
     )
 
 
+def missing_exports(judged_files: DataFrame) -> DataFrame:
+    """The exports that each folder still owes, from its first month to the last one that any folder has delivered.
+
+    ``refused_files`` counts the faulty files sent for that dataset and month, and is 0 if none came.
+    """
+    exports = judged_files.where(F.col("dataset").isNotNull()).withColumnRenamed("file_month", "month")
+    is_sound = F.col("verdict") == "ok"
+    last_month = exports.where(is_sound).select(F.max("month")).scalar()
+    spans = exports.groupBy("folder").agg(F.min("month").alias("first")).withColumn("last", last_month)
+    months = F.when(F.col("first") <= F.col("last"), F.sequence("first", "last", F.expr("INTERVAL 1 MONTH")))
+    expected = spans.select("folder", F.explode(months).alias("month")).withColumn(
+        "dataset", F.explode(F.lit([dataset.name for dataset in DATASETS]))
+    )
+    slot = ["folder", "dataset", "month"]
+    sent = exports.groupBy(*slot).agg(F.count_if(is_sound).alias("sound"), F.count_if(~is_sound).alias("refused_files"))
+    return expected.join(sent, slot, "left").fillna(0).where(F.col("sound") == 0).drop("sound")
+
+
 def close_readiness(close: DataFrame) -> DataFrame:
     """Per month, how many rows of the close with feedback lack a source or hold an impossible figure."""
     gross, days = F.col("gross_revenue"), F.col("occupied_days")

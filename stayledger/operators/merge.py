@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayledger.functions.months import timestamp_literal
@@ -33,7 +33,7 @@ def merge_by_key(
     return decided.select(*keys, *(f"first.{name}" if name in keep else f"winner.{name}" for name in values))
 
 
-def stamp_inserts(rows: DataFrame, keys: Sequence[str], now: datetime, ids_below: int | None = None) -> DataFrame:
+def stamp_inserts(rows: DataFrame, keys: Sequence[str], now: datetime, ids_below: Column | None = None) -> DataFrame:
     """Give rows the ``created_at`` and, with ``ids_below``, the ``id`` that they get if their key is new.
 
     Deliveries number their rows upward, so these ids count downward and never meet a later delivery's. Keys are
@@ -45,4 +45,4 @@ def stamp_inserts(rows: DataFrame, keys: Sequence[str], now: datetime, ids_below
         return stamped
     lane = F.pmod(F.xxhash64(*keys), F.lit(_ID_LANES))
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(*keys)).cast("long")
-    return stamped.withColumn("id", F.lit(ids_below) - turn * _ID_LANES + lane)
+    return stamped.withColumn("id", ids_below - turn * _ID_LANES + lane)

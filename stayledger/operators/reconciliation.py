@@ -13,7 +13,7 @@ from stayledger.functions.money import DEFAULT_FEE, FEE_TIERS, FeeTiers
 from stayledger.functions.months import scheduled_close_time
 from stayledger.operators.close import join_bookings, join_financials
 from stayledger.operators.current import keyed_rows
-from stayledger.schemas import FACT_KEY
+from stayledger.schemas import BOOKING_FIGURES, FACT_KEY
 
 
 def platform_fee_audit(
@@ -84,6 +84,21 @@ def gross_reconciliation(bookings: DataFrame, financials: DataFrame) -> DataFram
     )
 
 
+def feed_reconciliation(fed: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The property months on which the feed and the delivered bookings disagree, or that only one of them has."""
+    values = F.struct(*BOOKING_FIGURES)
+    feed, delivery = F.col("feed"), F.col("delivery")
+    paired = fed.select(*FACT_KEY, values.alias("feed")).join(
+        delivered.select(*FACT_KEY, values.alias("delivery")), FACT_KEY, "full"
+    )
+    outcome = F.when(delivery.isNull(), "feed_only").when(feed.isNull(), "delivery_only").otherwise("differs")
+    return paired.where(~feed.eqNullSafe(delivery)).select(
+        *FACT_KEY,
+        outcome.alias("outcome"),
+        *(F.col(side)[name].alias(f"{side}_{name}") for name in BOOKING_FIGURES for side in ("feed", "delivery")),
+    )
+
+
 def export_arithmetic_audit(records: DataFrame) -> DataFrame:
     """The derived cells of close records that do not follow from the other cells of their line."""
     financial_gross = F.col("gross_financial_revenue")

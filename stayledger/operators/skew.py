@@ -9,7 +9,7 @@ Group columns must not be null.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -122,9 +122,22 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, ho
 
 
 def unmatched_rows(rows: DataFrame, known: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """The rows whose ``key`` is not null and not in ``known``. Only distinct keys are compared with ``known``."""
-    unknown = rows.select(key).dropna().distinct().join(known.select(key, F.lit(True).alias("is_known")), key, "left")
-    return salted_join(rows, unknown.where(F.col("is_known").isNull()), key, spread_by, "left_semi")
+    """The rows whose ``key`` is not null and not in ``known``. Only distinct keys are shuffled to find out which."""
+    sightings = rows.select(key, F.lit(False).alias("is_known")).union(known.select(key, F.lit(True)))
+    unknown = sightings.groupBy(key).agg(F.bool_or("is_known").alias("is_known")).where(~F.col("is_known"))
+    return salted_join(rows, unknown, key, spread_by, "left_semi")
+
+
+def once_per_key(
+    rows: DataFrame, keys: Sequence[str], spread_by: str, extend: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Give ``rows`` the columns that ``extend`` adds to the table of their distinct keys, or nulls if it drops one.
+
+    A key's result is copied only for the salts that its rows really have, so it never outgrows the rows.
+    """
+    salted = rows.withColumn("salt", _salt(spread_by, _GROUP_SALTS))
+    extended = extend(salted.dropna(subset=list(keys)).groupBy(*keys).agg(F.collect_set("salt").alias("salt")))
+    return salted.join(extended.withColumn("salt", F.explode("salt")), [*keys, "salt"], "left").drop("salt")
 
 
 def with_group_aggregates(rows: DataFrame, key: str, spread_by: str, *aggregates: Column) -> DataFrame:

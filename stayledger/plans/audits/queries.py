@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.functions.money import DEFAULT_FEE, FEE_TIERS, FeeTiers
 from stayledger.operators import history, integrity, reconciliation
-from stayledger.operators.exports import sound_records
+from stayledger.operators.current import months_of
+from stayledger.operators.exports import judge_files, sound_records
 from stayledger.schemas import CONSOLIDATED, FACT_KEY
 from stayledger.sources.dropped_files import Drop
+from stayledger.sources.payloads import feed_bookings
 from stayledger.sources.portfolio import Portfolio
 from stayledger.sources.tables import read_table
+from stayledger.workspace import materialize
 
 
 def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +47,11 @@ def missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.missing_months(portfolio.properties(), portfolio.deliveries("bookings"))
 
 
+def missing_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months for which an office has dropped no sound export, where a load would fall back or load nothing."""
+    return integrity.missing_exports(materialize(judge_files(Drop.read(spark, data_dir))))
+
+
 def close_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, the rows with a missing source, an impossible figure or a loss that shows no margin."""
     return integrity.close_readiness(Portfolio(spark, data_dir).close_with_feedback())
@@ -81,6 +89,12 @@ def gross_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.gross_reconciliation(portfolio.bookings(), portfolio.financials())
 
 
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a close from the feed and one from the delivered bookings would differ, in the months of the feed."""
+    fed = materialize(feed_bookings(read_table(spark, data_dir, "feed_payloads")))
+    return reconciliation.feed_reconciliation(fed, Portfolio(spark, data_dir).for_months(months_of(fed)).bookings())
+
+
 def close_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each month's figures moved after its scheduled close."""
     portfolio = Portfolio(spark, data_dir)
@@ -102,3 +116,8 @@ def booking_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def property_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The owners, places and statuses that each property has had over the series of close exports."""
     return history.property_history(sound_records(Drop.read(spark, data_dir), CONSOLIDATED))
+
+
+def export_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gross and net figures that offices changed in a later export, which a load overwrites without a trace."""
+    return history.export_restatements(sound_records(Drop.read(spark, data_dir), CONSOLIDATED))

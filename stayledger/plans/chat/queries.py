@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.jobs import chat
-from stayledger.operators import digest, guard
+from stayledger.operators import digest, guard, questions
 from stayledger.sources.payloads import completion_statements
 from stayledger.sources.portfolio import Portfolio
 from stayledger.sources.tables import read_table
@@ -40,6 +40,13 @@ def reply_to_statements(
     return chat.reply_to_statements(Portfolio(spark, data_dir).view(), statements)
 
 
+def answer_free_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged Portuguese question with its translation into SQL, screened, and the reply from today's view."""
+    portfolio = Portfolio(spark, data_dir)
+    asked = read_table(spark, data_dir, "completions").select("completion_id", "question").distinct()
+    return questions.answer_questions(asked, "completion_id", portfolio.properties(), portfolio.view())
+
+
 def owner_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One chat-sized message per owner with their five most recent monthly results."""
     portfolio = Portfolio(spark, data_dir)

@@ -27,11 +27,10 @@ from stayledger.schemas import (
     FINANCIAL_FIGURES,
     PROPERTY_ATTRIBUTES,
 )
-from stayledger.sources import dropped_files
+from stayledger.sources import dropped_files, payloads
 from stayledger.sources.close_exports import write_consolidated_csv
 from stayledger.sources.dropped_files import Drop
 from stayledger.sources.jdbc import Database, publish_jdbc, scan_jdbc
-from stayledger.sources.payloads import feed_records
 from stayledger.sources.portfolio import Portfolio
 from stayledger.sources.store import PROPERTIES, Store
 from stayledger.sources.tables import read_table
@@ -42,7 +41,12 @@ BUSY_OR_UNPRICED_BOOKINGS = 'SELECT * FROM "bookings" WHERE "occupied_days" >= 1
 
 def ingest_booking_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed booking records from the stored feed responses. Unusable responses give none."""
-    return feed_records(read_table(spark, data_dir, "feed_payloads").distinct())
+    return payloads.feed_records(read_table(spark, data_dir, "feed_payloads").distinct())
+
+
+def extract_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month and size of every stored feed response, and why an unusable one must be fetched again."""
+    return payloads.extract_payload_fields(read_table(spark, data_dir, "feed_payloads"))
 
 
 def scan_consolidated_csv(spark: SparkSession, data_dir: str) -> DataFrame:

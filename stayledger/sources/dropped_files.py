@@ -103,17 +103,14 @@ def select_month_batch(files: DataFrame, month: str) -> DataFrame:
 
 
 def describe_files(drop: Drop) -> DataFrame:
-    """Label every file and add its ``header`` names, its ``record_count`` and the ``blocks`` of its lines.
+    """Label every file and add its ``header`` names and the ``blocks`` of its lines.
 
     The header is null if line 1 is missing or badly quoted.
     """
-    contents = drop.lines.groupBy("file_id").agg(
-        F.count_if(_is_record()).alias("record_count"), F.sequence(F.min(_block()), F.max(_block())).alias("blocks")
-    )
+    blocks = drop.lines.groupBy("file_id").agg(F.sequence(F.min(_block()), F.max(_block())).alias("blocks"))
     names = F.transform(split_cells(F.col("line_text")), lambda cell: F.coalesce(unquote(cell), F.lit("")))
     headers = drop.lines.where(F.col("line_no") == 1).select("file_id", names.alias("header"))
-    described = label_exports(drop.files).join(contents, "file_id", "left").join(headers, "file_id", "left")
-    return described.fillna({"record_count": 0})
+    return label_exports(drop.files).join(blocks, "file_id", "left").join(headers, "file_id", "left")
 
 
 def scan_cells(files: DataFrame, lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -127,7 +124,8 @@ def scan_cells(files: DataFrame, lines: DataFrame, names: Sequence[str]) -> Data
         F.array(*(F.array_position("header", name).cast(COUNT) - 1 for name in names)).alias("positions"),
         F.explode("blocks").alias("block"),
     )
-    records = lines.where(_is_record()).withColumn("block", _block()).join(headers, ["file_id", "block"])
+    is_record = (F.col("line_no") != 1) & (F.col("line_text") != "")
+    records = lines.where(is_record).withColumn("block", _block()).join(headers, ["file_id", "block"])
     cells = F.col("cells")
     fits = F.coalesce(F.array_size(cells) == F.array_size("header"), F.lit(False))
     bound = records.withColumn("cells", split_cells(F.col("line_text"))).select(
@@ -166,9 +164,5 @@ def _file_id() -> Column:
     return F.xxhash64("_metadata.file_path", "_metadata.file_modification_time")
 
 
-def _is_record() -> Column:
-    return (F.col("line_no") != 1) & (F.col("line_text") != "")
-
-
 def _block() -> Column:
     return F.shiftright("line_no", _BLOCK_BITS)

@@ -33,6 +33,12 @@ def open_feed_payloads(payloads: DataFrame) -> DataFrame:
     return opened.withColumn("problem", problem).drop("document", "is_object")
 
 
+def extract_payload_fields(payloads: DataFrame) -> DataFrame:
+    """One row per feed response: the month that it names, the length of its array, and its ``problem`` if any."""
+    opened = open_feed_payloads(payloads).withColumn("element_count", F.array_size("records"))
+    return opened.select("payload_id", "fetched_at", "month", "element_count", "problem").distinct()
+
+
 def unusable_feed_payloads(payloads: DataFrame) -> DataFrame:
     """The responses that give no records, whole and with their ``problem``, so that they can be fetched again."""
     unusable = open_feed_payloads(payloads).where(F.col("problem").isNotNull())

@@ -47,6 +47,7 @@ HARMLESS = {
     f"SELECT property_id FROM {V} WHERE month = (SELECT max(month) FROM {V}) AND net_revenue BETWEEN -9 AND 0": ["P03"],
     f"SELECT a.property_id FROM {V} a JOIN {V} b ON a.gross_revenue = -b.net_revenue": ["P05"],
     f"SELECT property_id FROM {V} WHERE get_json_object(complaint_categories, '$.limpeza')::int > 1": ["P04"],
+    f"SELECT property_id FROM {V} m WHERE m.complaint_categories ->> 'limpeza' = '2'": ["P04"],
     f"SELECT property_id FROM {V} WHERE \"property_id\" = 'P07' AND city ILIKE 'rec%'": ["P07"],
     f"SELECT city FROM {V} WHERE month > date_trunc('month', current_date - INTERVAL '1 month') AND 1 = 0": [],
     f"SELECT city FROM {V} WHERE owner_name IN ('reflect(x), public.{V}', 'b')": [],
