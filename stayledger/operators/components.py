@@ -5,43 +5,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayledger.operators.skew import SALT, copy_per_salt, once_per_key, salted, salts_used
 from stayledger.workspace import materialize, scratch_folder
 
+_ENDS = ("low", "high")
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of a two-column table of links: ``(node, component)``, where the component is one member.
 
     In every step each node moves to the neighbour, or itself, with the smallest hash, and links are redrawn between
     the chosen nodes. The graph shrinks by a constant factor on average, so even a long chain takes a logarithmic
-    number of steps, each smaller than the one before. Nodes linked only to themselves are left out.
+    number of steps, each smaller than the one before. All joins are salted, because any node may be a hub. Nodes
+    linked only to themselves are left out.
     """
     with scratch_folder(links.sparkSession) as scratch:
-        edges = materialize(_simplified(links.toDF("low", "high")), scratch)
+        edges = materialize(_simplified(links.toDF(*_ENDS)), scratch)
         steps: list[DataFrame] = []
         while not steps or not edges.isEmpty():
             moves = materialize(_choose_neighbours(edges, seed=len(steps)), scratch)
-            edges = materialize(_simplified(_follow(_follow(edges, "low", moves), "high", moves)), scratch)
-            steps.append(moves)
+            edges = materialize(_simplified(_redrawn(edges, moves)), scratch)
+            steps.append(moves.select("node", "component"))
 
         # Working back from the last and smallest step keeps the total cost proportional to the first.
         labels = steps.pop()
         for moves in reversed(steps):
-            labels = _follow(moves, "component", labels)
+            labels = _followed(moves, labels)
         return materialize(labels)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    ordered = edges.select(F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high"))
-    return ordered.where(F.col("low") != F.col("high")).distinct()
+    ordered = edges.select(F.least(*_ENDS).alias("low"), F.greatest(*_ENDS).alias("high"))
+    return salted(ordered.where(F.col("low") != F.col("high")).distinct(), *_ENDS)
 
 
 def _choose_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    draws = (F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node")) for end in edges.columns)
-    offers = edges.select(F.explode(F.array("low", "high")).alias("node"), F.least(*draws).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+    draws = (F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node")) for end in _ENDS)
+    offers = edges.select(F.explode(F.array(*_ENDS)).alias("node"), F.least(*draws).alias("offer"), SALT)
+    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"), salts_used())
+
+
+def _redrawn(edges: DataFrame, moves: DataFrame) -> DataFrame:
+    """The edges between the nodes that their ends moved to."""
+    for end in _ENDS:
+        moved = edges.join(copy_per_salt(moves).withColumnRenamed("node", end), [end, SALT])
+        edges = moved.drop(end).withColumnRenamed("component", end)
+    return edges
 
 
-def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by where they moved. Adaptive execution splits the join at a hub."""
-    moved = rows.join(moves.select(F.col("node").alias(column), F.col("component").alias("moved")), column, "left")
-    return moved.withColumn(column, F.coalesce("moved", column)).select(*rows.columns)
+def _followed(moves: DataFrame, later_labels: DataFrame) -> DataFrame:
+    """Where the nodes of one step end up, given where the nodes that they moved to do."""
+    onward = later_labels.toDF("component", "final")
+    chained = once_per_key(moves, ["component"], "node", lambda targets: targets.join(onward, "component"))
+    return chained.select("node", F.coalesce("final", "component").alias("component"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from stayledger.functions.money import percentage, total
-from stayledger.operators.skew import SLICE, slice_by_range, with_descending_rank, with_running_sums
+from stayledger.operators.slices import SLICE, slice_by_range, with_descending_rank, with_running_sums
 from stayledger.schemas import FACT_KEY, TOTAL
 
 MEDIAN = DecimalType(20, 4)

@@ -1,154 +1,89 @@
-"""Building blocks for groups too large for one task.
+"""Joins on a key that may hold a large part of all rows, and a way to find such keys.
 
-An ordered group is cut into *slices*: bounded stretches of its order, numbered in the ``slice`` column. Windows run
-inside a slice. What one slice needs to know about those before it comes from a summary with one row per slice,
-which is joined back by group and slice. An unordered group is spread over tasks by a *salt*.
-
-Group columns must not be null.
+The rows of a key are spread over many tasks by a *salt*, the hash of a column that varies within the key. The other
+side of the join is copied for each salt.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.workspace import materialize
-
-SLICE = "slice"
+SALT = "salt"
 
-_LOOKUP_COPIES = 32
-_GROUP_SALTS = 1024
+# As many as a long has bits, so that the salts of a key's rows can be gathered in a plain hash aggregate.
+_SALTS = 64
 # Tracking this many values keeps every estimated frequency within 0.1 percent of all rows.
 _TRACKED_VALUES = 4096
 # The tasks' frequency sketches are merged in this many groups first, so that no task merges them all.
 _MERGE_GROUPS = 512
 
 
-def frequent_values(rows: DataFrame, value: Column) -> DataFrame:
-    """``(value, row_estimate, total_rows)`` for the few thousand most frequent non-null values.
-
-    It takes one pass and shuffles only sketches. Any value with 0.1 percent of the rows is among them.
-    """
-    tracked = F.lit(_TRACKED_VALUES)
-    partial = (
-        rows.where(value.isNotNull())
-        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
-        .agg(F.call_function("approx_top_k_accumulate", value, tracked).alias("sketch"), F.count("*").alias("rows"))
-    )
-    # Spark cannot combine zero sketches. Under a grouping key, even a constant one, it never has to.
-    merged = partial.groupBy(F.lit("all")).agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
-        F.sum("rows").alias("total_rows"),
-    )
-    estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)
-    return merged.select(F.inline(estimates).alias("value", "row_estimate"), "total_rows")
-
-
-def slice_by_range(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], scratch: str | None = None
-) -> DataFrame:
-    """Slice rows in any order into parts of about equal size.
+def salted(rows: DataFrame, *spread_by: str) -> DataFrame:
+    return rows.withColumn(SALT, F.pmod(F.hash(*spread_by), F.lit(_SALTS)))
 
-    The bounds come from a sample, so the result is written down to keep them the same for every later use.
-    """
-    return materialize(rows.repartitionByRange(*group, *order).withColumn(SLICE, F.spark_partition_id()), scratch)
 
+def salts_used() -> Column:
+    """Aggregate: the salts that a key's rows have, as a bit mask for :func:`copy_per_salt`."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col(SALT))).alias("salts")
 
-def with_running_sums(
-    sliced: DataFrame, group: Sequence[str], order: Sequence[Column | str], **measures: Column
-) -> DataFrame:
-    """Add, for each named non-null measure, its sum through the row, and as ``<name>_total`` its sum in the group."""
-    whole_group = Window.partitionBy(*group)
-    sums = sliced.groupBy(*group, SLICE).agg(*(F.sum(value).alias(name) for name, value in measures.items()))
-    offsets = sums.select(
-        *group,
-        SLICE,
-        *((F.sum(name).over(whole_group.orderBy(SLICE)) - F.col(name)).alias(name) for name in measures),
-        *(F.sum(name).over(whole_group).alias(f"{name}_total") for name in measures),
-    )
-    so_far = Window.partitionBy(*group, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.join(offsets, [*group, SLICE]).withColumns(
-        {name: F.col(name) + F.sum(value).over(so_far) for name, value in measures.items()}
-    )
 
-
-def with_descending_rank(sliced: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Add ``rank`` (shared by ties), ``position`` (never shared) and ``group_size``, highest ``value`` first.
-
-    A run of equal values may span slices. It then begins at the bottom of an earlier one and takes its rank there.
-    """
-    levels = sliced.groupBy(*group, SLICE, value).count()
-    slices = levels.groupBy(*group, SLICE).agg(
-        F.sum("count").alias("size"),
-        F.min(value).alias("bottom"),
-        F.min_by("count", value).alias("bottom_ties"),
-    )
-    in_order = Window.partitionBy(*group).orderBy(SLICE)
-    last_position = F.col("last_position")
-    bottom_rank = F.min(last_position - F.col("bottom_ties") + 1).over(Window.partitionBy(*group, "bottom"))
-    summary = (
-        slices.withColumn("last_position", F.sum("size").over(in_order))
-        .withColumn("bottom_rank", bottom_rank)
-        .select(
-            *group,
-            SLICE,
-            (last_position - F.col("size")).alias("offset"),
-            F.sum("size").over(Window.partitionBy(*group)).alias("group_size"),
-            F.lag("bottom").over(in_order).alias("value_before"),
-            F.lag("bottom_rank").over(in_order).alias("rank_before"),
-        )
-    )
-    in_slice = Window.partitionBy(*group, SLICE).orderBy(F.desc(value))
-    continued_rank = F.when(F.col(value) == F.col("value_before"), F.col("rank_before"))
-    ranked = sliced.join(summary, [*group, SLICE]).withColumns(
-        {
-            "position": F.col("offset") + F.row_number().over(in_slice),
-            "rank": continued_rank.otherwise(F.col("offset") + F.rank().over(in_slice)),
-        }
-    )
-    return ranked.drop("offset", "value_before", "rank_before")
+def copy_per_salt(keys: DataFrame) -> DataFrame:
+    """Copy each key's row for the salts in its mask only. The copies thus never outnumber the salted rows."""
+    used = F.filter(_all_salts(), lambda salt: F.bit_get("salts", salt) == 1)
+    return keys.withColumn(SALT, F.explode(used)).drop("salts")
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join ``rows``, in which one ``key`` may be very frequent, to a much smaller ``lookup`` of any size.
-
-    The rows of a key are spread over several tasks by the hash of ``spread_by``, and each of those gets a copy of
-    the key's lookup row. ``how`` is an inner or a left join of any kind.
-    """
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_LOOKUP_COPIES - 1))))
-    return rows.withColumn("salt", _salt(spread_by, _LOOKUP_COPIES)).join(copies, [key, "salt"], how).drop("salt")
+    """Join ``rows`` to a much smaller ``lookup`` of any size. ``how`` is an inner or a left join of any kind."""
+    copies = lookup.withColumn(SALT, F.explode(_all_salts()))
+    return salted(rows, spread_by).join(copies, [key, SALT], how).drop(SALT)
 
 
 def unmatched_rows(rows: DataFrame, known: DataFrame, key: str, spread_by: str) -> DataFrame:
     """The rows whose ``key`` is not null and not in ``known``. Only distinct keys are shuffled to find out which."""
-    sightings = rows.select(key, F.lit(False).alias("is_known")).union(known.select(key, F.lit(True)))
-    unknown = sightings.groupBy(key).agg(F.bool_or("is_known").alias("is_known")).where(~F.col("is_known"))
-    return salted_join(rows, unknown, key, spread_by, "left_semi")
+    spread = salted(rows, spread_by)
+    sightings = spread.select(key, SALT).unionByName(known.select(key), allowMissingColumns=True)
+    keys = sightings.groupBy(key).agg(salts_used(), F.bool_or(F.col(SALT).isNull()).alias("is_known"))
+    return spread.join(copy_per_salt(keys.where(~F.col("is_known"))), [key, SALT], "left_semi").drop(SALT)
 
 
 def once_per_key(
     rows: DataFrame, keys: Sequence[str], spread_by: str, extend: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Give ``rows`` the columns that ``extend`` adds to the table of their distinct keys, or nulls if it drops one.
-
-    A key's result is copied only for the salts that its rows really have, so it never outgrows the rows.
-    """
-    salted = rows.withColumn("salt", _salt(spread_by, _GROUP_SALTS))
-    extended = extend(salted.dropna(subset=list(keys)).groupBy(*keys).agg(F.collect_set("salt").alias("salt")))
-    return salted.join(extended.withColumn("salt", F.explode("salt")), [*keys, "salt"], "left").drop("salt")
+    """Give ``rows`` the columns that ``extend`` adds to the table of their distinct keys, or nulls if it drops one."""
+    spread = salted(rows, spread_by)
+    extended = extend(spread.dropna(subset=list(keys)).groupBy(*keys).agg(salts_used()))
+    return spread.join(copy_per_salt(extended), [*keys, SALT], "left").drop(SALT)
 
 
 def with_group_aggregates(rows: DataFrame, key: str, spread_by: str, *aggregates: Column) -> DataFrame:
-    """Give every row its group's ``aggregates``, as an unordered window would, but without gathering the group.
+    """Give every row its group's ``aggregates``, as an unordered window would, but without gathering the group."""
+    spread = salted(rows, spread_by)
+    return spread.join(copy_per_salt(spread.groupBy(key).agg(*aggregates, salts_used())), [key, SALT]).drop(SALT)
 
-    A group's result is copied only for the salts that its rows really have, so it never outgrows the rows.
+
+def frequent_values(rows: DataFrame, value: Column) -> DataFrame:
+    """``(value, row_estimate, total_rows)`` for the few thousand most frequent non-null values.
+
+    It takes one pass and shuffles only sketches. Any value with 0.1 percent of the rows is among them.
     """
-    salted = rows.withColumn("salt", _salt(spread_by, _GROUP_SALTS))
-    groups = salted.groupBy(key).agg(*aggregates, F.collect_set("salt").alias("salt"))
-    return salted.join(groups.withColumn("salt", F.explode("salt")), [key, "salt"]).drop("salt")
+    tracked = F.lit(_TRACKED_VALUES)
+    partial = (
+        rows.where(value.isNotNull())
+        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(F.call_function("approx_top_k_accumulate", value, tracked).alias("sketch"), F.count("*").alias("rows"))
+    )
+    # Spark cannot combine zero sketches. Under a grouping key, even a constant one, it never has to.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
+        F.sum("rows").alias("total_rows"),
+    )
+    estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)
+    return merged.select(F.inline(estimates).alias("value", "row_estimate"), "total_rows")
 
 
-def _salt(spread_by: str, salts: int) -> Column:
-    return F.pmod(F.hash(spread_by), F.lit(salts))
+def _all_salts() -> Column:
+    return F.sequence(F.lit(0), F.lit(_SALTS - 1))

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayledger.operators.skew import SLICE, frequent_values, slice_by_range
+from stayledger.operators.skew import frequent_values
+from stayledger.operators.slices import SLICE, slice_by_range
 
 # A group is folded by several tasks if it has this many rows and this share of all rows.
 _LARGE_GROUP_ROWS = 2000

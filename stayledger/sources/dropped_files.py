@@ -25,7 +25,7 @@ from stayledger.workspace import materialize
 FILE_ORDER = ["modified_at", "file_id"]
 
 _EXPORT_NAME = rf"\A({'|'.join(dataset.name for dataset in DATASETS)})_({MONTH_LABEL})\.csv\z"
-_BLOCK_BITS = 14
+_BLOCK_BITS = 10
 
 
 @dataclass(frozen=True)

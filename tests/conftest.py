@@ -10,6 +10,18 @@ from stayledger.workspace import CHECKPOINT_SETTING
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
+# The tests run thousands of tiny jobs. These settings cut the fixed cost of each and change no plan.
+LOW_OVERHEAD = {
+    "spark.buffer.pageSize": "1m",
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn256m -XX:MetaspaceSize=1g -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,9 +31,7 @@ def spark(tmp_path_factory):
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "4",
-            "spark.buffer.pageSize": "1m",
-            "spark.driver.memory": "2g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn256m -XX:ReservedCodeCacheSize=400m",
+            **LOW_OVERHEAD,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -9,7 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from stayledger.operators import skew
+from stayledger.operators import skew, slices
 from stayledger.operators.components import connected_components
 from stayledger.operators.versions import fold_versions
 from tests.support import frame, rows_of
@@ -35,8 +35,8 @@ def by_key(rows: list[tuple]) -> dict[str, list[tuple]]:
 
 def test_slices_split_a_dominant_group(spark):
     rows = skewed_rows([1])
-    sliced = skew.slice_by_range(frame(spark, COLUMNS, rows), ["key"], ["serial"])
-    assert max(size for _, size in rows_of(sliced.groupBy(skew.SLICE).count())) < len(rows) * 0.35
+    sliced = slices.slice_by_range(frame(spark, COLUMNS, rows), ["key"], ["serial"])
+    assert max(size for _, size in rows_of(sliced.groupBy(slices.SLICE).count())) < len(rows) * 0.35
 
 
 @pytest.mark.parametrize("values", [[1, 1, 1, 2, None], [7], [1] * 2000 + [2]], ids=["short", "one", "long"])
@@ -54,8 +54,8 @@ def test_running_sums_continue_across_slices(spark):
     for key, members in by_key(rows).items():
         sums = list(accumulate(value for *_, value in members))
         expected += [(key, row[1], so_far, sums[-1]) for row, so_far in zip(members, sums, strict=True)]
-    sliced = skew.slice_by_range(frame(spark, COLUMNS, rows), ["key"], ["serial"])
-    summed = skew.with_running_sums(sliced, ["key"], ["serial"], running=F.col("value"))
+    sliced = slices.slice_by_range(frame(spark, COLUMNS, rows), ["key"], ["serial"])
+    summed = slices.with_running_sums(sliced, ["key"], ["serial"], running=F.col("value"))
     assert rows_of(summed, "key", "serial", "running", "running_total") == sorted(expected)
 
 
@@ -66,8 +66,8 @@ def test_ties_share_a_rank_across_slices(spark, values):
         counts = Counter(value for *_, value in members)
         ranks = {value: 1 + sum(count for other, count in counts.items() if other > value) for value in counts}
         expected += [(key, serial, ranks[value], len(members)) for _, serial, value in members]
-    sliced = skew.slice_by_range(frame(spark, COLUMNS, rows), ["key"], [F.desc("value"), "serial"])
-    ranked = skew.with_descending_rank(sliced, ["key"], "value")
+    sliced = slices.slice_by_range(frame(spark, COLUMNS, rows), ["key"], [F.desc("value"), "serial"])
+    ranked = slices.with_descending_rank(sliced, ["key"], "value")
     assert rows_of(ranked, "key", "serial", "rank", "group_size") == sorted(expected)
     assert ranked.select("key", "position").distinct().count() == len(rows)
 
@@ -85,6 +85,16 @@ def test_a_salted_join_spreads_the_dominant_key(spark):
     assert max(size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())) < len(rows) * 0.35
 
 
+def test_unmatched_rows_and_group_aggregates_equal_their_plain_forms(spark):
+    records = skewed_rows([1, 2])
+    rows = frame(spark, COLUMNS, [*records, (None, 1, 1)])
+    known = frame(spark, "key string", [["warm"], ["warm"], ["absent"]])
+    assert rows_of(skew.unmatched_rows(rows, known, "key", "serial")) == sorted(r for r in records if r[0] != "warm")
+    sizes = Counter(key for key, *_ in records)
+    counted = skew.with_group_aggregates(rows.dropna(), "key", "serial", F.count("*").alias("size"))
+    assert rows_of(counted) == sorted((*record, sizes[record[0]]) for record in records)
+
+
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     random = Random(6)
     links = [(node, node + 1) for node in range(150)] + [(1000, node) for node in range(1001, 1400)] + [(5000, 5000)]
