@@ -10,12 +10,7 @@ from stayledger.concurrency import concurrently
 from stayledger.operators.close import STANDING_REGION, monthly_close, negative_margin, render_complaints
 from stayledger.operators.current import months_of
 from stayledger.operators.report import monthly_report
-from stayledger.sources.close_exports import (
-    FEEDBACK_EXPORT_COLUMNS,
-    write_consolidated_csv,
-    write_feedbacks_csv,
-    write_reports,
-)
+from stayledger.sources.close_exports import write_consolidated_csv, write_feedbacks_csv, write_reports
 from stayledger.sources.payloads import feed_bookings
 from stayledger.sources.portfolio import Portfolio
 from stayledger.workspace import materialize
@@ -60,8 +55,6 @@ def publish_reports(close: DataFrame, output_dir: str, generated_at: datetime) -
     return lines
 
 
-def export_feedbacks(feedbacks: DataFrame, output_dir: str) -> DataFrame:
-    """Export current feedback as it is, joined to nothing. Returns the exported rows."""
-    rows = render_complaints(feedbacks).select(*FEEDBACK_EXPORT_COLUMNS)
-    write_feedbacks_csv(rows, output_dir)
-    return rows
+def export_feedbacks(feedbacks: DataFrame, output_dir: str) -> None:
+    """Export current feedback as it is, joined to nothing."""
+    write_feedbacks_csv(render_complaints(feedbacks), output_dir)

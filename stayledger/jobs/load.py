@@ -91,6 +91,11 @@ def control_totals(store: Store) -> DataFrame:
     return totals
 
 
+def read_load_log(store: Store) -> DataFrame:
+    """The verdicts of all monthly loads and backfills so far, each with the time at which it was ``judged_at``."""
+    return store.spark.read.option("recursiveFileLookup", True).parquet(f"{store.location}/{LOAD_LOG}")
+
+
 def log_verdicts(report: DataFrame) -> None:
     for verdict, files in sorted(report.groupBy("verdict").count().collect()):
         log.info("%s: %d files", verdict, files)
@@ -145,7 +150,7 @@ def load_close_exports(store: Store, output_dir: str, now: datetime, month: str
         closed, voiced = concurrently(
             store.spark,
             lambda: materialize(apply_load_defaults(read(CONSOLIDATED)), scratch),
-            lambda: materialize(read(FEEDBACKS).drop("header"), scratch),
+            lambda: materialize(read(FEEDBACKS).drop("absent"), scratch),
         )
         is_keyed = F.col("property_id").isNotNull() & F.col("month").isNotNull()
         known = known_properties(store.read(PROPERTIES), closed.where(is_keyed))
@@ -172,7 +177,8 @@ def _validated(store: Store, drop: Drop, now: datetime) -> Iterator[tuple[DataFr
     store.create_tables()
     with scratch_folder(store.spark) as scratch:
         judged, close_records, feedback_records = stage_exports(drop, scratch)
-        offending = files_naming_strangers(feedback_records, known_properties(store.read(PROPERTIES), close_records))
+        known = known_properties(store.read(PROPERTIES), close_records)
+        offending = files_naming_strangers(feedback_records, known, scratch)
         report = refuse_unknown_properties(judged, offending).select(*VERDICT_COLUMNS)
         verdicts = materialize(report.withColumn("judged_at", timestamp_literal(now)), f"{store.location}/{LOAD_LOG}")
         log_verdicts(verdicts)

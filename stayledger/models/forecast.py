@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stayledger.functions.money import quotient
 from stayledger.functions.months import date_literal
-from stayledger.operators.skew import salted_join
+from stayledger.operators.skew import lookup_join
 from stayledger.schemas import FACT_KEY
 from stayledger.workspace import materialize
 
@@ -36,7 +36,8 @@ def revenue_forecast(close: DataFrame, last_training_month: date, horizon: int =
         ).where(F.col("baseline").isNotNull())
     )
 
-    seasonal = salted_join(rows, _seasonal_factors(rows.where(is_past)), "season", spread_by="property_id", how="left")
+    factors = materialize(_seasonal_factors(rows.where(is_past)))
+    seasonal = lookup_join(rows, factors, "season", spread_by="property_id", how="left")
     factor = F.coalesce("factor", F.lit(1.0))
     level = F.try_divide(F.sum(past_gross).over(one_property), F.sum(F.when(is_past, factor)).over(one_property))
     forecasts = seasonal.select(

@@ -16,21 +16,28 @@ _EXACT = "decimal(38,2)"
 def rating_effects(properties: DataFrame, feedbacks: DataFrame, min_rows: int = 30) -> DataFrame:
     """Fit rating on the three complaint counts for every region at once. A fit that is not unique is null.
 
-    One aggregation gives each region's normal equations as exact sums, and only those few numbers are solved.
+    Rows with the same counts are summed first. Those cells give each region's normal equations as exact sums, and
+    only these few numbers are solved.
     """
     complaints = F.col("complaint_categories")
-    counts = [complaint_count(complaints, category).alias(category) for category in USUAL_CATEGORIES]
-    usable = feedbacks.where(has_valid_rating() & complaints.isNotNull()).select("property_id", "avg_rating", *counts)
-
-    terms = [F.lit(1), *(F.col(category).cast("long") for category in USUAL_CATEGORIES)]
-    equations = F.array(
-        *(F.array(*(F.sum((row * column).cast(_EXACT)) for column in [*terms, F.col("avg_rating")])) for row in terms)
+    counts = [complaint_count(complaints, category).cast("long").alias(category) for category in USUAL_CATEGORIES]
+    # Malformed rows lose their rating. A filter would have their text parsed a second time.
+    rating = F.when(complaints.isNotNull(), F.col("avg_rating")).alias("rating")
+    cells = (
+        feedbacks.where(has_valid_rating())
+        .select("property_id", rating, *counts)
+        .join(properties.select("property_id", "region"), "property_id")
+        .groupBy("region", *USUAL_CATEGORIES)
+        .agg(F.count("rating").alias("rows"), F.sum("rating").alias("points"))
     )
+
+    terms = [F.lit(1), *map(F.col, USUAL_CATEGORIES)]
+    sums = [*(F.col("rows").cast(_EXACT) * term for term in terms), F.col("points")]
+    equations = F.array(*(F.array(*(F.sum((term * value).cast(_EXACT)) for value in sums)) for term in terms))
     regions = (
-        usable.join(properties.select("property_id", "region"), "property_id")
-        .groupBy("region")
-        .agg(F.count("*").alias("row_count"), equations.alias("equations"))
-        .where(F.col("row_count") >= min_rows)
+        cells.groupBy("region")
+        .agg(F.sum("rows").alias("row_count"), equations.alias("equations"))
+        .where(F.col("row_count") >= max(min_rows, 1))
         .withColumn("solution", _solve_exactly(F.col("equations")))
     )
     coefficients = (F.col("solution")[index].alias(name) for index, name in enumerate(COEFFICIENTS))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,16 +17,16 @@ _ENDS = ("low", "high")
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of a two-column table of links: ``(node, component)``, where the component is one member.
 
-    In every step each node moves to the neighbour, or itself, with the smallest hash, and links are redrawn between
-    the chosen nodes. The graph shrinks by a constant factor on average, so even a long chain takes a logarithmic
-    number of steps, each smaller than the one before. All joins are salted, because any node may be a hub. Nodes
-    linked only to themselves are left out.
+    In every step each node moves to the connected node with the smallest hash that it can see, and links are redrawn
+    between the chosen nodes. A node sees at least its neighbours, so the graph shrinks by a constant factor on average
+    and even a long chain takes a logarithmic number of steps. All joins are salted, because any node may be a hub.
+    Nodes linked only to themselves are left out.
     """
     with scratch_folder(links.sparkSession) as scratch:
         edges = materialize(_simplified(links.toDF(*_ENDS)), scratch)
         steps: list[DataFrame] = []
         while not steps or not edges.isEmpty():
-            moves = materialize(_choose_neighbours(edges, seed=len(steps)), scratch)
+            moves = materialize(_choose_moves(edges, seed=len(steps)), scratch)
             edges = materialize(_simplified(_redrawn(edges, moves)), scratch)
             steps.append(moves.select("node", "component"))
 
@@ -39,12 +42,35 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return salted(ordered.where(F.col("low") != F.col("high")).distinct(), *_ENDS)
 
 
-def _choose_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_moves(edges: DataFrame, seed: int) -> DataFrame:
     draws = (F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node")) for end in _ENDS)
-    offers = edges.select(F.explode(F.array(*_ENDS)).alias("node"), F.least(*draws).alias("offer"), SALT)
+    offered = _pass_offers_on(edges.withColumn("offer", F.least(*draws)))
+    offers = offered.select(F.explode(F.array(*_ENDS)).alias("node"), "offer", SALT)
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"), salts_used())
 
 
+def _pass_offers_on(edges: DataFrame) -> DataFrame:
+    """Give edges that are connected within one Arrow batch their best offer, which saves the many small last steps."""
+
+    # Defined here so that it travels with the task and executors need not have this package installed.
+    def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def root(parents: dict, node: object) -> object:
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            batch, parents, best = batch.sort_by("offer"), {}, {}
+            lows, highs = (batch[end].to_pylist() for end in _ENDS)
+            for low, high in zip(lows, highs, strict=True):
+                parents[root(parents, low)] = root(parents, high)
+            winners = [best.setdefault(root(parents, low), row) for row, low in enumerate(lows)]
+            yield batch.set_column(batch.num_columns - 1, batch.field("offer"), batch["offer"].take(winners))
+
+    return edges.mapInArrow(pass_on, edges.schema)
+
+
 def _redrawn(edges: DataFrame, moves: DataFrame) -> DataFrame:
     """The edges between the nodes that their ends moved to."""
     for end in _ENDS:

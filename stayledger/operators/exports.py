@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stayledger.concurrency import concurrently
 from stayledger.functions.money import or_zero
 from stayledger.operators.current import has_key, latest_rows
-from stayledger.operators.skew import salted_join, unmatched_rows
+from stayledger.operators.skew import lookup_join, unmatched_rows
 from stayledger.schemas import (
     AMOUNT,
     BOOKING_FIGURES,
@@ -65,7 +65,7 @@ def judge_files(drop: Drop) -> DataFrame:
 
 def accepted_records(judged: DataFrame, lines: DataFrame, dataset: Dataset) -> DataFrame:
     """The typed records of the files of ``dataset`` whose verdict is ok."""
-    return scan_records(judged.where(F.col("verdict") == OK), lines, dataset).drop("is_broken")
+    return scan_records(judged.where(F.col("verdict") == OK), lines, dataset).drop("dataset", "is_broken")
 
 
 def sound_records(drop: Drop, dataset: Dataset) -> DataFrame:
@@ -80,7 +80,7 @@ def stage_exports(drop: Drop, scratch: str) -> StagedExports:
     records = concurrently(
         judged.sparkSession,
         lambda: materialize(apply_load_defaults(accepted_records(judged, drop.lines, CONSOLIDATED)), scratch),
-        lambda: materialize(accepted_records(judged, drop.lines, FEEDBACKS).drop("header"), scratch),
+        lambda: materialize(accepted_records(judged, drop.lines, FEEDBACKS).drop("absent"), scratch),
     )
     return StagedExports(judged, *records)
 
@@ -90,17 +90,18 @@ def known_properties(properties: DataFrame, close_records: DataFrame) -> DataFra
     return properties.select("property_id").union(close_records.select("property_id"))
 
 
-def files_naming_strangers(feedback_records: DataFrame, known: DataFrame) -> DataFrame:
+def files_naming_strangers(feedback_records: DataFrame, known: DataFrame, scratch: str | None = None) -> DataFrame:
     """The ``file_id`` of every feedback file that names a property which is not among the ``known`` ids."""
-    return unmatched_rows(feedback_records, known, "property_id", spread_by="file_id").select("file_id").distinct()
+    strangers = unmatched_rows(feedback_records, known, "property_id", ["file_id", "line_no"], scratch)
+    return strangers.select("file_id").distinct()
 
 
 def only_files(records: DataFrame, files: DataFrame) -> DataFrame:
-    return salted_join(records, files, "file_id", spread_by="line_no", how="left_semi")
+    return lookup_join(records, files, "file_id", spread_by="line_no", how="left_semi")
 
 
 def without_files(records: DataFrame, files: DataFrame) -> DataFrame:
-    return salted_join(records, files, "file_id", spread_by="line_no", how="left_anti")
+    return lookup_join(records, files, "file_id", spread_by="line_no", how="left_anti")
 
 
 def refuse_unknown_properties(judged: DataFrame, offending_files: DataFrame) -> DataFrame:
@@ -112,11 +113,9 @@ def refuse_unknown_properties(judged: DataFrame, offending_files: DataFrame) ->
 def validate_files(drop: Drop, properties: DataFrame) -> DataFrame:
     """Every file with the verdict that a load into a store of ``properties`` would give it. Only keys are parsed."""
     judged = materialize(judge_files(drop))
-    sound = judged.where(F.col("verdict") == OK)
-    closed, voiced = (
-        scan_cells(sound.where(F.col("dataset") == dataset.name), drop.lines, ["property_id"])
-        for dataset in (CONSOLIDATED, FEEDBACKS)
-    )
+    cells = scan_cells(judged.where(F.col("verdict") == OK), drop.lines, ["property_id"])
+    ids = materialize(cells.select("dataset", "file_id", "line_no", "property_id"))
+    closed, voiced = (ids.where(F.col("dataset") == dataset.name) for dataset in (CONSOLIDATED, FEEDBACKS))
     return refuse_unknown_properties(judged, files_naming_strangers(voiced, known_properties(properties, closed)))
 
 
@@ -131,8 +130,8 @@ def apply_load_defaults(records: DataFrame) -> DataFrame:
         if field.dataType == COUNT:
             defaults[field.name] = or_zero(value)
         elif field.dataType == AMOUNT:
-            defaults[field.name] = F.when(F.array_contains("header", field.name), value).otherwise(0).cast(AMOUNT)
-    return records.withColumns(defaults).drop("header")
+            defaults[field.name] = F.when(F.array_contains("absent", field.name), 0).otherwise(value).cast(AMOUNT)
+    return records.withColumns(defaults).drop("absent")
 
 
 def dedup_properties(records: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from stayledger.functions.money import FEE_TIERS, FeeTiers, percentage
 from stayledger.functions.months import is_month_label, month_key, month_number, month_to_date
 from stayledger.functions.text import fold_spelling
 from stayledger.operators.current import has_key, keyed_rows
-from stayledger.operators.skew import salted_join, unmatched_rows
+from stayledger.operators.skew import lookup_join, unmatched_rows
 from stayledger.schemas import DATASETS, FACT_KEY
+from stayledger.workspace import materialize
 
 LOWEST_RATING, HIGHEST_RATING = 1, 5
 
@@ -28,7 +29,7 @@ def stack_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def orphan_facts(facts: DataFrame, properties: DataFrame) -> DataFrame:
     """The delivered rows whose ``property_id`` is no property's. A null id breaks no reference."""
-    return unmatched_rows(facts, properties, "property_id", spread_by="id")
+    return unmatched_rows(facts, properties, "property_id", spread_by=["id"])
 
 
 def key_violations(facts: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def region_lookup(properties: DataFrame, cities: DataFrame) -> DataFrame:
         .when(F.col("stored_region") == F.col("region"), "agrees")
         .otherwise("corrected")
     )
-    located = salted_join(stored, cities, "city", spread_by="property_id", how="left")
+    located = lookup_join(stored, cities, "city", spread_by="property_id", how="left")
     return located.select("property_id", "city", "stored_region", "region", outcome.alias("outcome"))
 
 
@@ -92,9 +93,9 @@ def match_misspelled_cities(properties: DataFrame, cities: DataFrame, tiers: Fee
         F.collect_list("city").alias("listed_forms"),
     )
     matches = placed.select("city").distinct().select("city", spelling).join(listed, "spelling", "left")
-    unlisted = matches.where(~F.array_contains("listed_forms", F.col("city")).eqNullSafe(True))
+    unlisted = materialize(matches.where(~F.array_contains("listed_forms", F.col("city")).eqNullSafe(True)))
     changes_fee = F.coalesce(F.col("matched_city").isin(list(tiers)), F.lit(False))
-    return salted_join(placed, unlisted, "city", spread_by="property_id").select(
+    return lookup_join(placed, unlisted, "city", spread_by="property_id").select(
         "property_id", "city", "matched_city", "matched_region", changes_fee.alias("changes_fee")
     )
 

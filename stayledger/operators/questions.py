@@ -20,7 +20,7 @@ from stayledger.operators.digest import DIGEST_LINES, REFUSAL_REPLIES, digest_te
 from stayledger.operators.guard import check_allowlist
 from stayledger.operators.report import first_per_group
 from stayledger.operators.skew import once_per_key
-from stayledger.schemas import AMOUNT, COUNT, DATE, FACT_KEY, VIEW_NAME
+from stayledger.schemas import AMOUNT, COUNT, FACT_KEY, VIEW_NAME
 from stayledger.workspace import materialize
 
 NOT_UNDERSTOOD = "Não entendi a pergunta."
@@ -29,7 +29,7 @@ _SCOPES = ["property_id", "owner_name", "city", "region"]
 _SHOWN = ["property_id", "owner_name", "city", "month"]
 _COUNTED_FIGURES = ["occupied_days", "num_reservations"]
 _TOPIC = ["name", "period", "figure", "order"]
-_KIND = ["scope", "figure", "order"]
+_KIND = ["scope", "is_monthly", "figure", "order"]
 _ALL, _LAST = "all", "last"
 _LOWEST, _HIGHEST, _NEWEST = "lowest", "highest", "newest"
 
@@ -55,7 +55,7 @@ def answer_questions(questions: DataFrame, key: str, properties: DataFrame, view
         .otherwise("no_result")
     )
     reply = F.when(~is_understood, NOT_UNDERSTOOD).when(is_accepted, digest_text(lines)).otherwise(refusal)
-    return screened.withColumn("lines", F.slice(F.filter("leading", _is_within_bound)["line"], 1, "row_limit")).select(
+    return screened.withColumn("lines", _reply_lines()).select(
         key, outcome.alias("outcome"), "sql_text", reply.alias("reply")
     )
 
@@ -124,38 +124,45 @@ def _statement() -> Column:
 def _with_leading_rows(topics: DataFrame, view: DataFrame) -> DataFrame:
     """Give each topic its first rows of the view, in ``leading``. The vocabulary bounds the list of kinds."""
     period = F.col("period")
-    kinds = topics.select(*_KIND, (period != _ALL).alias("is_monthly")).distinct().collect()
+    month = F.when(period == _LAST, view.select(F.max("month")).scalar()).otherwise(month_to_date(period))
+    typed = topics.withColumn("is_monthly", period != _ALL).withColumn("kind", F.xxhash64(*_KIND))
+    kinds = typed.select("kind", *_KIND).distinct().collect()
     if not kinds:
         return topics.withColumn("leading", F.lit(None).cast("array<struct<value: decimal(18,2), line: string>>"))
 
-    group = [*_KIND, "about"]
-    candidates = view.select(*_SHOWN, F.inline(F.array(*map(_candidate, kinds))))
-    first = first_per_group(candidates.dropna(subset="sort_key"), group, ["sort_key", *FACT_KEY], DIGEST_LINES)
-    figure, value = F.col("figure"), F.col("value").cast("string")
-    shown_value = F.when(figure.isin(_COUNTED_FIGURES), F.substring_index(value, ".", 1)).otherwise(value)
-    line = F.concat_ws("; ", format_row(_SHOWN), format_field(figure, shown_value)).alias("line")
-    leading = first.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct("place", "value", line))).alias("leading"))
-
-    month = F.when(period == _LAST, view.select(F.max("month")).scalar()).otherwise(month_to_date(period))
-    return topics.withColumn("about", _about(F.col("subject"), month)).join(leading, group, "left")
+    group = ["kind", "month_no", "subject"]
+    candidates = view.select(*_SHOWN, F.inline(F.array(*map(_candidate, kinds)))).dropna(subset=[*group, "sort_key"])
+    entry = F.struct("place", "value", format_row(_SHOWN).alias("line"))
+    leading = (
+        first_per_group(candidates, group, ["sort_key", *FACT_KEY], DIGEST_LINES)
+        .groupBy(*group)
+        .agg(F.sort_array(F.collect_list(entry)).alias("leading"))
+    )
+    month_no = F.when(F.col("is_monthly"), month_number(month)).otherwise(0)
+    return typed.withColumn("month_no", month_no).join(leading, group, "left")
 
 
 def _candidate(kind: Row) -> Column:
     """How a view row takes part in the answers of one kind."""
-    subject = F.lit("") if kind.scope == _ALL else F.col(kind.scope)
-    value = F.col(kind.figure).cast(AMOUNT)
-    sort_key = {_LOWEST: value, _HIGHEST: -value, _NEWEST: -month_number(F.col("month"))}[kind.order]
+    value, month_no = F.col(kind.figure).cast(AMOUNT), month_number(F.col("month"))
     return F.struct(
-        *(F.lit(kind[name]).alias(name) for name in _KIND),
-        _about(subject, F.col("month") if kind.is_monthly else F.lit(None).cast(DATE)).alias("about"),
+        F.lit(kind.kind).alias("kind"),
+        (month_no if kind.is_monthly else F.lit(0)).alias("month_no"),
+        (F.lit("") if kind.scope == _ALL else F.col(kind.scope)).alias("subject"),
         value.alias("value"),
-        sort_key.cast(AMOUNT).alias("sort_key"),
+        {_LOWEST: value, _HIGHEST: -value, _NEWEST: -month_no}[kind.order].cast(AMOUNT).alias("sort_key"),
     )
 
 
-def _about(subject: Column, month: Column) -> Column:
-    """A join key in which the null month of "all months" equals itself."""
-    return F.struct(subject.alias("subject"), month.alias("month"))
+def _reply_lines() -> Column:
+    """The leading rows that a request's bound and limit let through, each as a line that ends in its figure."""
+
+    def line(row: Column) -> Column:
+        figure, value = F.col("figure"), row["value"].cast("string")
+        shown = F.when(figure.isin(_COUNTED_FIGURES), F.substring_index(value, ".", 1)).otherwise(value)
+        return F.concat_ws("; ", row["line"], format_field(figure, shown))
+
+    return F.transform(F.slice(F.filter("leading", _is_within_bound), 1, "row_limit"), line)
 
 
 def _is_within_bound(row: Column) -> Column:

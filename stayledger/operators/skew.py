@@ -1,7 +1,8 @@
 """Joins on a key that may hold a large part of all rows, and a way to find such keys.
 
-The rows of a key are spread over many tasks by a *salt*, the hash of a column that varies within the key. The other
-side of the join is copied for each salt.
+If the other side of the join is measured to be small, it is broadcast and the rows stay where they are. Otherwise
+the rows of a key are spread over many tasks by a *salt*, the hash of a column that varies within the key, and the
+other side is copied for each salt.
 """
 
 from __future__ import annotations
@@ -11,10 +12,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayledger.workspace import materialize
+
 SALT = "salt"
+BROADCAST_BYTES = 16 << 20
 
 # As many as a long has bits, so that the salts of a key's rows can be gathered in a plain hash aggregate.
 _SALTS = 64
+_BYTES_PER_FIELD = 16
 # Tracking this many values keeps every estimated frequency within 0.1 percent of all rows.
 _TRACKED_VALUES = 4096
 # The tasks' frequency sketches are merged in this many groups first, so that no task merges them all.
@@ -33,21 +38,30 @@ def salts_used() -> Column:
 def copy_per_salt(keys: DataFrame) -> DataFrame:
     """Copy each key's row for the salts in its mask only. The copies thus never outnumber the salted rows."""
     used = F.filter(_all_salts(), lambda salt: F.bit_get("salts", salt) == 1)
-    return keys.withColumn(SALT, F.explode(used)).drop("salts")
+    return _copied(keys, used).drop("salts")
+
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a much smaller ``lookup`` of any size. ``how`` is an inner or a left join of any kind.
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a much smaller ``lookup`` of any size. ``how`` is an inner or a left join of any kind."""
-    copies = lookup.withColumn(SALT, F.explode(_all_salts()))
-    return salted(rows, spread_by).join(copies, [key, SALT], how).drop(SALT)
+    The lookup is measured first, so it should be a stored table.
+    """
+    if _is_small(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted(rows, spread_by).join(_copied(lookup, _all_salts()), [key, SALT], how).drop(SALT)
 
 
-def unmatched_rows(rows: DataFrame, known: DataFrame, key: str, spread_by: str) -> DataFrame:
+def unmatched_rows(
+    rows: DataFrame, known: DataFrame, key: str, spread_by: Sequence[str], scratch: str | None = None
+) -> DataFrame:
     """The rows whose ``key`` is not null and not in ``known``. Only distinct keys are shuffled to find out which."""
-    spread = salted(rows, spread_by)
+    spread = salted(rows, *spread_by)
     sightings = spread.select(key, SALT).unionByName(known.select(key), allowMissingColumns=True)
     keys = sightings.groupBy(key).agg(salts_used(), F.bool_or(F.col(SALT).isNull()).alias("is_known"))
-    return spread.join(copy_per_salt(keys.where(~F.col("is_known"))), [key, SALT], "left_semi").drop(SALT)
+    unknown = materialize(keys.where(~F.col("is_known")).drop("is_known"), scratch)
+    if _is_small(unknown):
+        return rows.join(F.broadcast(unknown), key, "left_semi")
+    return spread.join(copy_per_salt(unknown), [key, SALT], "left_semi").drop(SALT)
 
 
 def once_per_key(
@@ -85,5 +99,16 @@ def frequent_values(rows: DataFrame, value: Column) -> DataFrame:
     return merged.select(F.inline(estimates).alias("value", "row_estimate"), "total_rows")
 
 
+def _is_small(table: DataFrame) -> bool:
+    """Measured on the values, because a compressed file says little about their size in memory."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(table.columns)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def _copied(keys: DataFrame, salts: Column) -> DataFrame:
+    """Spark estimates the copies at the size of the original, so the hint must keep it from broadcasting them."""
+    return keys.withColumn(SALT, F.explode(salts)).hint("merge")
+
+
 def _all_salts() -> Column:
     return F.sequence(F.lit(0), F.lit(_SALTS - 1))

@@ -11,14 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.functions.months import month_before
-from stayledger.jobs.close import export_feedbacks, publish_reports, run_close, run_workflow
+from stayledger.jobs.close import publish_reports, run_close, run_workflow
 from stayledger.operators import close, report
 from stayledger.plans.schedule import CLOSE_TIME, CLOSED_MONTH
 from stayledger.schemas import CONSOLIDATED, FACT_KEY, VIEW_NAME
-from stayledger.sources.close_exports import read_close_export, write_consolidated_csv
+from stayledger.sources.close_exports import (
+    FEEDBACK_EXPORT_COLUMNS,
+    read_close_export,
+    write_consolidated_csv,
+    write_feedbacks_csv,
+)
 from stayledger.sources.portfolio import Portfolio
 from stayledger.sources.tables import read_table
-from stayledger.workspace import new_folder
+from stayledger.workspace import materialize, new_folder
 
 _MARGIN_FIGURES = ["gross_revenue", "net_revenue", "margin_pct"]
 
@@ -43,7 +48,9 @@ def rerun_month_close(
 
 def export_feedbacks_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export each month's current guest feedback as CSV and return the exported rows."""
-    return export_feedbacks(Portfolio(spark, data_dir).feedbacks(), output_dir or new_folder(spark, "close"))
+    rows = materialize(close.render_complaints(Portfolio(spark, data_dir).feedbacks()).select(*FEEDBACK_EXPORT_COLUMNS))
+    write_feedbacks_csv(rows, output_dir or new_folder(spark, "close"))
+    return rows
 
 
 def monthly_report(

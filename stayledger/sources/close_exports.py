@@ -51,7 +51,7 @@ def write_reports(lines: DataFrame, output_dir: str) -> None:
 def read_close_export(spark: SparkSession, output_dir: str, dataset: Dataset, month: str | None = None) -> DataFrame:
     """Read an export back, all of it or one month, binding columns by header name.
 
-    Next to the dataset's typed columns the rows carry ``header``, ``file_id``, ``modified_at`` and ``line_no``
+    Next to the dataset's typed columns the rows carry ``absent``, ``file_id``, ``modified_at`` and ``line_no``
     (which only orders the rows of a file), so they load like the files that offices drop.
     """
     folder = Location(spark, f"{output_dir}/{dataset.name}")
@@ -74,7 +74,7 @@ def read_close_export(spark: SparkSession, output_dir: str, dataset: Dataset, mo
         header, cells = dataset.schema.names, empty_table(spark, text_schema)
     return cells.select(
         *origin,
-        F.lit(header).alias("header"),
+        F.array_except(F.lit(dataset.schema.names), F.lit(header)).alias("absent"),
         *(typed_cell(F.col(field.name), field.dataType).alias(field.name) for field in dataset.schema),
     )
 

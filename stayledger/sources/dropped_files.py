@@ -117,21 +117,25 @@ def scan_cells(files: DataFrame, lines: DataFrame, names: Sequence[str]) -> Data
     """One row per record of the described ``files``, with the text of the named cells.
 
     A record ``is_broken`` if its quoting is invalid or it does not fit its file's header. Its cells are then null.
+    ``absent`` lists the names that the header lacks.
     """
     headers = files.select(
         *FILE_ORDER,
-        "header",
+        "dataset",
+        F.array_size("header").alias("width"),
+        F.array_except(F.lit(list(names)), "header").alias("absent"),
         F.array(*(F.array_position("header", name).cast(COUNT) - 1 for name in names)).alias("positions"),
         F.explode("blocks").alias("block"),
     )
     is_record = (F.col("line_no") != 1) & (F.col("line_text") != "")
     records = lines.where(is_record).withColumn("block", _block()).join(headers, ["file_id", "block"])
     cells = F.col("cells")
-    fits = F.coalesce(F.array_size(cells) == F.array_size("header"), F.lit(False))
+    fits = F.coalesce(F.array_size(cells) == F.col("width"), F.lit(False))
     bound = records.withColumn("cells", split_cells(F.col("line_text"))).select(
         *FILE_ORDER,
+        "dataset",
         "line_no",
-        "header",
+        "absent",
         (~fits).alias("is_broken"),
         *(F.when(fits, F.get(cells, F.col("positions")[index])).alias(name) for index, name in enumerate(names)),
     )

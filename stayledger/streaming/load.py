@@ -23,7 +23,7 @@ from stayledger.sources.dropped_files import Drop, listed_files, read_lines
 from stayledger.sources.store import PROPERTIES, Store
 from stayledger.streaming.batch_log import BatchLog, into_large_files
 from stayledger.streaming.job import FILES_PER_BATCH, StreamJob
-from stayledger.workspace import scratch_folder
+from stayledger.workspace import materialize, scratch_folder
 
 _VERDICTS = StructType([*INPUT_TABLES["export_files"], *schema_of(verdict=TEXT, record_count=SERIAL)])
 _WAITING = StructType([*schema_of(file_id=SERIAL, modified_at=TIMESTAMP, line_no=COUNT), *FEEDBACKS.schema])
@@ -67,11 +67,11 @@ class IncrementalLoad(StreamJob):
             judged, close_records, arrived = stage_exports(Drop(files, self._lines_of(files, scratch)), scratch)
 
             offered = arrived.unionByName(self._waiting.last(before=batch_id))
-            held = files_naming_strangers(offered, known_properties(self._store.read(PROPERTIES), close_records))
-            waiting = self._waiting.write(batch_id, only_files(offered, held))
-            ready = without_files(offered, waiting.select("file_id").distinct())
+            known = known_properties(self._store.read(PROPERTIES), close_records)
+            held = materialize(files_naming_strangers(offered, known, scratch), scratch)
 
-            upsert_tables(self._store, rows_by_table(close_records, ready), self._clock())
+            upsert_tables(self._store, rows_by_table(close_records, without_files(offered, held)), self._clock())
+            self._waiting.write(batch_id, only_files(offered, held))
             self._verdicts.write(batch_id, judged)
 
     def result(self) -> DataFrame:

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from stayledger.operators import skew
 from stayledger.session import build_session
 from stayledger.workspace import CHECKPOINT_SETTING
 from tests.odd_tables import odd_tables
@@ -76,6 +77,7 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_if_large(configure):
+def as_if_large(configure, monkeypatch):
     """Plan as for large inputs: nothing is broadcast, and small partitions are not merged."""
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from stayledger.jobs.close import run_close
-from stayledger.jobs.load import backfill, load_close_exports, load_month
+from stayledger.jobs.load import backfill, load_close_exports, load_month, read_load_log
 from stayledger.sources.dropped_files import Drop, scan_consolidated_csv, scan_feedbacks_csv
 from stayledger.sources.portfolio import Portfolio
 from stayledger.sources.store import STORED_TABLES, Store
@@ -94,6 +94,7 @@ def test_a_month_is_loaded_from_each_folders_pick_and_loading_again_changes_noth
     once = contents(store)
     load_month(store, drop, "2025-12", datetime(2026, 5, 1))
     assert contents(store) == once
+    assert rows_of(read_load_log(store).groupBy("judged_at").count()) == [(NOW, 6), (datetime(2026, 5, 1), 6)]
 
 
 def test_a_resumed_backfill_ends_like_an_uninterrupted_one(spark, drop, tmp_path):

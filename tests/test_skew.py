@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stayledger.operators import skew, slices
 from stayledger.operators.components import connected_components
 from stayledger.operators.versions import fold_versions
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -76,26 +76,37 @@ def test_ties_share_a_rank_across_slices(spark, values):
 def test_a_salted_join_equals_a_plain_one(spark, how):
     rows = frame(spark, COLUMNS, [*skewed_rows([1]), (None, 1, 1)])
     lookup = frame(spark, "key string, label int", [("hot", 1), ("cold", None), ("absent", 3), (None, 4)])
-    assert rows_of(skew.salted_join(rows, lookup, "key", "serial", how)) == rows_of(rows.join(lookup, "key", how))
+    assert rows_of(skew.lookup_join(rows, lookup, "key", "serial", how)) == rows_of(rows.join(lookup, "key", how))
 
 
 def test_a_salted_join_spreads_the_dominant_key(spark):
     rows = skewed_rows([1])
-    joined = skew.salted_join(frame(spark, COLUMNS, rows), frame(spark, "key string", [["hot"]]), "key", "serial")
+    joined = skew.lookup_join(frame(spark, COLUMNS, rows), frame(spark, "key string", [["hot"]]), "key", "serial")
     assert max(size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())) < len(rows) * 0.35
 
 
+def test_a_lookup_is_broadcast_only_if_its_values_measure_small(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 1000)
+    rows = frame(spark, COLUMNS, skewed_rows([1]))
+    for label, is_small in (("short", True), ("long" * 500, False)):
+        joined = skew.lookup_join(rows, frame(spark, "key string, label string", [("hot", label)]), "key", "serial")
+        assert ("BroadcastHashJoin" in plan_of(joined)) == is_small
+
+
 def test_unmatched_rows_and_group_aggregates_equal_their_plain_forms(spark):
     records = skewed_rows([1, 2])
     rows = frame(spark, COLUMNS, [*records, (None, 1, 1)])
     known = frame(spark, "key string", [["warm"], ["warm"], ["absent"]])
-    assert rows_of(skew.unmatched_rows(rows, known, "key", "serial")) == sorted(r for r in records if r[0] != "warm")
+    assert rows_of(skew.unmatched_rows(rows, known, "key", ["serial"])) == sorted(r for r in records if r[0] != "warm")
     sizes = Counter(key for key, *_ in records)
     counted = skew.with_group_aggregates(rows.dropna(), "key", "serial", F.count("*").alias("size"))
     assert rows_of(counted) == sorted((*record, sizes[record[0]]) for record in records)
 
 
-def test_components_of_a_long_chain_a_hub_and_random_links(spark):
+@pytest.mark.parametrize("batch_size", ["1", "10000"])
+def test_components_of_a_long_chain_a_hub_and_random_links(spark, configure, batch_size):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size})
     random = Random(6)
     links = [(node, node + 1) for node in range(150)] + [(1000, node) for node in range(1001, 1400)] + [(5000, 5000)]
     links += [(random.randint(2000, 2200), random.randint(2000, 2200)) for _ in range(120)]
