@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from stayledger.concurrency import concurrently
 from stayledger.operators.close import STANDING_REGION, monthly_close, negative_margin, render_complaints
 from stayledger.operators.current import months_of
-from stayledger.operators.report import monthly_report
+from stayledger.operators.report import REPORTED_COLUMNS, monthly_report
 from stayledger.sources.close_exports import write_consolidated_csv, write_feedbacks_csv, write_reports
 from stayledger.sources.payloads import feed_bookings
 from stayledger.sources.portfolio import Portfolio
@@ -49,8 +49,8 @@ def publish_close(close: DataFrame, output_dir: str, generated_at: datetime) ->
 
 
 def publish_reports(close: DataFrame, output_dir: str, generated_at: datetime) -> DataFrame:
-    """Write only the reports of a close. Returns their lines."""
-    lines = materialize(monthly_report(close, generated_at))
+    """Write only the reports of a close, which is computed once for their two sections. Returns their lines."""
+    lines = materialize(monthly_report(materialize(close.select(*REPORTED_COLUMNS)), generated_at))
     write_reports(lines, output_dir)
     return lines
 

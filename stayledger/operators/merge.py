@@ -1,48 +1,63 @@
-"""The keyed merge behind every upsert."""
+"""The keyed merge behind every upsert. Both sides have the same columns and one row per key.
+
+It is written as an update and an insert, not as one full outer join, so that a small incoming side can be broadcast
+and the stored rows are then not shuffled at all.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayledger.functions.months import timestamp_literal
+from stayledger.functions.money import or_zero
+from stayledger.functions.months import month_number, timestamp_literal
 
+# With ranges of this size ids stay within 53 bits, so tools that hold numbers as doubles read them exactly.
+_IDS_PER_MONTH = 1 << 38
 _ID_LANES = 1 << 16
 
 
-def merge_by_key(
+def merge_by_key(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Update known keys, insert new ones and delete nothing. Repeating or reordering merges changes no outcome."""
+    return apply_updates(stored, incoming, keys, version).unionByName(new_rows(stored, incoming, keys))
+
+
+def apply_updates(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], version: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Merge two tables that have the same columns and one row per key.
+    """The stored rows, with all values of a key but those in ``keep`` replaced by the incoming ones, even by null.
 
-    A new key is inserted and nothing is deleted. A known key has all values replaced, even by null, unless its
-    stored row is greater in the ``version`` columns. The ``keep`` columns stay as they were first stored. Merges can
-    therefore be repeated, and applied in any order, with the same outcome.
+    A stored row that is greater in the ``version`` columns stays as it is.
     """
-    values = [name for name in stored.columns if name not in keys]
-    paired = stored.select(*keys, F.struct(*values).alias("old")).join(
-        incoming.select(*keys, F.struct(*values).alias("new")), list(keys), "full"
-    )
-    old, new = F.col("old"), F.col("new")
-    old_version, new_version = (F.struct(*(side[name].alias(name) for name in version)) for side in (old, new))
-    winner = F.when(old.isNull() | (new.isNotNull() & (new_version >= old_version)), new).otherwise(old)
-    decided = paired.select(*keys, winner.alias("winner"), F.coalesce(old, new).alias("first"))
-    return decided.select(*keys, *(f"first.{name}" if name in keep else f"winner.{name}" for name in values))
-
-
-def stamp_inserts(rows: DataFrame, keys: Sequence[str], now: datetime, ids_below: Column | None = None) -> DataFrame:
-    """Give rows the ``created_at`` and, with ``ids_below``, the ``id`` that they get if their key is new.
-
-    Deliveries number their rows upward, so these ids count downward and never meet a later delivery's. Keys are
-    hashed into lanes that are numbered in parallel and interleaved: ids are unique without a global sort, and a
-    retried task hands out the same ones.
+    values = [name for name in stored.columns if name not in (*keys, *keep)]
+    paired = stored.join(incoming.select(*keys, F.struct(*values).alias("new")), list(keys), "left")
+    new = F.col("new")
+    is_replaced = new.isNotNull() & (F.struct(*(new[name].alias(name) for name in version)) >= F.struct(*version))
+    winner = F.when(is_replaced, new).otherwise(F.struct(*values))
+    return paired.select(*keys, *keep, winner.alias("winner")).select(*keys, *keep, "winner.*")
+
+
+def new_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The incoming rows whose key is not stored."""
+    return incoming.join(stored.join(incoming, list(keys), "left_semi"), list(keys), "left_anti")
+
+
+def stamp_inserts(rows: DataFrame, stored: DataFrame, now: datetime) -> DataFrame:
+    """Give new rows their ``created_at`` and, if they are facts, an ``id``. ``stored`` must hold their months.
+
+    Deliveries number their rows upward. These ids count downward instead, in a range far below zero for each month,
+    so other months need not be read. Properties are hashed into lanes that are numbered in parallel and interleaved:
+    ids are unique without a global sort, and a retried task hands out the same ones.
     """
     stamped = rows.withColumn("created_at", timestamp_literal(now))
-    if ids_below is None:
+    if "id" not in stored.columns:
         return stamped
-    lane = F.pmod(F.xxhash64(*keys), F.lit(_ID_LANES))
-    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*keys)).cast("long")
-    return stamped.withColumn("id", ids_below - turn * _ID_LANES + lane)
+    handed_out = stored.where(F.col("id") < -_IDS_PER_MONTH)
+    last_serial = handed_out.select(or_zero(F.max(-(F.col("id") % _IDS_PER_MONTH)))).scalar()
+    lane = F.pmod(F.xxhash64("property_id"), F.lit(_ID_LANES))
+    turn = F.row_number().over(Window.partitionBy("month", lane).orderBy("property_id")).cast("long")
+    serial = last_serial + turn * _ID_LANES - lane
+    return stamped.withColumn("id", -(month_number(F.col("month")) * _IDS_PER_MONTH + serial))

@@ -12,6 +12,7 @@ from stayledger.functions.money import quotient, total
 from stayledger.functions.months import month_key
 
 TOP_COUNT = 5
+REPORTED_COLUMNS = ["month", "property_id", "owner_name", "gross_revenue", "net_revenue", "occupancy_pct", "margin_pct"]
 
 # The wording of the report, from top to bottom.
 TITLE_LINE = "Relatório Mensal %s"

@@ -41,6 +41,15 @@ def copy_per_salt(keys: DataFrame) -> DataFrame:
     return _copied(keys, used).drop("salts")
 
 
+def total_bytes(table: DataFrame) -> Column:
+    """Aggregate: about the memory that the table's rows take, of which the size of a compressed file says little."""
+    return F.sum(F.octet_length(F.struct(*table.columns).cast("string")) + _BYTES_PER_FIELD * len(table.columns))
+
+
+def can_broadcast(size: int | None) -> bool:
+    return (size or 0) <= BROADCAST_BYTES
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a much smaller ``lookup`` of any size. ``how`` is an inner or a left join of any kind.
 
@@ -100,9 +109,7 @@ def frequent_values(rows: DataFrame, value: Column) -> DataFrame:
 
 
 def _is_small(table: DataFrame) -> bool:
-    """Measured on the values, because a compressed file says little about their size in memory."""
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(table.columns)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+    return can_broadcast(table.agg(total_bytes(table)).first()[0])
 
 
 def _copied(keys: DataFrame, salts: Column) -> DataFrame:

@@ -14,6 +14,7 @@ from stayledger.functions.months import month_number
 from stayledger.operators.ranking import MEDIAN, is_middle
 from stayledger.operators.report import total_gross, total_net
 from stayledger.schemas import FACT_KEY, TOTAL
+from stayledger.workspace import materialize
 
 
 def months_back(farthest: int, nearest: int) -> WindowSpec:
@@ -56,7 +57,10 @@ def trailing_twelve_months(close: DataFrame) -> DataFrame:
 
 def loss_streaks(close: DataFrame, min_months: int = 2) -> DataFrame:
     """Runs of consecutive calendar months with a negative net, whatever the gross."""
-    losses = close.where(F.col("net_revenue") < 0)
+    # All other rows of a month fold into one without a property. It is kept to tell which month is the last.
+    losing_property = F.when(F.col("net_revenue") < 0, F.col("property_id")).alias("property_id")
+    months = materialize(close.groupBy(losing_property, "month").agg(F.min("net_revenue").alias("net_revenue")))
+    losses = months.where(F.col("property_id").isNotNull())
     streak = month_number(F.col("month")) - F.row_number().over(Window.partitionBy("property_id").orderBy("month"))
     streaks = (
         losses.withColumn("streak", streak)
@@ -68,7 +72,7 @@ def loss_streaks(close: DataFrame, min_months: int = 2) -> DataFrame:
             total_net(),
         )
     )
-    is_ongoing = F.col("last_month") == close.select(F.max("month")).scalar()
+    is_ongoing = F.col("last_month") == months.select(F.max("month")).scalar()
     return streaks.where(F.col("months") >= min_months).drop("streak").withColumn("is_ongoing", is_ongoing)
 
 

@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stayledger.operators.skew import can_broadcast, total_bytes
 from stayledger.sources.storage import Location
 from stayledger.sources.tables import conform, empty_table
+from stayledger.workspace import materialize, scratch_folder
 
 _READY = ".ready"
 _PUBLISHED = ".published"
@@ -49,21 +51,33 @@ class PartitionedTable:
             rows = rows.where(~is_replaced).union(self._scan(stage, [stage.path]))
         return rows
 
-    def merge(self, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``incoming`` has rows in, and no others.
 
-        ``combine`` gets their stored rows and returns their new contents. It is not needed for a first fill.
+        ``combine`` gets their stored rows and the incoming ones and returns their new contents. Few incoming rows are
+        broadcast, so that the stored rows pass from their old files to their new ones without a shuffle.
         """
         self.open()
-        stored = self._partitions_in(self.folder)
-        touched = sorted(stored & self._partitions_of(incoming)) if stored else []
-        if not touched:
-            self._overwrite(self._arranged(incoming))
+        incoming, nothing = conform(incoming, self.schema), empty_table(self.spark, self.schema)
+        partitions = self._partitions_in(self.folder)
+        if not partitions:
+            self._overwrite(self._arranged(combine(nothing, incoming)))
             return
-        merged = combine(self._scan(self.folder, [f"{self.folder.path}/{name}" for name in touched]))
+        with scratch_folder(self.spark) as scratch:
+            incoming = materialize(incoming, scratch)
+            sizes = dict(incoming.groupBy(self._folder_name()).agg(total_bytes(incoming)).collect())
+            touched = [f"{self.folder.path}/{name}" for name in sorted(partitions & sizes.keys())]
+            if not touched:
+                self._overwrite(self._arranged(combine(nothing, incoming)))
+            elif can_broadcast(sum(sizes.values())):
+                self._rewrite(combine(self._scan(self.folder, touched), F.broadcast(incoming)))
+            else:
+                self._rewrite(self._arranged(combine(self._scan(self.folder, touched), incoming)))
+
+    def _rewrite(self, rows: DataFrame) -> None:
         stage = self._staging / uuid4().hex
         ready = Location(self.spark, stage.path + _READY)
-        self._arranged(merged).write.partitionBy(self.partition).parquet(stage.path)
+        conform(rows, self.schema).write.partitionBy(self.partition).parquet(stage.path)
         ready.touch()
         self._publish(stage)
         ready.remove()
@@ -77,9 +91,6 @@ class PartitionedTable:
     def _partitions_in(self, folder: Location) -> set[str]:
         return {name for name in folder.names() if name.startswith(f"{self.partition}=")}
 
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        return {name for (name,) in rows.select(self.partition).distinct().select(self._folder_name()).collect()}
-
     def _folder_name(self) -> Column:
         return F.concat(F.lit(f"{self.partition}="), F.col(self.partition).cast("string"))
 

@@ -6,7 +6,6 @@ from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,11 +24,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give ``rows`` exactly the columns of ``schema``, matched by name. Absent columns are null."""
     present = set(rows.columns)
-    return rows.select(
-        *(
-            (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
-            for field in schema
-        )
+    sources = {name: f"`{name}`" if name in present else "NULL" for name in schema.names}
+    return rows.selectExpr(
+        *(f"CAST({sources[field.name]} AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
     )
 
 

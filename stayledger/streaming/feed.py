@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.operators.merge import merge_by_key
@@ -10,7 +12,6 @@ from stayledger.sources.partitioned_table import PartitionedTable
 from stayledger.sources.payloads import FEED_ORDER, feed_bookings, unusable_feed_payloads
 from stayledger.streaming.batch_log import BatchLog
 from stayledger.streaming.job import StreamJob
-from stayledger.workspace import materialize, scratch_folder
 
 _BOOKINGS = schema_of(
     property_id=TEXT,
@@ -37,9 +38,7 @@ class FeedUpsert(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._unusable.write(batch_id, unusable_feed_payloads(batch))
-        with scratch_folder(self.spark) as scratch:
-            incoming = materialize(feed_bookings(batch), scratch)
-            self._bookings.merge(incoming, lambda stored: merge_by_key(stored, incoming, FACT_KEY, FEED_ORDER))
+        self._bookings.merge(feed_bookings(batch), partial(merge_by_key, keys=FACT_KEY, version=FEED_ORDER))
 
     def result(self) -> DataFrame:
         return self._bookings.read().drop("record_no")
