@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.concurrency import concurrently
 from stayledger.functions.money import or_zero
 from stayledger.operators.current import has_key, latest_rows
-from stayledger.operators.skew import lookup_join, unmatched_rows
+from stayledger.operators.skew import lookup_join, unmatched_rows, with_group_aggregates
 from stayledger.schemas import (
     AMOUNT,
     BOOKING_FIGURES,
@@ -50,10 +50,9 @@ def judge_files(drop: Drop) -> DataFrame:
         F.bool_or(~has_key()).alias("bad_key"),
         F.bool_or(F.col("count") > 1).alias("repeated_key"),
     )
-    required = F.coalesce(*(F.when(F.col("dataset") == kind.name, F.lit(list(kind.required))) for kind in DATASETS))
     verdict = (
         F.when(F.col("dataset").isNull(), "ignored")
-        .when(F.col("header").isNull() | (F.size(F.array_except(required, "header")) > 0), "bad_header")
+        .when(_has_bad_header(), "bad_header")
         .when(F.col("broken_record"), "broken_record")
         .when(F.col("bad_key"), "bad_key")
         .when(F.col("repeated_key"), "repeated_key")
@@ -63,6 +62,22 @@ def judge_files(drop: Drop) -> DataFrame:
     return files.join(findings, "file_id", "left").select(*files.columns, record_count, verdict.alias("verdict"))
 
 
+def faulty_lines(drop: Drop) -> DataFrame:
+    """``(file_id, line_no, problem)`` for every line that makes an export unsound.
+
+    Of a repeated key all lines but the first are listed. Under a bad header no record can be judged, so only line 1 is.
+    """
+    exports = describe_files(drop).where(F.col("dataset").isNotNull())
+    bad_headers = exports.where(_has_bad_header()).select("file_id", F.lit(1), F.lit("bad_header"))
+    own_problem = F.when(F.col("is_broken"), "broken_record").when(~has_key(), "bad_key")
+    records = scan_cells(exports.where(~_has_bad_header()), drop.lines, FACT_KEY).select(
+        "file_id", "line_no", F.struct("file_id", *FACT_KEY).alias("key"), own_problem.alias("problem")
+    )
+    placed = with_group_aggregates(materialize(records), "key", "line_no", F.min("line_no").alias("first_line_no"))
+    problem = F.coalesce("problem", F.when(F.col("line_no") > F.col("first_line_no"), "repeated_key"))
+    return placed.select("file_id", "line_no", problem.alias("problem")).dropna().union(bad_headers)
+
+
 def accepted_records(judged: DataFrame, lines: DataFrame, dataset: Dataset) -> DataFrame:
     """The typed records of the files of ``dataset`` whose verdict is ok."""
     return scan_records(judged.where(F.col("verdict") == OK), lines, dataset).drop("dataset", "is_broken")
@@ -157,3 +172,8 @@ def split_consolidated(records: DataFrame) -> dict[str, DataFrame]:
 def rows_by_table(close_records: DataFrame, feedback_records: DataFrame) -> dict[str, DataFrame]:
     """What the records of both datasets mean for the four stored tables, in the order of loading."""
     return {**split_consolidated(close_records), "feedbacks": newest_facts(feedback_records, FEEDBACK_FIGURES)}
+
+
+def _has_bad_header() -> Column:
+    required = F.coalesce(*(F.when(F.col("dataset") == kind.name, F.lit(list(kind.required))) for kind in DATASETS))
+    return F.col("header").isNull() | (F.size(F.array_except(required, "header")) > 0)

@@ -71,6 +71,11 @@ def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("file_id", "verdict", "record_count")
 
 
+def faulty_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines for which exports are refused, each with its problem, so that the offices can repair them."""
+    return exports.faulty_lines(Drop.read(spark, data_dir))
+
+
 def load_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many booking and financial rows the sound exports would insert, update or leave equal. Nothing is written."""
     return load.preview_changes(Portfolio(spark, data_dir), Drop.read(spark, data_dir))

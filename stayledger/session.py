@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +29,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one session setting until the block ends."""
+    original = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, original)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own process."""
     master = spark.sparkContext.master

@@ -6,9 +6,11 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from stayledger.operators.guard import screen_statements
 from stayledger.schemas import SERIAL, TIMESTAMP, schema_of
+from stayledger.session import overridden
 from stayledger.streaming.batch_log import BatchLog
 from stayledger.streaming.job import StreamJob
 from stayledger.workspace import materialize, scratch_folder
@@ -21,6 +23,7 @@ _COUNTED_VERDICTS = {
     "commented": "comment",
     "passed": "ok",
 }
+_HOUR_STATE_PARTITIONS = 8
 _HOURS = schema_of(hour_start=TIMESTAMP, statements=SERIAL, **dict.fromkeys(_COUNTED_VERDICTS, SERIAL))
 _QUESTIONS = schema_of(completion_id=SERIAL, user_id=SERIAL, asked_at=TIMESTAMP)
 _SESSION = ["user_id", "first_asked_at", "last_asked_at", "questions"]
@@ -48,6 +51,11 @@ class HourlyGuardCounts(StreamJob):
         hours = screen_statements(statements).groupBy(F.window("submitted_at", "1 hour"))
         return hours.agg(F.count("*").alias("statements"), *counts).withColumn("hour_start", F.col("window.start"))
 
+    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
+        # A stream takes its settings along when it starts. Thousands of state partitions would be nearly all empty.
+        with overridden(self.spark, "spark.sql.shuffle.partitions", str(_HOUR_STATE_PARTITIONS)):
+            return super().start(*streams, interval=interval)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Spark commits its state only if the batch is computed, also on a replay that the log will not store.
         with scratch_folder(self.spark) as scratch:
