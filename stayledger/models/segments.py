@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayledger.concurrency import concurrently
 from stayledger.workspace import materialize
 
 MEASURES = ["nightly_rate", "mean_days", "stay_length"]
@@ -17,7 +21,7 @@ def property_segments(properties: DataFrame, bookings: DataFrame, segments: int
     """Sort properties into segments by the standardised logarithms of their three measures.
 
     k-means can settle on a poor split, so the tightest of several seeded ``starts`` is kept. There are never more
-    segments than different profiles.
+    segments than different profiles. They are numbered by rising nightly rate, so the numbers mean the same each run.
     """
     profiles = materialize(_profiles(bookings).join(properties, "property_id", "left_semi"))
     segments = profiles.select(*MEASURES).distinct().limit(segments).count()
@@ -25,9 +29,10 @@ def property_segments(properties: DataFrame, bookings: DataFrame, segments: int
         return profiles.withColumn("segment", F.lit(0))
     logs = profiles.withColumn("logs", array_to_vector(F.array(*map(F.log, MEASURES))))
     points = StandardScaler(withMean=True, inputCol="logs", outputCol="features").fit(logs).transform(logs)
-    fits = (KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3).fit(points) for seed in range(starts))
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).select(*profiles.columns, F.col("prediction").alias("segment"))
+    fits = (partial(KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3).fit, points) for seed in range(starts))
+    best = min(concurrently(points.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
+    numbers = np.array(best.clusterCenters())[:, 0].argsort().argsort().tolist()
+    return best.transform(points).select(*profiles.columns, F.get(F.lit(numbers), "prediction").alias("segment"))
 
 
 def _profiles(bookings: DataFrame) -> DataFrame:

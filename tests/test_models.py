@@ -80,7 +80,7 @@ def test_segments_are_tight_and_properties_lie_nearest_their_own(spark, sample_d
     points = (logs - logs.mean()) / logs.std()
     centres = points.groupby(segments["segment"]).mean()
     distances = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
-    assert list(centres.index) == [0, 1, 2, 3]
+    assert list(centres.index) == [0, 1, 2, 3] and centres["nightly_rate"].is_monotonic_increasing
     assert (distances.argmin(axis=1) == segments["segment"]).mean() >= 0.98
     assert distances[np.arange(len(points)), segments["segment"]].sum() <= 0.4 * (points.to_numpy() ** 2).sum()
 
