@@ -14,19 +14,20 @@ from pyspark.sql import functions as F
 
 from stayledger.llm.corpus import ROW, ROW_KEY, packed, row_key, text_or_empty
 from stayledger.operators.skew import lookup_join
+from stayledger.operators.slices import slice_by_range, with_running_sums
 from stayledger.workspace import materialize, scratch_folder
 
 _WORD = r"[^\x20\x09-\x0D]+"
-# Sums of decimals do not depend on how the rows are sliced, so reruns agree to the last copy.
-_EXPECTATION = "decimal(18,12)"
-_RUNNING_TOTAL = "decimal(30,12)"
+# Expected copies are summed as whole numbers of these parts. Such sums are exact, so reruns agree to the last copy.
+_PARTS_PER_COPY = 10**12
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``(source, weight)``: the weights of ``cycle`` in turn, for the sources in code point order with null last."""
-    sources = docs.select("source").distinct().select("source", _source_key(), F.lit(1).alias("one"))
-    numbered = _with_total_before(sources, "one", ["source_key"], "one")
-    weight = F.get(F.lit([float(weight) for weight in cycle]), (F.col("before") % len(cycle)).cast("int"))
+    sources = docs.select("source").distinct().select("source", _source_key(), F.lit(0).alias("corpus"))
+    group, order = ["corpus"], ["source_key"]
+    numbered = with_running_sums(slice_by_range(sources, group, order), group, order, number=F.lit(1))
+    weight = F.get(F.lit([float(weight) for weight in cycle]), ((F.col("number") - 1) % len(cycle)).cast("int"))
     return numbered.select("source", weight.alias("weight"))
 
 
@@ -70,13 +71,15 @@ def _planned(docs: DataFrame, weights: DataFrame, share: float, max_repeats: flo
     with scratch_folder(docs.sparkSession) as scratch:
         sized = materialize(docs.select("doc_id", "source", *row_key("source"), _source_key(), size), scratch)
         aimed = lookup_join(sized, _targets(sized, weights, share, max_repeats, scratch), "source_key", "key_hash")
-        expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0)).cast(_EXPECTATION)
+        expected = F.zeroifnull(F.try_divide("target", "source_size") * _PARTS_PER_COPY).cast("decimal(18,0)")
         drawn = aimed.withColumns({"expected": expected, "draw": F.xxhash64(F.lit(seed), *ROW_KEY)})
-        laid_out = _with_total_before(drawn, "source_key", ["size", "draw", *ROW_KEY], "expected")
+        group, order = ["source_key"], ["size", "draw", *ROW_KEY]
+        laid_out = with_running_sums(slice_by_range(drawn, group, order), group, order, reached=F.col("expected"))
 
-    offset = F.pmod(F.xxhash64(F.lit(seed), "source_key"), F.lit(1 << 30)) / (1 << 30)
-    start = F.col("before") + offset.cast(_EXPECTATION)
-    return laid_out.withColumn("copies", (F.floor(start + F.col("expected")) - F.floor(start)).cast("long"))
+    one_copy = F.lit(_PARTS_PER_COPY)
+    end = F.col("reached") + F.pmod(F.xxhash64(F.lit(seed), "source_key"), one_copy)
+    crossed = F.call_function("div", end, one_copy) - F.call_function("div", end - F.col("expected"), one_copy)
+    return laid_out.withColumn("copies", crossed)
 
 
 def _targets(sized: DataFrame, weights: DataFrame, share: float, max_repeats: float, scratch: str) -> DataFrame:
@@ -94,15 +97,3 @@ def _targets(sized: DataFrame, weights: DataFrame, share: float, max_repeats: fl
         if raised is None or raised <= level:
             return sources.select("source_key", "source_size", F.least(limit, level * F.col("weight")).alias("target"))
         level = raised
-
-
-def _with_total_before(rows: DataFrame, group: str, order: Sequence[str], value: str) -> DataFrame:
-    """Add ``before``, the sum of ``value`` over the group's earlier rows, without gathering any group in one task."""
-    sliced = materialize(rows.repartitionByRange(group, *order).withColumn("slice", F.spark_partition_id()))
-    totals = sliced.groupBy(group, "slice").agg(F.sum(value).cast(_RUNNING_TOTAL).alias("total"))
-    through_slice = F.sum("total").over(Window.partitionBy(group).orderBy("slice")).cast(_RUNNING_TOTAL)
-    carried = totals.select(group, "slice", (through_slice - F.col("total")).alias("carried"))
-
-    so_far = Window.partitionBy(group, "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    before = F.col("carried") + F.sum(value).over(so_far) - F.col(value)
-    return sliced.join(carried, [group, "slice"]).withColumn("before", before).drop("slice", "carried")

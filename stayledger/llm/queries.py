@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayledger.llm.corpus import read_corpus_table
+from stayledger.llm import pii, secret_scan
+from stayledger.llm.corpus import in_fold, read_corpus_table
 from stayledger.llm.decontamination import benchmark_overlap
+from stayledger.llm.language_id import identify_languages, train_language_model
 from stayledger.llm.mixing import cycled_weights, plan_mix
+from stayledger.llm.quality import MIN_SCORE, quality_score, train_quality_model
 from stayledger.llm.repeated_passages import remove_repeated_passages
 from stayledger.llm.simhash import near_duplicate_groups
+from stayledger.llm.token_counts import edited, index_tokens, load_vocabulary
 
 SOURCE_WEIGHTS = (3, 1, 2)
+# Of how many folds which one is held out from training.
+QUALITY_HOLDOUT = (5, 0)
+LANGUAGE_HOLDOUT = (4, 2)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +36,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of what the patterns alone find."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    tagger = pii.train_pii_tagger(pii.starter_examples(docs))
+    return _span_report(docs, pii.personal_data_spans(F.col("text"), tagger), pii.PATTERN_KINDS)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat 13 words of a benchmark item, and whether that is a twentieth or more."""
     overlap = benchmark_overlap(
@@ -51,7 +67,65 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def token_counts(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Each document's tokens before and after masking contact and card details, and the characters re-encoded."""
+    vocabulary = load_vocabulary(spark, vocabulary_path)
+    indexed = index_tokens(read_corpus_table(spark, data_dir, "documents"), vocabulary)
+
+    def masking(span: Column) -> Column:
+        mask = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
+        return span.dropFields("kind").withField("replacement", mask)
+
+    planned = indexed.withColumn("edits", F.transform(pii.pattern_spans(F.col("text")), masking))
+    return planned.withColumn("masked", edited(F.col("edits"), vocabulary)).select(
+        "doc_id",
+        "n_tokens",
+        F.size("edits").cast("long").alias("n_edits"),
+        F.col("masked.n_tokens").alias("n_tokens_masked"),
+        "masked.n_reencoded",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be labelled good, by a model that never saw the held-out fifth of the labels."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(*QUALITY_HOLDOUT)
+    model = train_quality_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that never saw the held-out quarter of the documents."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(*LANGUAGE_HOLDOUT)
+    identified = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash and its group of near copies, named by the smallest id in it."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, with counts and a digest of what the patterns alone find."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    strongest = F.array_max("found.log10_guesses").alias("max_log10_guesses")
+    return _span_report(docs, secret_scan.secret_spans(F.col("text")), secret_scan.PATTERN_KINDS, strongest)
+
+
+def _span_report(docs: DataFrame, spans: Column, pattern_kinds: Sequence[str], *more: Column) -> DataFrame:
+    def listed(column: str) -> Column:
+        return F.array_join(F.transform(column, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("matched", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    found = docs.select("doc_id", spans.alias("found"))
+    return found.withColumn("matched", F.filter("found", lambda span: span.by_pattern)).select(
+        "doc_id",
+        *map(counted, pattern_kinds),
+        F.sha2(listed("matched"), 256).alias("base_sha256"),
+        listed("found").alias("spans"),
+        *more,
+    )

@@ -67,7 +67,7 @@ def _lyndon_groups(symbols: Sequence[int]) -> tuple[list[int], list[int]]:
 
 
 def _alike_parents(parents: list[int], group: list[int]) -> list[list[int]]:
-    """Part ``parents`` by group and by how often they are listed. More children make a greater suffix, so come first."""
+    """Part ``parents`` by group and by how often they are listed. More children make a greater suffix and go first."""
     by_children = defaultdict(lambda: defaultdict(list))
     for parent, children in Counter(parents).items():
         by_children[children][group[parent]].append(parent)
