@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ SOURCE_WEIGHTS = (3, 1, 2)
 QUALITY_HOLDOUT = (5, 0)
 LANGUAGE_HOLDOUT = (4, 2)
 
+BENCHMARK_CONTAMINATION_SQL = (files(__package__) / "benchmark_contamination.sql").read_text(encoding="utf-8")
+
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document goes when all repeated passages of 400 bytes are removed, and a digest of the rest."""
