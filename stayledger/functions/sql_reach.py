@@ -11,22 +11,27 @@ from stayledger.schemas import VIEW_NAME
 DEFAULT_SCHEMA = "public"
 VIEW_NAMES = (VIEW_NAME, f"{DEFAULT_SCHEMA}.{VIEW_NAME}")
 
-# Functions that only compute on their arguments.
+# Spark's functions that only compute on their arguments, on the statement's rows or on the clock.
 SAFE_FUNCTIONS = frozenset(
     """
-    abs add_months avg between cast ceil ceiling char_length coalesce concat count current_date current_timestamp
-    date date_add date_format date_part date_sub date_trunc datediff day dense_rank element_at extract floor
-    get_json_object greatest lag lead least left length lower ltrim max median min mod month months_between now
-    nullif percentile position power quarter rank replace right round row_number rtrim size sqrt stddev substr
-    substring sum to_char to_date trim trunc upper variance year
+    abs add_months array array_contains ascii avg between bool_and bool_or btrim cardinality cast cbrt ceil ceiling
+    char_length character_length chr coalesce concat concat_ws contains corr count count_if covar_pop covar_samp
+    cume_dist current_date current_timestamp date date_add date_format date_part date_sub date_trunc datediff day
+    dense_rank element_at endswith every exp extract first_value floor get_json_object greatest if ifnull initcap instr
+    isnan lag last_day last_value lead least left length ln locate log log10 lower lpad ltrim make_date make_interval
+    max max_by median min min_by mod mode month months_between now nth_value ntile nullif nvl overlay percent_rank
+    percentile percentile_cont percentile_disc position pow power quarter rank regexp_extract regexp_like regexp_replace
+    replace reverse right round row_number rpad rtrim sign size split split_part sqrt startswith stddev stddev_pop
+    stddev_samp substr substring sum to_char to_date to_number to_timestamp translate trim trunc upper var_pop var_samp
+    variance width_bucket year
     """.split()
 )
 
 # Keywords that may stand before a bracket without being a call.
 _KEYWORDS = frozenset(
     """
-    all and any as by case distinct else except exists filter from having ilike in intersect join lateral like limit
-    not on or over select some then union using when where
+    all and any as between by case distinct else except exists filter from group having ilike in intersect join lateral
+    like limit not offset on or over rlike row select some then union using values when where
     """.split()
 )
 _BEFORE_RELATION = ("from", "join", "lateral", "table")
@@ -36,35 +41,44 @@ STRING_LITERAL = r"(?<!\w)[rR]'[^']*+'|'(?:[^'\\]++|\\[\s\S])*+'"
 _QUOTED_NAME = r'"[^"]*+"|`[^`]*+`'
 _NAME_PART = rf"(?:\w++|{_QUOTED_NAME})"
 _NAME = rf"{_NAME_PART}(?:\s*+\.\s*+{_NAME_PART})*+"
-_TOKEN = rf"(?U)({STRING_LITERAL}|{_NAME}|\S)"
+# The opening of a call whose arguments FROM separates.
+_CALL_WITH_FROM = r"(?:extract|overlay|substring|trim)\s*+\("
+_TOKEN = rf"(?U)({STRING_LITERAL}|{_CALL_WITH_FROM}|{_NAME}|\S)"
+# A comparison that only looks like a FROM clause, and a type or alias that only looks like a call.
+_LOOKALIKE = r"(?U)\bis\s++(?:not\s++)?distinct\s++from\b|(?:::\s*+|\bas\s++)\w++(?:\s++varying)?(?=\s*+\()"
 
 
 def tokens(statement: Column) -> Column:
     """The statement in lower case as literals, dotted names and single signs."""
-    return F.regexp_extract_all(F.lower(statement), F.lit(_TOKEN))
+    return F.regexp_extract_all(F.regexp_replace(F.lower(statement), _LOOKALIKE, "="), F.lit(_TOKEN))
 
 
-def relations(tokens: Column) -> Column:
-    """Whatever stands where a table belongs, also after a comma or in quotes and at any depth of brackets."""
+def other_relations(tokens: Column) -> Column:
+    """Whatever but the view stands where a table belongs, also after a comma, in quotes or inside brackets."""
 
     def advance(state: Column, token: Column) -> Column:
-        # One flag per open bracket, innermost first, says whether that level is inside a FROM clause.
+        # One flag per open bracket, innermost first, says whether that level is inside a FROM clause. It is null where
+        # FROM starts none.
         levels, awaited = state["levels"], state["awaited"]
         outer_levels = F.slice(levels, 2, F.size(levels))
+        is_argument = (token == "from") & F.get(levels, 0).isNull()
         is_relation = awaited & ~token.isin("(", "select", *_BEFORE_RELATION)
         return _state(
             F.when(token == "(", F.array_prepend(levels, awaited))
+            .when(token.endswith("("), F.array_prepend(levels, F.lit(None).cast("boolean")))
             .when(token == ")", outer_levels)
+            .when(is_argument, levels)
             .when(token.isin("from", *_AFTER_FROM_CLAUSE), F.array_prepend(outer_levels, token == "from"))
             .otherwise(levels),
-            token.isin(*_BEFORE_RELATION)
+            (token.isin(*_BEFORE_RELATION) & ~is_argument)
             | ((token == "(") & awaited)
             | ((token == ",") & F.get(levels, 0).eqNullSafe(True)),
             F.when(is_relation, F.array_append(state["found"], token)).otherwise(state["found"]),
         )
 
-    start = _state(F.array().cast("array<boolean>"), F.lit(False), F.array().cast("array<string>"))
-    return F.aggregate(tokens, start.cast(_STATE_TYPE), advance, lambda state: state["found"])
+    start = _state(F.array(F.lit(False)), F.lit(False), F.array().cast("array<string>"))
+    found = F.aggregate(tokens, start.cast(_STATE_TYPE), advance, lambda state: state["found"])
+    return F.array_except(F.transform(found, bare_name), F.lit(list(VIEW_NAMES)))
 
 
 def called_functions(tokens: Column) -> Column:

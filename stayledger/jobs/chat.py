@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.jobs.confinement import StatementRefused, require_confined
+from stayledger.jobs.confinement import StatementRefused, require_confined, require_keyed_joins
 from stayledger.jobs.dialect import to_spark_sql
 from stayledger.operators.digest import ERROR_REPLY, REFUSAL_REPLIES, format_row, result_digest
 from stayledger.operators.guard import check_allowlist
@@ -22,8 +22,8 @@ RESULT_ROWS = 20
 def run_select(view: DataFrame, statement: str, max_rows: int = RESULT_ROWS) -> DataFrame:
     """The first rows of a read-only statement on ``view``, in its own order and numbered in ``row_no``.
 
-    Raises :class:`StatementRefused`, before anything runs, if the guard objects or the statement reaches beyond
-    the view. The dialect is Spark SQL, plus the spellings in :mod:`stayledger.jobs.dialect`.
+    Raises :class:`StatementRefused`, before anything runs, if the guard objects, or the statement reaches beyond the
+    view or joins without a key. The dialect is Spark SQL, plus the spellings in :mod:`stayledger.jobs.dialect`.
     """
     spark = view.sparkSession
     [checked] = check_allowlist(small_table(spark, [{"sql_text": statement}], schema_of(sql_text=TEXT))).collect()
@@ -32,7 +32,9 @@ def run_select(view: DataFrame, statement: str, max_rows: int = RESULT_ROWS) ->
     sql = to_spark_sql(checked.clean_sql)
     require_confined(spark, sql)
     view.createOrReplaceTempView(VIEW_NAME)
-    return limit_result(spark.sql(sql), max_rows)
+    result = spark.sql(sql)
+    require_keyed_joins(result)
+    return limit_result(result, max_rows)
 
 
 def limit_result(result: DataFrame, max_rows: int = RESULT_ROWS) -> DataFrame:

@@ -10,7 +10,8 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.functions.sql_reach import SAFE_FUNCTIONS
 from stayledger.schemas import VIEW_COLUMNS, VIEW_NAME
@@ -21,17 +22,19 @@ _SAFE_CONSTRUCTS = frozenset(
     Aggregate Distinct Except Filter GlobalLimit Intersect Join LocalLimit Offset OneRowRelation Project Sort
     SubqueryAlias Union UnresolvedHaving UnresolvedRelation
 
-    Add Alias And CaseWhen Cast Concat CreateNamedStruct CurrentDate CurrentTimestamp Divide EqualNullSafe EqualTo
-    Exists GreaterThan GreaterThanOrEqual ILike In InSubquery IsNotNull IsNull LessThan LessThanOrEqual Like
-    ListQuery Literal Multiply NamePlaceholder$ Not Or Remainder ScalarSubquery SortOrder Subtract UnaryMinus
-    UnaryPositive UnresolvedAlias UnresolvedAttribute UnresolvedExtractValue UnresolvedFunction UnresolvedOrdinal
-    UnresolvedStar UnspecifiedFrame$ WindowExpression WindowSpecDefinition
+    Add Alias And CaseWhen Cast Concat CreateNamedStruct CurrentDate CurrentRow$ CurrentTimestamp Divide EqualNullSafe
+    EqualTo Exists GreaterThan GreaterThanOrEqual ILike In InSubquery IntegralDivide IsNotNull IsNull LessThan
+    LessThanOrEqual Like LikeAll LikeAny ListQuery Literal Lower Multiply NamePlaceholder$ Not NotLikeAll NotLikeAny Or
+    Overlay Remainder RLike ScalarSubquery SortOrder SpecifiedWindowFrame StringLocate StringTrim StringTrimLeft
+    StringTrimRight Substring Subtract UnaryMinus UnaryPositive UnboundedFollowing$ UnboundedPreceding$ UnresolvedAlias
+    UnresolvedAttribute UnresolvedExtractValue UnresolvedFunction UnresolvedOrdinal UnresolvedStar UnspecifiedFrame$
+    WindowExpression WindowSpecDefinition
     """.split()
 )
 
 
 class StatementRefused(Exception):
-    """A statement was not run. ``reason`` is the guard's verdict, or ``function`` or ``construct``."""
+    """A statement was not run. ``reason`` is the guard's verdict, ``function``, ``construct`` or ``join``."""
 
     def __init__(self, reason: str, offender: str | None = None):
         super().__init__(reason if offender is None else f"{reason}: {offender}")
@@ -58,6 +61,30 @@ def require_confined(spark: SparkSession, statement: str) -> None:
             raise StatementRefused("column", name)
 
 
+def require_keyed_joins(result: DataFrame) -> None:
+    """Raise :class:`StatementRefused` if a statement would pair every row of one side with all of another.
+
+    The optimized plan is asked, in which conditions have moved from ``WHERE`` to their joins and subqueries have become
+    joins. A join needs an equality between its sides, or a side that is one row by its shape, such as an average.
+    """
+    find_keys = result.sparkSession._jvm.org.apache.spark.sql.catalyst.planning.ExtractEquiJoinKeys.unapply
+    pending = [result._jdf.queryExecution().optimizedPlan()]
+    while pending:
+        node = pending.pop()
+        sides = _listed(node.children())
+        if node.nodeName() == "Join" and find_keys(node).isEmpty() and not any(map(_is_one_row, sides)):
+            raise StatementRefused("join", "no equality between its sides")
+        pending += sides + _listed(node.subqueries())
+
+
+def _is_one_row(plan: JavaObject) -> bool:
+    return plan.maxRows().isDefined() and plan.maxRows().get() <= 1
+
+
+def _listed(sequence: JavaObject) -> list[JavaObject]:
+    return [sequence.apply(index) for index in range(sequence.size())]
+
+
 def _parts(tree: object) -> Iterator[tuple[str, dict]]:
     if isinstance(tree, dict):
         if "class" in tree:

@@ -26,6 +26,7 @@ REFUSAL_REPLIES = {
     "column": "Consulta não permitida: coluna não autorizada.",
     "function": "Consulta não permitida: função não autorizada.",
     "construct": "Consulta não permitida: construção não autorizada.",
+    "join": "Consulta não permitida: junção sem igualdade entre os dois lados.",
 }
 
 

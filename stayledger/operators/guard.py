@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stayledger.functions import sql_reach
 from stayledger.functions.money import percentage
 from stayledger.functions.sql_text import clean_statement, named_columns, named_tables, screen_verdict, unqualified
+from stayledger.operators.skew import lookup_join
 from stayledger.schemas import VIEW_COLUMNS, VIEW_NAME
 
 
@@ -88,18 +89,17 @@ def view_column_demand(statements: DataFrame, columns: Sequence[str] = tuple(VIE
     )
 
 
-def guard_blind_spots(statements: DataFrame) -> DataFrame:
+def guard_blind_spots(statements: DataFrame, harmless_functions: DataFrame) -> DataFrame:
     """What statements that pass the guard reach besides the view: one row per statement, ``kind`` and ``name``.
 
-    The kinds are ``table``, ``file``, ``function`` (any that is not known to be harmless) and ``variable``.
+    The kinds are ``table``, ``file``, ``function`` (any that ``harmless_functions`` lacks) and ``variable``.
     """
     accepted = F.when(F.col("verdict") == "ok", F.col("clean_sql"))
     tokens = F.col("tokens")
-    relations = F.transform(sql_reach.relations(tokens), sql_reach.bare_name)
     functions = F.transform(sql_reach.called_functions(tokens), sql_reach.bare_name)
     reached = {
-        "table": F.array_except(relations, F.lit(list(sql_reach.VIEW_NAMES))),
-        "function": F.array_except(functions, F.lit(sorted(sql_reach.SAFE_FUNCTIONS))),
+        "table": sql_reach.other_relations(tokens),
+        "function": F.array_distinct(functions),
         "variable": F.array_distinct(sql_reach.substituted_variables(accepted)),
     }
     by_kind = F.map_from_arrays(F.lit(list(reached)), F.array(*reached.values()))
@@ -110,4 +110,7 @@ def guard_blind_spots(statements: DataFrame) -> DataFrame:
         .select(*statements.columns, "kind", F.explode("names").alias("name"))
     )
     is_file = (F.col("kind") == "table") & F.col("name").contains("/")
-    return findings.withColumn("kind", F.when(is_file, "file").otherwise(F.col("kind")))
+    calls = findings.withColumn("function", F.when(F.col("kind") == "function", F.col("name")))
+    harmless = harmless_functions.select(F.col("name").alias("function"))
+    suspect = lookup_join(calls, harmless, "function", spread_by=statements.columns[0], how="left_anti")
+    return suspect.select(*findings.columns).withColumn("kind", F.when(is_file, "file").otherwise(F.col("kind")))

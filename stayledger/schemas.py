@@ -66,6 +66,7 @@ INPUT_TABLES = {
     "feed_payloads": schema_of(payload_id=SERIAL, fetched_at=TIMESTAMP, body=TEXT),
     "sql_statements": schema_of(statement_id=SERIAL, submitted_at=TIMESTAMP, user_id=SERIAL, sql_text=TEXT),
     "completions": schema_of(completion_id=SERIAL, asked_at=TIMESTAMP, user_id=SERIAL, question=TEXT, body=TEXT),
+    "harmless_functions": schema_of(name=TEXT),
 }
 
 

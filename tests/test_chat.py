@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from stayledger.functions.sql_reach import SAFE_FUNCTIONS
 from stayledger.jobs.chat import answer_question, reply_to_statement, reply_to_statements, run_select
 from stayledger.jobs.confinement import StatementRefused
 from stayledger.operators.digest import digest_text
@@ -34,6 +35,7 @@ BLIND_SPOTS = {
     f"SELECT city FROM other.{V}": ("table", f"other.{V}"),
     f"SELECT city FROM {V} WHERE city IN (SELECT city FROM(`secrets`))": ("table", "secrets"),
     f"SELECT city FROM {V} UNION TABLE secrets": ("table", "secrets"),
+    f"SELECT city FROM {V} WHERE trim('x' FROM (SELECT city FROM `secrets`)) = ''": ("table", "secrets"),
     f"SELECT city FROM {V}, text.`/no/such/file`": ("file", "text./no/such/file"),
     "SELECT reflect('java.lang.Math', 'abs', -1)": ("function", "reflect"),
     f"SELECT city FROM {V} ORDER BY `java_method` ('java.lang.Math', 'random')": ("function", "java_method"),
@@ -52,8 +54,28 @@ HARMLESS = {
     f"SELECT city FROM {V} WHERE month > date_trunc('month', current_date - INTERVAL '1 month') AND 1 = 0": [],
     f"SELECT city FROM {V} WHERE owner_name IN ('reflect(x), public.{V}', 'b')": [],
     f"SELECT city FROM {V} UNION SELECT upper(region) FROM {V} ORDER BY 1": ["NORDESTE", "Recife"],
+    f"SELECT property_id FROM {V} WHERE city IS DISTINCT FROM 'Recife'": [],
+    f'SELECT property_id FROM {V} WHERE extract(year FROM "month") = 2025 AND gross_revenue = 1': ["P01"],
+    f"SELECT property_id FROM {V} WHERE CAST(margin_pct AS numeric(10,1)) = -166.7": ["P03"],
+    f"SELECT property_id FROM {V} WHERE property_id RLIKE '^P2[89]$' ORDER BY 1": ["P28", "P29"],
+    f"SELECT property_id FROM {V} WHERE property_id LIKE ANY ('%08', 'Q%')": ["P08"],
+    f"SELECT property_id FROM {V} WHERE initcap(city) = city AND ifnull(net_revenue, 0) <> 0": ["P03"],
+    f"SELECT property_id FROM {V} WHERE month = make_date(2025, 12, 1) AND split_part(property_id, '0', 2) = '9'": [
+        "P09"
+    ],
+    f"SELECT a.property_id FROM {V} a, {V} b WHERE a.gross_revenue = -b.net_revenue": ["P05"],
+    f"SELECT property_id FROM {V}, (SELECT max(gross_revenue) AS top FROM {V}) WHERE gross_revenue >= top": ["P29"],
 }
 
+JOINS_WITHOUT_A_KEY = [
+    f"SELECT a.city FROM {V} a, {V} b, {V} c",
+    f"SELECT a.city FROM {V} a CROSS JOIN {V} b WHERE a.city = 'Recife' AND b.city = 'Recife'",
+    f"SELECT a.city FROM {V} a JOIN {V} b ON a.gross_revenue < b.gross_revenue",
+    f"SELECT a.city FROM {V} a LEFT JOIN {V} b ON a.city = b.city OR a.month = b.month",
+    f"SELECT city FROM {V} a WHERE EXISTS (SELECT 1 FROM {V} b WHERE b.gross_revenue > a.gross_revenue)",
+    f"SELECT city FROM {V} WHERE gross_revenue < (SELECT count(*) FROM {V} a, {V} b)",
+]
+
 
 @pytest.fixture(scope="module")
 def view(spark, tmp_path_factory):
@@ -79,7 +101,8 @@ def test_verdicts_of_the_text_rules(spark):
 
 def test_the_audit_finds_every_blind_spot_and_nothing_else(spark):
     expected = {**BLIND_SPOTS, 'SELECT city FROM "properties"': ("table", "properties")}
-    findings = guard_blind_spots(statements(spark, [*expected, *HARMLESS, *REFUSED_BY_THE_TEXT_RULES, None]))
+    logged = statements(spark, [*expected, *HARMLESS, *REFUSED_BY_THE_TEXT_RULES, None])
+    findings = guard_blind_spots(logged, frame(spark, "name string", ([name] for name in SAFE_FUNCTIONS)))
     assert rows_of(findings) == sorted((text, *finding) for text, finding in expected.items())
 
 
@@ -107,6 +130,11 @@ def test_harmless_statements_run(view, statement, expected):
     assert [value for _, value in rows_of(run_select(view, statement))] == expected
 
 
+@pytest.mark.parametrize("statement", JOINS_WITHOUT_A_KEY)
+def test_a_join_without_a_key_is_refused_with_its_reason(view, statement):
+    assert reply_to_statement(view, statement) == "Consulta não permitida: junção sem igualdade entre os dois lados."
+
+
 def test_the_first_twenty_rows_come_in_the_statements_order(view):
     result = run_select(view, f"SELECT gross_revenue FROM {V} ORDER BY gross_revenue DESC LIMIT 25")
     assert rows_of(result) == [(row_no, 30 - row_no) for row_no in range(1, 21)]
