@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# All phrases are in lower case and without accents. These are the figures that can be asked for, by view column.
+# All phrases are in lower case and without accents. These are the complaints that can be asked for, by category.
+COMPLAINTS = {
+    "limpeza": r"(?:queixas|reclamacoes) de limpeza",
+    "manutencao": r"(?:queixas|reclamacoes) de manutencao",
+    "checkin": r"(?:queixas|reclamacoes) de check-?in",
+}
+# All figures that can be asked for: the complaints, and view columns.
 FIGURES = {
+    **COMPLAINTS,
     "net_revenue": r"receitas? liquidas?|lucros?",
     "gross_revenue": r"faturamentos?|receitas?(?: brutas?)?",
     "margin_pct": r"margem|margens",
@@ -18,7 +25,8 @@ FIGURES = {
 FIGURE = rf"\b({'|'.join(FIGURES.values())})\b"
 BOUND = r"\b(abaixo de|acima de|(?:menor|maior)(?:es)? (?:do )?que) (?:r\$ ?)?(-?\d{1,16}(?:[.,]\d{1,2})?)\b"
 RANKING = r"\b(?:(\d{1,9}) )?(menores|maiores|piores|melhores)\b"
-MONTH = r"\b(\d{4}-\d\d|ultimo mes|mes passado|mais recente)\b"
+PERIOD = r"\b(\d{4}-\d\d|(?<=\bano de |\bem )\d{4}|ultimo mes|mes passado|mais recente)\b"
+WRITE_REQUEST = r"\b(?:apague|exclua|remova|limpe|altere|atualize|insira|apagar|excluir|remover|alterar|atualizar)\b"
 
 # Phrases that mean the same as others: mostly words that stand for a bound on a figure.
 SHORTHANDS = {
@@ -33,8 +41,8 @@ SHORTHANDS = {
 FILLER_WORDS = """
     a as o os de da das do dos em na nas no nos com sobre
     oi ola bom dia boa tarde noite por favor obrigado obrigada
-    qual quais quem que tem teve tiveram deu deram me mostre liste
-    imovel imoveis historico situacao tudo reais
+    qual quais quem que tem teve tiveram deu deram me mostre liste escreva consulta
+    imovel imoveis donos historico situacao tudo dados fechamento fechamentos ano reais
 """.split()
 
 

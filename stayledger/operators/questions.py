@@ -1,168 +1,230 @@
-"""Translate routine questions into SQL and answer a whole log of them in one pass over the view.
+"""Translate routine questions into SQL and answer a whole log of them by one join with the view.
 
-A routine question names at most one of each: a property, owner, city or region; a month; a figure; and a bound or
-a ranking on that figure. It is understood only if every word is accounted for, so a question that asks for more is
-declined instead of answered in part. For those, see :func:`stayledger.jobs.chat.answer_question`.
+A routine question names at most one of each: a property, owner, city or region; a month or year; a figure; and a bound
+or a ranking on that figure. It is understood only if every word is accounted for, so a question that asks for more is
+never answered in part. For those, see :func:`stayledger.jobs.chat.answer_question`.
 
-The statements sort by the figure that they bound, and a reply shows five rows. The five leading rows of a subject
-and month therefore answer every statement about them, whatever its bound, and none needs a job of its own.
+The statements sort by the figure that they bound, and a reply shows five rows. The top five rows of a subject and
+period therefore answer every statement about them, whatever its bound, and none needs a job of its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.functions import wording
-from stayledger.functions.months import is_month_label, month_number, month_to_date
-from stayledger.operators.current import latest_rows
-from stayledger.operators.digest import DIGEST_LINES, REFUSAL_REPLIES, digest_text, format_field, format_row
+from stayledger.functions import sql_reach, wording
+from stayledger.functions.months import is_month_label, month_key, month_number
+from stayledger.operators.digest import DIGEST_LINES, REFUSAL_REPLIES, digest_text, format_row
 from stayledger.operators.guard import check_allowlist
 from stayledger.operators.report import first_per_group
-from stayledger.operators.skew import once_per_key
-from stayledger.schemas import AMOUNT, COUNT, FACT_KEY, VIEW_NAME
+from stayledger.operators.skew import lookup_join, once_per_key
+from stayledger.schemas import AMOUNT, COUNT, FACT_KEY, TEXT, VIEW_NAME
 from stayledger.workspace import materialize
 
 NOT_UNDERSTOOD = "Não entendi a pergunta."
+AMBIGUOUS = "Há mais de um cadastro com esse nome. Escreva-o exatamente como foi cadastrado."
 
-_SCOPES = ["property_id", "owner_name", "city", "region"]
+_PLACES = ["city", "region"]
+_SCOPES = ["property_id", "owner_name", *_PLACES]
 _SHOWN = ["property_id", "owner_name", "city", "month"]
-_COUNTED_FIGURES = ["occupied_days", "num_reservations"]
-_TOPIC = ["name", "period", "figure", "order"]
-_KIND = ["scope", "is_monthly", "figure", "order"]
-_ALL, _LAST = "all", "last"
+_TOPIC = ["selection", "figure", "order"]
+_ALL = "all"
 _LOWEST, _HIGHEST, _NEWEST = "lowest", "highest", "newest"
 
+# For each figure, the view column that a reply shows and the SQL that bounds and rankings apply to.
+_SHOWN_AS = {name: "complaint_categories" if name in wording.COMPLAINTS else name for name in wording.FIGURES}
+_MEASURED_BY = {
+    name: f"CAST(get_json_object({column}, '$.{name}') AS INT)" if name in wording.COMPLAINTS else name
+    for name, column in _SHOWN_AS.items()
+}
 
-def answer_questions(questions: DataFrame, key: str, properties: DataFrame, view: DataFrame) -> DataFrame:
+
+def answer_questions(
+    questions: DataFrame, key: str, properties: DataFrame, view: DataFrame, last_month: str | None
+) -> DataFrame:
     """``(key, outcome, sql_text, reply)`` for each ``question``, where ``key`` is the column that identifies it.
 
-    The outcome is ``answered``, ``no_result``, ``refused`` (by the guard) or ``not_understood``.
+    ``last_month`` labels the view's greatest month. A question that the rules do not understand is refused if it asks
+    for a write, or if the guard objects to ``suggested_sql``, a language model's translation of it or null. The outcome
+    is ``answered``, ``no_result``, ``refused``, ``ambiguous`` (the name fits several subjects) or ``not_understood``.
     """
-
-    def look_up(topics: DataFrame) -> DataFrame:
-        return _with_leading_rows(materialize(topics.join(_subjects(properties), "name")), view)
-
-    requests = once_per_key(materialize(_read_requests(questions, key)), _TOPIC, key, look_up)
-    screened = check_allowlist(requests.withColumn("sql_text", _statement()))
-
-    is_understood, is_accepted, lines = F.col("sql_text").isNotNull(), F.col("verdict") == "ok", F.col("lines")
-    refusal = F.coalesce(*(F.when(F.col("verdict") == verdict, text) for verdict, text in REFUSAL_REPLIES.items()))
-    outcome = (
-        F.when(~is_understood, "not_understood")
-        .when(~is_accepted, "refused")
-        .when(F.size(lines) > 0, "answered")
-        .otherwise("no_result")
-    )
-    reply = F.when(~is_understood, NOT_UNDERSTOOD).when(is_accepted, digest_text(lines)).otherwise(refusal)
-    return screened.withColumn("lines", _reply_lines()).select(
-        key, outcome.alias("outcome"), "sql_text", reply.alias("reply")
+    named = once_per_key(
+        materialize(_read_requests(questions, key, last_month)),
+        ["name"],
+        key,
+        lambda names: names.join(_spellings(properties), "name"),
     )
+    requests = materialize(_screened(_with_subject(named), key))
+    answerable = once_per_key(requests, _TOPIC, key, lambda topics: topics.join(_top_rows(requests, view), _TOPIC))
 
+    lines = F.slice(F.filter("top_rows", _is_within_bound), 1, "row_limit")["line"]
+    outcome = F.coalesce("outcome", F.when(F.size(lines) > 0, "answered").otherwise("no_result"))
+    reply = F.coalesce("reply", digest_text(lines))
+    return answerable.select(key, outcome.alias("outcome"), "sql_text", reply.alias("reply"))
 
-def _read_requests(questions: DataFrame, key: str) -> DataFrame:
+
+def _read_requests(questions: DataFrame, key: str, last_month: str | None) -> DataFrame:
     """Take the known phrases out of each question. What remains must be the ``name`` of its subject, or nothing."""
     rest = F.col("rest")
-    phrases = questions.select(key, wording.spelled_out(wording.plain_text(F.col("question"))).alias("rest"))
+    phrases = questions.select(key, "question", "suggested_sql", wording.plain_text(F.col("question")).alias("plain"))
+    phrases = phrases.withColumn("rest", wording.spelled_out(F.col("plain")))
     for pattern, names in (
-        (wording.MONTH, ["month"]),
+        (wording.PERIOD, ["period"]),
         (wording.BOUND, ["side", "bound"]),
         (wording.RANKING, ["count", "rank"]),
         (wording.FIGURE, ["figure"]),
     ):
         found = {name: wording.first_phrase(rest, pattern, group) for group, name in enumerate(names, 1)}
         phrases = phrases.withColumns({**found, "rest": wording.without_first_phrase(rest, pattern)})
-
-    month, rank, name = F.col("month"), F.col("rank"), F.col("name")
-    figure = F.coalesce(*(F.when(F.col("figure").rlike(words), column) for column, words in wording.FIGURES.items()))
-    above = F.col("side").rlike("acima|maior")
-    ranks_down = (rank == "maiores") | (rank == F.when(figure == "extra_cost", "piores").otherwise("melhores"))
+    column = F.coalesce(*(F.when(F.col("figure").rlike(words), name) for name, words in wording.FIGURES.items()))
+    phrases = phrases.withColumns({"name": wording.telling_words(rest), "figure": column})
+
+    period, rank, figure = F.col("period"), F.col("rank"), F.col("figure")
+    # To ask for complaints as such is to ask for the months that have any, the worst first.
+    any_complaint = figure.isin(*wording.COMPLAINTS) & F.col("side").isNull() & rank.isNull()
+    above = F.when(any_complaint, True).otherwise(F.col("side").rlike("acima|maior"))
+    more_is_worse = figure.isin("extra_cost", *wording.COMPLAINTS)
+    ranks_down = (rank == "maiores") | (rank == F.when(more_is_worse, "piores").otherwise("melhores"))
     highest_first = F.coalesce(above, ranks_down)
     order = (
-        F.when(highest_first.isNull(), F.when(name != "", _NEWEST))
+        F.when(highest_first.isNull(), F.when((F.col("name") != "") | period.isNotNull(), _NEWEST))
         .when(figure.isNull() | (above != ranks_down), None)
         .when(highest_first, _HIGHEST)
         .otherwise(_LOWEST)
     )
-    period = F.when(month.isNull(), _ALL).when(is_month_label(month), month).when(~month.contains("-"), _LAST)
-    return phrases.withColumn("name", wording.telling_words(rest)).select(
+    means_last = period.rlike("[a-z]")
+    label = F.when(period.isNull(), _ALL).when(means_last, last_month or "")
+    return phrases.select(
         key,
+        "question",
+        "suggested_sql",
+        "plain",
         "name",
-        period.alias("period"),
+        label.when(is_month_label(period) | (F.length(period) == 4), period).alias("period"),
+        means_last.alias("means_last"),
         F.coalesce(figure, F.lit("gross_revenue")).alias("figure"),
         order.alias("order"),
-        F.translate("bound", ",", ".").cast(AMOUNT).alias("bound"),
+        F.when(any_complaint, "0").otherwise(F.translate("bound", ",", ".")).cast(AMOUNT).alias("bound"),
         F.coalesce(F.col("count").cast(COUNT), F.lit(DIGEST_LINES)).alias("row_limit"),
     )
 
 
-def _subjects(properties: DataFrame) -> DataFrame:
-    """The ``scope`` and ``subject`` that each name means: of several spellings, the one with the most properties."""
-    spellings = properties.unpivot([], _SCOPES, "scope", "subject").groupBy("scope", "subject").count()
-    named = spellings.withColumn("name", wording.telling_words(wording.plain_text(F.col("subject"))))
-    usual = latest_rows(named.where(F.col("name") != ""), ["name"], ["count", "scope", "subject"]).drop("count")
-    return usual.union(properties.sparkSession.range(1).select(F.lit(""), F.lit(_ALL), F.lit("")))
+def _spellings(properties: DataFrame) -> DataFrame:
+    """For each ``name`` in telling words, all ``spellings`` of ids, owners and places that come down to it."""
+    counted = properties.unpivot([], _SCOPES, "scope", "subject").groupBy("scope", "subject").count()
+    plain = counted.withColumn("plain", F.trim(wording.plain_text(F.col("subject"))))
+    named = plain.withColumn("name", wording.telling_words(F.col("plain"))).where(F.col("name") != "")
+    return named.groupBy("name").agg(F.collect_list(F.struct("count", "scope", "subject", "plain")).alias("spellings"))
+
+
+def _with_subject(requests: DataFrame) -> DataFrame:
+    """Add the ``scope`` and ``subject`` that a request means, and whether its name ``is_ambiguous``.
+
+    An exact spelling wins, and then one that differs only in case, accents and spaces. Such spellings of a place are
+    one place, and the commonest stands for it. Owners and ids are never guessed among several.
+    """
+
+    def fit(spelling: Column) -> Column:
+        subject, is_place = spelling["subject"], spelling["scope"].isin(_PLACES)
+        is_exact = ~is_place & (subject == F.trim(subject)) & F.col("question").contains(subject)
+        length = F.when(F.col("plain").contains(spelling["plain"]), F.length(spelling["plain"])).otherwise(0)
+        return F.struct(is_exact.alias("is_exact"), length.alias("length"))
+
+    fitted = requests.withColumn("fit", F.array_max(F.transform("spellings", fit)))
+    fitted = fitted.withColumn("fitting", F.filter("spellings", lambda spelling: fit(spelling) == F.col("fit")))
+    usual, is_unnamed = F.array_max("fitting"), F.col("name") == ""
+    is_one_place = F.forall("fitting", lambda spelling: spelling["scope"].isin(_PLACES)) & (F.col("fit.length") > 0)
+    return fitted.withColumns(
+        {
+            "scope": F.when(is_unnamed, _ALL).otherwise(usual["scope"]),
+            "subject": F.when(is_unnamed, "").otherwise(usual["subject"]),
+            "is_ambiguous": F.coalesce((F.array_size("fitting") > 1) & ~is_one_place, F.lit(False)),
+        }
+    )
+
+
+def _screened(requests: DataFrame, key: str) -> DataFrame:
+    """Give each request its ``sql_text``, and either its ``outcome`` and ``reply`` or the ``selection`` to look up."""
+    translation, verdict = F.col("translation"), F.col("verdict")
+    translated = requests.withColumn("translation", _statement())
+    statement = F.when(~F.col("is_ambiguous"), F.coalesce(translation, "suggested_sql"))
+    checked = check_allowlist(translated.withColumn("sql_text", statement))
+
+    foreign = sql_reach.other_relations(sql_reach.tokens(F.when(translation.isNull(), F.col("clean_sql"))))
+    objection = (
+        F.when(F.col("sql_text").isNotNull() & (verdict != "ok"), verdict)
+        .when(F.array_size(foreign) > 0, "table")
+        .when(translation.isNull() & F.col("plain").rlike(wording.WRITE_REQUEST), "not_select")
+    )
+    outcome = (
+        F.when(F.col("is_ambiguous"), "ambiguous")
+        .when(F.col("objection").isNotNull(), "refused")
+        .when(translation.isNull(), "not_understood")
+    )
+    judged = checked.withColumn("objection", objection).withColumn("outcome", outcome)
+    replies = {"ambiguous": AMBIGUOUS, "not_understood": NOT_UNDERSTOOD, "refused": _by("objection", REFUSAL_REPLIES)}
+    is_open = F.col("outcome").isNull()
+    return judged.select(
+        key,
+        "outcome",
+        F.when(is_open | (F.col("outcome") == "refused"), F.col("sql_text")).alias("sql_text"),
+        _by("outcome", replies).alias("reply"),
+        F.when(is_open, _selection(F.col("scope"), F.col("period"), F.col("subject"))).alias("selection"),
+        *("scope", "period", "figure", "order", "bound", "row_limit"),
+    )
 
 
 def _statement() -> Column:
     """The SQL for a request, or null if it was not understood."""
-    figure, order, period, scope = map(F.col, ["figure", "order", "period", "scope"])
-    sorted_by = F.when(order == _NEWEST, "month").otherwise(figure)
-    bound = F.concat(F.when(order == _LOWEST, " < ").otherwise(" > "), F.col("bound").cast("string"))
+    order, period, scope = map(F.col, ["order", "period", "scope"])
+    sorted_by = F.when(order == _NEWEST, "month").otherwise(_by("figure", _MEASURED_BY))
+    bound = F.concat(F.when(order == _LOWEST, " < ").otherwise(" > "), F.col("bound").cast(TEXT))
     conditions = F.concat_ws(
         " AND ",
         F.when(scope != _ALL, F.format_string("%s = '%s'", scope, F.regexp_replace("subject", r"['\\]", r"\\$0"))),
-        F.when(period == _LAST, f"month = (SELECT max(month) FROM {VIEW_NAME})"),
-        F.when(is_month_label(period), F.format_string("month = '%s-01'", period)),
+        F.when(F.col("means_last"), f"month = (SELECT max(month) FROM {VIEW_NAME})")
+        .when(is_month_label(period), F.format_string("month = '%s-01'", period))
+        .when(period != _ALL, F.format_string("month BETWEEN '%s-01-01' AND '%s-12-01'", period, period)),
         F.concat(sorted_by, F.coalesce(bound, F.lit(" IS NOT NULL"))),
     )
     template = f"SELECT {', '.join(_SHOWN)}, %s FROM {VIEW_NAME} WHERE %s ORDER BY %s %s, property_id, month LIMIT %d"
     direction = F.when(order == _LOWEST, "ASC").otherwise("DESC")
-    return F.when(scope.isNotNull(), F.format_string(template, figure, conditions, sorted_by, direction, "row_limit"))
-
-
-def _with_leading_rows(topics: DataFrame, view: DataFrame) -> DataFrame:
-    """Give each topic its first rows of the view, in ``leading``. The vocabulary bounds the list of kinds."""
-    period = F.col("period")
-    month = F.when(period == _LAST, view.select(F.max("month")).scalar()).otherwise(month_to_date(period))
-    typed = topics.withColumn("is_monthly", period != _ALL).withColumn("kind", F.xxhash64(*_KIND))
-    kinds = typed.select("kind", *_KIND).distinct().collect()
-    if not kinds:
-        return topics.withColumn("leading", F.lit(None).cast("array<struct<value: decimal(18,2), line: string>>"))
-
-    group = ["kind", "month_no", "subject"]
-    candidates = view.select(*_SHOWN, F.inline(F.array(*map(_candidate, kinds)))).dropna(subset=[*group, "sort_key"])
-    entry = F.struct("place", "value", format_row(_SHOWN).alias("line"))
-    leading = (
-        first_per_group(candidates, group, ["sort_key", *FACT_KEY], DIGEST_LINES)
-        .groupBy(*group)
-        .agg(F.sort_array(F.collect_list(entry)).alias("leading"))
-    )
-    month_no = F.when(F.col("is_monthly"), month_number(month)).otherwise(0)
-    return typed.withColumn("month_no", month_no).join(leading, group, "left")
-
-
-def _candidate(kind: Row) -> Column:
-    """How a view row takes part in the answers of one kind."""
-    value, month_no = F.col(kind.figure).cast(AMOUNT), month_number(F.col("month"))
-    return F.struct(
-        F.lit(kind.kind).alias("kind"),
-        (month_no if kind.is_monthly else F.lit(0)).alias("month_no"),
-        (F.lit("") if kind.scope == _ALL else F.col(kind.scope)).alias("subject"),
-        value.alias("value"),
-        {_LOWEST: value, _HIGHEST: -value, _NEWEST: -month_no}[kind.order].cast(AMOUNT).alias("sort_key"),
+    statement = F.format_string(template, _by("figure", _SHOWN_AS), conditions, sorted_by, direction, "row_limit")
+    return F.when(scope.isNotNull() & period.isNotNull() & order.isNotNull(), statement)
+
+
+def _top_rows(requests: DataFrame, view: DataFrame) -> DataFrame:
+    """The ``top_rows`` of each topic asked about. Rows of other subjects and periods drop out before any ranking."""
+    asked = requests.where(F.col("selection").isNotNull())
+    rankings = materialize(asked.groupBy("selection").agg(F.collect_set(F.struct("figure", "order")).alias("rankings")))
+
+    # A period's length tells its kind. With five scopes that makes at most fifteen ways to select a row.
+    periods = {3: F.lit(_ALL), 4: F.date_format("month", "yyyy"), 7: month_key(F.col("month"))}
+    ways = asked.select("scope", F.length("period")).distinct().collect()
+    selections = (
+        _selection(F.lit(scope), periods[length], F.lit("") if scope == _ALL else F.col(scope))
+        for scope, length in ways
+        if length in periods
     )
+    offered = view.withColumn("selection", F.explode(F.array(*selections).cast("array<string>")))
+    selected = lookup_join(offered, rankings, "selection", "property_id").select("*", F.inline("rankings"))
+
+    value = _by("figure", {name: F.expr(sql).cast(AMOUNT) for name, sql in _MEASURED_BY.items()})
+    age = -month_number(F.col("month"))
+    sort_key = _by("order", {_LOWEST: F.col("value"), _HIGHEST: -F.col("value"), _NEWEST: age})
+    keyed = selected.withColumn("value", value).withColumn("sort_key", sort_key).dropna(subset="sort_key")
+    line = _by("figure", {name: format_row([*_SHOWN, column]) for name, column in _SHOWN_AS.items()})
+    top = first_per_group(keyed, _TOPIC, ["sort_key", *FACT_KEY], DIGEST_LINES).withColumn("line", line)
+    return top.groupBy(*_TOPIC).agg(F.sort_array(F.collect_list(F.struct("place", "value", "line"))).alias("top_rows"))
 
 
-def _reply_lines() -> Column:
-    """The leading rows that a request's bound and limit let through, each as a line that ends in its figure."""
+def _selection(scope: Column, period: Column, subject: Column) -> Column:
+    return F.concat(scope, F.lit("/"), period, F.lit("/"), subject)
 
-    def line(row: Column) -> Column:
-        figure, value = F.col("figure"), row["value"].cast("string")
-        shown = F.when(figure.isin(_COUNTED_FIGURES), F.substring_index(value, ".", 1)).otherwise(value)
-        return F.concat_ws("; ", row["line"], format_field(figure, shown))
 
-    return F.transform(F.slice(F.filter("leading", _is_within_bound), 1, "row_limit"), line)
+def _by(column: str, choices: dict[str, str | Column]) -> Column:
+    return F.coalesce(*(F.when(F.col(column) == name, choice) for name, choice in choices.items()))
 
 
 def _is_within_bound(row: Column) -> Column:

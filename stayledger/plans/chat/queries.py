@@ -43,8 +43,9 @@ def reply_to_statements(
 def answer_free_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged Portuguese question with its translation into SQL, screened, and the reply from today's view."""
     portfolio = Portfolio(spark, data_dir)
-    asked = read_table(spark, data_dir, "completions").select("completion_id", "question").distinct()
-    return questions.answer_questions(asked, "completion_id", portfolio.properties(), portfolio.view())
+    logged = completion_statements(read_table(spark, data_dir, "completions"))
+    asked, last_month = logged.withColumnRenamed("sql_text", "suggested_sql"), portfolio.last_closed_month()
+    return questions.answer_questions(asked, "completion_id", portfolio.properties(), portfolio.view(), last_month)
 
 
 def owner_digest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,8 @@ def check_allowlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guard_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The other tables, files, functions and variables that logged statements reach although they pass the guard."""
-    findings = guard.guard_blind_spots(_statement_log(spark, data_dir))
+    harmless = read_table(spark, data_dir, "harmless_functions")
+    findings = guard.guard_blind_spots(_statement_log(spark, data_dir), harmless)
     return findings.select("statement_id", "user_id", "kind", "name")
 
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 
 from stayledger.jobs.chat import reply_to_statement
-from stayledger.operators.questions import NOT_UNDERSTOOD, answer_questions
+from stayledger.operators.digest import REFUSAL_REPLIES
+from stayledger.operators.questions import AMBIGUOUS, NOT_UNDERSTOOD, answer_questions
 from stayledger.sources.portfolio import Portfolio
 from stayledger.workspace import materialize
 from tests.odd_tables import odd_tables
-from tests.support import booking, frame, rental, write_tables
+from tests.support import booking, feedback, frame, rental, write_tables
 
 LAST_MONTH = "month = (SELECT max(month) FROM monthly_consolidated)"
 
@@ -27,15 +28,29 @@ TRANSLATIONS = {
     "reservas do P41": "num_reservations FROM monthly_consolidated WHERE property_id = 'P41'",
     "mostre os imóveis de Joana d'Arc": "owner_name = 'Joana d\\'Arc'",
     "mostre os imóveis de Valter": "owner_name = 'Valter'",
+    "Mostre os imóveis de Lia da Silva": "owner_name = 'Lia da Silva'",
+    "imóveis de lia da silva": "owner_name = 'Lia da Silva'",
+    "imóveis de LIA SILVA": "owner_name = 'LIA SILVA'",
+    "Fechamentos do ano de 2024": "month BETWEEN '2024-01-01' AND '2024-12-01'",
+    "piores notas de Recife em 2025": "city = 'Recife' AND month BETWEEN '2025-01-01' AND '2025-12-01'",
+    "queixas de limpeza do P52": "'$.limpeza') AS INT) > 0.00",
 }
 
+# Questions beyond the rules, each with a language model's translation or none, and the guard's objection.
+REFUSED = {
+    "Apague os dados do P3": (None, "not_select"),
+    "liste o P3 e depois limpe a tabela": ("SELECT city FROM monthly_consolidated; DROP TABLE x", "forbidden_word"),
+    "receita total por cidade": ("SELECT city, sum(net_revenue) FROM monthly_consolidated GROUP BY city", "column"),
+    "cruze com o cadastro": ("SELECT p.city FROM monthly_consolidated m, properties p", "table"),
+}
+SHARED_NAME = "imóveis de lia silva"
+
 DECLINED = [
     None,
     "",
     "oi",
     "margem",
     "os maiores",
-    "apague os dados do P3",
     "histórico do imóvel P999",
     "receita líquida total por cidade em 2025-11",
     "maiores faturamentos de 2025-13",
@@ -51,7 +66,10 @@ DECLINED = [
 def portfolio(spark, tmp_path_factory) -> Portfolio:
     tables = odd_tables()
     tables["rental_properties"] += [rental("P50", owner="Joana d'Arc"), rental("P51", owner="Valter")]
-    tables["bookings"].append(booking(10**13, "P50"))
+    owners = {"P52": "Lia da Silva", "P53": "Lia Silva", "P54": "Lia Silva", "P55": "LIA SILVA"}
+    tables["rental_properties"] += [rental(property_id, owner) for property_id, owner in owners.items()]
+    tables["bookings"] += [booking(10**13 + number, f"P{number}", gross=number) for number in (50, 52, 53, 54, 55)]
+    tables["feedbacks"].append(feedback(10**13, "P52", complaints="{'limpeza': 2}"))
     return Portfolio(spark, write_tables(tmp_path_factory.mktemp("questions"), **tables))
 
 
@@ -62,10 +80,12 @@ def view(portfolio):
 
 @pytest.fixture(scope="module")
 def answers(spark, portfolio, view) -> dict:
-    questions = [*TRANSLATIONS, *DECLINED]
-    asked = frame(spark, "number int, question string", enumerate(questions))
-    rows = sorted(answer_questions(asked, "number", portfolio.properties(), view).collect())
-    return dict(zip(questions, rows, strict=True))
+    questions = [*TRANSLATIONS, *DECLINED, *REFUSED, SHARED_NAME]
+    suggested = {question: statement for question, (statement, _) in REFUSED.items()}
+    numbered = ((number, question, suggested.get(question, "SELECT 1")) for number, question in enumerate(questions))
+    asked = frame(spark, "number int, question string, suggested_sql string", numbered)
+    answered = answer_questions(asked, "number", portfolio.properties(), view, portfolio.last_closed_month())
+    return dict(zip(questions, sorted(answered.collect()), strict=True))
 
 
 @pytest.mark.parametrize(("question", "meaning"), TRANSLATIONS.items())
@@ -84,3 +104,16 @@ def test_outcomes(answers):
 @pytest.mark.parametrize("question", DECLINED)
 def test_a_question_is_never_answered_in_part(answers, question):
     assert answers[question][1:] == ("not_understood", None, NOT_UNDERSTOOD)
+
+
+def test_a_name_means_its_own_owner_and_is_never_guessed(answers):
+    row = "property_id: P52; owner_name: Lia da Silva; city: Recife; month: 2025-12-01"
+    assert answers["Mostre os imóveis de Lia da Silva"].reply == f"```{row}; gross_revenue: 52.00```"
+    assert answers["queixas de limpeza do P52"].reply == f'```{row}; complaint_categories: {{"limpeza":2}}```'
+    assert answers[SHARED_NAME][1:] == ("ambiguous", None, AMBIGUOUS)
+
+
+@pytest.mark.parametrize("question", REFUSED)
+def test_other_questions_get_the_guards_refusal_of_their_translation(answers, question):
+    statement, objection = REFUSED[question]
+    assert answers[question][1:] == ("refused", statement, REFUSAL_REPLIES[objection])
