@@ -46,6 +46,12 @@ class BatchLog:
             self._write_once(first, batch_id, self._compact(self._scan(self._folders(first, batch_id))))
         return self._scan([folder])
 
+    def write_stateful(self, batch_id: int, rows: DataFrame) -> None:
+        """Append the output of a stateful operator. Spark commits its state only if that is computed, replay or not."""
+        if self._finished(batch_id, batch_id):
+            rows.write.format("noop").mode("append").save()
+        self.write(batch_id, rows)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before the given one."""
         return self._scan(self._folders(0, self._last_batch(before)))

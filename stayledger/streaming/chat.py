@@ -12,8 +12,8 @@ from stayledger.operators.guard import screen_statements
 from stayledger.schemas import SERIAL, TIMESTAMP, schema_of
 from stayledger.session import overridden
 from stayledger.streaming.batch_log import BatchLog
+from stayledger.streaming.corrections import reduced_per_task
 from stayledger.streaming.job import StreamJob
-from stayledger.workspace import materialize, scratch_folder
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -25,11 +25,7 @@ _COUNTED_VERDICTS = {
 }
 _HOUR_STATE_PARTITIONS = 8
 _HOURS = schema_of(hour_start=TIMESTAMP, statements=SERIAL, **dict.fromkeys(_COUNTED_VERDICTS, SERIAL))
-_QUESTIONS = schema_of(completion_id=SERIAL, user_id=SERIAL, asked_at=TIMESTAMP)
-_SESSION = ["user_id", "first_asked_at", "last_asked_at", "questions"]
-_SESSION_CHANGES = schema_of(
-    user_id=SERIAL, first_asked_at=TIMESTAMP, last_asked_at=TIMESTAMP, questions=SERIAL, change=SERIAL
-)
+_SPANS = schema_of(user_id=SERIAL, slot=TIMESTAMP, first_asked_at=TIMESTAMP, last_asked_at=TIMESTAMP, questions=SERIAL)
 
 
 class HourlyGuardCounts(StreamJob):
@@ -57,9 +53,7 @@ class HourlyGuardCounts(StreamJob):
             return super().start(*streams, interval=interval)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark commits its state only if the batch is computed, also on a replay that the log will not store.
-        with scratch_folder(self.spark) as scratch:
-            self._hours.write(batch_id, materialize(batch, scratch))
+        self._hours.write_stateful(batch_id, batch)
 
     def result(self) -> DataFrame:
         return _latest_counts(self._hours.read())
@@ -68,62 +62,38 @@ class HourlyGuardCounts(StreamJob):
 class ChatSessions(StreamJob):
     """Group each user's questions into sessions, which a pause of more than ``gap`` ends.
 
-    Spark's session windows need a watermark or rewrite every session in each batch. Here a batch logs only its
-    changes: +1 for a session that it starts, extends or joins together, and -1 for each one that this replaces.
-    Of the earlier questions and sessions it reads those near its own span of time.
+    Spark's session windows need a watermark or rewrite every session in each batch. But questions in one slot of the
+    gap's length always share a session. So Spark's state holds the span of each user's slots, a batch logs the spans
+    that it changed, and sessions are the spans that no pause parts. A late question touches its own slot alone.
     """
 
     tables = ("completions",)
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP):
         super().__init__(spark, folder)
         self._gap = gap
-        self._asked = BatchLog(spark, f"{folder}/questions", _QUESTIONS, lambda rows: rows.orderBy("asked_at"))
-        self._changes = BatchLog(
-            spark, f"{folder}/sessions", _SESSION_CHANGES, lambda rows: _net(rows).orderBy("last_asked_at")
-        )
+        self._spans = BatchLog(spark, f"{folder}/spans", _SPANS, _latest_spans)
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         [completions] = streams
-        return completions.select(*_QUESTIONS.names).dropna()
+        asked = completions.select("completion_id", "user_id", "asked_at").dropna()
+        once = reduced_per_task(asked, ["completion_id"], "asked_at").dropDuplicates(["completion_id"])
+        slots = once.groupBy("user_id", F.window("asked_at", f"{self._gap.total_seconds()} seconds"))
+        spans = slots.agg(F.min("asked_at"), F.max("asked_at"), F.count("*"))
+        return spans.withColumn("window", F.col("window.start")).toDF(*_SPANS.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Unlike a stream's own deduplication, a batch's merges the copies of a row before it shuffles them.
-        arrived = self._asked.write(batch_id, batch.distinct())
-        seen = self._asked.read(before=batch_id).where(self._is_near(arrived, "asked_at", "asked_at"))
-        fresh = self._spans(arrived.join(seen, "completion_id", "left_anti"))
-
-        nearby = self._changes.read(before=batch_id).where(self._is_near(arrived, "first_asked_at", "last_asked_at"))
-        before = _net(nearby.join(arrived.select("user_id").distinct(), "user_id")).drop("change")
-        after = self._joined(before.unionByName(fresh))
-        changes = after.withColumn("change", F.lit(1)).unionByName(before.withColumn("change", F.lit(-1)))
-        self._changes.write(batch_id, _net(changes))
+        self._spans.write_stateful(batch_id, batch)
 
     def result(self) -> DataFrame:
-        return _net(self._changes.read()).drop("change")
-
-    def _is_near(self, questions: DataFrame, start: str, end: str) -> Column:
-        earliest = questions.select(F.min("asked_at") - self._gap).scalar()
-        latest = questions.select(F.max("asked_at") + self._gap).scalar()
-        return (F.col(end) >= earliest) & (F.col(start) <= latest)
-
-    def _spans(self, questions: DataFrame) -> DataFrame:
-        """Questions in one slot of the gap's length share a session, so even the busiest user has few spans."""
-        slot = F.window("asked_at", f"{self._gap.total_seconds()} seconds")
-        spans = questions.groupBy("user_id", slot).agg(F.min("asked_at"), F.max("asked_at"), F.count("*"))
-        return spans.drop("window").toDF(*_SESSION)
-
-    def _joined(self, spans: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("user_id").orderBy("first_asked_at", "last_asked_at")
-        reached = F.max("last_asked_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        marked = spans.withColumn("follows_pause", F.col("first_asked_at") > reached + self._gap)
-        return (
-            marked.withColumn("session", F.count_if("follows_pause").over(in_order))
-            .groupBy("user_id", "session")
-            .agg(F.min("first_asked_at"), F.max("last_asked_at"), F.sum("questions"))
-            .drop("session")
-            .toDF(*_SESSION)
-        )
+        """The calendar bounds the spans of even the busiest user."""
+        in_order = Window.partitionBy("user_id").orderBy("slot")
+        follows_pause = F.col("first_asked_at") > F.lag("last_asked_at").over(in_order) + self._gap
+        marked = _latest_spans(self._spans.read()).withColumn("follows_pause", follows_pause)
+        numbered = marked.withColumn("session", F.count_if("follows_pause").over(in_order))
+        sessions = numbered.groupBy("user_id", "session").agg(*_bounds(), F.sum("questions").alias("questions"))
+        return sessions.drop("session")
 
 
 def _latest_counts(logged: DataFrame) -> DataFrame:
@@ -131,5 +101,10 @@ def _latest_counts(logged: DataFrame) -> DataFrame:
     return logged.groupBy("hour_start").agg(*(F.max(name).alias(name) for name in _HOURS.names[1:]))
 
 
-def _net(changes: DataFrame) -> DataFrame:
-    return changes.groupBy(*_SESSION).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
+def _latest_spans(logged: DataFrame) -> DataFrame:
+    """Spans only grow too."""
+    return logged.groupBy("user_id", "slot").agg(*_bounds(), F.max("questions").alias("questions"))
+
+
+def _bounds() -> list[Column]:
+    return [F.min("first_asked_at").alias("first_asked_at"), F.max("last_asked_at").alias("last_asked_at")]

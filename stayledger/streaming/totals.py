@@ -9,79 +9,63 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayledger.functions.money import or_zero, reconcile_gross
-from stayledger.operators.current import in_months_of, keyed_rows
-from stayledger.schemas import AMOUNT, BOOKING_FIGURES, COUNT, DATE, FACT_KEY, SERIAL, TEXT, TOTAL, schema_of
+from stayledger.operators.current import keyed_rows
+from stayledger.schemas import BOOKING_FIGURES, COUNT, DATE, FACT_KEY, SERIAL, TEXT, TOTAL, schema_of
+from stayledger.sources.storage import Location
 from stayledger.sources.tables import conform
 from stayledger.streaming.batch_log import BatchLog
+from stayledger.streaming.corrections import current_row_changes, reduced_per_task
 from stayledger.streaming.job import StreamJob
 
+DEFAULT_BUCKETS = 4096
+
+_DELIVERIES_PER_BUCKET = 100_000
+
+
+def buckets_for(deliveries: DataFrame) -> int:
+    """Buckets of a few thousand properties each, for a stream of about as many deliveries over a few years."""
+    return 1 + deliveries.count() // _DELIVERIES_PER_BUCKET
+
 
 class RunningTotals(StreamJob):
     """Totals in which a correction replaces its predecessor's share.
 
-    Spark cannot chain "latest row per key" and "sum per month" in one unbounded stream. So each batch is reduced to
-    one row per property and month and logged. For those keys only, the share they had before is taken out of the
-    totals and the share they have now is put in. Nothing stored is rewritten, and only the months that the batch
-    touches are read back.
+    The work of a batch follows its own rows, not the history: only for the keys that it changes, the share that they
+    had is taken out of the stored totals and the share that they have now is put in.
+
+    ``buckets`` should give each a few thousand properties at most. The number of a job's first run stays in force.
     """
 
-    state_schema: StructType
     totals_schema: StructType
     groups: list[str]
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, folder)
-        self._arrivals = BatchLog(spark, f"{folder}/arrivals", self.state_schema, self._compact)
         self._totals = BatchLog(spark, f"{folder}/totals", self.totals_schema)
+        chosen = Location(spark, f"{folder}/buckets")
+        if not chosen.names():
+            (chosen / str(buckets)).touch()
+        self.buckets = int(chosen.names()[0])
 
     @abstractmethod
-    def reduce(self, rows: DataFrame) -> DataFrame:
-        """One row per key. Reducing rows that were already reduced must give the same as reducing all at once."""
-
-    @abstractmethod
-    def shares(self) -> dict[str, Column]:
-        """What a reduced row adds to each total."""
-
-    def enrich(self, arrived: DataFrame) -> DataFrame:
-        """Join static data to a batch, after it is reduced and no key is frequent any more."""
-        return arrived
+    def entries(self) -> dict[str, Column]:
+        """The group of a row of :func:`current_row_changes`, and what it adds to each total."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._arrivals.write(batch_id, self.enrich(self.reduce(batch)).sortWithinPartitions("month"))
-        earlier = in_months_of(self._arrivals.read(before=batch_id), arrived).join(arrived, FACT_KEY, "left_semi")
-        entries = (
-            self._totals.last(before=batch_id)
-            .unionByName(self._signed_shares(earlier, -1))
-            .unionByName(self._signed_shares(earlier.unionByName(arrived), +1))
-        )
-        sums = (or_zero(F.sum(name)).alias(name) for name in self.shares())
-        self._totals.write(batch_id, entries.groupBy(*self.groups).agg(*sums).where(F.col("property_count") > 0))
+        entries = conform(batch.withColumns(self.entries()), self.totals_schema).union(self._totals.last(batch_id))
+        sums = (or_zero(F.sum(name)).alias(name) for name in self.totals_schema.names if name not in self.groups)
+        totals = entries.groupBy(*self.groups).agg(*sums).where(F.col("property_count") > 0)
+        self._totals.write_stateful(batch_id, totals.coalesce(1))
 
     def result(self) -> DataFrame:
         return self._totals.last()
 
-    def _compact(self, arrivals: DataFrame) -> DataFrame:
-        return self.reduce(arrivals).sortWithinPartitions("month")
-
-    def _signed_shares(self, rows: DataFrame, sign: int) -> DataFrame:
-        signed = ((share * sign).alias(name) for name, share in self.shares().items())
-        return self.reduce(rows).select(*self.groups, *signed)
-
 
 class BookingTotals(RunningTotals):
     """Monthly reservations, occupied days and booked gross from a stream of booking deliveries."""
 
     tables = ("bookings",)
     groups = ["month"]
-    state_schema = schema_of(
-        property_id=TEXT,
-        month=DATE,
-        id=SERIAL,
-        deliveries=SERIAL,
-        num_reservations=COUNT,
-        occupied_days=COUNT,
-        gross_revenue=AMOUNT,
-    )
     totals_schema = schema_of(
         month=DATE,
         deliveries=SERIAL,
@@ -93,19 +77,15 @@ class BookingTotals(RunningTotals):
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         [bookings] = streams
-        return keyed_rows(bookings).withColumn("deliveries", F.lit(1))
+        return current_row_changes({"booked": _reduced(bookings, *BOOKING_FIGURES)}, self.buckets)
 
-    def reduce(self, rows: DataFrame) -> DataFrame:
-        current = (F.max_by(name, "id").alias(name) for name in ["id", *BOOKING_FIGURES])
-        return rows.groupBy(*FACT_KEY).agg(F.sum("deliveries").alias("deliveries"), *current)
-
-    def shares(self) -> dict[str, Column]:
+    def entries(self) -> dict[str, Column]:
+        sign = F.col("sign")
         return {
-            "deliveries": F.col("deliveries"),
-            "property_count": F.lit(1),
-            "reservations": F.col("num_reservations").cast(SERIAL),
-            "occupied_days": F.col("occupied_days").cast(SERIAL),
-            "booked_gross": F.col("gross_revenue"),
+            "property_count": sign,
+            "reservations": sign * F.col("booked.num_reservations"),
+            "occupied_days": sign * F.col("booked.occupied_days"),
+            "booked_gross": sign * F.col("booked.gross_revenue"),
         }
 
 
@@ -115,45 +95,31 @@ class RunningClose(RunningTotals):
     tables = ("bookings", "financials")
     static_tables = ("rental_properties",)
     groups = ["month", "region"]
-    state_schema = schema_of(
-        property_id=TEXT,
-        month=DATE,
-        region=TEXT,
-        booking_id=SERIAL,
-        booked=AMOUNT,
-        financial_id=SERIAL,
-        stated=AMOUNT,
-        net_revenue=AMOUNT,
-    )
     totals_schema = schema_of(
         month=DATE, region=TEXT, property_count=SERIAL, awaiting_financials=SERIAL, total_gross=TOTAL, total_net=TOTAL
     )
 
-    def __init__(self, spark: SparkSession, folder: str, properties: DataFrame):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, properties: DataFrame, buckets: int = DEFAULT_BUCKETS):
+        super().__init__(spark, folder, buckets)
         self._regions = properties.select("property_id", "region")
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        bookings, financials = map(keyed_rows, streams)
-        booked = bookings.withColumnsRenamed({"id": "booking_id", "gross_revenue": "booked"})
-        stated = financials.withColumnsRenamed({"id": "financial_id", "gross_revenue": "stated"})
-        return conform(booked, self.state_schema).unionByName(conform(stated, self.state_schema))
-
-    def reduce(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*FACT_KEY).agg(
-            *(F.max_by(name, "booking_id").alias(name) for name in ["booking_id", "booked", "region"]),
-            *(F.max_by(name, "financial_id").alias(name) for name in ["financial_id", "stated", "net_revenue"]),
-        )
-
-    def enrich(self, arrived: DataFrame) -> DataFrame:
-        """The region is logged with the row, so a share is always taken out of the region that it was put into."""
-        return arrived.drop("region").join(self._regions, "property_id")
-
-    def shares(self) -> dict[str, Column]:
-        if_booked = {
-            "property_count": F.lit(1),
-            "awaiting_financials": F.col("financial_id").isNull().cast(COUNT),
-            "total_gross": reconcile_gross(F.col("stated"), F.col("booked")),
-            "total_net": F.col("net_revenue"),
+        """The region is kept with the booking, so a share is always taken out of the region that it was put into."""
+        bookings, financials = streams
+        booked = _reduced(bookings, "gross_revenue").join(self._regions, "property_id")
+        stated = _reduced(financials, "gross_revenue", "net_revenue")
+        return current_row_changes({"booked": booked, "stated": stated}, self.buckets)
+
+    def entries(self) -> dict[str, Column]:
+        sign = F.when(F.col("booked").isNotNull(), F.col("sign"))
+        return {
+            "region": F.col("booked.region"),
+            "property_count": sign,
+            "awaiting_financials": sign * F.col("stated").isNull().cast(COUNT),
+            "total_gross": sign * reconcile_gross(F.col("stated.gross_revenue"), F.col("booked.gross_revenue")),
+            "total_net": sign * F.col("stated.net_revenue"),
         }
-        return {name: F.when(F.col("booking_id").isNotNull(), share) for name, share in if_booked.items()}
+
+
+def _reduced(deliveries: DataFrame, *figures: str) -> DataFrame:
+    return reduced_per_task(keyed_rows(deliveries).select(*FACT_KEY, "id", *figures), FACT_KEY, "id")
