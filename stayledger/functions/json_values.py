@@ -1,46 +1,84 @@
-"""Strictly typed access to JSON text, on Spark's variant type."""
+"""Strictly typed access to JSON text, in which one odd field spoils no other.
+
+Spark's variant type refuses a whole document for one repeated key or oversized value, and ``from_json`` reads ``"5"``
+and ``5`` alike. So each string and number is first rewritten as a string that tells which it was: ``"a"`` as ``":a"``
+and ``5`` as ``"5:"``. A *value* below is such a string, or the text of an object or array of them. Of a repeated key,
+the last value holds.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
+
+from stayledger.functions.csv_cells import typed_cell
+from stayledger.schemas import TEXT, schema_of
 
+# A string, which may be cut off, or a number that does not stand where a key belongs.
+_SCALAR = r'"((?:[^"\\]++|\\.)*+)"?|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?!\s*+:)'
+_MARKED = '"$2:$1"'
 
-def parse_document(text: Column) -> Column:
-    """The text as a variant, or null unless all of it is exactly one JSON value.
+_LARGEST_INT = str((1 << 31) - 1)
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": _LARGEST_INT,
+    "maxNestingDepth": _LARGEST_INT,
+    "columnNameOfCorruptRecord": "unreadable",
+}
 
-    Spark stops reading after the first value and ignores the rest. Parsing ``[text, checksum]`` instead proves
-    that nothing follows: only then does the checksum come out as the second and last element.
+
+def parse_object(text: Column, *names: str) -> Column:
+    """A struct of the named fields' values, or null unless all of ``text`` is exactly one JSON object.
+
+    Spark stops reading after the first value. So the text is followed by an object with an unmarked key, which no text
+    can forge: only if nothing else comes between is that the second and last element.
     """
-    checksum = F.xxhash64(text).cast("string")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), checksum, F.lit('"]')))
-    complete = F.filter(
-        F.array(array_at(wrapped, "$")),
-        lambda parts: (F.size(parts) == 2) & (F.get(parts, 1).try_cast("string") == checksum),
-    )
-    return F.get(F.get(complete, 0), 0)
+    wrapped = F.concat(F.lit('{"parts":['), F.regexp_replace(text, _SCALAR, _MARKED), F.lit(',{"end":""}]}'))
+    parsed = F.from_json(wrapped, schema_of(parts=ArrayType(_marked(names).add("end", TEXT)), unreadable=TEXT), _STRICT)
+
+    def if_complete(document: Column) -> Column:
+        ends_next = F.get(document["parts"], 1)["end"].isNotNull()
+        return F.when(document["unreadable"].isNull() & ends_next, F.get(document["parts"], 0).dropFields("end"))
+
+    return _unmarked(F.transform(F.array(parsed), if_complete)[0], names)
+
+
+def fields_of(value: Column, *names: str) -> Column:
+    """A struct of the named fields' values, or null if ``value`` is no object."""
+    return _unmarked(_parsed_if(value, "{", _marked(names)), names)
+
+
+def elements_of(value: Column) -> Column:
+    """The values in an array, or null if ``value`` is none."""
+    return _parsed_if(value, "[", ArrayType(TEXT))
 
 
-def array_at(value: Column, path: str) -> Column:
-    """The elements of the JSON array at ``path``, or null if anything else is there."""
-    return F.try_variant_get(value, path, "array<variant>")
+def as_string(value: Column) -> Column:
+    """The decoded JSON string, or null if ``value`` is anything else."""
+    return F.when(value.startswith(":"), F.substr(value, F.lit(2)))
 
 
-def string_at(value: Column, path: str) -> Column:
-    """The JSON string at ``path``, or null if anything else is there."""
-    return F.when(_kind_at(value, path) == "STRING", F.try_variant_get(value, path, "string"))
+def as_number(value: Column, data_type: DataType) -> Column:
+    """The JSON number cut to a count or rounded to an amount; null if ``value`` is none or too large."""
+    digits = F.when(value.endswith(":"), F.substring_index(value, ":", 1))
+    # The magnitude is looked at first, since a decimal with a huge exponent takes very long to round.
+    magnitude = F.abs(digits.try_cast("double"))
+    with_exponent = F.when(magnitude < 1e-3, 0).when(magnitude < 1e19, digits.try_cast("decimal(38,18)"))
+    return F.coalesce(typed_cell(digits, data_type), with_exponent.try_cast(data_type))
 
 
-def number_at(value: Column, path: str, data_type: DataType) -> Column:
-    """The JSON number at ``path``, cut to an integer or rounded to a decimal type; null if none or too large."""
-    is_number = F.substring_index(_kind_at(value, path), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-    return F.when(is_number, F.try_variant_get(value, path, data_type.simpleString()))
+def _parsed_if(value: Column, opening: str, schema: DataType) -> Column:
+    # Unlike a condition, a filter mentions the value only once, and computing it may mean parsing a whole body.
+    return F.from_json(F.get(F.filter(F.array(value), lambda text: text.startswith(opening)), 0), schema, _STRICT)
 
 
-def _kind_at(value: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(value, path, "variant"))
+def _marked(names: Sequence[str]) -> StructType:
+    return schema_of(**{f":{name}": TEXT for name in names})
 
 
-def is_object(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "map<string,variant>").isNotNull()
+def _unmarked(fields: Column, names: Sequence[str]) -> Column:
+    return fields.cast(schema_of(**dict.fromkeys(names, TEXT)))

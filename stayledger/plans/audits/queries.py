@@ -12,7 +12,7 @@ from stayledger.operators.current import months_of
 from stayledger.operators.exports import judge_files, sound_records
 from stayledger.schemas import CONSOLIDATED, FACT_KEY
 from stayledger.sources.dropped_files import Drop
-from stayledger.sources.payloads import feed_bookings
+from stayledger.sources.payloads import feed_bookings, open_feed_payloads
 from stayledger.sources.portfolio import Portfolio
 from stayledger.sources.tables import read_table
 from stayledger.workspace import materialize
@@ -91,7 +91,7 @@ def gross_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a close from the feed and one from the delivered bookings would differ, in the months of the feed."""
-    fed = materialize(feed_bookings(read_table(spark, data_dir, "feed_payloads")))
+    fed = materialize(feed_bookings(open_feed_payloads(read_table(spark, data_dir, "feed_payloads"))))
     return reconciliation.feed_reconciliation(fed, Portfolio(spark, data_dir).for_months(months_of(fed)).bookings())
 
 

@@ -41,7 +41,7 @@ BUSY_OR_UNPRICED_BOOKINGS = 'SELECT * FROM "bookings" WHERE "occupied_days" >= 1
 
 def ingest_booking_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed booking records from the stored feed responses. Unusable responses give none."""
-    return payloads.feed_records(read_table(spark, data_dir, "feed_payloads").distinct())
+    return payloads.feed_records(payloads.open_feed_payloads(read_table(spark, data_dir, "feed_payloads"))).distinct()
 
 
 def extract_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.functions.json_values import array_at, is_object, number_at, parse_document, string_at
+from stayledger.functions.json_values import as_number, as_string, elements_of, fields_of, parse_object
 from stayledger.functions.months import month_to_date
 from stayledger.functions.text import strip
 from stayledger.operators.current import latest_rows
@@ -16,21 +16,27 @@ FEED_ORDER = ["fetched_at", "payload_id", "record_no"]
 
 
 def open_feed_payloads(payloads: DataFrame) -> DataFrame:
-    """Add each response's ``month`` and ``records``, and the ``problem`` that makes it unusable, if any."""
+    """Parse each body once, into ``month``, ``records`` and the ``problem`` that makes it unusable, if any.
+
+    Only an unusable response keeps its ``body``, so that it can be looked into and fetched again.
+    """
+
+    def record(element: Column) -> Column:
+        return fields_of(element, "property_id", *BOOKING_FIGURES)
+
     document = F.col("document")
-    opened = payloads.withColumn("document", parse_document(F.col("body"))).withColumns(
+    opened = payloads.withColumn("document", parse_object(F.col("body"), "yearMonth", "records")).withColumns(
         {
-            "is_object": is_object(document),
-            "month": month_to_date(string_at(document, "$.yearMonth")),
-            "records": array_at(document, "$.records"),
+            "month": month_to_date(as_string(document["yearMonth"])),
+            "records": F.transform(elements_of(document["records"]), record),
         }
     )
     problem = (
-        F.when(~F.col("is_object"), "bad_body")
+        F.when(document.isNull(), "bad_body")
         .when(F.col("month").isNull(), "bad_month")
         .when(F.col("records").isNull(), "no_records")
     )
-    return opened.withColumn("problem", problem).drop("document", "is_object")
+    return opened.withColumns({"problem": problem, "body": F.when(problem.isNotNull(), F.col("body"))}).drop("document")
 
 
 def extract_payload_fields(payloads: DataFrame) -> DataFrame:
@@ -39,17 +45,11 @@ def extract_payload_fields(payloads: DataFrame) -> DataFrame:
     return opened.select("payload_id", "fetched_at", "month", "element_count", "problem").distinct()
 
 
-def unusable_feed_payloads(payloads: DataFrame) -> DataFrame:
-    """The responses that give no records, whole and with their ``problem``, so that they can be fetched again."""
-    unusable = open_feed_payloads(payloads).where(F.col("problem").isNotNull())
-    return unusable.select("payload_id", "fetched_at", "problem", "body").distinct()
-
-
-def feed_records(payloads: DataFrame) -> DataFrame:
+def feed_records(opened: DataFrame) -> DataFrame:
     """One typed booking record per array element that names a property. A repeated response repeats them."""
     usable_records = F.when(F.col("month").isNotNull(), F.col("records"))
     # The outer form keeps the optimizer from adding an emptiness filter that would parse every body again.
-    elements = open_feed_payloads(payloads).select(
+    elements = opened.select(
         "payload_id", "fetched_at", "month", F.posexplode_outer(usable_records).alias("position", "record")
     )
     record, bookings = F.col("record"), INPUT_TABLES["bookings"]
@@ -57,15 +57,15 @@ def feed_records(payloads: DataFrame) -> DataFrame:
         "payload_id",
         (F.col("position") + 1).alias("record_no"),
         "fetched_at",
-        string_at(record, "$.property_id").alias("property_id"),
+        as_string(record["property_id"]).alias("property_id"),
         "month",
-        *(number_at(record, f"$.{name}", bookings[name].dataType).alias(name) for name in BOOKING_FIGURES),
+        *(as_number(record[name], bookings[name].dataType).alias(name) for name in BOOKING_FIGURES),
     ).where(F.col("property_id").isNotNull())
 
 
-def feed_bookings(payloads: DataFrame) -> DataFrame:
+def feed_bookings(opened: DataFrame) -> DataFrame:
     """The newest feed record per property and month."""
-    return latest_rows(feed_records(payloads), FACT_KEY, FEED_ORDER)
+    return latest_rows(feed_records(opened), FACT_KEY, FEED_ORDER)
 
 
 def completion_statements(completions: DataFrame) -> DataFrame:
@@ -74,10 +74,13 @@ def completion_statements(completions: DataFrame) -> DataFrame:
     Copies are merged last, so that the statement is shuffled and not the much longer response.
     """
     document, statement = F.col("document"), F.col("sql_text")
-    outcome = F.when(statement.isNotNull(), "ok").when(is_object(document), "no_content").otherwise("bad_body")
+    first_choice = F.get(elements_of(document["choices"]), 0)
+    content = fields_of(fields_of(first_choice, "message")["message"], "content")["content"]
+    outcome = F.when(statement.isNotNull(), "ok").when(document.isNotNull(), "no_content").otherwise("bad_body")
     return (
-        completions.withColumn("document", parse_document(F.col("body")))
-        .withColumn("sql_text", strip(string_at(document, "$.choices[0].message.content")))
+        completions.withColumn("document", parse_object(F.col("body"), "choices"))
+        .withColumn("sql_text", content)
+        .withColumn("sql_text", strip(as_string(statement)))
         .withColumn("outcome", outcome)
         .drop("document", "body")
         .dropDuplicates(["completion_id"])

@@ -122,22 +122,39 @@ def test_counts_are_cut_and_amounts_rounded(spark):
 
 
 def test_a_json_document_must_be_complete_and_alone(spark):
-    incomplete = ['{"a": "x"', '{"a": "x"} y', '{"a": "x"},1', '{"a": "x"}]', '{"a": "x"},"1"]', "", None]
-    expected = {' {"a": "x"}\n': "x", '{"a": 1}': None, **dict.fromkeys(incomplete)}
+    incomplete = ['{"a": "x"', '{"a": "x"} y', '{"a": "x"},1', '{"a": "x"}]', '{"a": "x"},"1"]', '{"a": "x}', "", None]
+    forged = ['{"a": "x"},{"end": ""}]}', '{"a": "x"},{}', '[{"a": "x"}]', "null"]
+    lenient = ["{'a': 'x'}", *(f'{{"a": "x", "b": {odd}}}' for odd in ("NaN", "01", "1.", "[tru]", "{1: 2}", r'"\q"'))]
+    expected = {' {"a": "x"}\n': "x", '{"a": 1}': None, **dict.fromkeys(incomplete + forged + lenient)}
 
     def field(body):
-        return json_values.string_at(json_values.parse_document(body), "$.a")
+        return json_values.as_string(json_values.parse_object(body, "a")["a"])
 
     assert evaluate_text(spark, field, expected) == expected
 
 
-def test_only_json_numbers_are_numbers(spark):
-    expected = {"1.005": amount("1.01"), "1e2": amount(100), **dict.fromkeys(['"5"', "true", "[5]", "1e30", "null"])}
+def test_json_strings_are_decoded_and_the_last_of_a_repeated_key_holds(spark):
+    expected = {r'{"a": ":5: \"é\\"}': ':5: "é\\', '{"a": ""}': "", '{"a": [], "a": "y"}': "y"}
+
+    def field(body):
+        return json_values.as_string(json_values.parse_object(body, "a")["a"])
+
+    assert evaluate_text(spark, field, expected) == expected
 
-    def number(body):
-        return json_values.number_at(json_values.parse_document(body), "$", AMOUNT)
 
-    assert evaluate_text(spark, number, expected) == expected
+def test_only_json_numbers_are_numbers(spark):
+    def number(data_type):
+        def read(text):
+            body = F.concat(F.lit('{"a":'), text, F.lit("}"))
+            return json_values.as_number(json_values.parse_object(body, "a")["a"], data_type)
+
+        return read
+
+    unreadable = dict.fromkeys(['"5"', '"5:"', "true", "[5]", "1e30", "1e999999999", "null"])
+    amounts = {"1.005": amount("1.01"), "1e2": 100, "1e-999999999": 0, "9" * 16 + ".99": amount("9" * 16 + ".99")}
+    assert evaluate_text(spark, number(AMOUNT), amounts | unreadable) == amounts | unreadable
+    counts = {"-2.9": -2, "2." + "9" * 40: 2, "29E-1": 2, "2147483648": None}
+    assert evaluate_text(spark, number(COUNT), counts | unreadable) == counts | unreadable
 
 
 def test_respellings_fold_to_one_form(spark):
