@@ -1,16 +1,13 @@
-"""The keyed merge behind every upsert. Both sides have the same columns and one row per key.
-
-It is written as an update and an insert, not as one full outer join, so that a small incoming side can be broadcast
-and the stored rows are then not shuffled at all.
-"""
+"""The keyed merge behind every upsert. Both sides have the same columns and one row per key."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from stayledger.functions.money import or_zero
 from stayledger.functions.months import month_number, timestamp_literal
@@ -20,39 +17,35 @@ _IDS_PER_MONTH = 1 << 38
 _ID_LANES = 1 << 16
 
 
-def merge_by_key(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """Update known keys, insert new ones and delete nothing. Repeating or reordering merges changes no outcome."""
-    return apply_updates(stored, incoming, keys, version).unionByName(new_rows(stored, incoming, keys))
-
-
-def apply_updates(
+def changed_rows(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], version: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The stored rows, with all values of a key but those in ``keep`` replaced by the incoming ones, even by null.
+    """The incoming rows that must be written, each marked in ``is_new``. Repeating or reordering merges is harmless.
 
-    A stored row that is greater in the ``version`` columns stays as it is.
+    A known key has all values but those in ``keep`` replaced, even by null, unless its stored row is equal, or greater
+    in the ``version`` columns. Nothing is ever deleted.
     """
-    values = [name for name in stored.columns if name not in (*keys, *keep)]
-    paired = stored.join(incoming.select(*keys, F.struct(*values).alias("new")), list(keys), "left")
-    new = F.col("new")
-    is_replaced = new.isNotNull() & (F.struct(*(new[name].alias(name) for name in version)) >= F.struct(*version))
-    winner = F.when(is_replaced, new).otherwise(F.struct(*values))
-    return paired.select(*keys, *keep, winner.alias("winner")).select(*keys, *keep, "winner.*")
 
+    def comparable(name: str) -> Column:
+        is_map = isinstance(incoming.schema[name].dataType, MapType)
+        return (F.sort_array(F.map_entries(name)) if is_map else F.col(name)).alias(name)
 
-def new_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The incoming rows whose key is not stored."""
-    return incoming.join(stored.join(incoming, list(keys), "left_semi"), list(keys), "left_anti")
+    values = F.struct(*(comparable(name) for name in incoming.columns if name not in (*keys, *keep)))
+    held = F.struct(F.struct(*version).alias("version"), values.alias("values"), *keep)
+    paired, old = incoming.join(stored.select(*keys, held.alias("old")), list(keys), "left"), F.col("old")
+    changed = paired.where(old.isNull() | ((F.struct(*version) >= old["version"]) & (values != old["values"])))
+    return changed.withColumns({"is_new": old.isNull(), **{name: old[name] for name in keep}}).drop("old")
 
 
 def stamp_inserts(rows: DataFrame, stored: DataFrame, now: datetime) -> DataFrame:
-    """Give new rows their ``created_at`` and, if they are facts, an ``id``. ``stored`` must hold their months.
+    """Give the new ones of changed rows a ``created_at`` and, for facts, an ``id``. ``stored`` must hold their months.
 
     Deliveries number their rows upward. These ids count downward instead, in a range far below zero for each month,
     so other months need not be read. Properties are hashed into lanes that are numbered in parallel and interleaved:
     ids are unique without a global sort, and a retried task hands out the same ones.
     """
-    stamped = rows.withColumn("created_at", timestamp_literal(now))
+    is_new = F.col("is_new")
+    stamped = rows.withColumn("created_at", F.when(is_new, timestamp_literal(now)).otherwise(F.col("created_at")))
     if "id" not in stored.columns:
         return stamped
     handed_out = stored.where(F.col("id") < -_IDS_PER_MONTH)
@@ -60,4 +53,5 @@ def stamp_inserts(rows: DataFrame, stored: DataFrame, now: datetime) -> DataFram
     lane = F.pmod(F.xxhash64("property_id"), F.lit(_ID_LANES))
     turn = F.row_number().over(Window.partitionBy("month", lane).orderBy("property_id")).cast("long")
     serial = last_serial + turn * _ID_LANES - lane
-    return stamped.withColumn("id", -(month_number(F.col("month")) * _IDS_PER_MONTH + serial))
+    new_id = -(month_number(F.col("month")) * _IDS_PER_MONTH + serial)
+    return stamped.withColumn("id", F.when(is_new, new_id).otherwise(F.col("id")))

@@ -30,6 +30,10 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._handle))
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._files.getContentSummary(self._handle).getLength()
+
     def make_folder(self) -> None:
         if not self._files.mkdirs(self._handle):
             raise OSError(f"Could not create {self.path}")

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from stayledger.operators.merge import merge_by_key
 from stayledger.schemas import AMOUNT, COUNT, DATE, FACT_KEY, SERIAL, TEXT, TIMESTAMP, schema_of
-from stayledger.sources.partitioned_table import PartitionedTable
-from stayledger.sources.payloads import FEED_ORDER, feed_bookings, unusable_feed_payloads
+from stayledger.sources.keyed_table import KeyedTable
+from stayledger.sources.payloads import FEED_ORDER, feed_bookings, open_feed_payloads
 from stayledger.streaming.batch_log import BatchLog
 from stayledger.streaming.job import StreamJob
+from stayledger.workspace import materialize, scratch_folder
 
 _BOOKINGS = schema_of(
     property_id=TEXT,
@@ -33,12 +31,14 @@ class FeedUpsert(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._bookings = PartitionedTable(spark, f"{folder}/bookings", _BOOKINGS, "month")
+        self._bookings = KeyedTable(spark, f"{folder}/bookings", _BOOKINGS, FACT_KEY, "month")
         self._unusable = BatchLog(spark, f"{folder}/unusable", _UNUSABLE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._unusable.write(batch_id, unusable_feed_payloads(batch))
-        self._bookings.merge(feed_bookings(batch), partial(merge_by_key, keys=FACT_KEY, version=FEED_ORDER))
+        with scratch_folder(self.spark) as scratch:
+            opened = materialize(open_feed_payloads(batch), scratch)
+            self._unusable.write(batch_id, opened.dropna(subset="problem"))
+            self._bookings.merge(feed_bookings(opened), version=FEED_ORDER)
 
     def result(self) -> DataFrame:
         return self._bookings.read().drop("record_no")
