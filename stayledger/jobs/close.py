@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,39 +12,45 @@ from stayledger.operators.close import STANDING_REGION, monthly_close, negative_
 from stayledger.operators.current import months_of
 from stayledger.operators.report import REPORTED_COLUMNS, monthly_report
 from stayledger.sources.close_exports import write_consolidated_csv, write_feedbacks_csv, write_reports
-from stayledger.sources.payloads import feed_bookings
+from stayledger.sources.payloads import feed_bookings, open_feed_payloads
 from stayledger.sources.portfolio import Portfolio
 from stayledger.workspace import materialize
 
 
 def run_close(portfolio: Portfolio, output_dir: str, generated_at: datetime, month: str | None = None) -> DataFrame:
-    """Close one month, or all, and write both exports and the report of each. Returns the close."""
+    """Close one month, or all of the portfolio's, and write both exports and the report of each. Returns the close."""
     portfolio = portfolio.for_month(month)
+    months = portfolio.months or ()
     close, _ = concurrently(
         portfolio.spark,
-        lambda: publish_close(portfolio.close(), output_dir, generated_at),
-        lambda: export_feedbacks(portfolio.feedbacks(), output_dir),
+        lambda: publish_close(portfolio.close(), output_dir, generated_at, months),
+        lambda: export_feedbacks(portfolio.feedbacks(), output_dir, months),
     )
     return close
 
 
+def close_late_months(portfolio: Portfolio, output_dir: str, generated_at: datetime, since: datetime) -> DataFrame:
+    """Close again the months for which anything was delivered at or after ``since``, and leave the others alone."""
+    return run_close(portfolio.for_months(portfolio.late_months(since)), output_dir, generated_at)
+
+
 def run_workflow(
     portfolio: Portfolio, payloads: DataFrame, output_dir: str, generated_at: datetime, region: str = STANDING_REGION
 ) -> DataFrame:
     """Close the months that the bookings feed names, publish them, and then list the region's negative margins."""
-    bookings = materialize(feed_bookings(payloads))
-    financials = portfolio.for_months(months_of(bookings)).financials()
-    close = monthly_close(portfolio.properties(), bookings, financials)
-    return negative_margin(publish_close(close, output_dir, generated_at), region)
+    bookings = materialize(feed_bookings(open_feed_payloads(payloads)))
+    months = months_of(bookings)
+    close = monthly_close(portfolio.properties(), bookings, portfolio.for_months(months).financials())
+    return negative_margin(publish_close(close, output_dir, generated_at, months), region)
 
 
-def publish_close(close: DataFrame, output_dir: str, generated_at: datetime) -> DataFrame:
+def publish_close(close: DataFrame, output_dir: str, generated_at: datetime, months: Sequence[str] = ()) -> DataFrame:
     """Compute a close once, so that its export, its report and the returned rows cannot disagree."""
     close = materialize(close)
     concurrently(
         close.sparkSession,
-        lambda: write_consolidated_csv(close, output_dir),
-        lambda: write_reports(monthly_report(close, generated_at), output_dir),
+        lambda: write_consolidated_csv(close, output_dir, months),
+        lambda: write_reports(monthly_report(close, generated_at), output_dir, months),
     )
     return close
 
@@ -55,6 +62,6 @@ def publish_reports(close: DataFrame, output_dir: str, generated_at: datetime) -
     return lines
 
 
-def export_feedbacks(feedbacks: DataFrame, output_dir: str) -> None:
+def export_feedbacks(feedbacks: DataFrame, output_dir: str, months: Sequence[str] = ()) -> None:
     """Export current feedback as it is, joined to nothing."""
-    write_feedbacks_csv(render_complaints(feedbacks), output_dir)
+    write_feedbacks_csv(render_complaints(feedbacks), output_dir, months)

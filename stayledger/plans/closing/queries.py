@@ -41,7 +41,7 @@ def rerun_month_close(
     """Export all months as they stood at the first run, close one again with its late rows, and total the files."""
     portfolio, output_dir = Portfolio(spark, data_dir), new_folder(spark, "close")
     write_consolidated_csv(portfolio.as_of(first_run).close(), output_dir)
-    write_consolidated_csv(portfolio.for_month(month).close(), output_dir)
+    write_consolidated_csv(portfolio.for_month(month).close(), output_dir, [month])
     written = read_close_export(spark, output_dir, CONSOLIDATED)
     return written.groupBy("month").agg(F.count("*").alias("row_count"), report.total_gross(), report.total_net())
 

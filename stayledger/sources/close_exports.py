@@ -1,12 +1,15 @@
 """The files that a close publishes: ``<output>/<dataset>/period=<yyyy-MM>/part-*``.
 
 Writing a month replaces that month's folder when the job commits and leaves all other months alone. A month
-without rows gets no folder.
+without rows gets no folder. If such a month is among the ``months`` that a run set out to write and has files from an
+earlier run, they are replaced by an empty one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.functions.csv_cells import typed_cell
@@ -19,6 +22,7 @@ REPORTS = "reports"
 FEEDBACK_EXPORT_COLUMNS = ["property_id", "month", "avg_rating", "complaint_categories"]
 
 _PERIOD = "period"
+_ORIGIN = {"file_id": SERIAL, "modified_at": TIMESTAMP, "line_no": SERIAL}
 _CSV_FORMAT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -31,21 +35,25 @@ _CSV_FORMAT = {
 _ROWS_PER_FILE = 1_000_000
 
 
-def write_consolidated_csv(close: DataFrame, output_dir: str) -> None:
+def write_consolidated_csv(close: DataFrame, output_dir: str, months: Sequence[str] = ()) -> None:
     """Export the 17-column close."""
-    _write_csv(close.select(*CONSOLIDATED.schema.names), f"{output_dir}/{CONSOLIDATED.name}")
+    _write_csv(close.select(*CONSOLIDATED.schema.names), f"{output_dir}/{CONSOLIDATED.name}", months)
 
 
-def write_feedbacks_csv(feedbacks: DataFrame, output_dir: str) -> None:
+def write_feedbacks_csv(feedbacks: DataFrame, output_dir: str, months: Sequence[str] = ()) -> None:
     """Export ratings and complaint text. Summaries are not exported."""
-    _write_csv(feedbacks.select(*FEEDBACK_EXPORT_COLUMNS), f"{output_dir}/{FEEDBACKS.name}")
+    _write_csv(feedbacks.select(*FEEDBACK_EXPORT_COLUMNS), f"{output_dir}/{FEEDBACKS.name}", months)
 
 
-def write_reports(lines: DataFrame, output_dir: str) -> None:
+def write_reports(lines: DataFrame, output_dir: str, months: Sequence[str] = ()) -> None:
     """Write each month's dozen report lines, in order, as one text file."""
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n")
     pages = lines.groupBy(month_key(F.col("month")).alias(_PERIOD)).agg(text.alias("text"))
-    _replacing_periods(pages).text(f"{output_dir}/{REPORTS}")
+    _replace_periods(pages, f"{output_dir}/{REPORTS}", months, format="text")
+
+
+def has_close_export(spark: SparkSession, output_dir: str, month: str | None = None) -> bool:
+    return any(_periods(spark, output_dir, dataset, month) for dataset in (CONSOLIDATED, FEEDBACKS))
 
 
 def read_close_export(spark: SparkSession, output_dir: str, dataset: Dataset, month: str | None = None) -> DataFrame:
@@ -54,37 +62,53 @@ def read_close_export(spark: SparkSession, output_dir: str, dataset: Dataset, mo
     Next to the dataset's typed columns the rows carry ``absent``, ``file_id``, ``modified_at`` and ``line_no``
     (which only orders the rows of a file), so they load like the files that offices drop.
     """
+    if not (periods := _periods(spark, output_dir, dataset, month)):
+        return _typed(empty_table(spark, dataset.schema), dataset)
+    written = spark.read.options(**_CSV_FORMAT, multiLine=True, enforceSchema=False).csv(periods)
+    return _typed(_with_file(written).withColumn("line_no", F.monotonically_increasing_id()), dataset)
+
+
+def stream_close_export(spark: SparkSession, output_dir: str, dataset: Dataset) -> DataFrame:
+    """The same rows, with their ``dataset`` and no ``line_no``, as a stream. A replaced month has new file names."""
+    columns = FEEDBACK_EXPORT_COLUMNS if dataset == FEEDBACKS else dataset.schema.names
+    reader = spark.readStream.schema(schema_of(**dict.fromkeys(columns, TEXT)))
+    # By default Spark would skip files that are over a week older than the newest.
+    reader = reader.options(**_CSV_FORMAT, multiLine=True, enforceSchema=False, maxFileAge="36500d")
+    written = reader.csv(f"{output_dir}/{dataset.name}/{_PERIOD}=*")
+    return _typed(_with_file(written), dataset).withColumn("dataset", F.lit(dataset.name))
+
+
+def _periods(spark: SparkSession, output_dir: str, dataset: Dataset, month: str | None) -> list[str]:
     folder = Location(spark, f"{output_dir}/{dataset.name}")
-    periods = [name for name in folder.names() if name.startswith(f"{_PERIOD}={month or ''}")]
-    origin = {"file_id": SERIAL, "modified_at": TIMESTAMP, "line_no": SERIAL}
-    text_schema = schema_of(**origin, **dict.fromkeys(dataset.schema.names, TEXT))
-    if periods:
-        path = f"{folder.path}/{periods[0]}" if month else folder.path
-        written = spark.read.options(**_CSV_FORMAT, multiLine=True, enforceSchema=False).csv(path)
-        header = written.columns
-        located = written.withColumns(
-            {
-                "file_id": F.xxhash64("_metadata.file_path"),
-                "modified_at": to_utc_clock(F.col("_metadata.file_modification_time")),
-                "line_no": F.monotonically_increasing_id(),
-            }
-        )
-        cells = conform(located, text_schema)
-    else:
-        header, cells = dataset.schema.names, empty_table(spark, text_schema)
+    return [f"{folder.path}/{name}" for name in folder.names() if name.startswith(f"{_PERIOD}={month or ''}")]
+
+
+def _with_file(written: DataFrame) -> DataFrame:
+    modified_at = to_utc_clock(F.col("_metadata.file_modification_time"))
+    return written.withColumns({"file_id": F.xxhash64("_metadata.file_path"), "modified_at": modified_at})
+
+
+def _typed(written: DataFrame, dataset: Dataset) -> DataFrame:
+    cells = conform(written, schema_of(**_ORIGIN, **dict.fromkeys(dataset.schema.names, TEXT)))
     return cells.select(
-        *origin,
-        F.array_except(F.lit(dataset.schema.names), F.lit(header)).alias("absent"),
+        *_ORIGIN,
+        F.array_except(F.lit(dataset.schema.names), F.lit(written.columns)).alias("absent"),
         *(typed_cell(F.col(field.name), field.dataType).alias(field.name) for field in dataset.schema),
     )
 
 
-def _write_csv(rows: DataFrame, path: str) -> None:
+def _write_csv(rows: DataFrame, path: str, months: Sequence[str]) -> None:
     label = month_key(F.col("month"))
     # Rebalancing gathers a small month into one file and spreads a large one over many tasks.
     by_period = rows.withColumns({"month": label, _PERIOD: label}).hint("rebalance", _PERIOD)
-    _replacing_periods(by_period).options(**_CSV_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
+    _replace_periods(by_period, path, months, format="csv", **_CSV_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE)
 
 
-def _replacing_periods(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_PERIOD)
+def _replace_periods(rows: DataFrame, path: str, months: Sequence[str], **options: object) -> None:
+    folders = [Location(rows.sparkSession, f"{path}/{_PERIOD}={month}") for month in months]
+    earlier = [folder.names() for folder in folders]
+    rows.write.save(path, mode="overwrite", partitionBy=_PERIOD, partitionOverwriteMode="dynamic", **options)
+    # Every write names its files anew, so a folder with the same names as before got no rows.
+    for folder, names in zip(folders, earlier, strict=True):
+        if names and folder.names() == names:
+            rows.drop(_PERIOD).limit(0).write.save(folder.path, mode="overwrite", **options)

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayledger.functions.months import checked_month, month_key, timestamp_literal
+from stayledger.functions.months import checked_month, is_month_label, month_key, timestamp_literal
 from stayledger.operators import close
 from stayledger.operators.current import current_rows, keyed_rows
 from stayledger.operators.integrity import stack_tables
@@ -28,6 +28,7 @@ class Portfolio:
     data_dir: str
     months: tuple[str, ...] | None = None
     cutoff: datetime | None = None
+    with_undated: bool = False
 
     def for_months(self, months: Iterable[str]) -> Portfolio:
         """Only the deliveries for the given ``yyyy-MM`` months."""
@@ -37,9 +38,9 @@ class Portfolio:
         """Only the deliveries for one month. ``None`` narrows nothing."""
         return self if month is None else self.for_months([month])
 
-    def as_of(self, cutoff: datetime | None) -> Portfolio:
-        """Only the deliveries that had arrived before ``cutoff``."""
-        return replace(self, cutoff=cutoff)
+    def as_of(self, cutoff: datetime | None, with_undated: bool = False) -> Portfolio:
+        """Only the deliveries that had arrived before ``cutoff`` and, if asked, those without a time of arrival."""
+        return replace(self, cutoff=cutoff, with_undated=with_undated)
 
     def properties(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "rental_properties")
@@ -50,7 +51,8 @@ class Portfolio:
         if self.months is not None:
             rows = rows.where(F.col("month").isin(list(self.months)))
         if self.cutoff is not None:
-            rows = rows.where(F.col("created_at") < timestamp_literal(self.cutoff))
+            in_time = F.col("created_at") < timestamp_literal(self.cutoff)
+            rows = rows.where(in_time | F.col("created_at").isNull() if self.with_undated else in_time)
         return rows
 
     def all_deliveries(self) -> DataFrame:
@@ -75,6 +77,12 @@ class Portfolio:
     def view(self) -> DataFrame:
         return close.monthly_consolidated(self.properties(), self.bookings(), self.financials(), self.feedbacks())
 
+    def late_months(self, since: datetime) -> list[str]:
+        """The labels of the valid months that any delivery at or after ``since`` names."""
+        late = self.all_deliveries().where(F.col("created_at") >= timestamp_literal(since))
+        labels = late.select("month").where(is_month_label(F.col("month"))).distinct()
+        return sorted(label for (label,) in labels.collect())
+
     def last_closed_month(self) -> str | None:
         """The label of the greatest month in the close, found from the booking keys alone."""
         last_booked = keyed_rows(self.deliveries("bookings")).groupBy("property_id").agg(F.max("month").alias("month"))

@@ -134,6 +134,18 @@ def test_a_rerun_replaces_its_month_and_no_other(spark, portfolio, tmp_path):
     assert november and november.items() <= data_files(output).items()
 
 
+def test_a_month_that_closes_empty_replaces_its_earlier_files(spark, portfolio, empty_dir, tmp_path):
+    output = tmp_path / "output"
+    run_close(portfolio, str(output), NOW)
+    november = {path: time for path, time in data_files(output).items() if "2025-11" in path}
+    assert run_close(Portfolio(spark, empty_dir), str(output), NOW, "2025-12").isEmpty()
+
+    lines_left = {path.parts[-3]: len(path.read_bytes().splitlines()) for path in output.glob("*/*2025-12/part-*")}
+    assert lines_left == {"consolidated": 1, "feedbacks": 1, "reports": 0}
+    assert november and november.items() <= data_files(output).items()
+    assert set(rows_of(read_close_export(spark, str(output), CONSOLIDATED), "month")) == {(NOVEMBER,)}
+
+
 def test_any_text_survives_the_export(spark, tmp_path):
     # Awkward names made up for the test.
     names = ["#a", " b ", '"', '""', ",", 'c\\"', "d\ne", "f\r\ng", "h\ri", "\n", "\x00j", "\ufeffk", "ç" * 50_000]
