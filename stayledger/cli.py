@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -16,6 +17,7 @@ from stayledger.jobs import chat, close, load, publish
 from stayledger.operators.close import STANDING_REGION, last_month, negative_margin
 from stayledger.plans.catalog import NAMED_QUERIES
 from stayledger.session import build_session
+from stayledger.sources.close_exports import has_close_export
 from stayledger.sources.dropped_files import Drop
 from stayledger.sources.jdbc import Database
 from stayledger.sources.portfolio import Portfolio
@@ -25,8 +27,8 @@ from stayledger.streaming.alerts import LossAlerts
 from stayledger.streaming.chat import ChatSessions, HourlyGuardCounts
 from stayledger.streaming.feed import FeedUpsert
 from stayledger.streaming.job import read_stream
-from stayledger.streaming.load import IncrementalLoad, watch_drop_folder
-from stayledger.streaming.totals import BookingTotals, RunningClose
+from stayledger.streaming.load import CloseExportLoad, DropFolderLoad
+from stayledger.streaming.totals import DEFAULT_BUCKETS, BookingTotals, RunningClose, RunningTotals
 from stayledger.workspace import discard_working_files
 
 _SHOWN_ROWS = 40
@@ -56,6 +58,9 @@ _ARGUMENTS = {
     "--run-date": {"type": date.fromisoformat, "help": "take the month before this day (default: the last stored)"},
     "--database": {"help": "also keep the tables and the view in the catalog under this name"},
     "--interval": {"help": "keep running with a batch every so often, e.g. '5 minutes' (default: catch up and stop)"},
+    "--every": {"type": float, "help": "keep running and look again after so many seconds (default: look once)"},
+    "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "for totals, about one per thousand properties"},
+    "--late-since": {"type": datetime.fromisoformat, "help": "only the months with deliveries from this time on"},
     "--since": {"type": datetime.fromisoformat, "help": "skip rows that had arrived by this time of an earlier run"},
     "--connection": {"type": Path, "help": "JSON file of JDBC properties, such as user and password"},
     "--save": {"help": f"write the whole result to this new Parquet folder (default: show {_SHOWN_ROWS} rows)"},
@@ -64,7 +69,11 @@ _ARGUMENTS = {
 
 def _close(spark: SparkSession, args: Namespace) -> None:
     """Close the months and write their CSV exports and reports."""
-    close.run_close(Portfolio(spark, args.data), args.exports, datetime.now(UTC), args.month)
+    portfolio = Portfolio(spark, args.data).for_month(args.month)
+    if args.late_since:
+        close.close_late_months(portfolio, args.exports, datetime.now(UTC), args.late_since)
+    else:
+        close.run_close(portfolio, args.exports, datetime.now(UTC))
 
 
 def _workflow(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -81,8 +90,10 @@ def _fill(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _load_month(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Load each office's exports for one month and report every file's verdict."""
+    """Load one month's exports, the close's own and each office's, and report the offices' verdicts."""
     store = Store(spark, args.store, args.database)
+    if has_close_export(spark, args.drop, args.month):
+        load.load_close_exports(store, args.drop, datetime.now(UTC), args.month)
     return load.load_month(store, Drop.read(spark, args.drop), args.month, datetime.now(UTC))
 
 
@@ -98,10 +109,21 @@ def _load_close(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Load dropped exports as they arrive."""
-    job = IncrementalLoad(Store(spark, args.store, args.database), args.progress)
-    job.start(watch_drop_folder(spark, args.drop), interval=args.interval).awaitTermination()
-    return job.result()
+    """Load new and replaced exports, the close's own and the offices', and account for every version dropped."""
+    store = Store(spark, args.store, args.database)
+    closes = CloseExportLoad(store, f"{args.progress}/closes", args.drop)
+    offices = DropFolderLoad(store, f"{args.progress}/offices", args.drop)
+    while True:
+        closes.poll()
+        offices.poll()
+        if args.every is None:
+            return offices.ledger()
+        time.sleep(args.every)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold the changes of past loads into the stored tables."""
+    Store(spark, args.store, args.database).create_tables().compact()
 
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -109,7 +131,8 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     kind = _STREAM_JOBS[args.job]
     static_tables = (read_table(spark, args.data, name) for name in kind.static_tables)
     streams = (read_stream(spark, table_path(args.data, name), name) for name in kind.tables)
-    job = kind(spark, args.progress, *static_tables)
+    options = {"buckets": args.buckets} if issubclass(kind, RunningTotals) else {}
+    job = kind(spark, args.progress, *static_tables, **options)
     job.start(*streams, interval=args.interval).awaitTermination()
     return job.result()
 
@@ -136,14 +159,15 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 _COMMANDS = {
-    "close": (_close, "data", "exports", "--month"),
+    "close": (_close, "data", "exports", "--month", "--late-since"),
     "workflow": (_workflow, "data", "exports", "--region", "--save"),
     "fill": (_fill, "data", "store", "--database", "--save"),
     "load-month": (_load_month, "drop", "store", "month", "--database", "--save"),
     "backfill": (_backfill, "drop", "store", "--database", "--save"),
     "load-close": (_load_close, "exports", "store", "--month", "--database", "--save"),
-    "watch": (_watch, "drop", "store", "progress", "--interval", "--database", "--save"),
-    "stream": (_stream, "job", "data", "progress", "--interval", "--save"),
+    "watch": (_watch, "drop", "store", "progress", "--every", "--database", "--save"),
+    "compact": (_compact, "store", "--database"),
+    "stream": (_stream, "job", "data", "progress", "--interval", "--buckets", "--save"),
     "publish": (_publish, "data", "url", "--connection", "--since"),
     "ask": (_ask, "store", "statement"),
     "negative-margins": (_negative_margins, "store", "--region", "--run-date", "--save"),

@@ -7,8 +7,7 @@ load that stops anywhere leaves no fact without its property and is completed by
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial, reduce
 
@@ -24,6 +23,7 @@ from stayledger.operators.exports import (
     apply_load_defaults,
     files_naming_strangers,
     known_properties,
+    narrowed,
     newest_facts,
     refuse_unknown_properties,
     rows_by_table,
@@ -120,7 +120,8 @@ def preview_changes(portfolio: Portfolio, drop: Drop) -> DataFrame:
 def load_month(store: Store, drop: Drop, month: str, now: datetime) -> DataFrame:
     """Load each folder's exports for ``month``, or its latest if it has none for it. Returns their verdicts."""
     picks = select_month_batch(drop.files, month).select(*drop.files.columns)
-    with _validated(store, Drop(picks, drop.lines), now) as (verdicts, rows):
+    with scratch_folder(store.spark) as scratch:
+        verdicts, rows = _validate(store, narrowed(Drop(picks, drop.lines), scratch), now, scratch)
         upsert_tables(store, rows, now)
     return verdicts
 
@@ -130,7 +131,8 @@ def backfill(store: Store, drop: Drop, now: datetime, stop_after: str | None = N
 
     A backfill is large, so it writes one table at a time and can be told to stop after one of them.
     """
-    with _validated(store, drop, now) as (verdicts, rows):
+    with scratch_folder(store.spark) as scratch:
+        verdicts, rows = _validate(store, drop, now, scratch)
         for name in STORED_TABLES:
             store.upsert(name, rows[name], now)
             if name == stop_after:
@@ -152,38 +154,41 @@ def load_close_exports(store: Store, output_dir: str, now: datetime, month: str
             lambda: materialize(apply_load_defaults(read(CONSOLIDATED)), scratch),
             lambda: materialize(read(FEEDBACKS).drop("absent"), scratch),
         )
-        is_keyed = F.col("property_id").isNotNull() & F.col("month").isNotNull()
-        known = known_properties(store.read(PROPERTIES), closed.where(is_keyed))
-        strangers = voiced.where(is_keyed).join(known, "property_id", "left_anti")
-        set_aside = materialize(
-            _keys(closed.where(~is_keyed), CONSOLIDATED)
-            .union(_keys(voiced.where(~is_keyed), FEEDBACKS))
-            .union(_keys(strangers, FEEDBACKS))
-        )
-        accepted_feedback = voiced.where(is_keyed).join(set_aside, FACT_KEY, "left_anti")
-        upsert_tables(store, rows_by_table(closed.where(is_keyed), accepted_feedback), now)
+        set_aside, rows = sort_out_close_rows(store, closed, voiced)
+        upsert_tables(store, rows, now)
     return set_aside
 
 
+def sort_out_close_rows(
+    store: Store, closed: DataFrame, voiced: DataFrame, scratch: str | None = None
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Part the stored records of a close's two exports into the keys that are set aside and the rows for each table."""
+    is_keyed = F.col("property_id").isNotNull() & F.col("month").isNotNull()
+    known = known_properties(store.read(PROPERTIES), closed.where(is_keyed))
+    strangers = voiced.where(is_keyed).join(known, "property_id", "left_anti")
+    keyless = _keys(closed.where(~is_keyed), CONSOLIDATED).union(_keys(voiced.where(~is_keyed), FEEDBACKS))
+    set_aside = materialize(keyless.union(_keys(strangers, FEEDBACKS)), scratch)
+    accepted_feedback = voiced.where(is_keyed).join(set_aside, FACT_KEY, "left_anti")
+    return set_aside, rows_by_table(closed.where(is_keyed), accepted_feedback)
+
+
 def upsert_tables(store: Store, rows: Mapping[str, DataFrame], now: datetime) -> None:
     """Merge rows into all four tables: the properties, and then the facts side by side."""
     store.upsert(PROPERTIES, rows[PROPERTIES], now)
     concurrently(store.spark, *(partial(store.upsert, name, rows[name], now) for name in FACT_TABLES))
 
 
-@contextmanager
-def _validated(store: Store, drop: Drop, now: datetime) -> Iterator[tuple[DataFrame, dict[str, DataFrame]]]:
+def _validate(store: Store, drop: Drop, now: datetime, scratch: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Judge all files before any write, add the verdicts to the store's log, and offer the accepted rows by table."""
     store.create_tables()
-    with scratch_folder(store.spark) as scratch:
-        judged, close_records, feedback_records = stage_exports(drop, scratch)
-        known = known_properties(store.read(PROPERTIES), close_records)
-        offending = files_naming_strangers(feedback_records, known, scratch)
-        report = refuse_unknown_properties(judged, offending).select(*VERDICT_COLUMNS)
-        verdicts = materialize(report.withColumn("judged_at", timestamp_literal(now)), f"{store.location}/{LOAD_LOG}")
-        log_verdicts(verdicts)
-        refused = verdicts.where(F.col("verdict") == UNKNOWN_PROPERTY).select("file_id")
-        yield verdicts, rows_by_table(close_records, without_files(feedback_records, refused))
+    judged, close_records, feedback_records = stage_exports(drop, scratch)
+    known = known_properties(store.read(PROPERTIES), close_records)
+    offending = files_naming_strangers(feedback_records, known, scratch)
+    report = refuse_unknown_properties(judged, offending).select(*VERDICT_COLUMNS)
+    verdicts = materialize(report.withColumn("judged_at", timestamp_literal(now)), f"{store.location}/{LOAD_LOG}")
+    log_verdicts(verdicts)
+    refused = verdicts.where(F.col("verdict") == UNKNOWN_PROPERTY).select("file_id")
+    return verdicts, rows_by_table(close_records, without_files(feedback_records, refused))
 
 
 def _keys(records: DataFrame, dataset: Dataset) -> DataFrame:

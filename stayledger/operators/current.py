@@ -24,7 +24,7 @@ def keyed_rows(deliveries: DataFrame) -> DataFrame:
 
 def months_of(rows: DataFrame) -> list[str]:
     """The ``yyyy-MM`` labels of the months that keyed rows fall in. The calendar bounds their number."""
-    labels = rows.select("month").distinct().select(month_key(F.col("month")))
+    labels = rows.select("month").dropna().distinct().select(month_key(F.col("month")))
     return sorted(label for (label,) in labels.collect())
 
 

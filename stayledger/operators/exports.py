@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayledger.concurrency import concurrently
-from stayledger.functions.money import or_zero
+from stayledger.functions.money import or_zero, total
 from stayledger.operators.current import has_key, latest_rows
 from stayledger.operators.skew import lookup_join, unmatched_rows, with_group_aggregates
 from stayledger.schemas import (
@@ -17,12 +17,16 @@ from stayledger.schemas import (
     CONSOLIDATED,
     COUNT,
     DATASETS,
+    DATE,
     FACT_KEY,
     FEEDBACK_FIGURES,
     FEEDBACKS,
     FINANCIAL_FIGURES,
     PROPERTY_ATTRIBUTES,
+    TEXT,
+    TOTAL,
     Dataset,
+    schema_of,
 )
 from stayledger.sources.dropped_files import FILE_ORDER, Drop, describe_files, label_exports, scan_cells, scan_records
 from stayledger.workspace import materialize
@@ -30,6 +34,9 @@ from stayledger.workspace import materialize
 OK = "ok"
 UNKNOWN_PROPERTY = "unknown_property"
 
+_ORIGIN = [*FILE_ORDER, "line_no"]
+_KEYS_ONLY = Dataset("keys", schema_of(property_id=TEXT, month=DATE), tuple(FACT_KEY))
+
 
 class StagedExports(NamedTuple):
     judged: DataFrame
@@ -42,12 +49,16 @@ def judge_files(drop: Drop) -> DataFrame:
 
     A file is refused whole, for the first reason that fits. Unreadable numbers and complaints refuse nothing.
     """
-    files = describe_files(drop)
-    keys = scan_cells(files, drop.lines, FACT_KEY).groupBy("file_id", "is_broken", *FACT_KEY).count()
+    files = materialize(describe_files(drop))
+    return _with_verdicts(files, scan_records(files, drop.lines, _KEYS_ONLY))
+
+
+def _with_verdicts(files: DataFrame, records: DataFrame) -> DataFrame:
+    keys = records.groupBy("file_id", "is_broken", *FACT_KEY).count()
     findings = keys.groupBy("file_id").agg(
         F.sum("count").alias("record_count"),
         F.bool_or("is_broken").alias("broken_record"),
-        F.bool_or(~has_key()).alias("bad_key"),
+        F.bool_or(F.isnull("property_id") | F.isnull("month")).alias("bad_key"),
         F.bool_or(F.col("count") > 1).alias("repeated_key"),
     )
     verdict = (
@@ -78,26 +89,31 @@ def faulty_lines(drop: Drop) -> DataFrame:
     return placed.select("file_id", "line_no", problem.alias("problem")).dropna().union(bad_headers)
 
 
-def accepted_records(judged: DataFrame, lines: DataFrame, dataset: Dataset) -> DataFrame:
-    """The typed records of the files of ``dataset`` whose verdict is ok."""
-    return scan_records(judged.where(F.col("verdict") == OK), lines, dataset).drop("dataset", "is_broken")
-
-
 def sound_records(drop: Drop, dataset: Dataset) -> DataFrame:
     """The typed records of every sound export of ``dataset``, older files too."""
     exports = label_exports(drop.files).where(F.col("dataset") == dataset.name)
-    return accepted_records(materialize(judge_files(Drop(exports, drop.lines))), drop.lines, dataset)
+    _, accepted = _parse_and_judge(Drop(exports, drop.lines), [dataset])
+    return accepted.select(*_ORIGIN, "absent", *dataset.schema.names)
+
+
+def narrowed(drop: Drop, scratch: str) -> Drop:
+    """Copy out the lines of a few files in one scan, so that the rest of their load costs no more than they do."""
+    files = materialize(drop.files, scratch)
+    first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
+    # Files are numbered as they arrive, so this filter lets the scan skip most of the history.
+    nearby = drop.lines.where(F.col("file_id").between(first, last))
+    return Drop(files, materialize(only_files(nearby, files.select("file_id")), scratch))
 
 
 def stage_exports(drop: Drop, scratch: str) -> StagedExports:
-    """Judge the files and parse the sound ones once, for the several writes of a load."""
-    judged = materialize(judge_files(drop), scratch)
-    records = concurrently(
-        judged.sparkSession,
-        lambda: materialize(apply_load_defaults(accepted_records(judged, drop.lines, CONSOLIDATED)), scratch),
-        lambda: materialize(accepted_records(judged, drop.lines, FEEDBACKS).drop("absent"), scratch),
+    """Judge the files and offer the records of the sound ones, for the several writes of a load."""
+    judged, accepted = _parse_and_judge(drop, DATASETS, scratch)
+    closed, voiced = (accepted.where(F.col("dataset") == dataset.name) for dataset in (CONSOLIDATED, FEEDBACKS))
+    return StagedExports(
+        judged,
+        apply_load_defaults(closed.select(*_ORIGIN, "absent", *CONSOLIDATED.schema.names)),
+        voiced.select(*_ORIGIN, *FEEDBACKS.schema.names),
     )
-    return StagedExports(judged, *records)
 
 
 def known_properties(properties: DataFrame, close_records: DataFrame) -> DataFrame:
@@ -127,13 +143,31 @@ def refuse_unknown_properties(judged: DataFrame, offending_files: DataFrame) ->
 
 def validate_files(drop: Drop, properties: DataFrame) -> DataFrame:
     """Every file with the verdict that a load into a store of ``properties`` would give it. Only keys are parsed."""
-    judged = materialize(judge_files(drop))
-    cells = scan_cells(judged.where(F.col("verdict") == OK), drop.lines, ["property_id"])
-    ids = materialize(cells.select("dataset", "file_id", "line_no", "property_id"))
+    judged, ids = _parse_and_judge(drop, [_KEYS_ONLY])
     closed, voiced = (ids.where(F.col("dataset") == dataset.name) for dataset in (CONSOLIDATED, FEEDBACKS))
     return refuse_unknown_properties(judged, files_naming_strangers(voiced, known_properties(properties, closed)))
 
 
+def version_ledger(judged: DataFrame, bookings: DataFrame, feedbacks: DataFrame) -> DataFrame:
+    """Each judged export, numbered in ``drop_no`` among the versions of its name, with what is still stored from it.
+
+    ``stored_rows`` are the stored bookings or feedback rows that this version wrote last, and ``stored_total`` sums
+    their gross revenue or rating.
+    """
+    figures = bookings.select("file_id", "gross_revenue").union(feedbacks.select("file_id", "avg_rating"))
+    per_file = figures.toDF("file_id", "figure").groupBy("file_id")
+    held = per_file.agg(F.count("*").alias("rows"), total("figure").alias("sum"))
+    exports = label_exports(judged).where(F.col("dataset").isNotNull()).join(held, "file_id", "left")
+    return exports.select(
+        "folder",
+        "file_name",
+        F.row_number().over(Window.partitionBy("folder", "file_name").orderBy(*FILE_ORDER)).alias("drop_no"),
+        "verdict",
+        or_zero(F.col("rows")).alias("stored_rows"),
+        or_zero(F.col("sum")).cast(TOTAL).alias("stored_total"),
+    )
+
+
 def apply_load_defaults(records: DataFrame) -> DataFrame:
     """Fill the gaps of close records: a null count is 0, and so is an amount whose column the header lacks.
 
@@ -174,6 +208,16 @@ def rows_by_table(close_records: DataFrame, feedback_records: DataFrame) -> dict
     return {**split_consolidated(close_records), "feedbacks": newest_facts(feedback_records, FEEDBACK_FIGURES)}
 
 
+def _parse_and_judge(
+    drop: Drop, datasets: Sequence[Dataset], scratch: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Parse every line once. Both the judged files and the records of the sound ones come from that."""
+    files = materialize(describe_files(drop), scratch)
+    records = materialize(scan_records(files, drop.lines, *datasets), scratch)
+    judged = materialize(_with_verdicts(files, records), scratch)
+    return judged, without_files(records, judged.where(F.col("verdict") != OK).select("file_id"))
+
+
 def _has_bad_header() -> Column:
     required = F.coalesce(*(F.when(F.col("dataset") == kind.name, F.lit(list(kind.required))) for kind in DATASETS))
     return F.col("header").isNull() | (F.size(F.array_except(required, "header")) > 0)

@@ -17,5 +17,8 @@ def has_cross_check(name: str) -> bool:
 
 def cross_check_sql(name: str) -> str:
     """One self-contained statement over the input tables, which must be available under their names."""
-    text = _FILES[name].read_text(encoding="utf-8")
+    return with_subqueries(_FILES[name].read_text(encoding="utf-8"))
+
+
+def with_subqueries(text: str) -> str:
     return re.sub(r"\{\{(\w+)\}\}", lambda use: f"(\n{cross_check_sql(use[1])})", text)

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stayledger.jobs.load import fill_store, log_verdicts
-from stayledger.plans.schedule import LOAD_TIME
+from stayledger.functions.months import timestamp_literal
+from stayledger.jobs.close import close_late_months, run_close
+from stayledger.jobs.load import control_totals, fill_store, log_verdicts
+from stayledger.plans.schedule import CLOSE_TIME, LOAD_TIME
 from stayledger.schemas import FACT_KEY
 from stayledger.sources.portfolio import Portfolio
 from stayledger.sources.store import PROPERTIES, Store
@@ -13,10 +18,10 @@ from stayledger.sources.tables import read_table
 from stayledger.streaming.alerts import LossAlerts
 from stayledger.streaming.chat import ChatSessions, HourlyGuardCounts
 from stayledger.streaming.feed import FeedUpsert
-from stayledger.streaming.load import IncrementalLoad
+from stayledger.streaming.load import CloseExportLoad, IncrementalLoad
 from stayledger.streaming.replay import replay
-from stayledger.streaming.totals import BookingTotals, RunningClose
-from stayledger.workspace import new_folder
+from stayledger.streaming.totals import BookingTotals, RunningClose, buckets_for
+from stayledger.workspace import materialize, new_folder
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,15 +40,34 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def catch_up_late_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close on time, then again the months with late rows, and show what a loader that watches the exports does."""
+    portfolio, output_dir = Portfolio(spark, data_dir), new_folder(spark, "close")
+    store, progress = Store(spark, new_folder(spark, "store")), new_folder(spark, "stream")
+
+    def resume_loader(run_no: int, now: datetime) -> DataFrame:
+        loader = CloseExportLoad(store, progress, output_dir, clock=lambda: now)
+        loader.poll()
+        loaded = loader.result().where(F.col("loaded_at") == timestamp_literal(now))
+        totalled = loaded.join(control_totals(store), ["table_name", "month"]).withColumn("run_no", F.lit(run_no))
+        return materialize(totalled.select("run_no", "table_name", "month", "inserted", "replaced", "total"))
+
+    run_close(portfolio.as_of(CLOSE_TIME, with_undated=True), output_dir, CLOSE_TIME)
+    first_run = resume_loader(1, CLOSE_TIME)
+    close_late_months(portfolio, output_dir, LOAD_TIME, since=CLOSE_TIME)
+    return first_run.union(resume_loader(2, LOAD_TIME))
+
+
 def stream_monthly_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """A running close per month and region, while bookings and financials arrive separately."""
-    job = RunningClose(spark, new_folder(spark, "stream"), Portfolio(spark, data_dir).properties())
-    return replay(job, data_dir)
+    properties, buckets = Portfolio(spark, data_dir).properties(), buckets_for(read_table(spark, data_dir, "bookings"))
+    return replay(RunningClose(spark, new_folder(spark, "stream"), properties, buckets), data_dir)
 
 
 def stream_booking_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live monthly totals of reservations, occupied days and booked gross that absorb corrections."""
-    return replay(BookingTotals(spark, new_folder(spark, "stream")), data_dir)
+    buckets = buckets_for(read_table(spark, data_dir, "bookings"))
+    return replay(BookingTotals(spark, new_folder(spark, "stream"), buckets), data_dir)
 
 
 def stream_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,17 +6,17 @@ file's header. That join is keyed by file and block of lines, so even one giant
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.functions.csv_cells import split_cells, typed_cell, unquote
-from stayledger.functions.months import MONTH_LABEL, checked_month, month_to_date, to_utc_clock
+from stayledger.functions.months import MONTH_LABEL, checked_month, month_to_date
 from stayledger.operators.current import latest_rows
 from stayledger.schemas import CONSOLIDATED, COUNT, DATASETS, FEEDBACKS, Dataset
+from stayledger.sources.folders import list_files, read_lines
 from stayledger.sources.storage import Location
 from stayledger.sources.tables import read_table, table_path
 from stayledger.workspace import materialize
@@ -39,53 +39,18 @@ class Drop:
     def read(cls, spark: SparkSession, folder: str) -> Drop:
         """Read the two tables if ``folder`` holds them, and otherwise the CSV files that lie below it.
 
-        Files are copied into a snapshot, so that an office overwriting one cannot disturb a running load. Spark does
-        not list files of zero bytes, so those count as not dropped yet.
+        Exports are copied into a snapshot, so that an office overwriting one cannot disturb a running load. One that
+        changes during the copying counts as empty, and is therefore refused.
         """
         if Location(spark, table_path(folder, "export_files")).exists():
             return cls(read_table(spark, folder, "export_files"), read_table(spark, folder, "export_lines"))
-        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(folder))
-        return cls(materialize(listed_files(listing).drop("path")), read_lines(spark, [folder]))
+        return cls.snapshot(materialize(list_files(spark, folder)), folder)
 
-
-def literal_path(path: str) -> str:
-    """Keep Spark's readers from taking brackets or stars in an office's folder name for a pattern."""
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
-
-
-def listed_files(listing: DataFrame) -> DataFrame:
-    """Shape a batch or streaming ``binaryFile`` listing like ``export_files``, plus ``path``. No content is read."""
-    return listing.select(
-        _file_id().alias("file_id"),
-        F.regexp_replace("path", "/[^/]*$", "").alias("folder"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        to_utc_clock(F.col("modificationTime")).alias("modified_at"),
-        "path",
-    )
-
-
-def read_lines(spark: SparkSession, paths: Sequence[str], scratch: str | None = None) -> DataFrame:
-    """Read files or folders into the shape of ``export_lines``.
-
-    Large files are read in splits. Lines are numbered within each split and then shifted by the sizes of the
-    splits before it.
-    """
-    text = spark.read.option("recursiveFileLookup", True).text([literal_path(path) for path in paths])
-    split = ["file_id", "split_start"]
-    lines = materialize(
-        text.select(
-            _file_id().alias("file_id"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-        ),
-        scratch,
-    )
-    splits = lines.groupBy(*split).agg(F.max("serial").alias("last_serial"), F.count("*").alias("line_count"))
-    last_line_no = F.sum("line_count").over(Window.partitionBy("file_id").orderBy("split_start"))
-    shifts = splits.select(*split, (last_line_no - F.col("last_serial")).alias("shift"))
-    line_no = (F.col("serial") + F.col("shift")).cast(COUNT)
-    return lines.join(shifts, split).select("file_id", line_no.alias("line_no"), "line_text")
+    @classmethod
+    def snapshot(cls, listed: DataFrame, folder: str, scratch: str | None = None) -> Drop:
+        """The files of a stored listing of ``folder``. Only those named like exports are opened."""
+        exports = label_exports(listed).where(F.col("dataset").isNotNull())
+        return cls(listed.drop("path", "size"), read_lines(exports, folder, scratch))
 
 
 def label_exports(files: DataFrame) -> DataFrame:
@@ -107,10 +72,12 @@ def describe_files(drop: Drop) -> DataFrame:
 
     The header is null if line 1 is missing or badly quoted.
     """
-    blocks = drop.lines.groupBy("file_id").agg(F.sequence(F.min(_block()), F.max(_block())).alias("blocks"))
-    names = F.transform(split_cells(F.col("line_text")), lambda cell: F.coalesce(unquote(cell), F.lit("")))
-    headers = drop.lines.where(F.col("line_no") == 1).select("file_id", names.alias("header"))
-    return label_exports(drop.files).join(blocks, "file_id", "left").join(headers, "file_id", "left")
+    summary = drop.lines.groupBy("file_id").agg(
+        F.sequence(F.min(_block()), F.max(_block())).alias("blocks"),
+        F.get(F.collect_list(F.when(F.col("line_no") == 1, F.col("line_text"))), 0).alias("header"),
+    )
+    names = F.transform(split_cells(F.col("header")), lambda cell: F.coalesce(unquote(cell), F.lit("")))
+    return label_exports(drop.files).join(summary, "file_id", "left").withColumn("header", names)
 
 
 def scan_cells(files: DataFrame, lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -142,10 +109,11 @@ def scan_cells(files: DataFrame, lines: DataFrame, names: Sequence[str]) -> Data
     return bound.withColumns({name: unquote(F.col(name)) for name in names})
 
 
-def scan_records(files: DataFrame, lines: DataFrame, dataset: Dataset) -> DataFrame:
-    """The typed records of those described ``files`` that are exports of ``dataset``."""
-    cells = scan_cells(files.where(F.col("dataset") == dataset.name), lines, dataset.schema.names)
-    return cells.withColumns({field.name: typed_cell(F.col(field.name), field.dataType) for field in dataset.schema})
+def scan_records(files: DataFrame, lines: DataFrame, *datasets: Dataset) -> DataFrame:
+    """The records of the described ``files``, with the typed columns of all the ``datasets``."""
+    types = {field.name: field.dataType for dataset in datasets for field in dataset.schema}
+    cells = scan_cells(files, lines, list(types))
+    return cells.withColumns({name: typed_cell(F.col(name), data_type) for name, data_type in types.items()})
 
 
 def scan_consolidated_csv(drop: Drop) -> DataFrame:
@@ -160,13 +128,9 @@ def scan_feedbacks_csv(drop: Drop) -> DataFrame:
 
 
 def _scan_dataset(drop: Drop, dataset: Dataset) -> DataFrame:
-    records = scan_records(describe_files(drop), drop.lines, dataset)
+    records = scan_records(describe_files(drop).where(F.col("dataset") == dataset.name), drop.lines, dataset)
     return records.select("file_id", "line_no", "is_broken", *dataset.schema.names)
 
 
-def _file_id() -> Column:
-    return F.xxhash64("_metadata.file_path", "_metadata.file_modification_time")
-
-
 def _block() -> Column:
     return F.shiftright("line_no", _BLOCK_BITS)

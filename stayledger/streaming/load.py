@@ -2,69 +2,85 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stayledger.jobs.load import upsert_tables
+from stayledger.functions.months import timestamp_literal
+from stayledger.jobs.load import sort_out_close_rows, upsert_tables
+from stayledger.operators.current import in_months_of
 from stayledger.operators.exports import (
+    apply_load_defaults,
     files_naming_strangers,
     known_properties,
+    narrowed,
     only_files,
     refuse_unknown_properties,
     rows_by_table,
     stage_exports,
+    version_ledger,
     without_files,
 )
-from stayledger.schemas import COUNT, FEEDBACKS, INPUT_TABLES, SERIAL, TEXT, TIMESTAMP, schema_of
-from stayledger.sources.dropped_files import Drop, listed_files, read_lines
+from stayledger.schemas import (
+    CONSOLIDATED,
+    COUNT,
+    DATASETS,
+    DATE,
+    FACT_KEY,
+    FACT_TABLES,
+    FEEDBACKS,
+    INPUT_TABLES,
+    SERIAL,
+    TEXT,
+    TIMESTAMP,
+    schema_of,
+)
+from stayledger.sources.close_exports import stream_close_export
+from stayledger.sources.dropped_files import Drop
+from stayledger.sources.folders import LISTING, list_files
+from stayledger.sources.storage import Location
 from stayledger.sources.store import PROPERTIES, Store
 from stayledger.streaming.batch_log import BatchLog, into_large_files
-from stayledger.streaming.job import FILES_PER_BATCH, StreamJob
+from stayledger.streaming.job import StreamJob
 from stayledger.workspace import materialize, scratch_folder
 
+Clock = Callable[[], datetime]
+
 _VERDICTS = StructType([*INPUT_TABLES["export_files"], *schema_of(verdict=TEXT, record_count=SERIAL)])
 _WAITING = StructType([*schema_of(file_id=SERIAL, modified_at=TIMESTAMP, line_no=COUNT), *FEEDBACKS.schema])
-_LISTING = "path string, modificationTime timestamp, length long, content binary"
+_LOADED = schema_of(loaded_at=TIMESTAMP, table_name=TEXT, month=DATE, inserted=SERIAL, replaced=SERIAL)
+_SET_ASIDE = schema_of(dataset=TEXT, property_id=TEXT, month=DATE)
 
 
-def watch_drop_folder(spark: SparkSession, folder: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
-    """The files that appear below ``folder``, as a stream. Each path is seen once, so a correction needs a new one."""
-    reader = spark.readStream.format("binaryFile").schema(_LISTING)
-    # By default Spark would skip a file that arrives with a modification time more than a week old.
-    reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files, maxFileAge="36500d")
-    return listed_files(reader.load(folder))
+def _now() -> datetime:
+    return datetime.now(UTC)
 
 
-class IncrementalLoad(StreamJob):
+class _OfficeLoad(StreamJob):
     """Validate and upsert a stream of files, in any order and batching, with the same outcome as one backfill.
 
-    The stream announces files. Their lines come from the table ``lines`` or, without one, from the files' paths.
     A sound feedback file that names a property not yet stored waits, and is tried again with every batch.
     """
 
-    tables = ("export_files",)
-
-    def __init__(
-        self,
-        store: Store,
-        folder: str,
-        lines: DataFrame | None = None,
-        clock: Callable[[], datetime] = lambda: datetime.now(UTC),
-    ):
+    def __init__(self, store: Store, folder: str, clock: Clock):
         super().__init__(store.spark, folder)
         self._store = store.create_tables()
-        self._lines = lines
         self._clock = clock
         self._verdicts = BatchLog(self.spark, f"{folder}/verdicts", _VERDICTS, into_large_files)
         self._waiting = BatchLog(self.spark, f"{folder}/waiting", _WAITING)
 
+    @abstractmethod
+    def open_files(self, batch: DataFrame, batch_id: int, scratch: str) -> Drop:
+        """The files of the batch that have no verdict yet, with their lines."""
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_folder(self.spark) as scratch:
-            files = batch.dropDuplicates(["file_id"]).join(self._verdicts.read(before=batch_id), "file_id", "left_anti")
-            judged, close_records, arrived = stage_exports(Drop(files, self._lines_of(files, scratch)), scratch)
+            judged, close_records, arrived = stage_exports(self.open_files(batch, batch_id, scratch), scratch)
 
             offered = arrived.unionByName(self._waiting.last(before=batch_id))
             known = known_properties(self._store.read(PROPERTIES), close_records)
@@ -78,8 +94,94 @@ class IncrementalLoad(StreamJob):
         """Every file seen so far with its verdict. Files that still wait show ``unknown_property``."""
         return refuse_unknown_properties(self._verdicts.read(), self._waiting.last().select("file_id").distinct())
 
-    def _lines_of(self, files: DataFrame, scratch: str) -> DataFrame:
-        if self._lines is not None:
-            return self._lines
-        # The stream's cap on files per batch bounds this list.
-        return read_lines(self.spark, [path for (path,) in files.select("path").collect()], scratch)
+    def ledger(self) -> DataFrame:
+        """Every version of every export with its verdict and what the store still holds from it."""
+        return version_ledger(self.result(), self._store.read("bookings"), self._store.read("feedbacks"))
+
+
+class IncrementalLoad(_OfficeLoad):
+    """Load the files that a stream of ``export_files`` announces, whose lines are in the table ``lines``."""
+
+    tables = ("export_files",)
+
+    def __init__(self, store: Store, folder: str, lines: DataFrame, clock: Clock = _now):
+        super().__init__(store, folder, clock)
+        self._lines = lines
+
+    def open_files(self, batch: DataFrame, batch_id: int, scratch: str) -> Drop:
+        files = batch.dropDuplicates(["file_id"]).join(self._verdicts.read(before=batch_id), "file_id", "left_anti")
+        return narrowed(Drop(files, self._lines), scratch)
+
+
+class DropFolderLoad(_OfficeLoad):
+    """Load the files below ``drop_folder``, and load them again whenever an office overwrites them.
+
+    Spark's file stream would see each path once. So every look appends the versions not seen before to a manifest, and
+    the manifest is what is streamed.
+    """
+
+    def __init__(self, store: Store, folder: str, drop_folder: str, clock: Clock = _now):
+        super().__init__(store, folder, clock)
+        self._drop_folder = drop_folder
+        self._manifest = Location(self.spark, f"{folder}/manifest")
+
+    def poll(self) -> None:
+        """Look at the folder once, and work off what is new or was left over by an earlier run."""
+        self._manifest.make_folder()
+        seen = self.spark.read.schema(LISTING).parquet(self._manifest.path)
+        with scratch_folder(self.spark) as scratch:
+            unseen = materialize(list_files(self.spark, self._drop_folder).join(seen, "file_id", "left_anti"), scratch)
+            if not unseen.isEmpty():
+                into_large_files(unseen).write.mode("append").parquet(self._manifest.path)
+        self.catch_up(self.spark.readStream.schema(LISTING).parquet(self._manifest.path))
+
+    def open_files(self, batch: DataFrame, batch_id: int, scratch: str) -> Drop:
+        return Drop.snapshot(materialize(batch, scratch), self._drop_folder, scratch)
+
+
+class CloseExportLoad(StreamJob):
+    """Load the months that closes publish below ``output_dir``, and each again when a close replaces it."""
+
+    def __init__(self, store: Store, folder: str, output_dir: str, clock: Clock = _now):
+        super().__init__(store.spark, folder)
+        self._store = store.create_tables()
+        self._output_dir = output_dir
+        self._clock = clock
+        self._loaded = BatchLog(self.spark, f"{folder}/loaded", _LOADED, into_large_files)
+        self._set_aside = BatchLog(self.spark, f"{folder}/set_aside", _SET_ASIDE, into_large_files)
+
+    def poll(self) -> None:
+        """Load, in one batch, all that was published since the last look."""
+        self.catch_up(*(stream_close_export(self.spark, self._output_dir, dataset) for dataset in DATASETS))
+
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        closed, voiced = streams
+        return closed.unionByName(voiced, allowMissingColumns=True)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        now = self._clock()
+        with scratch_folder(self.spark) as scratch:
+            records = materialize(batch.withColumn("line_no", F.monotonically_increasing_id()), scratch)
+            closed, voiced = (records.where(F.col("dataset") == kind.name) for kind in (CONSOLIDATED, FEEDBACKS))
+            set_aside, rows = sort_out_close_rows(self._store, apply_load_defaults(closed), voiced, scratch)
+            # The counts are logged first, because a replayed batch would find its own rows stored.
+            self._set_aside.write(batch_id, set_aside)
+            self._loaded.write(batch_id, self._counts(rows, records).withColumn("loaded_at", timestamp_literal(now)))
+            upsert_tables(self._store, rows, now)
+
+    def result(self) -> DataFrame:
+        """For each load, fact table and month, the rows ``inserted`` and those that ``replaced`` stored ones."""
+        return self._loaded.read()
+
+    def set_aside(self) -> DataFrame:
+        """The rows without a key, and the feedback of properties that were not stored when it came."""
+        return self._set_aside.read()
+
+    def _counts(self, rows: dict[str, DataFrame], records: DataFrame) -> DataFrame:
+        def keys(table: Callable[[str], DataFrame]) -> DataFrame:
+            labelled = (table(name).select(F.lit(name).alias("table_name"), *FACT_KEY) for name in FACT_TABLES)
+            return reduce(DataFrame.union, labelled)
+
+        stored = in_months_of(keys(self._store.read), records).withColumn("is_stored", F.lit(True))
+        months = keys(rows.get).join(stored, ["table_name", *FACT_KEY], "left").groupBy("table_name", "month")
+        return months.agg(F.count_if(F.isnull("is_stored")).alias("inserted"), F.count("is_stored").alias("replaced"))

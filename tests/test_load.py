@@ -8,13 +8,25 @@ from pathlib import Path
 
 import pytest
 
-from stayledger.jobs.close import run_close
+from stayledger.jobs.close import close_late_months, run_close
 from stayledger.jobs.load import backfill, load_close_exports, load_month, read_load_log
+from stayledger.sources import folders
 from stayledger.sources.dropped_files import Drop, scan_consolidated_csv, scan_feedbacks_csv
 from stayledger.sources.portfolio import Portfolio
 from stayledger.sources.store import STORED_TABLES, Store
-from stayledger.streaming.load import IncrementalLoad, watch_drop_folder
-from tests.support import DECEMBER, JANUARY, NOVEMBER, amount, booking, feedback, rental, rows_of, write_tables
+from stayledger.streaming.load import CloseExportLoad, DropFolderLoad
+from tests.support import (
+    DECEMBER,
+    JANUARY,
+    NOVEMBER,
+    amount,
+    booking,
+    data_files,
+    feedback,
+    rental,
+    rows_of,
+    write_tables,
+)
 
 NOW = datetime(2026, 4, 1)
 CLOSE_HEADER = "property_id,month,gross_revenue,owner_name,city,state,region,status"
@@ -30,7 +42,10 @@ FILES = {
     "west/consolidated_2025-12.csv": [CLOSE_HEADER, "D,2025-12,1,,,,,", 'E,2025-12,"1,,,,,'],
     "west/feedbacks_2025-11.csv": [FEEDBACK_HEADER, "2025-11,A,2,"],
     "west/feedbacks_2025-12.csv": [""],
+    "upload just begun/consolidated_2025-11.csv": [CLOSE_HEADER],
     "upload just begun/consolidated_2025-12.csv": [],
+    "_sul/consolidated_2025-12.csv": [CLOSE_HEADER, "S,2025-12,40,Sara,,,,"],
+    "_sul/.annex/feedbacks_2025-12.csv": [FEEDBACK_HEADER, "2025-12,S,5,"],
     "west/notes.txt": ["nothing to load"],
 }
 
@@ -61,14 +76,14 @@ def contents(store: Store) -> dict[str, list]:
 
 def test_cells_bind_by_each_files_header_and_broken_lines_are_flagged(drop):
     closed = rows_of(scan_consolidated_csv(drop), "property_id", "line_no", "is_broken", "owner_name", "gross_revenue")
-    assert len(closed) == 7
+    assert len(closed) == 8
     assert {(None, 3, True, None, None), ("A", 2, False, 'Bia, "B"', 12), ("B", 4, False, None, None)} <= set(closed)
     voiced = rows_of(scan_feedbacks_csv(drop), "property_id", "avg_rating", "complaint_categories")
     assert ("A", amount(4.5), {"limpeza": 1, "checkin": 2}) in voiced and ("B", 3, {}) in voiced
 
 
-def test_a_large_file_is_read_in_splits_and_keeps_its_line_numbers(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "64k"})
+def test_a_large_file_is_read_in_splits_and_keeps_its_line_numbers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "SPLIT_BYTES", 4099)
     numbers = range(2, 40_000)
     lines = ["\ufeffproperty_id,month", *(f"P{number},2025-12" for number in numbers)]
     (tmp_path / "feedbacks_2025-12.csv").write_text("\n".join(lines), encoding="utf-8")
@@ -83,6 +98,9 @@ def test_a_month_is_loaded_from_each_folders_pick_and_loading_again_changes_noth
         "north/feedbacks_2025-12.csv": "ok",
         "são luís [2] 100%/consolidated_2026-01.csv": "ok",
         "são luís [2] 100%/feedbacks_2025-12.csv": "unknown_property",
+        "upload just begun/consolidated_2025-12.csv": "bad_header",
+        "_sul/consolidated_2025-12.csv": "ok",
+        ".annex/feedbacks_2025-12.csv": "ok",
         "west/consolidated_2025-12.csv": "broken_record",
         "west/feedbacks_2025-12.csv": "bad_header",
     }
@@ -90,11 +108,12 @@ def test_a_month_is_loaded_from_each_folders_pick_and_loading_again_changes_noth
         ("A", DECEMBER, 'Bia, "B"', 12, amount(4.5), 0, 0),
         ("B", DECEMBER, None, None, 3, 0, 0),
         ("C", JANUARY, "Caio", 30, None, 0, 0),
+        ("S", DECEMBER, "Sara", 40, 5, 0, 0),
     ]
     once = contents(store)
     load_month(store, drop, "2025-12", datetime(2026, 5, 1))
     assert contents(store) == once
-    assert rows_of(read_load_log(store).groupBy("judged_at").count()) == [(NOW, 6), (datetime(2026, 5, 1), 6)]
+    assert rows_of(read_load_log(store).groupBy("judged_at").count()) == [(NOW, 9), (datetime(2026, 5, 1), 9)]
 
 
 def test_a_resumed_backfill_ends_like_an_uninterrupted_one(spark, drop, tmp_path):
@@ -112,8 +131,8 @@ def test_arriving_files_load_in_any_order_and_feedback_waits_for_its_properties(
 
     def arrive(names) -> dict[str, str]:
         drop_files(folder, names)
-        job = IncrementalLoad(store, str(tmp_path / "progress"))
-        job.catch_up(watch_drop_folder(spark, str(folder)))
+        job = DropFolderLoad(store, str(tmp_path / "progress"), str(folder))
+        job.poll()
         return verdicts_of(job.result())
 
     early_feedback, oldest_close, *others = FILES
@@ -126,9 +145,66 @@ def test_arriving_files_load_in_any_order_and_feedback_waits_for_its_properties(
         ("A", DECEMBER, 'Bia, "B"', 12, amount(4.5)),
         ("B", DECEMBER, None, None, 3),
         ("C", JANUARY, "Caio", 30, None),
+        ("S", DECEMBER, "Sara", 40, 5),
     ]
 
 
+def test_a_file_that_is_overwritten_loads_again_and_a_further_look_changes_nothing(spark, tmp_path):
+    export, store = tmp_path / "drop/north/consolidated_2025-12.csv", Store(spark, str(tmp_path / "store"))
+    export.parent.mkdir(parents=True)
+
+    def resume() -> list[tuple]:
+        job = DropFolderLoad(store, str(tmp_path / "progress"), str(tmp_path / "drop"))
+        job.poll()
+        return rows_of(job.ledger(), "drop_no", "verdict", "stored_rows", "stored_total")
+
+    export.write_text(f"{CLOSE_HEADER}\nA,2025-12,1,,,,,\nB,2025-12,2,,,,,")
+    assert resume() == [(1, "ok", 2, 3)]
+    export.write_text(f"{CLOSE_HEADER}\nA,2025-12,999,,,,,")
+    assert resume() == [(1, "ok", 1, 2), (2, "ok", 1, 999)]
+
+    written = data_files(tmp_path)
+    assert resume() == [(1, "ok", 1, 2), (2, "ok", 1, 999)]
+    assert data_files(tmp_path) == written
+
+
+def test_the_loader_finds_the_months_that_a_close_publishes_and_replaces(spark, tmp_path):
+    closed_at = datetime(2026, 1, 1, 2)
+    data_dir = write_tables(
+        tmp_path / "data",
+        rental_properties=map(rental, "AB"),
+        bookings=[
+            booking(1, "A", "2025-11", at=None),
+            booking(2, "A", gross=10),
+            booking(3, "A", gross=20, at=closed_at),
+            booking(4, "B", gross=30, at=NOW),
+            booking(5, "B", "2025-13", at=NOW),
+        ],
+        feedbacks=[feedback(1, "B")],
+    )
+    portfolio, output, store = Portfolio(spark, data_dir), tmp_path / "output", Store(spark, str(tmp_path / "store"))
+
+    def resume(now: datetime) -> CloseExportLoad:
+        job = CloseExportLoad(store, str(tmp_path / "progress"), str(output), clock=lambda: now)
+        job.poll()
+        return job
+
+    run_close(portfolio.as_of(closed_at, with_undated=True), str(output), closed_at)
+    assert rows_of(resume(closed_at).set_aside()) == [("feedbacks", "B", DECEMBER)]
+    november = data_files(output / "consolidated/period=2025-11")
+
+    close_late_months(portfolio, str(output), NOW, since=closed_at)
+    assert rows_of(resume(NOW).result().where("table_name <> 'financials'")) == [
+        (closed_at, "bookings", NOVEMBER, 1, 0),
+        (closed_at, "bookings", DECEMBER, 1, 0),
+        (NOW, "bookings", DECEMBER, 1, 1),
+        (NOW, "feedbacks", DECEMBER, 1, 0),
+    ]
+    assert data_files(output / "consolidated/period=2025-11") == november
+    stored = rows_of(store.read("bookings"), "gross_revenue", "created_at")
+    assert stored == [(20, closed_at), (30, NOW), (1000, closed_at)]
+
+
 def test_loading_one_exported_month_sets_rows_without_a_known_property_aside(spark, tmp_path):
     data_dir = write_tables(
         tmp_path / "data",

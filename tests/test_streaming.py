@@ -9,6 +9,7 @@ from uuid import uuid4
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from stayledger.jobs.load import backfill
 from stayledger.plans.cross_check import cross_check_sql
@@ -28,6 +29,7 @@ from tests.odd_tables import odd_tables
 from tests.support import (
     ARRIVAL,
     DECEMBER,
+    NOVEMBER,
     assert_matches_sql,
     booking,
     completion,
@@ -39,12 +41,14 @@ from tests.support import (
 )
 
 
-def deliver(job: StreamJob, **records: list[dict]) -> None:
+def deliver(job: StreamJob, **records: list[dict]) -> StreamingQuery:
     """Let one file per table arrive, and run the job from its saved progress until it has caught up."""
     inboxes = {table: Path(job.folder, "inbox", table) for table in job.tables}
     for table, inbox in inboxes.items():
         write_table(inbox / f"{uuid4().hex}.parquet", table, records.get(table, []))
-    job.catch_up(*(read_stream(job.spark, str(inbox), table) for table, inbox in inboxes.items()))
+    query = job.start(*(read_stream(job.spark, str(inbox), table) for table, inbox in inboxes.items()))
+    query.awaitTermination()
+    return query
 
 
 def deliver_and_crash(job: StreamJob, **records: list[dict]) -> None:
@@ -105,6 +109,31 @@ def test_an_incremental_load_with_a_replay_and_repeated_files_ends_like_a_backfi
     assert rows_of(job.result(), "file_id", "verdict") == rows_of(verdicts, "file_id", "verdict")
 
 
+def test_a_batch_of_files_scans_the_table_of_lines_once(spark, odd_dir, tmp_path):
+    lines, rows_read = Drop.read(spark, odd_dir).lines, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    store = Store(spark, str(tmp_path / "store"))
+    job = IncrementalLoad(store, str(tmp_path / "job"), lines.mapInArrow(counted, lines.schema))
+    deliver(job, export_files=odd_tables()["export_files"][:5])
+    assert rows_read.value == lines.count()
+
+
+def test_a_correction_touches_only_its_own_bucket_even_if_a_restart_asks_for_other_buckets(spark, tmp_path):
+    history = [booking(serial, f"P{serial // 2}", f"2025-1{1 + serial % 2}", gross=1) for serial in range(400)]
+    deliver(BookingTotals(spark, str(tmp_path), buckets=8), bookings=history)
+
+    restarted = BookingTotals(spark, str(tmp_path), buckets=3)
+    [state] = deliver(restarted, bookings=[booking(400, "P7", gross=51)]).lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.numRowsTotal) == (1, 16)
+    totals = rows_of(restarted.result(), "month", "deliveries", "property_count", "booked_gross")
+    assert totals == [(NOVEMBER, 200, 200, 200), (DECEMBER, 201, 200, 250)]
+
+
 def test_a_running_close_takes_either_side_first_and_ignores_an_older_row(spark, tmp_path):
     job = RunningClose(spark, str(tmp_path), frame(spark, "property_id string, region string", [("A", None)]))
     deliver(job, financials=[financial(5, "A", gross=None, net=70)])
@@ -128,7 +157,8 @@ def test_a_late_question_joins_two_sessions_and_a_repeat_counts_once(spark, tmp_
     first, late, third, apart = (completion(serial, at=time) for serial, time in enumerate(times))
     deliver(job, completions=[first, third, apart])
     assert job.result().count() == 3
-    deliver(job, completions=[late, late, first])
+    states = deliver(job, completions=[late, late, first]).lastProgress.stateOperators
+    assert [state.numRowsUpdated for state in states] == [1, 1]
     assert rows_of(job.result()) == [(1, times[0], times[2], 3), (1, times[3], times[3], 1)]
 
 
