@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 
 from stayledger.operators import skew
+from stayledger.plans.catalog import NAMED_QUERIES
 from stayledger.session import build_session
 from stayledger.workspace import CHECKPOINT_SETTING
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import rows_of, write_tables
 
 # The tests run thousands of tiny jobs. These settings cut the fixed cost of each and change no plan.
 LOW_OVERHEAD = {
@@ -43,6 +44,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
     """The folder that holds the sample tables in three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001, sf0.01 and sf0.1.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -61,6 +64,16 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def query(spark, tmp_path):
+    """The sorted rows, or some of their columns, of a named query on the given records."""
+
+    def run(name: str, *columns: str, **tables) -> list[tuple]:
+        return rows_of(NAMED_QUERIES[name](spark, write_tables(tmp_path, **tables)), *columns)
+
+    return run
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
