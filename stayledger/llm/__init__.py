@@ -1,8 +1 @@
 """Preparing text corpora for training language models: filtering, deduplication, redaction, counting and mixing."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# The code that runs inside tasks travels with them, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
