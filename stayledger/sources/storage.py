@@ -11,7 +11,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._spark = spark
-        self._handle = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
