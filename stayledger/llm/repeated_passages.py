@@ -5,9 +5,9 @@ the long substring of it with the smallest hash. Equal windows have equal anchor
 is lost. Consecutive windows mostly share their anchor and travel together as one *stretch*. At first only the
 positions of stretches are shuffled; their bytes follow only if the anchor occurs more than once.
 
-An anchor with too many stretches for one task is searched in blocks. One of each distinct stretch of a block then goes
-through another pass with longer anchors, which finds the repeats between blocks. At last the anchor is the whole
-window, and each block leaves a single stretch.
+An anchor with too many stretches for one task is searched in blocks. Each block then cuts its stretches by longer
+anchors and hands one of every distinct part to another pass, which finds the repeats between blocks. At last the anchor
+is the whole window, and a block hands on a single stretch.
 """
 
 from __future__ import annotations
@@ -25,15 +25,15 @@ from pyspark.sql import functions as F
 from stayledger.llm.batches import as_bytes, portions, run_starts, whole_groups
 from stayledger.llm.corpus import ROW_KEY, row_key
 from stayledger.llm.suffix_array import SHORTEST_GRAM, gram_hashes, repeated_windows, sliding_minimum
-from stayledger.operators.skew import with_group_aggregates
+from stayledger.operators.skew import lookup_join, with_group_aggregates
 from stayledger.session import overridden
 from stayledger.workspace import materialize, scratch_folder
 
 _KEY = "key_id long, key_hash long"
-_STRETCHES = f"{_KEY}, origin int, start int, end int, anchor long, sightings int"
+_STRETCHES = f"{_KEY}, start int, end int, anchor long, sightings int"
 _PIECES = f"{_KEY}, start int, shard long, is_split boolean, data binary"
-# A finding without data is a repeated span. One with data is a stretch for the next pass.
-_FINDINGS = f"{_KEY}, start int, end int, data binary"
+# A finding without an anchor is a repeated span. One with an anchor and data is a stretch for the next pass.
+_FINDINGS = f"{_STRETCHES}, data binary"
 
 _RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # From one pass to the next, a window has this many times fewer substrings to choose its anchor from.
@@ -41,10 +41,10 @@ _NARROWING = 16
 # Text is hashed in amounts that stay in the processor's cache.
 _HASHED_AT_ONCE = 1 << 15
 _POSITION_BITS = np.uint64((1 << 24) - 1)
-_STRETCHES_PER_ARRAY = 1024
+_STRETCHES_PER_ARRAY = 2048
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 400, block_size: int = 1024) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 400, block_size: int = 256) -> DataFrame:
     """Remove each byte of ``text`` covered by ``window`` UTF-8 bytes that also start anywhere else in ``docs``.
 
     Returns one row per row: ``doc_id``, ``n_bytes``, ``spans`` (the maximal removed runs as byte offsets, the end
@@ -69,59 +69,69 @@ def _repeated_spans(texts: DataFrame, window: int, block_size: int) -> DataFrame
     """The row key and the ``spans``, which may overlap, of the texts that have any."""
     if window < 2 * SHORTEST_GRAM or block_size < 2:
         raise ValueError(f"The window must be {2 * SHORTEST_GRAM} bytes or more, and a block two stretches or more.")
-    spark, spans, choices = texts.sparkSession, [], window // 2
-    texts = texts.select(*ROW_KEY, F.lit(0).alias("origin"), "data").where(F.length("data") >= window)
-
-    # Every step ends in a stored table, so its shuffle files can go at once.
-    with scratch_folder(spark) as scratch, overridden(spark, _RELEASE_SHUFFLE_FILES, "true"):
-        for seed in count():
-            cut = partial(_list_stretches, window=window, choices=choices, seed=seed)
-            wanted = _assign_shards(materialize(texts.mapInArrow(cut, _STRETCHES), scratch), block_size)
-            pieces = texts.join(wanted.hint("merge"), [*ROW_KEY, "origin"]).mapInArrow(_fetch_stretches, _PIECES)
+    choices = 2 * window // 3
+    texts = texts.select(*ROW_KEY, F.lit(0).alias("start"), "data").where(F.length("data") >= window)
+
+    # Every pass ends in a stored table, so its shuffle files can go at once.
+    with overridden(texts.sparkSession, _RELEASE_SHUFFLE_FILES, "true"), scratch_folder(texts.sparkSession) as scratch:
+        listed = texts.mapInArrow(partial(_list_stretches, window=window, choices=choices), _STRETCHES)
+        wanted = _shared_stretches(materialize(listed, scratch), block_size)
+        pieces, spans = texts.join(wanted.hint("merge"), ROW_KEY).mapInArrow(_fetch_stretches, _PIECES), []
+        for seed in count(1):
+            choices = max(1, choices // _NARROWING)
+            search = partial(_search_shards, window=window, choices=choices, seed=seed)
             shards = pieces.repartition("shard").sortWithinPartitions("shard")
-            findings = materialize(shards.mapInArrow(partial(_search_shards, window=window), _FINDINGS), scratch)
-
-            spans.append(findings.where(F.col("data").isNull()))
-            texts = findings.where(F.col("data").isNotNull()).select(*ROW_KEY, F.col("start").alias("origin"), "data")
-            if texts.isEmpty():
+            findings = materialize(shards.mapInArrow(search, _FINDINGS))
+            spans.append(findings.where(F.col("anchor").isNull()))
+            handed_on = findings.where(F.col("anchor").isNotNull())
+            if handed_on.isEmpty():
                 break
-            choices = max(1, choices // _NARROWING)
+            shared = materialize(handed_on.groupBy("anchor").agg(*_totals(block_size)).where("is_shared"), scratch)
+            routed = lookup_join(_placed(handed_on), shared, "anchor", "place")
+            pieces = routed.select(*ROW_KEY, "start", *_route(), "data")
+    return reduce(DataFrame.union, spans).groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+
+
+def _shared_stretches(stretches: DataFrame, block_size: int) -> DataFrame:
+    """Per text, the stretches whose anchor was seen more than once, each with its route."""
+    shared = with_group_aggregates(_placed(stretches), "anchor", "place", *_totals(block_size)).where("is_shared")
+    return shared.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end", *_route())).alias("stretches"))
+
 
-        per_text = reduce(DataFrame.union, spans).groupBy(*ROW_KEY)
-        return materialize(per_text.agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+def _placed(stretches: DataFrame) -> DataFrame:
+    return stretches.withColumn("place", F.hash(*ROW_KEY, "start"))
 
 
-def _assign_shards(stretches: DataFrame, block_size: int) -> DataFrame:
-    """Per text, the stretches whose anchor was seen more than once, each with the shard that it goes to."""
-    placed = stretches.withColumn("place", F.hash(*ROW_KEY, "origin", "start"))
-    totals = F.sum("sightings").alias("seen"), F.ceil(F.count("*") / block_size).alias("blocks")
-    shared = with_group_aggregates(placed, "anchor", "place", *totals).where(F.col("seen") > 1)
-    shard = F.xxhash64("anchor", F.pmod("place", "blocks"))
-    stretch = F.struct("start", "end", shard.alias("shard"), (F.col("blocks") > 1).alias("is_split"))
-    return shared.groupBy(*ROW_KEY, "origin").agg(F.collect_set(stretch).alias("stretches"))
+def _totals(block_size: int) -> list[Column]:
+    return [(F.sum("sightings") > 1).alias("is_shared"), F.ceil(F.count("*") / block_size).alias("blocks")]
 
 
-def _list_stretches(
-    batches: Iterator[pa.RecordBatch], window: int, choices: int, seed: int
+def _route() -> list[Column]:
+    """A stretch's shard, and whether its anchor has others."""
+    return [F.xxhash64("anchor", F.pmod("place", "blocks")).alias("shard"), (F.col("blocks") > 1).alias("is_split")]
+
+
+def _list_stretches(batches: Iterator[pa.RecordBatch], window: int, choices: int) -> Iterator[pa.RecordBatch]:
+    for texts in batches:
+        yield from _cut_texts(texts, window, choices, seed=0, with_data=False)
+
+
+def _cut_texts(
+    texts: pa.RecordBatch, window: int, choices: int, seed: int, with_data: bool
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = [memoryview(text.as_buffer()) for text in batch["data"]]
-        places = [
-            (row, offset)
-            for row, text in enumerate(texts)
-            for offset in range(0, len(text) - window + 1, _HASHED_AT_ONCE)
-        ]
-        parts = [texts[row][offset : offset + _HASHED_AT_ONCE + window - 1] for row, offset in places]
-        for chosen in portions([len(part) for part in parts], 2 * _HASHED_AT_ONCE):
-            part, start, end, anchor, sightings = _stretches(parts[chosen], window, choices, seed)
-            row, offset = np.array(places[chosen])[part].T
-            yield _with_columns(
-                batch.select([*ROW_KEY, "origin"]).take(row),
-                start=(offset + start).astype(np.int32),
-                end=(offset + end).astype(np.int32),
-                anchor=anchor.view(np.int64),
-                sightings=sightings.astype(np.int32),
-            )
+    """The stretches of ``data``, which begins at byte ``start`` of its document."""
+    views = [memoryview(data.as_buffer()) for data in texts["data"]]
+    places = [(row, at) for row, view in enumerate(views) for at in range(0, len(view) - window + 1, _HASHED_AT_ONCE)]
+    parts = [views[row][at : at + _HASHED_AT_ONCE + window - 1] for row, at in places]
+    for chosen in portions([len(part) for part in parts], 2 * _HASHED_AT_ONCE):
+        part, start, end, anchor, sightings = _stretches(parts[chosen], window, choices, seed)
+        row, offset = np.array(places[chosen])[part].T
+        stretches = _with_columns(
+            _located(texts, row, offset + start, offset + end),
+            anchor=anchor.view(np.int64),
+            sightings=sightings.astype(np.int32),
+        )
+        yield _with_columns(stretches, data=_excerpts(parts[chosen], part, start, end)) if with_data else stretches
 
 
 def _stretches(parts: list[memoryview], window: int, choices: int, seed: int) -> tuple[np.ndarray, ...]:
@@ -147,48 +157,58 @@ def _fetch_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         for rows in portions(pc.binary_length(batch["data"]).to_numpy()):
             texts = batch[rows]
-            data, row = texts["data"].to_pylist(), pc.list_parent_indices(texts["stretches"])
+            row = pc.list_parent_indices(texts["stretches"])
             start, end, shard, is_split = texts["stretches"].flatten().flatten()
-            bounds = zip(*(column.to_numpy().tolist() for column in (row, start, end)), strict=True)
-            yield _with_columns(
-                texts.select(ROW_KEY).take(row),
-                start=pc.add(texts["origin"].take(row), start),
-                shard=shard,
-                is_split=is_split,
-                data=pa.array([data[text][low:high] for text, low, high in bounds], pa.binary()),
-            )
+            data = _excerpts(texts["data"].to_pylist(), row.to_numpy(), start.to_numpy(), end.to_numpy())
+            yield _with_columns(texts.select(ROW_KEY).take(row), start=start, shard=shard, is_split=is_split, data=data)
 
 
-def _search_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _search_shards(batches: Iterator[pa.RecordBatch], window: int, choices: int, seed: int) -> Iterator[pa.RecordBatch]:
+    """The repeated spans within shards, and the stretches of split shards cut anew by ``choices`` and ``seed``."""
     for pieces in whole_groups(batches, "shard", _STRETCHES_PER_ARRAY):
-        encoded = pieces["data"].dictionary_encode()
-        distinct, number = encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
-        _, first_row, copies = np.unique(number, return_index=True, return_counts=True)
-        edges = np.cumsum([0, *map(len, distinct)])
-
-        changes = np.flatnonzero(np.diff(repeated_windows(distinct, window), prepend=False, append=False))
-        piece = np.searchsorted(edges, changes[::2], "right") - 1
-        start, end = changes[::2] - edges[piece], changes[1::2] + window - 1 - edges[piece]
-        yield _findings(pieces, first_row[piece], start, end)
+        first_row, copies = _distinct_rows(pieces)
+        distinct = pieces.take(first_row)
+        yield _spans(distinct, *_repeated_runs(distinct["data"].to_pylist(), window))
 
         # Equal stretches enter the array once, and all their windows are repeats.
-        copied, sizes = np.flatnonzero(copies[number] > 1), np.diff(edges)[number]
-        yield _findings(pieces, copied, 0, sizes[copied])
+        copied = np.flatnonzero(copies > 1)
+        yield _spans(pieces, copied, 0, pc.binary_length(pieces["data"]).to_numpy()[copied])
+
+        for finer in _cut_texts(distinct.filter(distinct["is_split"]), window, choices, seed, with_data=True):
+            yield finer.take(_distinct_rows(finer)[0])
+
+
+def _distinct_rows(pieces: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The first row with each value of ``data``, and for every row how many have its value."""
+    number = pieces["data"].dictionary_encode().indices.to_numpy()
+    _, first_row, copies = np.unique(number, return_index=True, return_counts=True)
+    return first_row, copies[number]
+
 
-        passed_on = first_row[pieces["is_split"].to_numpy(zero_copy_only=False)[first_row]]
-        yield _findings(pieces, passed_on, 0, sizes[passed_on], with_data=True)
+def _repeated_runs(pieces: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The piece, start and end of each run of repeated windows."""
+    edges = np.cumsum([0, *map(len, pieces)])
+    changes = np.flatnonzero(np.diff(repeated_windows(pieces, window), prepend=False, append=False))
+    piece = np.searchsorted(edges, changes[::2], "right") - 1
+    return piece, changes[::2] - edges[piece], changes[1::2] + window - 1 - edges[piece]
 
 
-def _findings(
-    pieces: pa.RecordBatch, rows: np.ndarray, start: np.ndarray | int, end: np.ndarray, with_data: bool = False
-) -> pa.RecordBatch:
+def _spans(pieces: pa.RecordBatch, rows: np.ndarray, start: np.ndarray | int, end: np.ndarray) -> pa.RecordBatch:
+    unused = {"anchor": pa.int64(), "sightings": pa.int32(), "data": pa.binary()}
+    nulls = {name: pa.nulls(len(rows), data_type) for name, data_type in unused.items()}
+    return _with_columns(_located(pieces, rows, start, end), **nulls)
+
+
+def _located(pieces: pa.RecordBatch, rows: np.ndarray, start: np.ndarray | int, end: np.ndarray) -> pa.RecordBatch:
+    """Turn positions in the data of some rows into positions in their documents."""
     origin = pieces["start"].to_numpy()[rows]
-    return _with_columns(
-        pieces.select(ROW_KEY).take(rows),
-        start=(origin + start).astype(np.int32),
-        end=(origin + end).astype(np.int32),
-        data=pieces["data"].take(rows) if with_data else pa.nulls(len(rows), pieces["data"].type),
-    )
+    bounds = {"start": (origin + start).astype(np.int32), "end": (origin + end).astype(np.int32)}
+    return _with_columns(pieces.select(ROW_KEY).take(rows), **bounds)
+
+
+def _excerpts(texts: list, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    bounds = zip(row.tolist(), start.tolist(), end.tolist(), strict=True)
+    return pa.array([bytes(texts[number][low:high]) for number, low, high in bounds], pa.binary())
 
 
 def _with_columns(batch: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
