@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from stayledger.operators.skew import SALT, copy_per_salt, once_per_key, salted, salts_used
 from stayledger.workspace import materialize, scratch_folder
 
+# Once contraction has left no more links than this, one task joins them up.
+FINAL_LINKS = 100_000
+
 _ENDS = ("low", "high")
 
 
@@ -25,13 +28,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     with scratch_folder(links.sparkSession) as scratch:
         edges = materialize(_simplified(links.toDF(*_ENDS)), scratch)
         steps: list[DataFrame] = []
-        while not steps or not edges.isEmpty():
+        while edges.count() > FINAL_LINKS:
             moves = materialize(_choose_moves(edges, seed=len(steps)), scratch)
             edges = materialize(_simplified(_redrawn(edges, moves)), scratch)
             steps.append(moves.select("node", "component"))
 
         # Working back from the last and smallest step keeps the total cost proportional to the first.
-        labels = steps.pop()
+        ends = edges.select(*_ENDS).toDF("node", "component")
+        labels = ends.coalesce(1).mapInArrow(_join_up, ends.schema)
         for moves in reversed(steps):
             labels = _followed(moves, labels)
         return materialize(labels)
@@ -44,31 +48,41 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 def _choose_moves(edges: DataFrame, seed: int) -> DataFrame:
     draws = (F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node")) for end in _ENDS)
-    offered = _pass_offers_on(edges.withColumn("offer", F.least(*draws)))
+    drawn = edges.withColumn("offer", F.least(*draws))
+    offered = drawn.mapInArrow(_pass_offers_on, drawn.schema)
     offers = offered.select(F.explode(F.array(*_ENDS)).alias("node"), "offer", SALT)
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"), salts_used())
 
 
-def _pass_offers_on(edges: DataFrame) -> DataFrame:
-    """Give edges that are connected within one Arrow batch their best offer, which saves the many small last steps."""
+def _pass_offers_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give edges that are connected within one Arrow batch their best offer, which saves steps."""
+    for batch in batches:
+        batch, best = batch.sort_by("offer"), {}
+        roots = _roots([batch])
+        winners = [best.setdefault(roots[low], row) for row, low in enumerate(batch["low"].to_pylist())]
+        yield batch.set_column(batch.num_columns - 1, batch.field("offer"), batch["offer"].take(winners))
+
+
+def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if edges := list(batches):
+        roots = _roots(edges)
+        yield pa.record_batch([list(roots), list(roots.values())], edges[0].schema)
+
 
-    # Defined here so that it travels with the task and executors need not have this package installed.
-    def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def root(parents: dict, node: object) -> object:
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
+def _roots(batches: Iterable[pa.RecordBatch]) -> dict:
+    """Union-find over the first two columns: for each node, one node that stands for all connected to it."""
+    parents = {}
 
-        for batch in batches:
-            batch, parents, best = batch.sort_by("offer"), {}, {}
-            lows, highs = (batch[end].to_pylist() for end in _ENDS)
-            for low, high in zip(lows, highs, strict=True):
-                parents[root(parents, low)] = root(parents, high)
-            winners = [best.setdefault(root(parents, low), row) for row, low in enumerate(lows)]
-            yield batch.set_column(batch.num_columns - 1, batch.field("offer"), batch["offer"].take(winners))
+    def root(node: object) -> object:
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
 
-    return edges.mapInArrow(pass_on, edges.schema)
+    for batch in batches:
+        for low, high in zip(batch[0].to_pylist(), batch[1].to_pylist(), strict=True):
+            parents[root(low)] = root(high)
+    return {node: root(node) for node in parents}
 
 
 def _redrawn(edges: DataFrame, moves: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from stayledger.operators import skew
+from stayledger.operators import components, skew
 from stayledger.plans.catalog import NAMED_QUERIES
 from stayledger.session import build_session
 from stayledger.workspace import CHECKPOINT_SETTING
@@ -91,6 +91,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure, monkeypatch):
-    """Plan as for large inputs: nothing is broadcast, and small partitions are not merged."""
+    """Plan as for large inputs: nothing is broadcast, graphs are contracted, and small partitions are not merged."""
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(components, "FINAL_LINKS", 2)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -105,7 +105,8 @@ def test_unmatched_rows_and_group_aggregates_equal_their_plain_forms(spark):
 
 
 @pytest.mark.parametrize("batch_size", ["1", "10000"])
-def test_components_of_a_long_chain_a_hub_and_random_links(spark, configure, batch_size):
+def test_components_of_a_long_chain_a_hub_and_random_links(spark, configure, monkeypatch, batch_size):
+    monkeypatch.setattr("stayledger.operators.components.FINAL_LINKS", 5)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size})
     random = Random(6)
     links = [(node, node + 1) for node in range(150)] + [(1000, node) for node in range(1001, 1400)] + [(5000, 5000)]
