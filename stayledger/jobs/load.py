@@ -1,13 +1,12 @@
 """Fill the store from deliveries and load exports into it.
 
-There is no transaction across tables. Every write is an idempotent merge instead, and properties go first, so a
-load that stops anywhere leaves no fact without its property and is completed by running it again.
+There is no transaction across tables. Every write is an idempotent merge instead, and properties are published first,
+so a load that stops anywhere leaves no fact without its property and is completed by running it again.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 from datetime import datetime
 from functools import partial, reduce
 
@@ -20,6 +19,7 @@ from stayledger.functions.months import timestamp_literal
 from stayledger.operators.current import months_of
 from stayledger.operators.exports import (
     UNKNOWN_PROPERTY,
+    StagedExports,
     apply_load_defaults,
     files_naming_strangers,
     known_properties,
@@ -59,7 +59,6 @@ log = logging.getLogger(__name__)
 def fill_store(store: Store, portfolio: Portfolio) -> None:
     """Store every property, and the current fact rows of those properties under their delivered ids."""
     store.create_tables()
-    store.put_deliveries(PROPERTIES, portfolio.properties())
     bookings = portfolio.bookings()
     facts = {
         "bookings": bookings,
@@ -67,8 +66,8 @@ def fill_store(store: Store, portfolio: Portfolio) -> None:
         "feedbacks": portfolio.feedbacks(),
     }
     known = portfolio.properties().select("property_id")
-    writes = (partial(store.put_deliveries, name, rows.join(known, "property_id")) for name, rows in facts.items())
-    concurrently(store.spark, *writes)
+    referring = {name: rows.join(known, "property_id") for name, rows in facts.items()}
+    store.put_all_deliveries({PROPERTIES: portfolio.properties(), **referring})
 
 
 def fill_summary(store: Store, portfolio: Portfolio) -> DataFrame:
@@ -119,10 +118,20 @@ def preview_changes(portfolio: Portfolio, drop: Drop) -> DataFrame:
 
 def load_month(store: Store, drop: Drop, month: str, now: datetime) -> DataFrame:
     """Load each folder's exports for ``month``, or its latest if it has none for it. Returns their verdicts."""
-    picks = select_month_batch(drop.files, month).select(*drop.files.columns)
     with scratch_folder(store.spark) as scratch:
-        verdicts, rows = _validate(store, narrowed(Drop(picks, drop.lines), scratch), now, scratch)
-        upsert_tables(store, rows, now)
+        return load_staged(store, stage_month(drop, month, scratch), now, scratch)
+
+
+def stage_month(drop: Drop, month: str, scratch: str) -> StagedExports:
+    """Pick, parse and judge a month's exports. This needs no store, so it can run while another job writes to it."""
+    picks = select_month_batch(drop.files, month).select(*drop.files.columns)
+    return stage_exports(narrowed(Drop(picks, drop.lines), scratch), scratch)
+
+
+def load_staged(store: Store, staged: StagedExports, now: datetime, scratch: str) -> DataFrame:
+    """Check staged exports against the stored properties and merge the accepted ones. Returns their verdicts."""
+    verdicts, rows = _validate(store, staged, now, scratch)
+    store.upsert_all(rows, now)
     return verdicts
 
 
@@ -132,7 +141,7 @@ def backfill(store: Store, drop: Drop, now: datetime, stop_after: str | None = N
     A backfill is large, so it writes one table at a time and can be told to stop after one of them.
     """
     with scratch_folder(store.spark) as scratch:
-        verdicts, rows = _validate(store, drop, now, scratch)
+        verdicts, rows = _validate(store, stage_exports(drop, scratch), now, scratch)
         for name in STORED_TABLES:
             store.upsert(name, rows[name], now)
             if name == stop_after:
@@ -155,7 +164,7 @@ def load_close_exports(store: Store, output_dir: str, now: datetime, month: str
             lambda: materialize(read(FEEDBACKS).drop("absent"), scratch),
         )
         set_aside, rows = sort_out_close_rows(store, closed, voiced)
-        upsert_tables(store, rows, now)
+        store.upsert_all(rows, now)
     return set_aside
 
 
@@ -172,16 +181,12 @@ def sort_out_close_rows(
     return set_aside, rows_by_table(closed.where(is_keyed), accepted_feedback)
 
 
-def upsert_tables(store: Store, rows: Mapping[str, DataFrame], now: datetime) -> None:
-    """Merge rows into all four tables: the properties, and then the facts side by side."""
-    store.upsert(PROPERTIES, rows[PROPERTIES], now)
-    concurrently(store.spark, *(partial(store.upsert, name, rows[name], now) for name in FACT_TABLES))
-
-
-def _validate(store: Store, drop: Drop, now: datetime, scratch: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+def _validate(
+    store: Store, staged: StagedExports, now: datetime, scratch: str
+) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Judge all files before any write, add the verdicts to the store's log, and offer the accepted rows by table."""
     store.create_tables()
-    judged, close_records, feedback_records = stage_exports(drop, scratch)
+    judged, close_records, feedback_records = staged
     known = known_properties(store.read(PROPERTIES), close_records)
     offending = files_naming_strangers(feedback_records, known, scratch)
     report = refuse_unknown_properties(judged, offending).select(*VERDICT_COLUMNS)

@@ -34,7 +34,7 @@ from stayledger.sources.jdbc import Database, publish_jdbc, scan_jdbc
 from stayledger.sources.portfolio import Portfolio
 from stayledger.sources.store import PROPERTIES, Store
 from stayledger.sources.tables import read_table
-from stayledger.workspace import new_folder
+from stayledger.workspace import new_folder, scratch_folder
 
 BUSY_OR_UNPRICED_BOOKINGS = 'SELECT * FROM "bookings" WHERE "occupied_days" >= 15 OR "gross_revenue" IS NULL'
 
@@ -83,29 +83,25 @@ def load_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored properties after the attributes in all sound close exports are merged into them."""
-    incoming = _incoming_close_rows(spark, data_dir)[PROPERTIES]
-    merged = _store_and_upsert(PROPERTIES, Portfolio(spark, data_dir).properties(), incoming)
+    merged = _store_and_upsert(PROPERTIES, Portfolio(spark, data_dir).properties(), Drop.read(spark, data_dir))
     return merged.select("property_id", *PROPERTY_ATTRIBUTES, "created_at")
 
 
 def upsert_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bookings after all sound close exports are merged into them by property and month."""
-    incoming = _incoming_close_rows(spark, data_dir)["bookings"]
-    merged = _store_and_upsert("bookings", Portfolio(spark, data_dir).bookings(), incoming)
+    merged = _store_and_upsert("bookings", Portfolio(spark, data_dir).bookings(), Drop.read(spark, data_dir))
     return merged.select(*FACT_KEY, "id", *BOOKING_FIGURES, "created_at")
 
 
 def upsert_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored financials after all sound close exports are merged into them by property and month."""
-    incoming = _incoming_close_rows(spark, data_dir)["financials"]
-    merged = _store_and_upsert("financials", Portfolio(spark, data_dir).financials(), incoming)
+    merged = _store_and_upsert("financials", Portfolio(spark, data_dir).financials(), Drop.read(spark, data_dir))
     return merged.select(*FACT_KEY, "id", *FINANCIAL_FIGURES, "margin_pct", "created_at")
 
 
 def upsert_feedbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feedback after all sound feedback exports are merged into it by property and month."""
-    incoming = exports.newest_facts(exports.sound_records(Drop.read(spark, data_dir), FEEDBACKS), FEEDBACK_FIGURES)
-    merged = _store_and_upsert("feedbacks", Portfolio(spark, data_dir).feedbacks(), incoming)
+    merged = _store_and_upsert("feedbacks", Portfolio(spark, data_dir).feedbacks(), Drop.read(spark, data_dir))
     return render_complaints(merged).select(*FACT_KEY, "id", *FEEDBACK_FIGURES, "created_at")
 
 
@@ -119,8 +115,13 @@ def create_and_fill_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_month(spark: SparkSession, data_dir: str, month: str = CLOSED_MONTH) -> DataFrame:
     """Load one month's exports into a filled store and return the store's control totals."""
     store = _new_store(spark)
-    load.fill_store(store, Portfolio(spark, data_dir))
-    load.load_month(store, Drop.read(spark, data_dir), month, LOAD_TIME)
+    with scratch_folder(spark) as scratch:
+        _, staged = concurrently(
+            spark,
+            lambda: load.fill_store(store, Portfolio(spark, data_dir)),
+            lambda: load.stage_month(Drop.read(spark, data_dir), month, scratch),
+        )
+        load.load_staged(store, staged, LOAD_TIME, scratch)
     return load.control_totals(store)
 
 
@@ -170,13 +171,16 @@ def _new_store(spark: SparkSession, database: str | None = None) -> Store:
     return Store(spark, new_folder(spark, "store"), database)
 
 
-def _incoming_close_rows(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    records = exports.sound_records(Drop.read(spark, data_dir), CONSOLIDATED)
-    return exports.split_consolidated(exports.apply_load_defaults(records))
+def _exported_rows(drop: Drop, table: str) -> DataFrame:
+    if table == "feedbacks":
+        return exports.newest_facts(exports.sound_records(drop, FEEDBACKS), FEEDBACK_FIGURES)
+    return exports.split_consolidated(exports.apply_load_defaults(exports.sound_records(drop, CONSOLIDATED)))[table]
 
 
-def _store_and_upsert(table: str, delivered: DataFrame, incoming: DataFrame) -> DataFrame:
+def _store_and_upsert(table: str, delivered: DataFrame, drop: Drop) -> DataFrame:
     store = _new_store(delivered.sparkSession)
-    store.put_deliveries(table, delivered)
+    _, incoming = concurrently(
+        store.spark, lambda: store.put_deliveries(table, delivered), lambda: _exported_rows(drop, table)
+    )
     store.upsert(table, incoming, LOAD_TIME)
     return store.read(table)

@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One load generates several hundred classes. With Spark's default of 100, each batch compiles them all again.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # A table has a folder per month. With Spark's default of 32, listing three years of them takes a job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

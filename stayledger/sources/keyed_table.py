@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from stayledger.operators.current import latest_rows
 from stayledger.operators.merge import changed_rows
 from stayledger.operators.skew import can_broadcast, total_bytes
 from stayledger.schemas import COUNT
@@ -62,19 +64,9 @@ class KeyedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the folders named."""
-        roots = {name: root for root in (self.base, *self._interrupted_folds()) for name in self._partitions_in(root)}
-        chosen = roots.keys() if partitions is None else roots.keys() & partitions
-        base = empty_table(self.spark, self.schema)
-        for root in dict.fromkeys(roots.values()):
-            own = [f"{root.path}/{name}" for name in sorted(chosen) if roots[name] is root]
-            base = base.union(self._scan(root, own, self.schema))
-
-        changed = [
-            f"{commit.path}/{name}" for commit in self._commits() for name in self._partitions_in(commit) & chosen
-        ]
-        if not changed:
+        base, changes = self._base_and_changes(partitions)
+        if changes is None:
             return base
-        changes = self._scan(self.changes, changed, self.changes_schema)
         return self.spark.sql(self.current_rows_sql("{base}", "{changes}"), base=base, changes=changes)
 
     def current_rows_sql(self, base: str, changes: str) -> str:
@@ -82,38 +74,48 @@ class KeyedTable:
         columns, keys = ", ".join(self.schema.names), ", ".join(self.keys)
         return _CURRENT_ROWS.format(columns=columns, keys=keys, base=base, changes=changes)
 
-    def merge(
+    def merge(self, incoming: DataFrame, version: Sequence[str]) -> None:
+        """Upsert ``incoming`` into a table that need not be published together with others."""
+        if stage := self.stage_merge(incoming, version):
+            self.publish(stage)
+            self.compact_if_due()
+
+    def stage_merge(
         self,
         incoming: DataFrame,
         version: Sequence[str],
         keep: Sequence[str] = (),
         stamp: Callable[[DataFrame, DataFrame], DataFrame] = lambda changed, stored: changed,
-    ) -> None:
-        """Upsert ``incoming``, one row per key, by the rules of :func:`stayledger.operators.merge.changed_rows`.
+    ) -> Location | None:
+        """Write what upserting ``incoming`` changes, for :meth:`publish`. Until then no reader sees it.
 
-        ``stamp`` may complete the changed rows, given the stored rows of their partitions. Only those partitions are
-        read, and they are not shuffled if the incoming rows are few enough to broadcast.
+        ``incoming`` has one row per key, and the rules are those of :func:`stayledger.operators.merge.changed_rows`.
+        ``stamp`` may complete the changed rows, given all stored versions of the rows in their partitions. Only those
+        partitions are read, and they are not shuffled if the incoming keys are few enough to broadcast.
         """
         self.open()
-        incoming, stored = conform(incoming, self.schema), empty_table(self.spark, self.schema)
-        matched, present = stored, self._partitions_in(self.base)
+        incoming = conform(incoming, self.schema)
         with scratch_folder(self.spark) as scratch:
-            if present:
+            if self._partitions_in(self.base):
                 incoming = materialize(incoming, scratch)
+                wanted = incoming.select(*self.keys)
                 folder_name = F.concat(F.lit(f"{self.partition}="), F.col(self.partition).cast("string"))
-                sizes = dict(incoming.groupBy(folder_name).agg(total_bytes(incoming.select(*self.keys))).collect())
+                sizes = dict(wanted.groupBy(folder_name).agg(total_bytes(wanted)).collect())
                 if not sizes:
-                    return
-                stored = self.read(sizes.keys())
-                wanted = F.broadcast(incoming) if can_broadcast(sum(sizes.values())) else incoming
-                matched = stored.join(wanted, self.keys, "left_semi")
-            stage = self._staged(stamp(changed_rows(matched, incoming, self.keys, version, keep), stored))
-
-        for name in self._partitions_in(stage) - present:
+                    return None
+                is_small = can_broadcast(sum(sizes.values()))
+                stored, matched = self._look_up(F.broadcast(wanted) if is_small else wanted, sizes.keys())
+            else:
+                stored = matched = empty_table(self.spark, self.schema)
+            return self._staged(stamp(changed_rows(matched, incoming, self.keys, version, keep), stored))
+
+    def publish(self, stage: Location) -> None:
+        """Take over a staged merge. This only renames folders."""
+        staged, present = self._partitions_in(stage), self._partitions_in(self.base)
+        for name in staged - present:
             (stage / name).move_to(self.base / name)
-        if self._partitions_in(stage):
+        if staged & present:
             self._commit(stage)
-            self._compact_if_due()
         else:
             stage.remove()
 
@@ -131,7 +133,8 @@ class KeyedTable:
         ready.remove()
         stage.remove()
 
-    def _compact_if_due(self) -> None:
+    def compact_if_due(self) -> None:
+        """Fold the changes if they have grown large, and otherwise gather them if they have grown many."""
         commits, size = self._commits(), self.changes.size()
         touched = ((self.base / name).size() for name in self._changed_partitions())
         if size > FOLD_BYTES and size > FOLD_SHARE * sum(touched):
@@ -142,6 +145,30 @@ class KeyedTable:
             self._commit(self._staged(self.spark.sql(query, base=changes.limit(0), changes=changes)))
             self._retire(commits)
 
+    def _look_up(self, wanted: DataFrame, partitions: Collection[str]) -> tuple[DataFrame, DataFrame]:
+        """All versions of the rows in ``partitions``, and the current rows of the ``wanted`` keys.
+
+        Versions are compared only after the keys are picked, so the base is never joined with the changes.
+        """
+        base, changes = self._base_and_changes(partitions)
+        if changes is None:
+            return base, base.join(wanted, self.keys, "left_semi")
+        versions = base.withColumn(COMMIT, F.lit(0)).union(changes)
+        return versions, latest_rows(versions.join(wanted, self.keys, "left_semi"), self.keys, [COMMIT])
+
+    def _base_and_changes(self, partitions: Collection[str] | None) -> tuple[DataFrame, DataFrame | None]:
+        roots = {name: root for root in (self.base, *self._interrupted_folds()) for name in self._partitions_in(root)}
+        chosen = roots.keys() if partitions is None else roots.keys() & partitions
+        scans = (
+            self._scan(root, [f"{root.path}/{name}" for name in sorted(chosen) if roots[name] is root], self.schema)
+            for root in dict.fromkeys([self.base, *roots.values()])
+        )
+        changed = [
+            f"{commit.path}/{name}" for commit in self._commits() for name in self._partitions_in(commit) & chosen
+        ]
+        changes = self._scan(self.changes, changed, self.changes_schema) if changed else None
+        return reduce(DataFrame.union, scans), changes
+
     def _staged(self, rows: DataFrame) -> Location:
         stage = self._staging / uuid4().hex
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.

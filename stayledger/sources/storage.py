@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -11,11 +13,15 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._spark = spark
-        self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._new_handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._handle = self._new_handle(self.path)
         self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self.path}/{name}")
+        child = copy(self)
+        child.path = f"{self.path}/{name}"
+        child._handle = self._new_handle(child.path)
+        return child
 
     def uri(self) -> str:
         """The absolute path with its file system, which means the same to the catalog and to other applications."""

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stayledger.concurrency import concurrently
 from stayledger.functions.months import timestamp_literal
-from stayledger.jobs.load import sort_out_close_rows, upsert_tables
+from stayledger.jobs.load import sort_out_close_rows
 from stayledger.operators.current import in_months_of
 from stayledger.operators.exports import (
     apply_load_defaults,
@@ -86,9 +87,12 @@ class _OfficeLoad(StreamJob):
             known = known_properties(self._store.read(PROPERTIES), close_records)
             held = materialize(files_naming_strangers(offered, known, scratch), scratch)
 
-            upsert_tables(self._store, rows_by_table(close_records, without_files(offered, held)), self._clock())
-            self._waiting.write(batch_id, only_files(offered, held))
-            self._verdicts.write(batch_id, judged)
+            self._store.upsert_all(rows_by_table(close_records, without_files(offered, held)), self._clock())
+            concurrently(
+                self.spark,
+                lambda: self._waiting.write(batch_id, only_files(offered, held)),
+                lambda: self._verdicts.write(batch_id, judged),
+            )
 
     def result(self) -> DataFrame:
         """Every file seen so far with its verdict. Files that still wait show ``unknown_property``."""
@@ -167,7 +171,7 @@ class CloseExportLoad(StreamJob):
             # The counts are logged first, because a replayed batch would find its own rows stored.
             self._set_aside.write(batch_id, set_aside)
             self._loaded.write(batch_id, self._counts(rows, records).withColumn("loaded_at", timestamp_literal(now)))
-            upsert_tables(self._store, rows, now)
+            self._store.upsert_all(rows, now)
 
     def result(self) -> DataFrame:
         """For each load, fact table and month, the rows ``inserted`` and those that ``replaced`` stored ones."""

@@ -9,6 +9,7 @@ import pytest
 
 from stayledger import workspace
 from stayledger.concurrency import concurrently
+from stayledger.sources.storage import Location
 
 
 def test_lineage_is_cut_in_the_folder_that_the_cluster_names(spark):
@@ -44,3 +45,11 @@ def test_a_failure_is_raised_after_the_other_actions_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda: 1 / 0, lambda: counts.append(spark.range(3).count()))
     assert counts == [3]
+
+
+def test_a_folder_lists_odd_names_unchanged(spark, tmp_path):
+    folder, names = Location(spark, str(tmp_path)), ["_sul", "a b", "a%20b", "a,b", "line\nbreak", "são paulo"]
+    assert folder.names() == (folder / "absent").names() == []
+    for name in names:
+        (folder / name).make_folder()
+    assert folder.names() == names
