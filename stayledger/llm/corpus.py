@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayledger.operators.skew import can_broadcast, total_bytes
@@ -45,6 +45,17 @@ def packed(docs: DataFrame, *also: str) -> DataFrame:
     return docs.select(*row_key(*also), F.struct("*").alias(ROW))
 
 
+def packed_once(docs: DataFrame, *also: str) -> DataFrame:
+    """As :func:`packed`, but one row per key. Each task drops its own repeats first, so they never meet in one."""
+    repeat_no = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(*ROW_KEY))
+    return packed(docs, *also).withColumn("repeat_no", repeat_no).where(F.col("repeat_no") == 1).drop("repeat_no")
+
+
+def row_no() -> Column:
+    """A number that tells even repeated rows apart, so that they can be spread. It is stable only once it is stored."""
+    return F.monotonically_increasing_id().alias("row_no")
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Spare the texts a shuffle if ``stored`` measures small enough. Otherwise the join shuffles both sides."""
     is_small = can_broadcast(stored.agg(total_bytes(stored)).first()[0])

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.llm.corpus import ROW, ROW_KEY, packed, row_key, text_or_empty
+from stayledger.llm.corpus import ROW, ROW_KEY, packed_once, row_key, row_no, text_or_empty
 from stayledger.operators.skew import lookup_join
 from stayledger.operators.slices import slice_by_range, with_running_sums
 from stayledger.workspace import materialize, scratch_folder
@@ -53,11 +53,9 @@ def mix_sources(
     """Each row as often as :func:`plan_mix` says, numbered from 1 by ``copy_no``, which replaces any such column."""
     plan = _planned(docs, weights, share, max_repeats, seed)
     per_key = plan.groupBy(*ROW_KEY).agg(F.sum("copies").alias("copies")).where(F.col("copies") > 0)
-    taken = packed(docs, "source").join(per_key.hint("merge"), ROW_KEY)
     # One of several repeated rows stands for them all.
-    repeat_no = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(*ROW_KEY))
-    once = taken.withColumn("repeat_no", repeat_no).where(F.col("repeat_no") == 1)
-    emitted = once.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copies")))
+    taken = packed_once(docs, "source").join(per_key.hint("merge"), ROW_KEY)
+    emitted = taken.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copies")))
     return emitted.select(F.col(ROW).withField("copy_no", F.col("copy_no")).alias(ROW)).select(f"{ROW}.*")
 
 
@@ -69,11 +67,11 @@ def _source_key() -> Column:
 def _planned(docs: DataFrame, weights: DataFrame, share: float, max_repeats: float, seed: int) -> DataFrame:
     size = F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long").alias("size")
     with scratch_folder(docs.sparkSession) as scratch:
-        sized = materialize(docs.select("doc_id", "source", *row_key("source"), _source_key(), size), scratch)
+        sized = materialize(docs.select("doc_id", "source", *row_key("source"), row_no(), _source_key(), size), scratch)
         aimed = lookup_join(sized, _targets(sized, weights, share, max_repeats, scratch), "source_key", "key_hash")
         expected = F.zeroifnull(F.try_divide("target", "source_size") * _PARTS_PER_COPY).cast("decimal(18,0)")
         drawn = aimed.withColumns({"expected": expected, "draw": F.xxhash64(F.lit(seed), *ROW_KEY)})
-        group, order = ["source_key"], ["size", "draw", *ROW_KEY]
+        group, order = ["source_key"], ["size", "draw", *ROW_KEY, "row_no"]
         laid_out = with_running_sums(slice_by_range(drawn, group, order), group, order, reached=F.col("expected"))
 
     one_copy = F.lit(_PARTS_PER_COPY)

@@ -17,11 +17,11 @@ from itertools import combinations, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.llm.batches import as_bytes, map_texts, whole_groups
-from stayledger.llm.corpus import ROW, ROW_KEY, packed, row_key
+from stayledger.llm.corpus import ROW, ROW_KEY, packed_once, row_key, row_no
 from stayledger.operators.components import connected_components
 from stayledger.operators.skew import lookup_join, once_per_key, with_group_aggregates
 from stayledger.workspace import materialize, scratch_folder
@@ -63,9 +63,7 @@ def drop_near_duplicates(
     """Keep, with all its columns, exactly one row of each of the :func:`near_duplicate_groups`: its smallest id."""
     grouped = _grouped(docs, shingle_words, max_distance, tile_size)
     firsts = grouped.where(F.col("first") == _precedence()).select(*ROW_KEY)
-    kept = packed(docs).join(firsts.hint("merge"), ROW_KEY, "left_semi")
-    repeat_no = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(*ROW_KEY))
-    return kept.withColumn("repeat_no", repeat_no).where(F.col("repeat_no") == 1).select(f"{ROW}.*")
+    return packed_once(docs).join(firsts.hint("merge"), ROW_KEY).select(f"{ROW}.*")
 
 
 def link_fingerprints(prints: DataFrame, max_distance: int = 4, tile_size: int = 1024) -> DataFrame:
@@ -99,12 +97,13 @@ def _fingerprint(words: list[bytes], shingle_words: int) -> int:
 
 
 def _precedence() -> Column:
-    return F.struct(F.col("doc_id").isNull().alias("has_no_id"), "doc_id", "key_hash")
+    return F.struct(F.col("doc_id").isNull().alias("has_no_id"), "doc_id", "key_hash", "row_no")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, tile_size: int) -> DataFrame:
     """Each row's key and fingerprint with ``first``, the least :func:`_precedence` in its group."""
-    rows = materialize(docs.select("doc_id", *row_key(), simhash(F.col("text"), shingle_words).alias("fingerprint")))
+    fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
+    rows = materialize(docs.select("doc_id", *row_key(), row_no(), fingerprint))
     with scratch_folder(docs.sparkSession) as scratch:
         prints = materialize(rows.groupBy("fingerprint").agg(F.min(_precedence()).alias("own_first")), scratch)
         components = connected_components(link_fingerprints(prints, max_distance, tile_size))
@@ -112,7 +111,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, tile_size:
         labelled = labelled.withColumn("component", F.coalesce("component", "fingerprint"))
         named = with_group_aggregates(labelled, "component", "fingerprint", F.min("own_first").alias("first"))
         firsts = materialize(named.select("fingerprint", "first"))
-    grouped = once_per_key(rows, ["fingerprint"], "key_hash", lambda keys: keys.join(firsts, "fingerprint"))
+    grouped = once_per_key(rows, ["fingerprint"], "row_no", lambda keys: keys.join(firsts, "fingerprint"))
     return grouped.withColumn("component_id", F.col("first.doc_id"))
 
 

@@ -19,7 +19,9 @@ from stayledger.llm.corpus import TABLES
 from tests.support import frame
 
 # Names that the operators use for working columns and results.
-CLASHING_COLUMNS = "row key_id key_hash salt slice count data spans words size copies score fingerprint tree".split()
+CLASHING_COLUMNS = (
+    "row row_no repeat_no key_id key_hash salt slice count data spans words size copies score fingerprint tree".split()
+)
 
 
 class Document(NamedTuple):

@@ -62,3 +62,9 @@ def test_the_mix_follows_the_plan_however_the_rows_are_divided(spark, documents,
     assert mixed.columns == docs.columns
     expected = Counter((row.doc_id, row.source, "extra") for row in plan for _ in range(row.copies))
     assert counted(mixed, "doc_id", "source", "copies") == expected
+
+
+def test_a_row_repeated_across_slices_counts_each_time(spark, weights, as_if_large):
+    docs = corpus(spark, [Document(None, "the same row", None, "a")] * 3000)
+    assert counted(plan_mix(docs, weights), "copies") == {(1,): 1500, (2,): 1500}
+    assert counted(mix_sources(docs, weights), "copy_no") == Counter(zip(range(1, 4501)))

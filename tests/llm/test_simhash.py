@@ -78,3 +78,10 @@ def test_exactly_one_row_of_each_group_stays(spark, documents):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert counted(kept, "doc_id") == Counter(zip([-3, -4, -5, -6, -7, -7, None, 0, 3, 4, 5]))
+
+
+def test_a_row_repeated_many_times_is_reduced_before_texts_are_shuffled(spark, capsys):
+    kept = drop_near_duplicates(corpus(spark, [*[Document(None, "the same row")] * 3000, Document(1, prose(1, 50))]))
+    kept.explain()
+    assert "row_number(), 1, Partial" in capsys.readouterr().out
+    assert counted(kept, "doc_id", "text") == Counter([(None, "the same row"), (1, prose(1, 50))])
