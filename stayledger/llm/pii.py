@@ -38,11 +38,13 @@ def starter_examples(docs: DataFrame, corpus_lines: int = 400, max_line_chars: i
     """A labelled table for those who have none: made-up sentences, and lines of ``docs`` labelled by the patterns.
 
     The lines teach the tagger what this corpus's ordinary text looks like. They are at most ``corpus_lines`` distinct
-    ones of up to ``max_line_chars`` characters, chosen by their hash.
+    ones of up to ``max_line_chars`` characters: lines are hashed into that many buckets, and each gives its lowest.
     """
     lines = docs.select(F.explode(F.split(as_text(F.col("text")), "\n")).alias("line"))
-    fitting = lines.where(F.length("line").between(1, max_line_chars))
-    chosen = sorted({row.line for row in fitting.orderBy(F.xxhash64("line"), "line").take(corpus_lines)})
+    fitting = lines.where(F.length("line").between(1, max_line_chars)).withColumn("draw", F.xxhash64("line"))
+    # Sorting with a limit would gather `corpus_lines` lines from every partition of the corpus in one place.
+    buckets = fitting.groupBy(F.pmod("draw", F.lit(max(corpus_lines, 1))))
+    chosen = sorted(row.line for row in buckets.agg(F.min_by("line", "draw").alias("line")).collect())[:corpus_lines]
     # A shape cannot tell whether a number passes its check, so these labels leave the checks out.
     examples = [*example_sentences(), *((line, list(_pattern_matches(line))) for line in chosen)]
     records = ({"text": text, "spans": spans} for text, spans in examples)

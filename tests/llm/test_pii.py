@@ -113,3 +113,11 @@ def test_masking_changes_only_what_it_finds(spark, tagger):
     expected = [*odd_documents(), Document(1, "é <CARD> to <EMAIL>, by <CARD>.")]
     assert masked.dtypes == docs.dtypes
     assert counted(masked, "*") == counted(corpus(spark, expected), "*")
+
+
+def test_very_common_lines_take_one_place_each_among_the_examples(spark):
+    docs = corpus(spark, [Document(number, prose(number % 200, 8)) for number in range(4000)])
+    made_up = len(example_sentences())
+    lines = [row.text for row in starter_examples(docs, corpus_lines=10).collect()][made_up:]
+    assert len(set(lines)) == len(lines) == 10
+    assert starter_examples(docs, corpus_lines=0).count() == made_up
