@@ -17,6 +17,8 @@ from stayledger.llm.batches import as_bytes, map_texts
 
 MIN_SCORE = 0.3
 
+# Keeps chance from leaving even a very small shortlist too short.
+_SPARE_IDS = 100
 _PROSE_PUNCTUATION = ".,;:'\"()-"
 # The kinds of bytes whose share of a text is a feature. Bytes of no kind are control characters.
 _BYTE_KINDS = {
@@ -77,7 +79,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int =
     and collected. Null ids and labels teach nothing, repeated rows count once, and of conflicting labels 0 holds.
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
-    agreed = usable.groupBy("doc_id").agg(F.min("quality").cast("double").alias("label"))
+    agreed = _shortlisted(usable, max_examples).groupBy("doc_id").agg(F.min("quality").cast("double").alias("label"))
     chosen = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
 
     features = map_texts(as_bytes(F.col("text")), "array<double>", lambda: _feature_rows)
@@ -101,5 +103,12 @@ def drop_low_quality(docs: DataFrame, model: AdditiveModel, min_score: float = M
     return docs.where(quality_score(F.col("text"), model) >= min_score)
 
 
+def _shortlisted(labels: DataFrame, wanted: int) -> DataFrame:
+    """The labels of the ids with the lowest hashes, about twice ``wanted``, so that one task can choose among them."""
+    n_ids = labels.agg(F.approx_count_distinct("doc_id")).first()[0]
+    share = (2 * wanted + _SPARE_IDS) / max(n_ids, 1)
+    return labels.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share)
+
+
 def _feature_rows(texts: list[bytes]) -> list[list[float]]:
     return [text_features(data) for data in texts]

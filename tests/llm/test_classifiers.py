@@ -58,6 +58,14 @@ def test_junk_is_told_from_prose_that_training_never_saw(spark):
     assert scores[None] == scores[""] and all(0 <= score <= 1 for score in scores.values())
 
 
+def test_of_many_labels_exactly_those_with_the_lowest_hashes_are_learned(spark):
+    docs = corpus(spark, [Document(number, prose(number, 5 + number % 40)) for number in range(2000)])
+    labels = frame(spark, "doc_id long, quality int", [(number, number % 2) for number in range(2000)])
+    of_all = train_quality_model(docs, labels.union(labels), max_examples=50)
+    of_lowest = train_quality_model(docs, labels.orderBy(F.xxhash64("doc_id")).limit(50))
+    np.testing.assert_equal(tuple(of_all), tuple(of_lowest))
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     def written(first: int, last: int) -> list[Document]:
         languages = list(ALPHABETS) * last
