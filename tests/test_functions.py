@@ -142,6 +142,20 @@ def test_json_strings_are_decoded_and_the_last_of_a_repeated_key_holds(spark):
     assert evaluate_text(spark, field, expected) == expected
 
 
+def test_a_very_long_json_key_spoils_no_other_field(spark):
+    long = "k" * 300_000
+    keys = [long, r"\"é" * 40_000, "\U0001f3e0" * 30_000]
+    expected = {f'{{"{key}": 1, "a": {{"{key}" : 2, "b": "x"}}}}': "x" for key in keys}
+    expected[f'{{"a": {{"b": "{long}"}}}}'] = long
+    # These keys are corrupted for the test.
+    expected |= {f'{{"{long}{fault}": 1, "a": {{"b": "x"}}}}': None for fault in (r"\q", "\n", r"\u12")}
+
+    def field(body):
+        return json_values.as_string(json_values.fields_of(json_values.parse_object(body, "a")["a"], "b")["b"])
+
+    assert evaluate_text(spark, field, expected) == expected
+
+
 def test_only_json_numbers_are_numbers(spark):
     def number(data_type):
         def read(text):
