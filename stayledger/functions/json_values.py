@@ -21,9 +21,8 @@ from stayledger.schemas import TEXT, schema_of
 _SCALAR = r'"((?:[^"\\]++|\\.)*+)"?|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?!\s*+:)'
 _MARKED = '"$2:$1"'
 
-# Spark refuses a key of over 50,000 characters and has no option for it. No field that is asked for comes near that.
-_LONG_KEY_CHARS = 20_000
-_LONG_KEY = rf'"(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{{XDigit}}{{4}}){{{_LONG_KEY_CHARS},}}+"(?=\s*+:)'
+# Spark refuses a key of over 50,000 characters, so a very long one is emptied. The lookahead skips plain short strings.
+_LONG_KEY = r'"(?![^"\\]{0,19999}+")(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4}){20000,}+"(?=\s*+:)'
 
 _LARGEST_INT = str((1 << 31) - 1)
 _STRICT = {
@@ -43,7 +42,8 @@ def parse_object(text: Column, *names: str) -> Column:
 
     Spark cannot return a value that is nested over 1,000 deep, so such a value in a named field gives null as well.
     """
-    wrapped = F.concat(F.lit('{"parts":['), _with_marks(text), F.lit(',{"end":""}]}'))
+    marked = F.regexp_replace(text, f"{_LONG_KEY}|{_SCALAR}", _MARKED)
+    wrapped = F.concat(F.lit('{"parts":['), marked, F.lit(',{"end":""}]}'))
     parsed = F.from_json(wrapped, schema_of(parts=ArrayType(_marked(names).add("end", TEXT)), unreadable=TEXT), _STRICT)
 
     def if_complete(document: Column) -> Column:
@@ -77,12 +77,6 @@ def as_number(value: Column, data_type: DataType) -> Column:
     return F.coalesce(typed_cell(digits, data_type), with_exponent.try_cast(data_type))
 
 
-def _with_marks(text: Column) -> Column:
-    """Mark the scalars and empty the very long keys. A text too short to hold one is spared the search."""
-    emptied = F.regexp_replace(text, f"{_LONG_KEY}|{_SCALAR}", _MARKED)
-    return F.when(F.octet_length(text) > _LONG_KEY_CHARS, emptied).otherwise(F.regexp_replace(text, _SCALAR, _MARKED))
-
-
 def _parsed_if(value: Column, opening: str, schema: DataType) -> Column:
     # Unlike a condition, a filter mentions the value only once, and computing it may mean parsing a whole body.
     return F.from_json(F.get(F.filter(F.array(value), lambda text: text.startswith(opening)), 0), schema, _STRICT)
