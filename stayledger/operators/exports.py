@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stayledger.functions.money import or_zero, total
 from stayledger.operators.current import has_key, latest_rows
+from stayledger.operators.month_blocks import BLOCK_KEY, MonthBlocks
 from stayledger.operators.skew import lookup_join, unmatched_rows, with_group_aggregates
 from stayledger.schemas import (
     AMOUNT,
@@ -189,23 +190,29 @@ def dedup_properties(records: DataFrame) -> DataFrame:
     return latest_rows(named, ["property_id"], [*FILE_ORDER, -F.col("line_no").cast("long")]).drop("line_no")
 
 
-def newest_facts(records: DataFrame, figures: list[str]) -> DataFrame:
-    """One row per property and month, with the ``figures`` of the newest file."""
-    return latest_rows(records.select(*FACT_KEY, *figures, *FILE_ORDER), FACT_KEY, FILE_ORDER)
+def newest_facts(records: DataFrame, figures: list[str], blocks: MonthBlocks | None = None) -> DataFrame:
+    """One row per property and month, with the ``figures`` of the newest file, laid out in ``blocks`` if given."""
+    facts = records.select(*FACT_KEY, *figures, *FILE_ORDER)
+    if blocks:
+        return latest_rows(blocks.gather(facts), BLOCK_KEY, FILE_ORDER)
+    return latest_rows(facts, FACT_KEY, FILE_ORDER)
 
 
-def split_consolidated(records: DataFrame) -> dict[str, DataFrame]:
+def split_consolidated(records: DataFrame, blocks: MonthBlocks | None = None) -> dict[str, DataFrame]:
     """Split wide close records into the rows of three stored tables. Both facts get the reconciled gross."""
     return {
         "rental_properties": dedup_properties(records),
-        "bookings": newest_facts(records, BOOKING_FIGURES),
-        "financials": newest_facts(records, [*FINANCIAL_FIGURES, "margin_pct"]),
+        "bookings": newest_facts(records, BOOKING_FIGURES, blocks),
+        "financials": newest_facts(records, [*FINANCIAL_FIGURES, "margin_pct"], blocks),
     }
 
 
-def rows_by_table(close_records: DataFrame, feedback_records: DataFrame) -> dict[str, DataFrame]:
+def rows_by_table(
+    close_records: DataFrame, feedback_records: DataFrame, blocks: MonthBlocks | None = None
+) -> dict[str, DataFrame]:
     """What the records of both datasets mean for the four stored tables, in the order of loading."""
-    return {**split_consolidated(close_records), "feedbacks": newest_facts(feedback_records, FEEDBACK_FIGURES)}
+    feedbacks = newest_facts(feedback_records, FEEDBACK_FIGURES, blocks)
+    return {**split_consolidated(close_records, blocks), "feedbacks": feedbacks}
 
 
 def _parse_and_judge(

@@ -11,10 +11,10 @@ from pyspark.sql.types import MapType
 
 from stayledger.functions.money import or_zero
 from stayledger.functions.months import month_number, timestamp_literal
+from stayledger.operators.month_blocks import BLOCK, LANE, LANES, lane
 
 # With ranges of this size ids stay within 53 bits, so tools that hold numbers as doubles read them exactly.
 _IDS_PER_MONTH = 1 << 38
-_ID_LANES = 1 << 16
 
 
 def changed_rows(
@@ -42,7 +42,8 @@ def stamp_inserts(rows: DataFrame, stored: DataFrame, now: datetime) -> DataFram
 
     Deliveries number their rows upward. These ids count downward instead, in a range far below zero for each month,
     so other months need not be read. Properties are hashed into lanes that are numbered in parallel and interleaved:
-    ids are unique without a global sort, and a retried task hands out the same ones.
+    ids are unique without a global sort, and a retried task hands out the same ones. Rows that lie in blocks are
+    numbered there, and get the same ids.
     """
     is_new = F.col("is_new")
     stamped = rows.withColumn("created_at", F.when(is_new, timestamp_literal(now)).otherwise(F.col("created_at")))
@@ -50,8 +51,8 @@ def stamp_inserts(rows: DataFrame, stored: DataFrame, now: datetime) -> DataFram
         return stamped
     handed_out = stored.where(F.col("id") < -_IDS_PER_MONTH)
     last_serial = handed_out.select(or_zero(F.max(-(F.col("id") % _IDS_PER_MONTH)))).scalar()
-    lane = F.pmod(F.xxhash64("property_id"), F.lit(_ID_LANES))
-    turn = F.row_number().over(Window.partitionBy("month", lane).orderBy("property_id")).cast("long")
-    serial = last_serial + turn * _ID_LANES - lane
+    group = ["month", BLOCK, LANE] if BLOCK in rows.columns else ["month", lane()]
+    turn = F.row_number().over(Window.partitionBy(*group).orderBy("property_id")).cast("long")
+    serial = last_serial + turn * LANES - lane()
     new_id = -(month_number(F.col("month")) * _IDS_PER_MONTH + serial)
     return stamped.withColumn("id", F.when(is_new, new_id).otherwise(F.col("id")))

@@ -16,7 +16,7 @@ from stayledger.operators.skew import can_broadcast, total_bytes
 from stayledger.schemas import COUNT
 from stayledger.sources.storage import Location
 from stayledger.sources.tables import conform, empty_table
-from stayledger.workspace import materialize, scratch_folder
+from stayledger.workspace import FIGURES_CODEC, materialize, scratch_folder
 
 COMMIT = "commit_no"
 # Changes are folded into the base once they are larger than this and than this share of the partitions they touch.
@@ -109,6 +109,12 @@ class KeyedTable:
                 stored = matched = empty_table(self.spark, self.schema)
             return self._staged(stamp(changed_rows(matched, incoming, self.keys, version, keep), stored))
 
+    def stage_changes(self, changed: DataFrame) -> Location:
+        """Write rows that replace or add to the stored ones, for :meth:`publish`, from the tasks that hold them."""
+        stage = self._staging / uuid4().hex
+        conform(changed, self.schema).write.partitionBy(self.partition).parquet(stage.path, compression=FIGURES_CODEC)
+        return stage
+
     def publish(self, stage: Location) -> None:
         """Take over a staged merge. This only renames folders."""
         staged, present = self._partitions_in(stage), self._partitions_in(self.base)
@@ -170,11 +176,8 @@ class KeyedTable:
         return reduce(DataFrame.union, scans), changes
 
     def _staged(self, rows: DataFrame) -> Location:
-        stage = self._staging / uuid4().hex
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-        arranged = conform(rows, self.schema).hint("rebalance", self.partition)
-        arranged.write.partitionBy(self.partition).parquet(stage.path)
-        return stage
+        return self.stage_changes(conform(rows, self.schema).hint("rebalance", self.partition))
 
     def _commit(self, stage: Location) -> None:
         stage.move_to(self.changes / f"{COMMIT}={max(self._commit_numbers(), default=0) + 1}")

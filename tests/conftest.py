@@ -1,16 +1,18 @@
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stayledger.operators import components, skew
 from stayledger.plans.catalog import NAMED_QUERIES
 from stayledger.session import build_session
 from stayledger.workspace import CHECKPOINT_SETTING
 from tests.odd_tables import odd_tables
-from tests.support import rows_of, write_tables
+from tests.support import plan_of, rows_of, write_tables
 
 # The tests run thousands of tiny jobs. These settings cut the fixed cost of each and change no plan.
 LOW_OVERHEAD = {
@@ -95,3 +97,16 @@ def as_if_large(configure, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(components, "FINAL_LINKS", 2)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> dict[str, list[str]]:
+    """The plans of the rows that a test writes into partition folders, by the partition column."""
+    plans, partition_by = defaultdict(list), DataFrameWriter.partitionBy
+
+    def note_plan(writer, column):
+        plans[column].append(plan_of(writer._df))
+        return partition_by(writer, column)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", note_plan)
+    return plans
