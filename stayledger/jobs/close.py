@@ -14,7 +14,7 @@ from stayledger.operators.report import REPORTED_COLUMNS, monthly_report
 from stayledger.sources.close_exports import write_consolidated_csv, write_feedbacks_csv, write_reports
 from stayledger.sources.payloads import feed_bookings, open_feed_payloads
 from stayledger.sources.portfolio import Portfolio
-from stayledger.workspace import materialize
+from stayledger.workspace import FIGURES_CODEC, materialize
 
 
 def run_close(portfolio: Portfolio, output_dir: str, generated_at: datetime, month: str | None = None) -> DataFrame:
@@ -46,7 +46,7 @@ def run_workflow(
 
 def publish_close(close: DataFrame, output_dir: str, generated_at: datetime, months: Sequence[str] = ()) -> DataFrame:
     """Compute a close once, so that its export, its report and the returned rows cannot disagree."""
-    close = materialize(close)
+    close = materialize(close, codec=FIGURES_CODEC)
     concurrently(
         close.sparkSession,
         lambda: write_consolidated_csv(close, output_dir, months),

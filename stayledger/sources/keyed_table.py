@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -99,8 +100,7 @@ class KeyedTable:
             if self._partitions_in(self.base):
                 incoming = materialize(incoming, scratch)
                 wanted = incoming.select(*self.keys)
-                folder_name = F.concat(F.lit(f"{self.partition}="), F.col(self.partition).cast("string"))
-                sizes = dict(wanted.groupBy(folder_name).agg(total_bytes(wanted)).collect())
+                sizes = dict(wanted.groupBy(self._folder_name()).agg(total_bytes(wanted)).collect())
                 if not sizes:
                     return None
                 is_small = can_broadcast(sum(sizes.values()))
@@ -126,14 +126,20 @@ class KeyedTable:
             stage.remove()
 
     def compact(self) -> None:
-        """Fold all changes into the partitions that they touch, so that reading needs no join."""
+        """Fold all changes into the partitions that they touch, so that reading needs no join.
+
+        A partition that one commit restates whole is not written again. The commit's folder takes its place.
+        """
         self.open()
         if not (commits := self._commits()):
             return
-        stage = self._staged(self.read(self._changed_partitions()))
+        restated = self._restated_partitions(commits)
+        stage = self._staged(self.read(self._changed_partitions() - restated.keys()))
         # From here on readers take the partitions that are still staged from there.
         ready = Location(self.spark, stage.path + _READY)
         ready.touch()
+        for name, folder in restated.items():
+            folder.move_to(stage / name)
         self._replace_partitions(stage)
         self._retire(commits)
         ready.remove()
@@ -151,6 +157,24 @@ class KeyedTable:
             self._commit(self._staged(self.spark.sql(query, base=changes.limit(0), changes=changes)))
             self._retire(commits)
 
+    def _restated_partitions(self, commits: Sequence[Location]) -> dict[str, Location]:
+        """The folders of changes that are the only ones for their partition and have every key of its base."""
+        holders = defaultdict(list)
+        for commit in commits:
+            for name in self._partitions_in(commit):
+                holders[name].append(commit / name)
+        sole = {name: folders[0] for name, folders in holders.items() if len(folders) == 1}
+        # Much smaller changes are not worth comparing keys for.
+        large = {name: folder for name, folder in sole.items() if 2 * folder.size() > (self.base / name).size()}
+        if not large:
+            return {}
+        base, changes = self._base_and_changes(large.keys())
+        untouched = base.join(changes, self.keys, "left_anti").select(self._folder_name()).distinct()
+        return {name: large[name] for name in large.keys() - {name for (name,) in untouched.collect()}}
+
+    def _folder_name(self) -> Column:
+        return F.concat(F.lit(f"{self.partition}="), F.col(self.partition).cast("string"))
+
     def _look_up(self, wanted: DataFrame, partitions: Collection[str]) -> tuple[DataFrame, DataFrame]:
         """All versions of the rows in ``partitions``, and the current rows of the ``wanted`` keys.
 

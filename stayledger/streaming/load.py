@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 from stayledger.concurrency import concurrently
 from stayledger.functions.months import timestamp_literal
 from stayledger.jobs.load import sort_out_close_rows
-from stayledger.operators.current import in_months_of
 from stayledger.operators.exports import (
     apply_load_defaults,
     files_naming_strangers,
@@ -27,6 +26,7 @@ from stayledger.operators.exports import (
     version_ledger,
     without_files,
 )
+from stayledger.operators.month_blocks import BLOCK_KEY, MonthBlocks, joins_within_blocks
 from stayledger.schemas import (
     CONSOLIDATED,
     COUNT,
@@ -48,7 +48,7 @@ from stayledger.sources.storage import Location
 from stayledger.sources.store import PROPERTIES, Store
 from stayledger.streaming.batch_log import BatchLog, into_large_files
 from stayledger.streaming.job import StreamJob
-from stayledger.workspace import materialize, scratch_folder
+from stayledger.workspace import FIGURES_CODEC, materialize, scratch_folder
 
 Clock = Callable[[], datetime]
 
@@ -165,13 +165,15 @@ class CloseExportLoad(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         now = self._clock()
         with scratch_folder(self.spark) as scratch:
-            records = materialize(batch.withColumn("line_no", F.monotonically_increasing_id()), scratch)
+            records = materialize(batch.withColumn("line_no", F.monotonically_increasing_id()), scratch, FIGURES_CODEC)
             closed, voiced = (records.where(F.col("dataset") == kind.name) for kind in (CONSOLIDATED, FEEDBACKS))
-            set_aside, rows = sort_out_close_rows(self._store, apply_load_defaults(closed), voiced, scratch)
+            blocks = MonthBlocks.of(closed, voiced)
+            set_aside, rows = sort_out_close_rows(self._store, apply_load_defaults(closed), voiced, scratch, blocks)
             # The counts are logged first, because a replayed batch would find its own rows stored.
             self._set_aside.write(batch_id, set_aside)
-            self._loaded.write(batch_id, self._counts(rows, records).withColumn("loaded_at", timestamp_literal(now)))
-            self._store.upsert_all(rows, now)
+            with joins_within_blocks(records.sparkSession):
+                self._loaded.write(batch_id, self._counts(rows, blocks).withColumn("loaded_at", timestamp_literal(now)))
+            self._store.upsert_months(rows, now, blocks)
 
     def result(self) -> DataFrame:
         """For each load, fact table and month, the rows ``inserted`` and those that ``replaced`` stored ones."""
@@ -181,11 +183,11 @@ class CloseExportLoad(StreamJob):
         """The rows without a key, and the feedback of properties that were not stored when it came."""
         return self._set_aside.read()
 
-    def _counts(self, rows: dict[str, DataFrame], records: DataFrame) -> DataFrame:
-        def keys(table: Callable[[str], DataFrame]) -> DataFrame:
-            labelled = (table(name).select(F.lit(name).alias("table_name"), *FACT_KEY) for name in FACT_TABLES)
-            return reduce(DataFrame.union, labelled)
+    def _counts(self, rows: dict[str, DataFrame], blocks: MonthBlocks) -> DataFrame:
+        def count(name: str) -> DataFrame:
+            stored = blocks.gather(self._store.read(name).select(*FACT_KEY)).withColumn("is_stored", F.lit(True))
+            months = rows[name].select(*BLOCK_KEY).join(stored, BLOCK_KEY, "left").groupBy("month")
+            inserted, replaced = F.count_if(F.isnull("is_stored")), F.count("is_stored")
+            return months.agg(inserted.alias("inserted"), replaced.alias("replaced"), F.lit(name).alias("table_name"))
 
-        stored = in_months_of(keys(self._store.read), records).withColumn("is_stored", F.lit(True))
-        months = keys(rows.get).join(stored, ["table_name", *FACT_KEY], "left").groupBy("table_name", "month")
-        return months.agg(F.count_if(F.isnull("is_stored")).alias("inserted"), F.count("is_stored").alias("replaced"))
+        return reduce(DataFrame.union, map(count, FACT_TABLES))

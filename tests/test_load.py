@@ -217,3 +217,14 @@ def test_loading_one_exported_month_sets_rows_without_a_known_property_aside(spa
     set_aside = load_close_exports(store, output, NOW, month="2025-12")
     assert rows_of(set_aside) == [("consolidated", None, DECEMBER), ("feedbacks", "stranger", DECEMBER)]
     assert rows_of(store.view(), *FIGURES) == [("A", DECEMBER, "Ana", 1000, 4)]
+
+
+def test_a_replaced_month_is_merged_with_one_shuffle_of_each_side(spark, tmp_path, configure, written_plans):
+    tables = {"rental_properties": [rental("A")], "bookings": [booking(1, "A")], "feedbacks": [feedback(1, "A")]}
+    portfolio, output = Portfolio(spark, write_tables(tmp_path / "data", **tables)), str(tmp_path / "output")
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    job = CloseExportLoad(Store(spark, str(tmp_path / "store")), str(tmp_path / "progress"), output)
+    for _ in range(2):
+        run_close(portfolio, output, NOW)
+        job.poll()
+    assert [plan.count("Exchange hash") for plan in written_plans["month"] if "num_reservations" in plan] == [1, 2]
