@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayledger.session import overridden
 from stayledger.sources.storage import Location
 from stayledger.sources.tables import read_table
 from stayledger.streaming.job import StreamJob, read_stream
@@ -23,7 +24,9 @@ def replay(job: StreamJob, data_dir: str, in_order_of: str | None = None, delive
         for table in tables:
             rows = read_table(spark, data_dir, table)
             numbered = rows.withColumn("delivery", _delivery_no(rows, in_order_of, deliveries))
-            numbered.write.partitionBy("delivery").parquet((outbox / table).path)
+            # With a file open for every delivery, a task need not hold and sort its rows first.
+            with overridden(spark, "spark.sql.maxConcurrentOutputFileWriters", str(deliveries + 1)):
+                numbered.write.partitionBy("delivery").parquet((outbox / table).path)
             (inbox / table).make_folder()
         streams = [read_stream(spark, (inbox / table).path, table, max_files=None) for table in tables]
         for number in range(deliveries):

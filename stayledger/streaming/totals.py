@@ -55,7 +55,8 @@ class RunningTotals(StreamJob):
         entries = conform(batch.withColumns(self.entries()), self.totals_schema).union(self._totals.last(batch_id))
         sums = (or_zero(F.sum(name)).alias(name) for name in self.totals_schema.names if name not in self.groups)
         totals = entries.groupBy(*self.groups).agg(*sums).where(F.col("property_count") > 0)
-        self._totals.write_stateful(batch_id, totals.coalesce(1))
+        # Coalescing would make one task do the summing of all partitions. This way it gets only finished totals.
+        self._totals.write_stateful(batch_id, totals.repartition(1))
 
     def result(self) -> DataFrame:
         return self._totals.last()

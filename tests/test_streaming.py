@@ -36,6 +36,7 @@ from tests.support import (
     feed_payload,
     financial,
     frame,
+    plan_of,
     rows_of,
     write_table,
 )
@@ -144,6 +145,17 @@ def test_a_running_close_takes_either_side_first_and_ignores_an_older_row(spark,
     assert rows_of(job.result()) == [(DECEMBER, None, 1, 0, 0, 70)]
 
 
+def test_totals_are_summed_by_many_tasks_and_written_by_one(spark, tmp_path, monkeypatch):
+    plans, write = [], BatchLog.write
+    monkeypatch.setattr(BatchLog, "write", lambda log, no, rows: plans.append(plan_of(rows)) or write(log, no, rows))
+    job = RunningClose(spark, str(tmp_path), frame(spark, "property_id string, region string", [("A", "Sul")]))
+    deliver(job, bookings=[booking(1, "A", "2025-11", gross=1), booking(2, "A", gross=2)])
+    [plan] = plans
+    assert plan.index("Exchange") < plan.index("HashAggregate")
+    assert rows_of(job.result(), "month", "total_gross") == [(NOVEMBER, 1), (DECEMBER, 2)]
+    assert len(job.result().inputFiles()) == 1
+
+
 def test_alerts_alternate_across_batches(spark, tmp_path):
     job = LossAlerts(spark, str(tmp_path))
     for nets in ({1: 5, 2: -1}, {}, {3: -2, 4: None, 5: 0, 6: -3}):
