@@ -10,6 +10,8 @@ period therefore answer every statement about them, whatever its bound, and none
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +28,13 @@ NOT_UNDERSTOOD = "Não entendi a pergunta."
 AMBIGUOUS = "Há mais de um cadastro com esse nome. Escreva-o exatamente como foi cadastrado."
 
 _PLACES = ["city", "region"]
-_SCOPES = ["property_id", "owner_name", *_PLACES]
+_HOLDINGS = ["property_id", "owner_name"]
+_SCOPES = [*_HOLDINGS, *_PLACES]
 _SHOWN = ["property_id", "owner_name", "city", "month"]
 _TOPIC = ["selection", "figure", "order"]
+_RANKED_BY = ["sort_key", *FACT_KEY]
+# One row in this many runs in the heat that sets the bar of a topic. About five times as many rows then reach it.
+_HEAT_ONE_IN = 64
 _ALL = "all"
 _LOWEST, _HIGHEST, _NEWEST = "lowest", "highest", "newest"
 
@@ -56,7 +62,8 @@ def answer_questions(
         lambda names: names.join(_spellings(properties), "name"),
     )
     requests = materialize(_screened(_with_subject(named), key))
-    answerable = once_per_key(requests, _TOPIC, key, lambda topics: topics.join(_top_rows(requests, view), _TOPIC))
+    top_rows = _top_rows(requests, properties, view)
+    answerable = once_per_key(requests, _TOPIC, key, lambda topics: topics.join(top_rows, _TOPIC))
 
     lines = F.slice(F.filter("top_rows", _is_within_bound), 1, "row_limit")["line"]
     outcome = F.coalesce("outcome", F.when(F.size(lines) > 0, "answered").otherwise("no_result"))
@@ -171,7 +178,7 @@ def _screened(requests: DataFrame, key: str) -> DataFrame:
         F.when(is_open | (F.col("outcome") == "refused"), F.col("sql_text")).alias("sql_text"),
         _by("outcome", replies).alias("reply"),
         F.when(is_open, _selection(F.col("scope"), F.col("period"), F.col("subject"))).alias("selection"),
-        *("scope", "period", "figure", "order", "bound", "row_limit"),
+        *("scope", "subject", "period", "figure", "order", "bound", "row_limit"),
     )
 
 
@@ -194,29 +201,72 @@ def _statement() -> Column:
     return F.when(scope.isNotNull() & period.isNotNull() & order.isNotNull(), statement)
 
 
-def _top_rows(requests: DataFrame, view: DataFrame) -> DataFrame:
-    """The ``top_rows`` of each topic asked about. Rows of other subjects and periods drop out before any ranking."""
-    asked = requests.where(F.col("selection").isNotNull())
-    rankings = materialize(asked.groupBy("selection").agg(F.collect_set(F.struct("figure", "order")).alias("rankings")))
+def _top_rows(requests: DataFrame, properties: DataFrame, view: DataFrame) -> DataFrame:
+    """The ``top_rows`` of each topic asked about. Rows of other subjects and periods drop out before any ranking.
+
+    Topics about a property or an owner are many and have few rows each, so they travel with their properties. Topics
+    about a place or the whole portfolio are few and have many rows each, so they are looked up.
+    """
+    topics = materialize(requests.dropna(subset="selection").select("scope", "subject", "period", *_TOPIC).distinct())
+    ways = topics.select("scope", F.length("period")).distinct().collect()
+    is_holding = F.col("scope").isin(_HOLDINGS)
+
+    shown = view.select(*dict.fromkeys([*_SHOWN, *_SCOPES, *_SHOWN_AS.values()]))
+    rows = materialize(shown.join(_topics_by_property(topics.where(is_holding), properties), "property_id", "left"))
+    is_selected = F.array_contains(_selections(way for way in ways if way.scope in _HOLDINGS), F.col("selection"))
+    narrow = _with_sort_key(rows.select(*shown.columns, F.inline("topics")).where(is_selected))
+    selection = F.explode(_selections(way for way in ways if way.scope not in _HOLDINGS))
+    broad = _contenders(rows.select(*shown.columns, selection.alias("selection")), topics.where(~is_holding))
+
+    line = _by("figure", {name: format_row([*_SHOWN, column]) for name, column in _SHOWN_AS.items()})
+    top = first_per_group(narrow.unionByName(broad), _TOPIC, _RANKED_BY, DIGEST_LINES).withColumn("line", line)
+    return top.groupBy(*_TOPIC).agg(F.sort_array(F.collect_list(F.struct("place", "value", "line"))).alias("top_rows"))
+
+
+def _topics_by_property(topics: DataFrame, properties: DataFrame) -> DataFrame:
+    """For each property, the ``topics`` about it or about its owner."""
+    names = F.array(*(F.struct(F.lit(scope).alias("scope"), F.col(scope).alias("subject")) for scope in _HOLDINGS))
+    concerned = properties.select("property_id", F.inline(names)).join(topics, ["scope", "subject"])
+    return concerned.groupBy("property_id").agg(F.collect_set(F.struct(*_TOPIC)).alias("topics"))
+
+
+def _contenders(offered: DataFrame, topics: DataFrame) -> DataFrame:
+    """Each offered row once for every topic of its ``selection`` in whose top it can be.
+
+    The fifth best among any of a topic's rows is a bar that its five best all reach. A heat among a few rows sets that
+    bar. Every row is then compared with it, and only those that reach it have to be sorted.
+    """
+
+    def entered(rows: DataFrame, listed: DataFrame, *fields: str) -> DataFrame:
+        rankings = materialize(listed.groupBy("selection").agg(F.collect_list(F.struct(*fields)).alias("rankings")))
+        selected = lookup_join(rows, rankings, "selection", "property_id")
+        return _with_sort_key(selected.select(*rows.columns, F.inline("rankings")))
 
+    standing, bar = F.struct(*_RANKED_BY), F.col("bar")
+    heat = entered(offered.where(F.xxhash64(*FACT_KEY) % _HEAT_ONE_IN == 0), topics, "figure", "order")
+    fifth = first_per_group(heat, _TOPIC, _RANKED_BY, DIGEST_LINES).where(F.col("place") == DIGEST_LINES)
+    barred = topics.join(fifth.select(*_TOPIC, standing.alias("bar")), _TOPIC, "left")
+    return entered(offered, barred, "figure", "order", "bar").where(bar.isNull() | (standing <= bar)).drop("bar")
+
+
+def _with_sort_key(rows: DataFrame) -> DataFrame:
+    """Add the ``value`` of each row's figure and the ``sort_key`` of its order. Rows without the latter drop out."""
+    value = _by("figure", {name: F.expr(sql).cast(AMOUNT) for name, sql in _MEASURED_BY.items()})
+    age = -month_number(F.col("month"))
+    sort_key = _by("order", {_LOWEST: F.col("value"), _HIGHEST: -F.col("value"), _NEWEST: age})
+    return rows.withColumn("value", value).withColumn("sort_key", sort_key).dropna(subset="sort_key")
+
+
+def _selections(ways: Iterable[tuple[str, int]]) -> Column:
+    """The selections that a row of the view is in, for each of the ``ways``: a scope and the length of a period."""
     # A period's length tells its kind. With five scopes that makes at most fifteen ways to select a row.
     periods = {3: F.lit(_ALL), 4: F.date_format("month", "yyyy"), 7: month_key(F.col("month"))}
-    ways = asked.select("scope", F.length("period")).distinct().collect()
     selections = (
         _selection(F.lit(scope), periods[length], F.lit("") if scope == _ALL else F.col(scope))
         for scope, length in ways
         if length in periods
     )
-    offered = view.withColumn("selection", F.explode(F.array(*selections).cast("array<string>")))
-    selected = lookup_join(offered, rankings, "selection", "property_id").select("*", F.inline("rankings"))
-
-    value = _by("figure", {name: F.expr(sql).cast(AMOUNT) for name, sql in _MEASURED_BY.items()})
-    age = -month_number(F.col("month"))
-    sort_key = _by("order", {_LOWEST: F.col("value"), _HIGHEST: -F.col("value"), _NEWEST: age})
-    keyed = selected.withColumn("value", value).withColumn("sort_key", sort_key).dropna(subset="sort_key")
-    line = _by("figure", {name: format_row([*_SHOWN, column]) for name, column in _SHOWN_AS.items()})
-    top = first_per_group(keyed, _TOPIC, ["sort_key", *FACT_KEY], DIGEST_LINES).withColumn("line", line)
-    return top.groupBy(*_TOPIC).agg(F.sort_array(F.collect_list(F.struct("place", "value", "line"))).alias("top_rows"))
+    return F.array(*selections).cast("array<string>")
 
 
 def _selection(scope: Column, period: Column, subject: Column) -> Column:

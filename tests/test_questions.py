@@ -7,6 +7,7 @@ import pytest
 from stayledger.jobs.chat import reply_to_statement
 from stayledger.operators.digest import REFUSAL_REPLIES
 from stayledger.operators.questions import AMBIGUOUS, NOT_UNDERSTOOD, answer_questions
+from stayledger.operators.report import first_per_group
 from stayledger.sources.portfolio import Portfolio
 from stayledger.workspace import materialize
 from tests.odd_tables import odd_tables
@@ -117,3 +118,24 @@ def test_a_name_means_its_own_owner_and_is_never_guessed(answers):
 def test_other_questions_get_the_guards_refusal_of_their_translation(answers, question):
     statement, objection = REFUSED[question]
     assert answers[question][1:] == ("refused", statement, REFUSAL_REPLIES[objection])
+
+
+def test_broad_questions_sort_few_rows_even_if_most_are_tied(spark, tmp_path, monkeypatch):
+    size, sorted_rows = 6000, []
+
+    def counted(rows, *ranking):
+        sorted_rows.append(rows.count())
+        return first_per_group(rows, *ranking)
+
+    properties = [rental(f"P{number}") for number in range(size)]
+    bookings = [booking(number, f"P{number}", gross=number % 2) for number in range(size)]
+    portfolio = Portfolio(spark, write_tables(tmp_path, rental_properties=properties, bookings=bookings))
+    questions = ["maiores faturamentos", "menores faturamentos em 2025", "imóveis de Recife", "imóveis no Nordeste"]
+    numbered = ((number, question, None) for number, question in enumerate(questions))
+    asked, view = frame(spark, "number int, question string, suggested_sql string", numbered), portfolio.view()
+    monkeypatch.setattr("stayledger.operators.questions.first_per_group", counted)
+
+    answers = answer_questions(asked, "number", portfolio.properties(), view, "2025-12").collect()
+    assert [answer.outcome for answer in answers] == ["answered"] * len(questions)
+    assert [answer.reply for answer in answers] == [reply_to_statement(view, answer.sql_text) for answer in answers]
+    assert sum(sorted_rows) < size
