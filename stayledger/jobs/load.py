@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stayledger.concurrency import concurrently
 from stayledger.functions.money import margin_pct, reconcile_gross, total
 from stayledger.functions.months import timestamp_literal
-from stayledger.operators.current import months_of
+from stayledger.operators.current import current_rows, months_of
 from stayledger.operators.exports import (
     UNKNOWN_PROPERTY,
     StagedExports,
@@ -34,6 +34,7 @@ from stayledger.operators.exports import (
 from stayledger.operators.integrity import count_unstored_rows
 from stayledger.operators.month_blocks import MonthBlocks
 from stayledger.operators.reconciliation import change_preview
+from stayledger.operators.skew import sifted
 from stayledger.schemas import (
     BOOKING_FIGURES,
     CONSOLIDATED,
@@ -60,11 +61,13 @@ log = logging.getLogger(__name__)
 def fill_store(store: Store, portfolio: Portfolio) -> None:
     """Store every property, and the current fact rows of those properties under their delivered ids."""
     store.create_tables()
-    bookings = portfolio.bookings()
+    # A margin needs the booked gross only where the financials state none.
+    unpriced = portfolio.deliveries("financials").where(F.col("gross_revenue").isNull())
+    fallbacks = current_rows(sifted(portfolio.deliveries("bookings"), unpriced, FACT_KEY))
     facts = {
-        "bookings": bookings,
-        "financials": _with_margin(portfolio.financials(), bookings),
-        "feedbacks": portfolio.feedbacks(),
+        "bookings": portfolio.bookings(),
+        "financials": _with_margin(portfolio.financials(), fallbacks),
+        "feedbacks": portfolio.feedbacks(by_hash=True),
     }
     known = portfolio.properties().select("property_id")
     referring = {name: rows.join(known, "property_id") for name, rows in facts.items()}

@@ -37,6 +37,23 @@ def changed_rows(
     return changed.withColumns({"is_new": old.isNull(), **{name: old[name] for name in keep}}).drop("old")
 
 
+def merged_rows(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], version: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
+    """All rows after a merge by the rules of :func:`changed_rows`, the untouched ones too."""
+    old = stored.withColumn("is_stored", F.lit(True)).alias("old")
+    new = incoming.withColumn("is_offered", F.lit(True)).alias("new")
+    old_version, new_version = (F.struct(*(f"{side}.{name}" for name in version)) for side in ("old", "new"))
+    is_new = F.col("is_stored").isNull()
+    wins = is_new | (F.col("is_offered") & (new_version >= old_version))
+
+    def merged(name: str) -> Column:
+        return F.when(is_new if name in keep else wins, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}"))
+
+    values = (merged(name).alias(name) for name in stored.columns if name not in keys)
+    return old.join(new, list(keys), "full").select(*keys, *values)
+
+
 def stamp_inserts(rows: DataFrame, stored: DataFrame, now: datetime) -> DataFrame:
     """Give the new ones of changed rows a ``created_at`` and, for facts, an ``id``. ``stored`` must hold their months.
 

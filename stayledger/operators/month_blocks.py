@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import reduce
@@ -25,6 +26,12 @@ def lane() -> Column:
     return F.pmod(F.xxhash64("property_id"), F.lit(LANES)).cast(COUNT)
 
 
+def month_sizes(facts: DataFrame) -> Counter[str]:
+    """The number of rows by first day of month. The calendar bounds what is collected."""
+    sizes = facts.groupBy("month").count().dropna()
+    return Counter(dict(sizes.select(F.col("month").cast(TEXT), "count").collect()))
+
+
 @dataclass(frozen=True)
 class MonthBlocks:
     """The ``months`` of a load, as first days, each cut into ``count`` blocks that suit one task and one file."""
@@ -40,6 +47,12 @@ class MonthBlocks:
         largest = max((size for _, size in sizes), default=0)
         return cls(tuple(sorted({month for month, _ in sizes})), 1 + largest // ROWS_PER_BLOCK)
 
+    @classmethod
+    def for_sizes(cls, *tables: Counter[str]) -> MonthBlocks:
+        """The blocks for tables whose :func:`month_sizes` are known."""
+        largest = max((size for sizes in tables for size in sizes.values()), default=0)
+        return cls(tuple(sorted(set().union(*tables))), 1 + largest // ROWS_PER_BLOCK)
+
     def within(self, facts: DataFrame) -> DataFrame:
         """The facts of these months, by a filter that reaches the scan."""
         return facts.where(F.col("month").isin([F.lit(month).cast(DATE) for month in self.months]))

@@ -24,6 +24,8 @@ _BYTES_PER_FIELD = 16
 _TRACKED_VALUES = 4096
 # The tasks' frequency sketches are merged in this many groups first, so that no task merges them all.
 _MERGE_GROUPS = 512
+# With 64 bits in each, a sieve of a million keys lets through about 6 percent of the others.
+_SIEVE_WORDS = 1 << 18
 
 
 def salted(rows: DataFrame, *spread_by: str) -> DataFrame:
@@ -73,6 +75,16 @@ def unmatched_rows(
     return spread.join(copy_per_salt(unknown), [key, SALT], "left_semi").drop(SALT)
 
 
+def sifted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows of the ``keys`` that ``wanted`` has, and all rows of some other keys, to lighten an exact join.
+
+    ``rows`` are not shuffled. What is broadcast is a bitmap of hashes, whose size is bounded however many are wanted.
+    """
+    word, bit = F.pmod(F.xxhash64(*keys), F.lit(_SIEVE_WORDS)), F.pmod(F.hash(*keys), F.lit(_SALTS))
+    sieve = wanted.select(word.alias("word"), bit.alias(SALT)).groupBy("word").agg(salts_used())
+    return rows.join(F.broadcast(sieve), (word == sieve["word"]) & (F.bit_get(sieve["salts"], bit) == 1), "left_semi")
+
+
 def once_per_key(
     rows: DataFrame, keys: Sequence[str], spread_by: str, extend: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from stayledger.functions.months import timestamp_literal
 from stayledger.jobs.close import close_late_months, run_close
 from stayledger.jobs.load import control_totals, fill_store, log_verdicts
+from stayledger.operators.current import HASHED_KEY, with_key_hash
 from stayledger.plans.schedule import CLOSE_TIME, LOAD_TIME
-from stayledger.schemas import FACT_KEY
+from stayledger.schemas import FACT_KEY, FACT_TABLES
 from stayledger.sources.portfolio import Portfolio
 from stayledger.sources.store import PROPERTIES, Store
 from stayledger.sources.tables import read_table
@@ -31,10 +32,11 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "export_lines")
     job = IncrementalLoad(store, new_folder(spark, "stream"), lines, clock=lambda: LOAD_TIME)
     log_verdicts(replay(job, data_dir))
+    facts = {name: with_key_hash(store.read(name)) for name in FACT_TABLES}
     return (
-        store.read("bookings")
-        .join(store.read("financials").select(*FACT_KEY, "net_revenue"), FACT_KEY, "left")
-        .join(store.read("feedbacks").select(*FACT_KEY, "avg_rating"), FACT_KEY, "left")
+        facts["bookings"]
+        .join(facts["financials"].select(*HASHED_KEY, "net_revenue"), HASHED_KEY, "left")
+        .join(facts["feedbacks"].select(*HASHED_KEY, "avg_rating"), HASHED_KEY, "left")
         .join(store.read(PROPERTIES).select("property_id", "owner_name", "status"), "property_id")
         .select(*FACT_KEY, "owner_name", "status", "num_reservations", "gross_revenue", "net_revenue", "avg_rating")
     )

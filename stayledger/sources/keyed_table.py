@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
 from uuid import uuid4
 
@@ -27,6 +27,7 @@ FOLD_SHARE = 1 / 8
 MAX_COMMITS = 16
 
 _READY = ".ready"
+_WHOLE = ".whole"
 _CURRENT_ROWS = f"""
 SELECT {{columns}} FROM {{base}} base ANTI JOIN {{changes}} changes USING ({{keys}})
 UNION ALL
@@ -70,6 +71,10 @@ class KeyedTable:
             return base
         return self.spark.sql(self.current_rows_sql("{base}", "{changes}"), base=base, changes=changes)
 
+    def read_base(self, partitions: Collection[str]) -> DataFrame:
+        """The rows of the folders named as they were last folded, which can be counted without a join."""
+        return self._base_and_changes(partitions)[0]
+
     def current_rows_sql(self, base: str, changes: str) -> str:
         """The query behind :meth:`read`, over tables of the given names."""
         columns, keys = ", ".join(self.schema.names), ", ".join(self.keys)
@@ -111,12 +116,22 @@ class KeyedTable:
 
     def stage_changes(self, changed: DataFrame) -> Location:
         """Write rows that replace or add to the stored ones, for :meth:`publish`, from the tasks that hold them."""
-        stage = self._staging / uuid4().hex
-        conform(changed, self.schema).write.partitionBy(self.partition).parquet(stage.path, compression=FIGURES_CODEC)
-        return stage
+        return self._write(changed, self._staging / uuid4().hex)
+
+    def stage_partitions(self, rows: DataFrame) -> Location:
+        """Write all the rows of some partitions, for :meth:`publish` to put in their place. They must be folded."""
+        return self._write(rows, self._staging / (uuid4().hex + _WHOLE))
+
+    def is_folded(self, partitions: Collection[str] | None = None) -> bool:
+        """Whether the base alone holds the current rows, of all partitions or of the folders named."""
+        changed = self._changed_partitions()
+        return not changed if partitions is None else changed.isdisjoint(partitions)
 
     def publish(self, stage: Location) -> None:
         """Take over a staged merge. This only renames folders."""
+        if stage.path.endswith(_WHOLE):
+            self._fold(stage, restated={}, commits=[])
+            return
         staged, present = self._partitions_in(stage), self._partitions_in(self.base)
         for name in staged - present:
             (stage / name).move_to(self.base / name)
@@ -134,16 +149,7 @@ class KeyedTable:
         if not (commits := self._commits()):
             return
         restated = self._restated_partitions(commits)
-        stage = self._staged(self.read(self._changed_partitions() - restated.keys()))
-        # From here on readers take the partitions that are still staged from there.
-        ready = Location(self.spark, stage.path + _READY)
-        ready.touch()
-        for name, folder in restated.items():
-            folder.move_to(stage / name)
-        self._replace_partitions(stage)
-        self._retire(commits)
-        ready.remove()
-        stage.remove()
+        self._fold(self._staged(self.read(self._changed_partitions() - restated.keys())), restated, commits)
 
     def compact_if_due(self) -> None:
         """Fold the changes if they have grown large, and otherwise gather them if they have grown many."""
@@ -203,6 +209,21 @@ class KeyedTable:
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
         return self.stage_changes(conform(rows, self.schema).hint("rebalance", self.partition))
 
+    def _write(self, rows: DataFrame, stage: Location) -> Location:
+        conform(rows, self.schema).write.partitionBy(self.partition).parquet(stage.path, compression=FIGURES_CODEC)
+        return stage
+
+    def _fold(self, stage: Location, restated: Mapping[str, Location], commits: Sequence[Location]) -> None:
+        # From here on readers take the partitions that are still staged from there.
+        ready = Location(self.spark, stage.path + _READY)
+        ready.touch()
+        for name, folder in restated.items():
+            folder.move_to(stage / name)
+        self._replace_partitions(stage)
+        self._retire(commits)
+        ready.remove()
+        stage.remove()
+
     def _commit(self, stage: Location) -> None:
         stage.move_to(self.changes / f"{COMMIT}={max(self._commit_numbers(), default=0) + 1}")
 

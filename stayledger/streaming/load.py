@@ -87,7 +87,13 @@ class _OfficeLoad(StreamJob):
             known = known_properties(self._store.read(PROPERTIES), close_records)
             held = materialize(files_naming_strangers(offered, known, scratch), scratch)
 
-            self._store.upsert_all(rows_by_table(close_records, without_files(offered, held)), self._clock())
+            accepted = without_files(offered, held)
+            blocks = self._store.blocks_to_rewrite(close_records, accepted)
+            rows = rows_by_table(close_records, accepted, blocks)
+            if blocks:
+                self._store.rewrite_months(rows, self._clock(), blocks)
+            else:
+                self._store.upsert_all(rows, self._clock())
             concurrently(
                 self.spark,
                 lambda: self._waiting.write(batch_id, only_files(offered, held)),
