@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.llm import pii, secret_scan
+from stayledger.llm.batches import as_text
 from stayledger.llm.corpus import in_fold, read_corpus_table
 from stayledger.llm.decontamination import benchmark_overlap
 from stayledger.llm.language_id import identify_languages, train_language_model
@@ -27,7 +28,11 @@ BENCHMARK_CONTAMINATION_SQL = (files(__package__) / "benchmark_contamination.sql
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document goes when all repeated passages of 400 bytes are removed, and a digest of the rest."""
+    """How much of each document goes when all repeated passages of 400 bytes are removed, and the ``text`` left.
+
+    ``n_bytes`` is the size before the removal. ``kept_sha256`` digests the exact bytes that are left, while ``text``
+    has U+FFFD where a cut inside a character leaves bytes that are not UTF-8.
+    """
     cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return cleaned.select(
@@ -36,6 +41,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        as_text(F.col("kept")).alias("text"),
     )
 
 

@@ -44,6 +44,30 @@ def test_held_out_accuracy(spark, sample_dir, query, predicted, table, truth, fo
     assert sum(outcomes) >= 0.97 * len(outcomes) > 0
 
 
+def test_the_passage_report_holds_the_text_that_is_left(spark, tmp_path):
+    passage, too_short, accented = prose(1, 200)[:400], prose(2, 200)[:399], prose(3, 200)[:400]
+    # The last two texts also share the first byte of their last letter, so the cut falls inside a character.
+    cases = [
+        (f"<{passage}>", 1, b"<>", "<>"),
+        (f"[{passage}|{passage}]", 2, b"[|]", "[|]"),
+        (passage, 1, b"", ""),
+        (f"<{too_short}>", 0, f"<{too_short}>".encode(), f"<{too_short}>"),
+        (f"ç{too_short}ç", 0, f"ç{too_short}ç".encode(), f"ç{too_short}ç"),
+        (None, 0, b"", ""),
+        (f"1{accented}é", 1, b"1\xa9", "1\ufffd"),
+        (f"2{accented}è", 1, b"2\xa8", "2\ufffd"),
+    ]
+    data_dir = write_corpus(tmp_path, [Document(number, text) for number, (text, *_) in enumerate(cases)])
+    expected = []
+    for number, (text, n_spans, kept, text_left) in enumerate(cases):
+        n_bytes = len((text or "").encode())
+        expected.append((number, n_bytes, n_bytes - len(kept), n_spans, sha256(kept).hexdigest(), text_left))
+
+    report = queries.repeated_passages(spark, data_dir)
+    assert report.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
+    assert rows_of(report) == expected
+
+
 def test_a_span_report_counts_and_digests_only_the_patterns(spark, tmp_path):
     data_dir = write_corpus(tmp_path, [Document(1, f"pwd=k7#Vq!x2Lm token={'0a' * 12}"), Document(2, None)])
     base = "assign:15:45,hex:21:45"
