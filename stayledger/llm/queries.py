@@ -19,6 +19,7 @@ from stayledger.llm.repeated_passages import remove_repeated_passages
 from stayledger.llm.simhash import near_duplicate_groups
 from stayledger.llm.token_counts import edited, index_tokens, load_vocabulary
 
+PASSAGE_WORDS = 50
 SOURCE_WEIGHTS = (3, 1, 2)
 # Of how many folds which one is held out from training.
 QUALITY_HOLDOUT = (5, 0)
@@ -31,17 +32,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document goes when all repeated passages of 400 bytes are removed, and the ``text`` left.
 
     ``n_bytes`` is the size before the removal. ``kept_sha256`` digests the exact bytes that are left, while ``text``
-    has U+FFFD where a cut inside a character leaves bytes that are not UTF-8.
+    has U+FFFD where a cut inside a character leaves bytes that are not UTF-8. ``n_repeated_words`` counts the words of
+    the input that lie in repeated passages of 50 words or more, also in those with too few bytes to be removed.
     """
-    cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
-    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), word_window=PASSAGE_WORDS)
     return cleaned.select(
         "doc_id",
         "n_bytes",
-        removed.alias("n_removed"),
+        _total_length("spans").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
         as_text(F.col("kept")).alias("text"),
+        _total_length("word_spans").alias("n_repeated_words"),
     )
 
 
@@ -123,6 +125,10 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(docs, secret_scan.secret_spans(F.col("text")), secret_scan.PATTERN_KINDS, strongest)
 
 
+def _total_length(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+
+
 def _span_report(docs: DataFrame, spans: Column, pattern_kinds: Sequence[str], *more: Column) -> DataFrame:
     def listed(column: str) -> Column:
         return F.array_join(F.transform(column, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")

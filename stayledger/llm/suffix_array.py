@@ -1,16 +1,20 @@
 """Finding the repeated windows of one shard of text with a suffix array.
 
 The array is built by grouping suffixes by their Lyndon prefixes (Baier, 2016). It holds the suffixes that start at
-synchronizing positions (Kempa and Kociumaka, 2019), which equal strings have at equal offsets.
+synchronizing positions (Kempa and Kociumaka, 2019), which equal strings have at equal offsets. Windows of words are
+few enough to be told apart at every position, by prefix doubling (Karp, Miller and Rosenberg, 1972).
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Sequence
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
+from xxhash import xxh3_64_intdigest
 
 SHORTEST_GRAM = 8
 
@@ -92,9 +96,13 @@ def _emit_order(group: list[int], previous: list[int]) -> list[int]:
 def gram_hashes(data: bytes, length: int, seed: int = 0) -> np.ndarray:
     """A hash of every ``length`` consecutive bytes, by doubling from :data:`SHORTEST_GRAM`."""
     hashes = np.ndarray(len(data) - SHORTEST_GRAM + 1, "<u8", data, strides=(1,)) + np.uint64(seed + 1)
-    for step in _doubling_steps(SHORTEST_GRAM, length):
-        hashes = _scrambled(hashes[:-step]) + hashes[step:]
-    return _scrambled(hashes) * _GOLDEN_RATIO
+    return _widened(hashes, SHORTEST_GRAM, length)
+
+
+def word_gram_hashes(pieces: Sequence[list[bytes]], length: int, seed: int = 0) -> np.ndarray:
+    """A hash of every ``length`` consecutive words of the joined ``pieces``."""
+    hashes = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(pieces)), np.uint64) + np.uint64(seed + 1)
+    return _widened(hashes, 1, length)
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -134,6 +142,25 @@ def repeated_windows(pieces: Sequence[bytes], window: int) -> np.ndarray:
     return is_repeated
 
 
+def repeated_word_windows(pieces: Sequence[list[bytes]], window: int) -> np.ndarray:
+    """As :func:`repeated_windows`, for each word of the joined ``pieces`` and the ``window`` words from there."""
+    lengths = [len(piece) for piece in pieces]
+    ends = np.repeat(np.cumsum(lengths), lengths)
+    numbers = _numbered(pa.array(list(chain.from_iterable(pieces)), pa.large_binary()))
+    for step in _doubling_steps(1, window):
+        numbers = _numbered(pa.array(numbers[:-step] * len(ends) + numbers[step:]))
+
+    starts = np.flatnonzero(np.arange(len(ends)) + window <= ends)
+    is_repeated = np.zeros(len(ends), bool)
+    is_repeated[starts] = np.bincount(numbers[starts])[numbers[starts]] > 1
+    return is_repeated
+
+
+def _numbered(values: pa.Array) -> np.ndarray:
+    """Numbers below the count of ``values``, equal exactly where the values are."""
+    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
 def _sorted_suffixes(data: bytes, edges: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
     """The synchronizing positions in the order of their suffixes, and the piece of each.
 
@@ -178,6 +205,12 @@ def _doubling_steps(covered: int, wanted: int) -> list[int]:
     return steps
 
 
+def _widened(hashes: np.ndarray, covered: int, length: int) -> np.ndarray:
+    for step in _doubling_steps(covered, length):
+        hashes = _scrambled(hashes[:-step]) + hashes[step:]
+    return _scrambled(hashes) * _GOLDEN_RATIO
+
+
 def _scrambled(hashes: np.ndarray) -> np.ndarray:
     hashes = hashes * _GOLDEN_RATIO
     hashes ^= hashes >> np.uint64(29)

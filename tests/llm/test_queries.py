@@ -58,16 +58,29 @@ def test_the_passage_report_holds_the_text_that_is_left(spark, tmp_path):
         (f"2{accented}è", 1, b"2\xa8", "2\ufffd"),
     ]
     data_dir = write_corpus(tmp_path, [Document(number, text) for number, (text, *_) in enumerate(cases)])
+    # The marks around a passage change its first and last word.
+    in_passage, in_short, in_accented = (text.count(" ") - 1 for text in (passage, too_short, accented))
+    n_words = [in_passage, 2 * in_passage, in_passage, in_short, in_short, 0, in_accented, in_accented]
     expected = []
     for number, (text, n_spans, kept, text_left) in enumerate(cases):
-        n_bytes = len((text or "").encode())
-        expected.append((number, n_bytes, n_bytes - len(kept), n_spans, sha256(kept).hexdigest(), text_left))
+        n_bytes, digest = len((text or "").encode()), sha256(kept).hexdigest()
+        expected.append((number, n_bytes, n_bytes - len(kept), n_spans, digest, text_left, n_words[number]))
 
     report = queries.repeated_passages(spark, data_dir)
-    assert report.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
+    assert report.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text", "n_repeated_words"]
     assert rows_of(report) == expected
 
 
+def test_a_repeat_of_many_words_in_few_bytes_is_reported_and_kept(spark, tmp_path):
+    passages = [prose(words, words) for words in (49, 50, 51, 60)]
+    texts = [f"{mark} {passage} {mark}" for passage in passages for mark in "12"] + [prose(1, 500)]
+    report = queries.repeated_passages(spark, write_corpus(tmp_path, map(Document, range(9), texts)))
+    n_words = [0, 0, 50, 50, 51, 51, 60, 60, 0]
+    assert rows_of(report, "doc_id", "n_removed", "text", "n_repeated_words") == [
+        (number, 0, text, n_words[number]) for number, text in enumerate(texts)
+    ]
+
+
 def test_a_span_report_counts_and_digests_only_the_patterns(spark, tmp_path):
     data_dir = write_corpus(tmp_path, [Document(1, f"pwd=k7#Vq!x2Lm token={'0a' * 12}"), Document(2, None)])
     base = "assign:15:45,hex:21:45"

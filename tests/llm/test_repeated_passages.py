@@ -32,6 +32,24 @@ def cleaned(spark, documents: list[Document], **parameters) -> Counter:
     return Counter((row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in rows)
 
 
+def word_spans_by_brute_force(documents: list[Document], window: int) -> Counter:
+    texts = [tuple(re.findall(r"\S+", document.text or "", re.ASCII)) for document in documents]
+    seen = Counter(text[at : at + window] for text in texts for at in range(len(text) - window + 1))
+    rows = Counter()
+    for document, text in zip(documents, texts, strict=True):
+        is_repeated = bytearray(len(text))
+        for at in range(len(text)):
+            if seen[text[at : at + window]] > 1:
+                is_repeated[at : at + window] = b"x" * window
+        rows[document.doc_id, tuple(run.span() for run in re.finditer(b"x+", is_repeated))] += 1
+    return rows
+
+
+def word_spans(spark, documents: list[Document], **parameters) -> Counter:
+    rows = remove_repeated_passages(corpus(spark, documents), **parameters).collect()
+    return Counter((row.doc_id, tuple(map(tuple, row.word_spans))) for row in rows)
+
+
 @pytest.mark.parametrize("alphabet", [1, 2, 3, 50])
 def test_grouping_sorts_all_suffixes(alphabet):
     random = Random(alphabet)
@@ -88,5 +106,34 @@ def test_repeats_are_found_between_the_blocks_of_a_crowded_anchor(spark, as_if_l
     assert cleaned(spark, documents, window=48, block_size=8) == cleaned_by_brute_force(documents, 48)
 
 
+def test_repeated_words_are_found_whatever_the_spacing(spark):
+    words, long_words = prose(1, 55).split(), odd_documents(40_000)[3].text.split()
+    texts = [
+        " ".join(words),
+        " é " + "\r\n\t ".join(words) + " è\n",
+        "\N{NO-BREAK SPACE}".join(words),
+        " ".join(words[:30]),
+        " ".join(words[30:]),
+        "a " * 50,
+        "b " * 51,
+        "ab, cd " * 20_000,
+        " ".join(long_words[32_740:32_800]),
+    ]
+    documents = [*odd_documents(40_000), *(Document(number, text) for number, text in enumerate(texts))]
+    result = word_spans(spark, documents, word_window=50)
+    assert result == word_spans_by_brute_force(documents, 50)
+    assert (1, ((1, 56),)) in result
+
+
+def test_repeated_words_are_found_between_the_blocks_of_a_crowded_anchor(spark, as_if_large):
+    random = Random(3)
+
+    def noise() -> str:
+        return " ".join(random.choices("01", k=8))
+
+    documents = [Document(number, f"{noise()} {prose(6, 14 + number % 2 * 6)} {noise()}") for number in range(60)]
+    assert word_spans(spark, documents, word_window=18, block_size=8) == word_spans_by_brute_force(documents, 18)
+
+
 def test_an_empty_corpus_stays_empty(spark):
     assert not cleaned(spark, [])
